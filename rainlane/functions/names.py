@@ -14,6 +14,11 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def sql_double(number: float) -> str:
+    """``number`` as an exact SQL double; a bare literal would be read as a decimal."""
+    return f"double('{float(number)!r}')"
+
+
 def column(source: Column | str) -> Column:
     """The top-level column with exactly this name; a ``Column`` is passed through."""
     return F.col(quoted(source)) if isinstance(source, str) else source

@@ -10,8 +10,8 @@ from rainlane.functions.text import PADDING, is_word
 
 Bound = Column | float | None
 
-_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_INTEGER = r"[+-]?[0-9]{1,18}"
+_NUMBER = rf"\A{PADDING}([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){PADDING}\z"
+_INTEGER = rf"\A{PADDING}[+-]?\d{{1,18}}{PADDING}\z"
 
 # Types that text can be read as, narrowest first, each with its bit in ``fitting_types``.
 _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
@@ -28,7 +28,7 @@ def coerce_numeric(text: Column | str) -> Column:
 
     A bare cast would also accept ``12d``, ``0x1p3``, ``NaN`` and ``inf``.
     """
-    digits = F.regexp_extract(column(text), rf"\A{PADDING}({_NUMBER}){PADDING}\z", 1)
+    digits = F.regexp_extract(column(text), _NUMBER, 1)
     number = F.nullif(digits, F.lit("")).cast("double")
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
@@ -57,23 +57,14 @@ def fitting_types(text: Column | str) -> Column:
     ``bit_and`` over a column leaves the types that fit all cells; see ``narrowest_type``.
     """
     text = column(text)
-    integer = text.rlike(rf"\A{PADDING}{_INTEGER}{PADDING}\z")
     return (
-        F.when(integer, _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
-        .when(is_number(text), _TYPE_BITS["double"])
+        F.when(text.rlike(_INTEGER), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
+        .when(coerce_numeric(text).isNotNull(), _TYPE_BITS["double"])
         .when(is_word(text, ["true", "false"]), _TYPE_BITS["boolean"])
         .when(text.isNotNull(), 0)
     )
 
 
-def is_number(text: Column | str) -> Column:
-    """Whether ``coerce_numeric`` gives a value for the text."""
-    pattern = rf"\A{PADDING}({_NUMBER}){PADDING}\z"
-    text = column(text)
-    size = F.abs(F.regexp_extract(text, pattern, 1).try_cast("double"))
-    return text.rlike(pattern) & (size < math.inf)
-
-
 def narrowest_type(types: Column | str) -> Column:
     """Name of the narrowest type in a ``fitting_types`` set; ``string`` if there is none."""
     fits = [F.when(column(types).bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]

@@ -40,8 +40,9 @@ def title_case(text: Column | str) -> Column:
 
     ``initcap`` starts a word only after a space, so each run borrows one while it is cased.
     """
-    spaced = F.regexp_replace(column(text), r"\p{L}++", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    text = column(text)
+    cased = F.regexp_replace(F.initcap(F.regexp_replace(text, r"\p{L}++", " $0")), r" (?=\p{L})", "")
+    return F.when(text.rlike(r"\A[A-Z][a-z]*+\z"), text).otherwise(cased)
 
 
 def map_values(text: Column | str, mapping: Mapping[str, str], default: str | None) -> Column:

@@ -32,7 +32,15 @@ _INTACT = r"\A(?!.*(?:-00|99:))[0-9/-]++[ T][0-9:APM]++Z?\z"
 _CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]\d"
 _OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
 _DASHED = rf"\A\d{{4}}-\d\d?-\d\d? {_CLOCK}(?::[0-5]\d)?"
-_SLASHED = r"\A\d\d?/\d\d?/\d{4} "
+_DIAL = r"(0?[1-9]|1[0-2])[AaPp][Mm]"
+
+# A slashed time in each preferred order, and its rewrite as ISO text. A group that takes no
+# part in a match is written as nothing.
+_DAY_MONTH, _MONTH_DAY = r"(\d\d?)/(0?\d|1[0-2])", r"(0?\d|1[0-2])/(\d\d?)"
+_YEAR_CLOCK = rf"/(\d{{4}}) (?:({_CLOCK})|{_DIAL})\z"
+_DAY_FIRST = (rf"\A(?:{_DAY_MONTH}|{_MONTH_DAY}){_YEAR_CLOCK}", "$5-$2$3-$1$4 $6$7")
+_MONTH_FIRST = (rf"\A(?:{_MONTH_DAY}|{_DAY_MONTH}){_YEAR_CLOCK}", "$5-$1$4-$2$3 $6$7")
+
 _ZONED = (
     r"\A(\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)"
     r"(Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?\z"
@@ -61,39 +69,35 @@ def parse_timestamp(
     The text is used many times, so pass a column that holds it rather than a long expression.
     """
     text = column(text)
-    local = F.left(text, F.length(text) - 6)
-    clock = F.substring_index(text, " ", -1)
-    hour, minute = (F.substring_index(clock, ":", side).cast("int") for side in (1, -1))
-    dial = F.left(clock, F.length(clock) - 2).cast("int") % 12
-    dial_hour = dial + F.when(clock.rlike("[Pp]"), 12).otherwise(0)
-    date = _slashed_date(text, day_first, years)
-    zero = F.lit(0)
-    return (
-        F.when(text.rlike(rf"{_DASHED}\z"), _iso_timestamp(text, years))
-        .when(
-            text.rlike(rf"{_SLASHED}(?:0?[1-9]|1[0-2])[AaPp][Mm]\z"),
-            F.try_make_timestamp_ntz(*date, dial_hour, zero, zero),
-        )
-        .when(
-            text.rlike(rf"{_SLASHED}{_CLOCK}\z"),
-            F.try_make_timestamp_ntz(*date, hour, minute, zero),
-        )
-        .when(
-            text.rlike(rf"{_DASHED}{_OFFSET}\z"),
-            to_utc(_iso_timestamp(local, years), _signed_minutes(F.right(text, F.lit(6)))),
-        )
+    slashed, as_iso = _DAY_FIRST if day_first else _MONTH_FIRST
+    has_offset = text.substr(-6, 1).isin("+", "-") & text.rlike(rf"{_DASHED}{_OFFSET}\z")
+    written = (
+        F.when(text.rlike(rf"{_DASHED}\z"), text)
+        .when(text.rlike(slashed), F.regexp_replace(text, slashed, as_iso))
+        .when(has_offset, F.left(text, F.length(text) - 6))
+    )
+    twelve = (text.substr(-5, 3) == " 12").cast("int")
+    meridiem = text.substr(-2, 1)
+    minutes_ahead = (
+        F.when(meridiem.isin("A", "a"), twelve * 720)
+        .when(meridiem.isin("P", "p"), (twelve - 1) * 720)
+        .when(has_offset, _signed_minutes(text.substr(-6, 6)))
     )
+    year = F.substring_index(text, "/", -1)
+    time = to_utc(written.try_cast("timestamp_ntz"), minutes_ahead)
+    return F.when(_starts_with_year(year, years), time)
 
 
 def wall_clock(text: Column | str) -> Column:
-    """The time written in strict ISO text, without its zone; other text gives null."""
-    written = F.regexp_extract(trim_text(text), _ZONED, 1)
-    return _iso_timestamp(written, VALID_YEARS)
+    """The time written in trimmed, strict ISO text, without its zone; other text gives null."""
+    text = column(text)
+    written = F.nullif(F.regexp_extract(text, _ZONED, 1), F.lit(""))
+    return F.when(_starts_with_year(text, VALID_YEARS), written.try_cast("timestamp_ntz"))
 
 
 def offset_minutes(text: Column | str) -> Column:
-    """The signed zone offset of strict ISO text: 0 for ``Z``, null without a zone."""
-    zone = F.regexp_extract(trim_text(text), _ZONED, 2)
+    """The signed zone offset of trimmed, strict ISO text: 0 for ``Z``, null without a zone."""
+    zone = F.regexp_extract(column(text), _ZONED, 2)
     return F.when(zone == "Z", 0).when(zone != "", _signed_minutes(zone))
 
 
@@ -132,23 +136,8 @@ def _without_iso_letters(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("T"), F.lit(" ")), F.lit("Z"))
 
 
-def _iso_timestamp(text: Column, years: tuple[int, int]) -> Column:
-    first, last = (f"{year:04d}" for year in years)
-    return F.when(text.substr(1, 4).between(first, last), text.try_cast("timestamp_ntz"))
-
-
-def _slashed_date(text: Column, day_first: bool, years: tuple[int, int]) -> list[Column]:
-    """Year, month and day of ``A/B/YYYY ...``; the year is null if it is out of range."""
-    a = F.substring_index(text, "/", 1).cast("int")
-    b = F.substring_index(F.substring_index(text, "/", 2), "/", -1).cast("int")
-    year = F.substring_index(text, "/", -1).substr(1, 4).cast("int")
-    day, month = (a, b) if day_first else (b, a)
-    swapped = month > 12
-    return [
-        F.when(year.between(*years), year),
-        F.when(swapped, day).otherwise(month),
-        F.when(swapped, month).otherwise(day),
-    ]
+def _starts_with_year(text: Column, years: tuple[int, int]) -> Column:
+    return text.substr(1, 4).between(*(f"{year:04d}" for year in years))
 
 
 def _signed_minutes(offset: Column) -> Column:

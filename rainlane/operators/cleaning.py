@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainlane.functions.names import column
+from rainlane.functions.names import column, sql_double
 from rainlane.functions.numeric import clip_range, coerce_numeric, finite
 from rainlane.functions.timestamps import (
     VALID_YEARS,
@@ -61,7 +61,7 @@ def fit_fences(
 ) -> Statistics:
     """Quartiles, and a ``lower_fence`` and ``upper_fence`` ``multiple`` IQRs beyond them."""
     numbers = _times_as_seconds(df, columns)
-    reach = f"{float(multiple)}D * (q3 - q1)"
+    reach = f"{sql_double(multiple)} * (q3 - q1)"
     fences = exact_quantiles(numbers, columns, QUARTILES, by, median_filled).selectExpr(
         "*", f"q1 - {reach} AS lower_fence", f"q3 + {reach} AS upper_fence"
     )
@@ -96,9 +96,9 @@ def or_mode(name: str, fitted: Statistics) -> Column:
     return F.coalesce(column(name), fitted.of(name, "mode"))
 
 
-def within_fences(value: Column, name: str, fitted: Statistics) -> Column:
-    """``value`` clamped to the fences of the column ``name``."""
-    return clip_range(value, fitted.of(name, "lower_fence"), fitted.of(name, "upper_fence"))
+def within_fences(name: str, fitted: Statistics) -> Column:
+    """A number, clamped to its column's fences."""
+    return clip_range(name, fitted.of(name, "lower_fence"), fitted.of(name, "upper_fence"))
 
 
 def impute_median(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -124,7 +124,7 @@ def clip_iqr(
 ) -> DataFrame:
     """Clamp columns to ``multiple`` interquartile ranges beyond their quartiles."""
     fitted = fit_fences(df, columns, multiple, by)
-    return fitted.apply(df, {name: within_fences(column(name), name, fitted) for name in columns})
+    return fitted.apply(df, {name: within_fences(name, fitted) for name in columns})
 
 
 def dedupe(df: DataFrame, ignoring: str | None = None) -> DataFrame:

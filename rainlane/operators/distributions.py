@@ -156,7 +156,7 @@ def pivot_mean(
 def _count_bins(values: DataFrame, ranges: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
     if bins < 1:
         raise ValueError("A histogram needs at least one bin")
-    ranges = ranges.where("lo IS NOT NULL").selectExpr(
+    ranges = checkpointed(ranges).where("lo IS NOT NULL").selectExpr(
         *by, "IF(lo = hi, lo - 0.5D, lo) AS lo", "IF(lo = hi, hi + 0.5D, hi) AS hi"
     )
     index = f"int(least(floor(try_divide(value - lo, hi - lo) * {bins}), {bins - 1}))"

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from rainlane.functions.names import column
 from rainlane.runtime import shuffle_partitions, small_frame
-from rainlane.sources.workspace import checkpointed
 
 SALT = "_salt"
 
-# Largest lookup table that is sent to every executor, measured as JSON text.
+# Largest lookup table that is sent to every executor.
 BROADCAST_BYTES = 64 << 20
 
 # Rows read plus rows produced that one key may put on one task before it is split.
@@ -27,7 +26,9 @@ ROWS_PER_TASK = 250_000
 HOT_KEYS = 1_000
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Null-safe join on equally named ``keys``, keeping the left side's copy of them."""
     aliases = {key: f"_right_{key}" for key in keys}
     equal = [column(key).eqNullSafe(column(alias)) for key, alias in aliases.items()]
@@ -35,21 +36,26 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*aliases.values())
 
 
+def total_bytes() -> Column:
+    """An aggregate for the size of a table, measured generously as JSON text."""
+    return F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Join a table of per-key figures onto ``facts``.
 
-    The lookup is computed once and measured. If it is small it is broadcast and ``facts`` is
-    not shuffled at all; otherwise the two meet in a ``salted_join``.
+    A small lookup is broadcast, so that ``facts`` is not shuffled; a large one meets it in a
+    ``salted_join``. Unless its ``total_bytes`` are given, the lookup is read once to measure it.
     """
-    lookup = checkpointed(lookup)
-    size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0]
-    if (size or 0) <= broadcast_bytes:
+    if lookup_bytes is None:
+        lookup_bytes = lookup.select(total_bytes()).first()[0]
+    if lookup_bytes <= BROADCAST_BYTES:
         return join_on(facts, F.broadcast(lookup), keys, how)
     return salted_join(facts, lookup, keys, how)
 

@@ -21,6 +21,7 @@ from rainlane.functions.names import quoted
 from rainlane.functions.randomness import DEFAULT_SEED
 from rainlane.operators.moments import fit_scaling, z_score_sql
 from rainlane.operators.statistics import Statistics
+from rainlane.runtime import run_together
 from rainlane.sources.filesystem import read_json, write_json
 
 # Predictors are taken as collinear below this determinant of their correlation matrix.
@@ -56,9 +57,12 @@ class LogisticModel:
     ) -> Self:
         """Fit on the rows whose label is in ``classes``; the model keeps those that occur."""
         known = df.where(F.col(label).isin(list(classes)))
-        seen = known.agg(F.collect_set(label)).first()[0]
-        classes = [name for name in classes if name in seen]
-        scaling, zeros = fit_scaling(known, features), [0.0] * (len(features) + 1)
+        scaling, (seen,) = run_together(
+            df.sparkSession,
+            lambda: fit_scaling(known, features),
+            known.select(F.collect_set(label)).first,
+        )
+        classes, zeros = [name for name in classes if name in seen], [0.0] * (len(features) + 1)
         if len(classes) < 2:
             return cls(scaling, classes, [zeros for _ in classes])
         training = known.select(
@@ -66,7 +70,7 @@ class LogisticModel:
             array_to_vector(_z_scores(scaling)).alias("features"),
         )
         model = LogisticRegression(regParam=penalty, tol=tolerance, maxIter=200).fit(training)
-        fitted = np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()])
+        fitted = np.c_[model.interceptVector.toArray(), model.coefficientMatrix.toArray()]
         return cls(scaling, classes, [zeros] * (len(classes) - len(fitted)) + fitted.tolist())
 
     @classmethod

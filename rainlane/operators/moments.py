@@ -6,7 +6,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainlane.functions.names import column, quoted
+from rainlane.functions.names import column, quoted, sql_double
 from rainlane.operators.columns import null_non_finite, summarise_columns
 from rainlane.operators.statistics import Statistics
 from rainlane.runtime import small_frame
@@ -30,8 +30,9 @@ def fit_scaling(df: DataFrame, columns: Sequence[str]) -> Statistics:
 def z_score_sql(name: str, scaling: Statistics) -> str:
     """SQL for a column's z-score: 0 in a constant column, null where a value is not finite."""
     mean, deviation = scaling.value(name, "mean"), scaling.value(name, "deviation")
-    score = f"({quoted(name)} - {mean}D) / {deviation}D" if deviation else "0D"
-    return f"IF(abs({quoted(name)}) < double('inf'), {score}, NULL)"
+    value = quoted(name)
+    score = f"({value} - {sql_double(mean)}) / {sql_double(deviation)}" if deviation else "0D"
+    return f"IF(abs({value}) < double('inf'), {score}, NULL)"
 
 
 def standardize(

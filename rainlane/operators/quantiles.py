@@ -3,33 +3,28 @@
 Spark's ``percentile`` keeps every distinct value of a group in one task's memory. Here each
 value is counted into a cell of a fixed, order-preserving grid, combined on the map side. A
 running total over the cells shows which cell holds a wanted rank. If that cell's smallest and
-largest value agree the rank is settled, which for sensor readings of up to five significant
-digits happens in the first pass. Otherwise the cell alone is divided again in a further pass;
-each pass fixes about 17 more bits. However many rows a group has, it is reduced to a bounded
-number of cells before it meets a window.
+largest value agree the rank is settled; otherwise that cell alone is divided in a further pass.
+However many rows a group has, it is reduced to a bounded number of cells before any window.
+
+A whole table starts on a fine grid, which settles readings of up to five significant digits in
+one pass. Groups start on a coarse one, so that a task's cells stay few even with many groups.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainlane.functions.names import sql_double
 from rainlane.operators.columns import null_non_finite, stack_numbers, summarise_columns
-from rainlane.operators.joins import join_on, lookup_join
+from rainlane.operators.joins import lookup_join, total_bytes
 from rainlane.runtime import small_frame
 from rainlane.sources.workspace import checkpointed
 
-_GRID_BITS = 17
-_SPLITTER = f"{2.0 ** (52 - _GRID_BITS) + 1}D"
-_TINY, _HUGE = f"{2.0**-32}D", f"{2.0**64}D"
-
-# The value with its mantissa shortened to _GRID_BITS by Veltkamp's splitting. Extreme
-# magnitudes share a cell, which bounds the number of cells.
-_FIRST_CELL = f"""CASE
-    WHEN abs(value) < {_TINY} THEN 0D
-    WHEN abs(value) > {_HUGE} THEN sign(value) * {_HUGE}
-    ELSE value * {_SPLITTER} - (value * {_SPLITTER} - value) END"""
-_INNER_CELL = f"floor((value - low) / (high - low) * {2**_GRID_BITS})"
+# Mantissa bits of the first grid, and the number of parts that a cell is later divided into.
+_FINE_BITS, _COARSE_BITS = 17, 5
+_PARTS = 1 << 20
+
 _CELL_FIGURES = ("count(value) AS n", "min(value) AS low", "max(value) AS high")
 _HOLDS_RANK = "below <= rank AND rank < below + n"
 _COUNTS = ("n_values", "n_missing")
@@ -55,8 +50,8 @@ def exact_quantiles(
     ranks = dict.fromkeys(rank for _, needed in formulas.values() for rank in needed)
 
     located = _keep(_locate_ranks(df, columns, by, list(ranks)), columns, by)
-    while unsettled := _unsettled_columns(located, by):
-        located = _keep(_narrow(df, unsettled, by, located), columns, by)
+    while (narrowed := _narrow(df, by, located)) is not None:
+        located = _keep(narrowed, columns, by)
 
     values = "map_from_arrays(targets.rank, targets.low) AS ranked"
     return located.selectExpr("*", values).selectExpr(
@@ -71,7 +66,7 @@ def approximate_quantiles(
     rank_error: float = 0.0005,
 ) -> DataFrame:
     """Like ``exact_quantiles``, always in one pass, with ranks off by at most ``rank_error``."""
-    wanted = ", ".join(f"{float(probability)}D" for probability in probabilities.values())
+    wanted = ", ".join(map(sql_double, probabilities.values()))
     summary = summarise_columns(
         null_non_finite(df),
         columns,
@@ -92,7 +87,7 @@ def _interpolate_sql(low: str, high: str, position: str) -> str:
 
 def _quantile_sql(probability: float) -> tuple[str, list[str]]:
     """SQL for a quantile in terms of the map ``ranked``, and for the ranks it looks up."""
-    position = f"({float(probability)}D * (n_values - 1))"
+    position = f"({sql_double(probability)} * (n_values - 1))"
     ranks = [f"floor({position})", f"ceil({position})"]
     low, high = (f"try_element_at(ranked, {rank})" for rank in ranks)
     return _interpolate_sql(low, high, position), ranks
@@ -101,7 +96,7 @@ def _quantile_sql(probability: float) -> tuple[str, list[str]]:
 def _filled_quantile_sql(probability: float) -> tuple[str, list[str]]:
     """As ``_quantile_sql``, with one more copy of the median in the middle for every gap."""
     median, ranks = _quantile_sql(0.5)
-    position = f"({float(probability)}D * (n_values + n_missing - 1))"
+    position = f"({sql_double(probability)} * (n_values + n_missing - 1))"
     half = "((n_values + 1) DIV 2)"
     neighbours = []
     for place in (f"floor({position})", f"ceil({position})"):
@@ -112,6 +107,19 @@ def _filled_quantile_sql(probability: float) -> tuple[str, list[str]]:
     return _interpolate_sql(*neighbours, position), ranks
 
 
+def _grid_cell(bits: int) -> Column:
+    """``value`` with its mantissa cut to ``bits`` by Veltkamp's splitting, which keeps order.
+
+    Extreme magnitudes share a cell, which bounds the number of cells.
+    """
+    scaled = f"value * {sql_double(2 ** (52 - bits) + 1)}"
+    tiny, huge = sql_double(2**-32), sql_double(2**64)
+    return F.expr(f"""CASE
+        WHEN abs(value) < {tiny} THEN 0D
+        WHEN abs(value) > {huge} THEN sign(value) * {huge}
+        ELSE {scaled} - ({scaled} - value) END AS cell""")
+
+
 def _locate_ranks(
     df: DataFrame, columns: Sequence[str], by: Sequence[str], ranks: Sequence[str]
 ) -> DataFrame:
@@ -119,7 +127,7 @@ def _locate_ranks(
     keys = [*by, "column_name"]
     cells = (
         stack_numbers(df, columns, by)
-        .groupBy(*keys, F.expr(f"{_FIRST_CELL} AS cell"))
+        .groupBy(*keys, _grid_cell(_COARSE_BITS if by else _FINE_BITS))
         .agg(*map(F.expr, _CELL_FIGURES), F.expr("count(1) AS cell_rows"))
     )
     ordered = f"PARTITION BY {', '.join(keys)} ORDER BY cell ROWS BETWEEN UNBOUNDED PRECEDING AND"
@@ -133,17 +141,24 @@ def _locate_ranks(
     return _gather_targets(candidates.where(f"cell IS NULL OR {_HOLDS_RANK}"), keys)
 
 
-def _narrow(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str], located: DataFrame
-) -> DataFrame:
-    """Further pass: divide the cells that hold a wanted rank and more than one value."""
+def _narrow(df: DataFrame, by: Sequence[str], located: DataFrame) -> DataFrame | None:
+    """Further pass: divide the cells that hold a wanted rank and several values, if any do."""
+    unsettled = located.where("exists(targets, t -> t.low < t.high)")
+    if by:
+        columns, size = unsettled.select(F.collect_set("column_name"), total_bytes()).first()
+    else:
+        columns, size = [row.column_name for row in unsettled.collect()], 0
+    if not columns:
+        return None
+
     keys = [*by, "column_name"]
     targets = located.selectExpr(*keys, *_COUNTS, "inline_outer(targets)")
-    values, wide = stack_numbers(df, columns, by), targets.where("low < high")
-    inside = lookup_join(values, wide, keys) if by else join_on(values, F.broadcast(wide), keys)
+    values = stack_numbers(df, sorted(columns), by)
+    part = F.expr(f"floor((value - low) / (high - low) * {_PARTS}) AS cell")
     cells = (
-        inside.where("value BETWEEN low AND high")
-        .groupBy(*keys, *_COUNTS, "rank", "below", F.expr(f"{_INNER_CELL} AS cell"))
+        lookup_join(values, targets.where("low < high"), keys, lookup_bytes=size)
+        .where("value BETWEEN low AND high")
+        .groupBy(*keys, *_COUNTS, "rank", "below", part)
         .agg(*map(F.expr, _CELL_FIGURES))
     )
     so_far = F.sum("n").over(Window.partitionBy(*keys, "rank").orderBy("cell"))
@@ -165,8 +180,3 @@ def _keep(located: DataFrame, columns: Sequence[str], by: Sequence[str]) -> Data
     rows = {row.column_name: row for row in located.collect()}
     complete = [rows.get(name, (name, 0, 0, [])) for name in columns]
     return small_frame(located.sparkSession, complete, located.schema)
-
-
-def _unsettled_columns(located: DataFrame, by: Sequence[str]) -> list[str]:
-    names = located.where("exists(targets, t -> t.low < t.high)").select("column_name")
-    return sorted(row.column_name for row in (names.distinct() if by else names).collect())

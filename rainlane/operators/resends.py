@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainlane.functions.names import quoted
-from rainlane.operators.joins import salted_join
-from rainlane.sources.workspace import stage
+from rainlane.operators.joins import lookup_join
+from rainlane.sources.workspace import checkpointed
 
 # A group can have two to the power of this many patterns of gaps.
 MAX_MEASURES = 10
@@ -24,9 +24,9 @@ def find_resends(
 
     Two rows agree if their ``keys`` are equal, they have at least ``min_shared`` measures in
     common, and all of those are equal. Rows are never compared in pairs. A row is filed once
-    for each pattern of gaps in its group, under the values it shares with that pattern; rows
-    that agree meet under the same entry, which keeps only its smallest id. ``readings`` is read
-    several times, so it should be a stored table.
+    for each pattern of gaps in its group, under the values it shares with that pattern. Rows
+    that agree meet under the same entry, which keeps only the extreme ids of either pattern.
+    ``readings`` is read several times, so it should be a stored table.
     """
     if len(measures) > MAX_MEASURES:
         raise ValueError(f"At most {MAX_MEASURES} measures can be compared")
@@ -34,25 +34,37 @@ def find_resends(
     pattern = " + ".join(f"IF({name} IS NULL, 0, {bit})" for name, bit in bits.items())
     rows = readings.selectExpr(row_id, *keys, *bits, f"{pattern} AS own")
     rows = rows.where(f"bit_count(own) >= {min_shared}")
-
-    crowded = (
-        rows.groupBy(*keys)
-        .agg(F.collect_set("own").alias("patterns"), F.expr("count(1) AS n_rows"))
+    crowded = checkpointed(
+        rows.groupBy(*keys, "own")
+        .count()
+        .groupBy(*keys)
+        .agg(F.collect_list("own").alias("patterns"), F.sum("count").alias("n_rows"))
         .where("n_rows > 1")
     )
-    common = ", ".join(f"IF(other & {bit} = 0, NULL, {name})" for name, bit in bits.items())
-    entries = stage(
-        salted_join(rows, crowded, keys)
+    entries = (
+        lookup_join(rows, crowded, keys)
         .withColumn("other", F.explode("patterns"))
         .where(f"bit_count(own & other) >= {min_shared}")
-        .selectExpr(row_id, *keys, "own", "other", f"array({common}) AS shared_values")
+        .selectExpr(
+            row_id,
+            *keys,
+            *[f"IF(other & {bit} = 0, NULL, {name}) AS {name}" for name, bit in bits.items()],
+            "least(own, other) AS a",
+            "greatest(own, other) AS b",
+            "own",
+        )
     )
-    earliest = entries.groupBy(
-        *keys, "shared_values", F.col("own").alias("other"), F.col("other").alias("own")
-    ).agg(F.min(row_id).alias("original_id"))
-    best = "min(struct(original_id, bit_count(own & other) AS shared_measures)) AS best"
+    entry = [*keys, *measures, "a", "b"]
+    extremes = [
+        F.expr(f"{extreme}(IF(own = {side}, {row_id}, NULL)) AS {extreme}_{side}")
+        for extreme in ("min", "max")
+        for side in "ab"
+    ]
+    meetings = entries.groupBy(*entry).agg(*extremes).where("min_a < max_b OR min_b < max_a")
+    best = "min(struct(original_id, bit_count(a & b) AS shared_measures)) AS best"
     return (
-        salted_join(entries, earliest, [*keys, "shared_values", "own", "other"])
+        lookup_join(entries, checkpointed(meetings), entry)
+        .withColumn("original_id", F.expr("IF(own = a, min_b, min_a)"))
         .where(F.col("original_id") < F.col(row_id))
         .groupBy(row_id, *keys)
         .agg(F.expr(best))

@@ -70,9 +70,11 @@ def pick_exactly(df: DataFrame, dice: Dice, counts: Mapping[str, int]) -> dict[s
     return {label: picked(label) for label in counts}
 
 
-def shuffle_rows(df: DataFrame, dice: Dice) -> DataFrame:
-    """The table in a random order."""
-    return df.orderBy(dice.bits("shuffle"))
+def shuffle_rows(df: DataFrame, dice: Dice, partitions: int | None = None) -> DataFrame:
+    """The table in a random order, which is the same for any number of ``partitions``."""
+    draw = dice.bits("shuffle")
+    ranges = df.repartitionByRange(partitions or shuffle_partitions(df.sparkSession), draw)
+    return ranges.sortWithinPartitions(draw)
 
 
 def renumber_randomly(df: DataFrame, dice: Dice, name: str, start: int = 1) -> DataFrame:

@@ -7,11 +7,10 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rainlane.functions.names import quoted, sql_text
+from rainlane.functions.names import column, quoted, sql_text
 from rainlane.operators.joins import lookup_join
 from rainlane.sources.files import read_parquet, write_parquet
-
-_ATTACHED = "_fitted"
+from rainlane.sources.workspace import checkpointed
 
 
 class Statistics:
@@ -49,23 +48,24 @@ class Statistics:
         """``df`` made ready for the expressions of ``of``. Unknown groups get null figures."""
         if not self.by:
             return df
-        figures = [name for name in self.table.columns if name not in (*self.by, "column_name")]
-        packed = ", ".join(
-            f"any_value(IF(column_name = {sql_text(name)}, struct({', '.join(figures)}), NULL),"
-            f" true) AS {quoted(name)}"
-            for name in self.columns
-        )
-        wide = self.table.groupBy(*self.by).agg(F.expr(f"struct({packed}) AS {_ATTACHED}"))
+        spread_out = [
+            F.expr(f"max(IF(column_name = {sql_text(name)}, {figure}, NULL)) AS {quoted(alias)}")
+            for (name, figure), alias in self._aliases.items()
+        ]
+        wide = checkpointed(self.table.groupBy(*self.by).agg(*spread_out))
         return lookup_join(df, wide, self.by, "left")
 
-    def apply(self, df: DataFrame, replacements: dict[str, Column]) -> DataFrame:
-        """``df`` with columns set to expressions that use these figures."""
-        return self.attach(df).withColumns(replacements).drop(_ATTACHED)
+    def apply(self, df: DataFrame, *steps: dict[str, Column]) -> DataFrame:
+        """``df`` after each step has replaced columns by expressions that use these figures."""
+        rows = self.attach(df)
+        for step in steps:
+            rows = rows.withColumns(step)
+        return rows.select(*map(quoted, df.columns))
 
     def of(self, column_name: str, figure: str) -> Column:
         """One figure of one column, for the row's group."""
         if self.by:
-            return F.col(f"{_ATTACHED}.{quoted(column_name)}.{figure}")
+            return column(self._aliases[column_name, figure])
         return F.lit(self.value(column_name, figure)).cast(self._types[figure])
 
     def value(self, column_name: str, figure: str) -> float | str | None:
@@ -81,6 +81,12 @@ class Statistics:
             raise ValueError("Statistics per group are not collected; use attach() and of()")
         return {row.column_name: row for row in self.table.collect()}
 
+    @cached_property
+    def _aliases(self) -> dict[tuple[str, str], str]:
+        """The name under which ``attach`` joins each figure of each column onto the rows."""
+        figures = [name for name in self._types if self.by and name not in (*self.by, "column_name")]
+        return {(name, figure): f"_{figure}_of_{name}" for name in self.columns for figure in figures}
+
     @cached_property
     def _types(self) -> dict[str, str]:
         return dict(self.table.dtypes)

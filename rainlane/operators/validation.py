@@ -30,7 +30,7 @@ def drop_time_zone(df: DataFrame, time: str) -> DataFrame:
     if kind == "string":
         text = trim_text(time)
         has_date = text.rlike(r"\A\d{4}-\d\d?-\d")
-        parsed = F.coalesce(wall_clock(time), F.when(has_date, text.try_cast("timestamp_ntz")))
+        parsed = F.coalesce(wall_clock(text), F.when(has_date, text.try_cast("timestamp_ntz")))
         return df.withColumn(time, parsed)
     return df
 

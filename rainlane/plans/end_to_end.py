@@ -1,11 +1,15 @@
 """One restartable run from both raw feeds to risk rates.
 
-A layer is a folder of tables. Its ``report.json`` is published after all of them, so a layer
-with a report is complete, and one without is built again and never read.
+A layer is a folder of tables. Its ``report.json`` is written after all of them and records what
+the layer was built from. A layer whose report is absent, or names other inputs, is built again
+before anything reads it.
 """
 
 import logging
+import uuid
 from collections.abc import Callable
+from contextlib import suppress
+from json import JSONDecodeError
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +21,7 @@ from rainlane.plans.weather import clean_weather
 from rainlane.runtime import run_together, spread
 from rainlane.schemas import GOLD, TRAFFIC_RAW, TRAFFIC_SILVER, WEATHER_RAW, WEATHER_SILVER
 from rainlane.sources.files import read_parquet, write_parquet
-from rainlane.sources.filesystem import exists, publish_json
+from rainlane.sources.filesystem import read_report, write_report
 
 log = logging.getLogger(__name__)
 
@@ -25,16 +29,14 @@ log = logging.getLogger(__name__)
 def run_raw_to_risk(spark: SparkSession, traffic: str, weather: str, output: str) -> DataFrame:
     """Clean, merge and assess two raw feeds. Running it again resumes where it stopped."""
 
-    def traffic_layer(folder: str) -> dict:
+    def traffic_layer(folder: str) -> None:
         cleaned, _ = clean_traffic(spread(read_raw_feed(spark, traffic, TRAFFIC_RAW)))
         _write_silver(cleaned, folder)
-        return {"source": traffic}
 
-    def weather_layer(folder: str) -> dict:
+    def weather_layer(folder: str) -> None:
         cleaned, untimed = clean_weather(spread(read_raw_feed(spark, weather, WEATHER_RAW)))
         write_parquet(untimed, f"{folder}/without_time")
         _write_silver(cleaned, folder)
-        return {"source": weather}
 
     def gold_layer(folder: str) -> dict:
         roads = read_parquet(spark, f"{output}/traffic/silver", TRAFFIC_SILVER)
@@ -42,27 +44,33 @@ def run_raw_to_risk(spark: SparkSession, traffic: str, weather: str, output: str
         merged = build_gold(roads.where("city IS NOT NULL"), skies.where("city IS NOT NULL"))
         return audit_gold(write_parquet(merged, f"{folder}/readings"))
 
-    def risk_layer(folder: str) -> dict:
+    def risk_layer(folder: str) -> None:
         study = risk_study(read_parquet(spark, f"{output}/gold/readings", GOLD))
         write_parquet(scenario_rates(study), f"{folder}/rates")
-        return {"scenarios": list(study.scenarios)}
 
-    run_together(
+    silver = run_together(
         spark,
-        lambda: _ensure_layer(spark, f"{output}/traffic", traffic_layer),
-        lambda: _ensure_layer(spark, f"{output}/weather", weather_layer),
+        lambda: _ensure_layer(spark, f"{output}/traffic", [traffic], traffic_layer),
+        lambda: _ensure_layer(spark, f"{output}/weather", [weather], weather_layer),
     )
-    _ensure_layer(spark, f"{output}/gold", gold_layer)
-    _ensure_layer(spark, f"{output}/risk", risk_layer)
+    gold = _ensure_layer(spark, f"{output}/gold", silver, gold_layer)
+    _ensure_layer(spark, f"{output}/risk", [gold], risk_layer)
     return read_parquet(spark, f"{output}/risk/rates")
 
 
-def _ensure_layer(spark: SparkSession, folder: str, build: Callable[[str], dict]) -> None:
-    report = f"{folder}/report.json"
-    if exists(spark, report):
-        log.info("%s is complete and is kept", folder)
-    else:
-        publish_json(spark, report, build(folder))
+def _ensure_layer(
+    spark: SparkSession, folder: str, inputs: list[str], build: Callable[[str], dict | None]
+) -> str:
+    """Build a layer unless it is complete for these inputs, and return the id of its build."""
+    with suppress(FileNotFoundError, JSONDecodeError):
+        report = read_report(spark, folder)
+        if report["inputs"] == inputs:
+            log.info("%s is complete and is kept", folder)
+            return report["build"]
+        write_report(spark, folder, {"inputs": None})
+    build_id = uuid.uuid4().hex
+    write_report(spark, folder, {**(build(folder) or {}), "inputs": inputs, "build": build_id})
+    return build_id
 
 
 def _write_silver(cleaned: DataFrame, folder: str) -> None:

@@ -140,9 +140,10 @@ def dirty_weather(weather: DataFrame, n_rows: int, seed: int) -> tuple[DataFrame
 def generate_traffic(spark: SparkSession, n_rows: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``n_rows`` raw traffic readings of 2024 and about 1% exact copies, in random order."""
     copies = max(1, n_rows // 100) + 5 if n_rows else 0
+    tasks = _tasks(spark, n_rows)
     slots, slot = Dice(["id"], seed), F.col("id")
     source = F.when(slot < n_rows, slot).otherwise(slots.integer("copy", 0, n_rows - 1))
-    numbers = sampling.shuffle_rows(_numbers(spark, n_rows + copies), slots)
+    numbers = sampling.shuffle_rows(spark.range(n_rows + copies, numPartitions=tasks), slots, tasks)
 
     dice = Dice(["reading"], seed)
     typed = numbers.select(source.alias("reading")).withColumns(
@@ -168,7 +169,7 @@ def generate_weather(spark: SparkSession, n_rows: int, seed: int = DEFAULT_SEED)
     mean, deviation = (_by_season(figures) for figures in zip(*SEASON_TEMPERATURES.values()))
     visibility = _within(dice.normal("visibility", 5000, 3000), 50, 10000)
     typed = (
-        _numbers(spark, n_rows)
+        spark.range(n_rows, numPartitions=_tasks(spark, n_rows))
         .toDF("weather_id")
         .withColumn("date_time", dice.timestamp("time", *WEATHER_PERIOD))
         .withColumns({"city": F.lit(CITY), "season": season("date_time")})
@@ -215,9 +216,8 @@ def run_weather_generation(
     return feed
 
 
-def _numbers(spark: SparkSession, count: int) -> DataFrame:
-    tasks = max(spark.sparkContext.defaultParallelism, count // ROWS_PER_TASK)
-    return spark.range(count, numPartitions=tasks)
+def _tasks(spark: SparkSession, n_rows: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
 
 
 def _within(draw: Column, low: float, high: float) -> Column:

@@ -17,12 +17,13 @@ from rainlane.functions.text import map_values, title_case, trim_to_null
 from rainlane.functions.timestamps import VALID_YEARS
 from rainlane.operators import cleaning
 from rainlane.operators.columns import null_missing_tokens, stack_numbers
+from rainlane.operators.profiling import value_frequencies
 from rainlane.operators.statistics import Statistics
 from rainlane.operators.validation import require_columns
 from rainlane.runtime import JVM_CASE_MAPPING, run_together, session_settings, spread
 from rainlane.schemas import NUMBER, TRAFFIC_MEASURES, TRAFFIC_RAW, TRAFFIC_SILVER, retyped
 from rainlane.sources.files import read_table, write_csv, write_parquet
-from rainlane.sources.workspace import stage
+from rainlane.sources.workspace import checkpointed, stage
 
 # Spellings of the congestion level that the legacy rules know. "Medium" and "High" are absent.
 LEGACY_LEVELS = {
@@ -64,6 +65,14 @@ class TrafficRules:
         """The schema of the silver table under these rules."""
         return retyped(TRAFFIC_SILVER, traffic_id=NUMBER) if self.fill_ids else TRAFFIC_SILVER
 
+    def level(self, text: Column | str) -> Column:
+        """The congestion level that a spelling stands for."""
+        return map_values(text, self.levels, "Unknown")
+
+    def road(self, text: Column | str) -> Column:
+        """The road condition that a spelling stands for."""
+        return F.coalesce(title_case(text), F.lit(self.missing_road))
+
 
 DEFAULT_RULES = TrafficRules()
 
@@ -93,18 +102,18 @@ def parse_traffic(raw: DataFrame, rules: TrafficRules = DEFAULT_RULES) -> DataFr
             "traffic_id": F.col("traffic_id") if rules.fill_ids else whole_number("traffic_id"),
             "city": F.lit(rules.city) if rules.city else trim_to_null("city"),
             "avg_speed_kmh": null_out_of_range("avg_speed_kmh", low=0),
-            "congestion_level": map_values("congestion_level", rules.levels, "Unknown"),
-            "road_condition": F.coalesce(title_case("road_condition"), F.lit(rules.missing_road)),
+            "congestion_level": rules.level("congestion_level"),
+            "road_condition": rules.road("road_condition"),
         }
     )
 
 
-def repaired_measures(fitted: Statistics) -> dict[str, Column]:
-    """Each measure with its gaps at the median and, if it is clamped, within its fences."""
-    filled = {name: cleaning.or_median(name, fitted) for name in TRAFFIC_MEASURES}
-    return filled | {
-        name: cleaning.within_fences(filled[name], name, fitted) for name in CLAMPED_MEASURES
-    }
+def measure_repairs(fitted: Statistics) -> list[dict[str, Column]]:
+    """Steps for ``Statistics.apply`` that fill the measures' gaps and then clamp outliers."""
+    return [
+        {name: cleaning.or_median(name, fitted) for name in TRAFFIC_MEASURES},
+        {name: cleaning.within_fences(name, fitted) for name in CLAMPED_MEASURES},
+    ]
 
 
 def clean_traffic(
@@ -129,12 +138,18 @@ def clean_traffic(
         lambda: cleaning.fit_modes(parsed, ["area"], by),
     )
     fitted = fences.combined_with(modes)
-    repairs = {
-        "area": cleaning.or_mode("area", fitted),
-        **{name: fill(name, fitted) for name, fill in fillers.items()},
-        **repaired_measures(fitted),
-    }
-    return cleaning.dedupe(fitted.apply(parsed, repairs)), fitted
+    fillers["area"] = cleaning.or_mode
+    fills = {name: fill(name, fitted) for name, fill in fillers.items()}
+    return cleaning.dedupe(fitted.apply(parsed, fills, *measure_repairs(fitted))), fitted
+
+
+def category_spellings(raw: DataFrame, rules: TrafficRules = DEFAULT_RULES) -> DataFrame:
+    """Each spelling of the level and the road condition, its rows, and what it is cleaned to."""
+    counts = value_frequencies(null_missing_tokens(raw), ["congestion_level", "road_condition"])
+    is_level = F.col("column_name") == "congestion_level"
+    cleaned = F.when(is_level, rules.level("value")).otherwise(rules.road("value"))
+    with session_settings(raw.sparkSession, JVM_CASE_MAPPING):
+        return checkpointed(counts.withColumn("cleaned", cleaned))
 
 
 def run_traffic_cleaning(
@@ -145,7 +160,7 @@ def run_traffic_cleaning(
     by_city: bool = False,
     csv: bool = False,
 ) -> DataFrame:
-    """Clean a raw traffic feed into ``silver`` and ``statistics``, and optionally ``silver_csv``."""
+    """Clean a raw traffic feed into ``silver`` and ``statistics``, and if asked ``silver_csv``."""
     raw = spread(read_raw_feed(spark, source, TRAFFIC_RAW))
     cleaned, fitted = clean_traffic(raw, rules, ["city"] if by_city else [])
     silver, _ = run_together(

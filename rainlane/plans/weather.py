@@ -1,13 +1,13 @@
 """The weather cleaner, and the search for readings that it cannot tell are copies."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainlane.functions.calendar import season
 from rainlane.functions.numeric import clip_range
 from rainlane.functions.text import trim_to_null
 from rainlane.operators import cleaning
-from rainlane.operators.columns import null_missing_tokens
+from rainlane.operators.columns import null_missing_tokens, summarise_columns
 from rainlane.operators.resends import find_resends
 from rainlane.plans.traffic import read_raw_feed
 from rainlane.runtime import run_together, spread
@@ -35,10 +35,9 @@ def parse_weather(raw: DataFrame) -> DataFrame:
 
 def clean_weather(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The silver rows, and the raw rows that are set aside for having no readable time."""
-    capped = {name: clip_range(name, *limits) for name, limits in GAUGE_LIMITS.items()}
     rejected = F.when(F.isnull("date_time"), F.col("_rejected"))
     typed = parse_weather(raw.withColumn("_rejected", F.struct("*")))
-    staged = stage(typed.withColumns({**capped, "_rejected": rejected}))
+    staged = stage(typed.withColumns({**_capped_gauges(), "_rejected": rejected}))
     timed = staged.where("date_time IS NOT NULL").drop("_rejected")
 
     medians, modes = run_together(
@@ -68,8 +67,29 @@ def run_weather_cleaning(spark: SparkSession, source: str, output: str) -> DataF
     return silver
 
 
+def cleaning_effects(raw: DataFrame) -> DataFrame:
+    """Per measure, among rows with a time: the cells filled, the median, and the cells capped."""
+    typed = stage(parse_weather(raw).select("date_time", *WEATHER_MEASURES))
+    timed = typed.where("date_time IS NOT NULL").withColumn("given", F.struct(*WEATHER_MEASURES))
+    capped = timed.withColumns(_capped_gauges())
+    changes = summarise_columns(
+        capped,
+        WEATHER_MEASURES,
+        raised="count_if({c} > given.{c})",
+        lowered="count_if({c} < given.{c})",
+    )
+    medians = cleaning.fit_medians(capped, WEATHER_MEASURES).table
+    return medians.join(changes, "column_name").selectExpr(
+        "column_name", "n_missing AS not_numbers", "median", "raised", "lowered"
+    )
+
+
 def resent_readings(raw: DataFrame) -> DataFrame:
     """Readings that repeat an earlier one of the same city and time under a new id."""
     keys = ["city", "date_time"]
     readings = stage(parse_weather(raw).select("weather_id", *keys, *WEATHER_MEASURES))
     return find_resends(readings.dropna(subset=keys), "weather_id", keys, WEATHER_MEASURES)
+
+
+def _capped_gauges() -> dict[str, Column]:
+    return {name: clip_range(name, *limits) for name, limits in GAUGE_LIMITS.items()}

@@ -3,7 +3,7 @@
 from rainlane.queries.shared_sql import FINITE_READINGS, quantile, stacked
 from rainlane.schemas import MERGED_MEASURES
 
-_CATEGORIES = ["city", "area", "congestion_level", "road_condition", "season", "weather_condition"]
+CATEGORIES = ["city", "area", "congestion_level", "road_condition", "season", "weather_condition"]
 _CELLS = f"""readings AS (FROM {FINITE_READINGS}),
     cells AS ({stacked("readings", MERGED_MEASURES, keep="date_time,")})"""
 
@@ -17,7 +17,7 @@ DESCRIBE_NUMERIC = f"""
 VALUE_COUNTS = f"""
     SELECT column_name, value, count(*) AS n_rows,
         count(*) / (SELECT count(*) FROM merged_readings) AS share
-    FROM ({stacked("merged_readings", _CATEGORIES)}) GROUP BY column_name, value"""
+    FROM ({stacked("merged_readings", CATEGORIES)}) GROUP BY column_name, value"""
 
 NESTED_COUNTS = """
     WITH placed AS (FROM merged_readings WHERE city IS NOT NULL AND area IS NOT NULL)
@@ -70,12 +70,14 @@ MEASURE_DENSITY_CURVES = f"""
         density * scale AS scaled_count
     FROM curves"""
 
-BOX_STATS = f"""
-    WITH {_CELLS},
+BOXES = f"""{_CELLS},
     boxes AS (
         SELECT column_name, {quantile("value", 0.25)} AS q1, median(value) AS median,
             {quantile("value", 0.75)} AS q3, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi
-        FROM cells WHERE value IS NOT NULL GROUP BY column_name)
+        FROM cells WHERE value IS NOT NULL GROUP BY column_name)"""
+
+BOX_STATS = f"""
+    WITH {BOXES}
     SELECT column_name, q1, median, q3,
         least(min(value) FILTER (value >= lo), q1) AS whisker_low,
         greatest(max(value) FILTER (value <= hi), q3) AS whisker_high,

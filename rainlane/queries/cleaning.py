@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainlane.functions import timestamps
+from rainlane.functions.text import trim_text
 from rainlane.operators.cleaning import coerce_columns
 from rainlane.plans import traffic, weather
 from rainlane.runtime import spread
@@ -66,10 +67,12 @@ def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_timezone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each strictly written traffic time as its wall clock, its offset and its UTC time."""
-    offset = F.when(F.isnotnull("wall_clock"), timestamps.offset_minutes("date_time"))
+    offset = F.when(F.isnotnull("wall_clock"), timestamps.offset_minutes("trimmed"))
     return (
         load_table(spark, data_dir, "traffic_raw")
-        .select("traffic_id", "date_time", timestamps.wall_clock("date_time").alias("wall_clock"))
+        .select("traffic_id", "date_time", trim_text("date_time").alias("trimmed"))
+        .withColumn("wall_clock", timestamps.wall_clock("trimmed"))
         .withColumn("offset_minutes", offset)
         .withColumn("utc_time", timestamps.to_utc("wall_clock", "offset_minutes"))
+        .drop("trimmed")
     )

@@ -30,32 +30,41 @@ def _clamp(name: str) -> str:
 
 
 FENCES = ", ".join(_fences(name, f"{name}_") for name in _CLAMPED)
-CLAMPED_TRAFFIC = each(TRAFFIC_SILVER.names, lambda name: _clamp(name) if name in _CLAMPED else name)
+CLAMPED_TRAFFIC = each(TRAFFIC_SILVER.names, lambda c: _clamp(c) if c in _CLAMPED else c)
+
+
+def level(text: str, legacy: bool = False) -> str:
+    """The congestion level that a spelling stands for."""
+    word = trimmed(text)
+    return f"""CASE WHEN {word} IN ('low', 'Low', 'LOW') THEN 'Low'
+        WHEN {word} IN ('medium', 'med', 'MID') THEN 'Medium'
+        WHEN {word} IN ('high', 'HIGH', 'hi') THEN 'High'
+        WHEN {word} IN ('Medium', 'High') AND {not legacy} THEN {word} ELSE 'Unknown' END"""
+
+
+def road(text: str, legacy: bool = False) -> str:
+    """The road condition that a spelling stands for."""
+    runs = rf"regexp_extract_all({present(text)}, '\pL+|\PL+')"
+    cased = f"list_transform({runs}, lambda run: upper(run[1]) || lower(run[2:]))"
+    return f"coalesce(array_to_string({cased}, ''), '{'Nan' if legacy else 'Unknown'}')"
 
 
 def parsed_traffic(legacy: bool = False) -> str:
     """Raw traffic with types and spellings settled, before any statistic."""
+    whole_id = "CASE WHEN id = floor(id) AND abs(id) < 2 ** 53 THEN id::BIGINT END"
     return f"""(
-        SELECT {"id" if legacy else "CASE WHEN id = floor(id) AND abs(id) < 2 ** 53 THEN id::BIGINT END"}
-                AS traffic_id,
+        SELECT {"id" if legacy else whole_id} AS traffic_id,
             {"month_first" if legacy else "day_first"} AS date_time,
             {"'London'" if legacy else _category("city")} AS city,
             {present("area")} AS area,
             {number("vehicle_count")} AS vehicle_count,
             CASE WHEN speed >= 0 THEN speed END AS avg_speed_kmh,
             {number("accident_count")} AS accident_count,
-            CASE WHEN level IN ('low', 'Low', 'LOW') THEN 'Low'
-                WHEN level IN ('medium', 'med', 'MID') THEN 'Medium'
-                WHEN level IN ('high', 'HIGH', 'hi') THEN 'High'
-                WHEN level IN ('Medium', 'High') AND {not legacy} THEN level
-                ELSE 'Unknown' END AS congestion_level,
-            coalesce(array_to_string(list_transform(
-                regexp_extract_all({present("road_condition")}, '\\pL+|\\PL+'),
-                lambda run: upper(run[1]) || lower(run[2:])), ''),
-                '{"Nan" if legacy else "Unknown"}') AS road_condition,
+            {level("congestion_level", legacy)} AS congestion_level,
+            {road("road_condition", legacy)} AS road_condition,
             {number("visibility_m")} AS visibility_m
-        FROM (SELECT *, {number("traffic_id")} AS id, {number("avg_speed_kmh")} AS speed,
-            {trimmed("congestion_level")} AS level FROM {with_parsed_times("traffic_raw")}))"""
+        FROM (SELECT *, {number("traffic_id")} AS id, {number("avg_speed_kmh")} AS speed
+            FROM {with_parsed_times("traffic_raw")}))"""
 
 
 def _cleaned_traffic(legacy: bool = False, group: str = "'all'") -> str:
@@ -97,7 +106,7 @@ CLEANING_REPORT = f"""
         count(*) FILTER (x < fence_lower) AS raised, count(*) FILTER (x > fence_upper) AS lowered
     FROM filled LEFT JOIN fences USING (column_name) GROUP BY ALL"""
 
-_PARSED_WEATHER = f"""(
+PARSED_WEATHER = f"""(
     SELECT * EXCLUDE (day_first, month_first) REPLACE (day_first AS date_time,
         {each(["city", "season", "weather_condition"], _category)}, {each(WEATHER_MEASURES, number)})
     FROM {with_parsed_times("weather_raw")} WHERE day_first IS NOT NULL)"""
@@ -109,7 +118,7 @@ CLEAN_WEATHER = f"""
             if(rain_mm > 120, 120, rain_mm) AS rain_mm,
             if(wind_speed_kmh > 200, 200, wind_speed_kmh) AS wind_speed_kmh,
             if(visibility_m > 20000, 20000, visibility_m) AS visibility_m)
-        FROM {_PARSED_WEATHER}),
+        FROM {PARSED_WEATHER}),
     medians AS (SELECT {each(WEATHER_MEASURES, lambda name: quantile(name, 0.5))} FROM capped),
     commonest AS (
         SELECT weather_condition FROM capped WHERE weather_condition IS NOT NULL
@@ -122,7 +131,7 @@ CLEAN_WEATHER = f"""
     SELECT min(weather_id) AS weather_id, * EXCLUDE (weather_id) FROM filled GROUP BY ALL"""
 
 WEATHER_RESENT_READINGS = f"""
-    WITH readings AS (FROM {_PARSED_WEATHER}),
+    WITH readings AS (FROM {PARSED_WEATHER}),
     pairs AS (
         SELECT a.weather_id, b.weather_id AS original_id, a.city, a.date_time,
             [{", ".join(f"a.{name} = b.{name}" for name in WEATHER_MEASURES)}] AS equal

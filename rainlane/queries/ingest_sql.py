@@ -39,7 +39,8 @@ INGEST_TRAFFIC_CSV = ingested("traffic", TRAFFIC_RAW.names)
 
 VALIDATE_MERGE_INPUTS = f"""
     WITH {_RECORDS},
-    times AS (SELECT upload_id, overlong, {_cell("date_time")} AS date_time FROM records),
+    times AS MATERIALIZED (
+        SELECT upload_id, overlong, {_cell("date_time")} AS date_time FROM records),
     counts AS (
         SELECT upload_id, count(*) FILTER (NOT overlong) AS good, count(*) FILTER (overlong) AS long,
             count(*) FILTER (NOT overlong AND day_first IS NULL) AS bad

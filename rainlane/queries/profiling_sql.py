@@ -1,17 +1,38 @@
 """DuckDB statements of the results in ``profiling``."""
 
+from collections.abc import Sequence
+
 from rainlane.queries.shared_sql import each, number, present, stacked, with_parsed_times
 from rainlane.schemas import MERGED_READINGS, TRAFFIC_MEASURES, TRAFFIC_RAW, measures
 from rainlane.sources.catalog import TABLES
 
-_RAW = f"raw AS (SELECT {each(TRAFFIC_RAW.names, present)} FROM traffic_raw)"
-_RANKED_VALUES = f"""{_RAW},
-    cells AS ({stacked("raw", TRAFFIC_RAW.names)}),
-    ranked AS (
-        SELECT column_name,
-            row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value)::INT AS position,
-            value, count(*) AS n_rows
-        FROM cells WHERE value IS NOT NULL GROUP BY column_name, value)"""
+_RAW_TABLE = f"(SELECT {each(TRAFFIC_RAW.names, present)} FROM traffic_raw)"
+_RAW = f"raw AS {_RAW_TABLE}"
+
+
+def _ranked_values(table: str, columns: Sequence[str]) -> str:
+    return f"""
+        texts AS (FROM {table}),
+        cells AS ({stacked("texts", columns)}),
+        ranked AS (
+            SELECT column_name, row_number() OVER (
+                    PARTITION BY column_name ORDER BY count(*) DESC, value)::INT AS position,
+                value, count(*) AS n_rows
+            FROM cells WHERE value IS NOT NULL GROUP BY column_name, value)"""
+
+
+def text_profile(table: str, columns: Sequence[str]) -> str:
+    """Gaps, variety and commonest value of text columns."""
+    return f"""
+        WITH {_ranked_values(table, columns)},
+        counts AS (
+            SELECT column_name, count(*) AS n_rows, count(value) AS non_null,
+                n_rows - non_null AS nulls, 100 * (n_rows - non_null) / n_rows AS null_pct,
+                count(DISTINCT value) AS n_distinct
+            FROM cells GROUP BY column_name)
+        SELECT counts.*, top.value AS top_value, coalesce(top.n_rows, 0) AS top_count,
+            row_number() OVER (ORDER BY counts.nulls DESC, column_name)::INT AS null_rank
+        FROM counts LEFT JOIN (FROM ranked WHERE position = 1) top USING (column_name)"""
 
 
 def _without_nans(table: str) -> str:
@@ -42,16 +63,7 @@ _COLUMN_COUNTS = " UNION ALL ".join(
     for position, field in enumerate(MERGED_READINGS, start=1)
 )
 
-PROFILE_RAW_TRAFFIC = f"""
-    WITH {_RANKED_VALUES},
-    counts AS (
-        SELECT column_name, count(*) AS n_rows, count(value) AS non_null,
-            count(*) - count(value) AS nulls, 100 * (count(*) - count(value)) / count(*) AS null_pct,
-            count(DISTINCT value) AS n_distinct
-        FROM cells GROUP BY ALL)
-    SELECT counts.*, top.value AS top_value, coalesce(top.n_rows, 0) AS top_count,
-        row_number() OVER (ORDER BY counts.nulls DESC, column_name)::INT AS null_rank
-    FROM counts LEFT JOIN (FROM ranked WHERE position = 1) top USING (column_name)"""
+PROFILE_RAW_TRAFFIC = text_profile(_RAW_TABLE, TRAFFIC_RAW.names)
 
 DATASET_OVERVIEW = f"""
     WITH readings AS (FROM {_without_nans("merged_readings")})
@@ -79,7 +91,8 @@ DISTINCT_VALUES = f"""
     WITH {_RAW}
     SELECT DISTINCT * FROM ({stacked("raw", ["congestion_level", "road_condition", "area", "city"])})"""
 
-TOP_VALUES = f"WITH {_RANKED_VALUES} FROM ranked WHERE position <= 10"
+TOP_VALUES = f"""
+    WITH {_ranked_values(_RAW_TABLE, TRAFFIC_RAW.names)} FROM ranked WHERE position <= 10"""
 
 NUMERIC_TEXT_AUDIT = f"""
     WITH {_RAW}

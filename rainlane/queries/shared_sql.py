@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 
 from rainlane.functions.text import MISSING_TOKENS
-from rainlane.schemas import MERGED_MEASURES
+from rainlane.schemas import MERGED_MEASURES, TRAFFIC_MEASURES
 
 _SPACE = r"[\t-\r\x85\pZ]"
 
@@ -125,3 +125,4 @@ def gold(traffic: str, weather: str) -> str:
 
 
 FINITE_READINGS = f"(SELECT * REPLACE ({each(MERGED_MEASURES, finite)}) FROM merged_readings)"
+FINITE_TRAFFIC = f"(SELECT * REPLACE ({each(TRAFFIC_MEASURES, finite)}) FROM traffic_silver)"

@@ -6,52 +6,52 @@ from rainlane.runtime import run_together
 from rainlane.sources.catalog import TABLES, load_table, table_path
 from rainlane.sources.workspace import scratch_folder
 from rainlane.streaming import ingest, pairing, summaries
-from rainlane.streaming.feeds import Feed
+from rainlane.streaming.feeds import Feed, Target
 from rainlane.streaming.replay import replay_table, replay_uploads
 
 
 def stream_ingest_weather_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after every weather upload has landed as a file."""
     feed = replay_uploads(load_table(spark, data_dir, "csv_uploads").where("kind = 'weather'"))
-    return ingest.stream_csv_ingest(spark, feed, scratch_folder(spark, "stream"), "weather")
+    return ingest.stream_csv_ingest(_target(spark), feed, "weather")
 
 
 def stream_clean_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct silver traffic, cleaned on arrival with the statistics of the silver history."""
     feed, history = _feed(spark, data_dir, "traffic_raw"), table_path(data_dir, "traffic_silver")
-    return ingest.stream_traffic_cleaning(spark, feed, history, scratch_folder(spark, "stream"))
+    return ingest.stream_traffic_cleaning(_target(spark), feed, history)
 
 
 def stream_build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table, paired as both silver feeds arrive."""
-    traffic, weather = _silver_feeds(spark, data_dir)
-    return pairing.stream_merge(spark, traffic, weather, scratch_folder(spark, "stream"))
+    return pairing.stream_merge(_target(spark), *_silver_feeds(spark, data_dir))
 
 
 def stream_daily_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily scenario rates of both silver feeds, against the archive's thresholds."""
-    traffic, weather = _silver_feeds(spark, data_dir)
-    archive, output = table_path(data_dir, "merged_readings"), scratch_folder(spark, "stream")
-    return pairing.stream_daily_risk(spark, traffic, weather, archive, output)
+    archive = table_path(data_dir, "merged_readings")
+    return pairing.stream_daily_risk(_target(spark), *_silver_feeds(spark, data_dir), archive)
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals per city and area."""
-    feed = _feed(spark, data_dir, "traffic_silver")
-    return summaries.stream_hourly_traffic(spark, feed, scratch_folder(spark, "stream"))
+    return summaries.stream_hourly_traffic(_target(spark), _feed(spark, data_dir, "traffic_silver"))
 
 
 def stream_weather_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of extreme weather per city, with their start, end and peak."""
     feed = _feed(spark, data_dir, "weather_silver")
-    archive, output = table_path(data_dir, "merged_readings"), scratch_folder(spark, "stream")
-    return summaries.stream_weather_episodes(spark, feed, archive, output)
+    archive = table_path(data_dir, "merged_readings")
+    return summaries.stream_weather_episodes(_target(spark), feed, archive)
 
 
 def stream_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every corrected reading."""
-    feed = _feed(spark, data_dir, "traffic_updates")
-    return summaries.stream_updates(spark, feed, scratch_folder(spark, "stream"))
+    return summaries.stream_updates(_target(spark), _feed(spark, data_dir, "traffic_updates"))
+
+
+def _target(spark: SparkSession) -> Target:
+    return Target(spark, scratch_folder(spark, "stream"))
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str) -> Feed:

@@ -4,10 +4,9 @@ from rainlane.queries.cleaning_sql import CLAMPED_TRAFFIC, FENCES, parsed_traffi
 from rainlane.queries.gold_sql import BUILD_GOLD
 from rainlane.queries.ingest_sql import ingested
 from rainlane.queries.risk_sql import RATES, tested
-from rainlane.queries.shared_sql import FINITE_READINGS, each, finite, quantile
+from rainlane.queries.shared_sql import FINITE_READINGS, FINITE_TRAFFIC, each, finite, quantile
 from rainlane.schemas import MERGED_MEASURES, TRAFFIC_MEASURES, WEATHER_DELIVERED, WEATHER_MEASURES
 
-_FINITE_TRAFFIC = f"(SELECT * REPLACE ({each(TRAFFIC_MEASURES, finite)}) FROM traffic_silver)"
 _FINITE_GOLD = f"(SELECT * REPLACE ({each(MERGED_MEASURES, finite)}) FROM ({BUILD_GOLD}))"
 _WEATHER_WITHOUT_TRAFFIC = f"""(
     SELECT * REPLACE ({each(WEATHER_MEASURES, finite)}),
@@ -20,7 +19,7 @@ STREAM_INGEST_WEATHER_CSV = ingested("weather", WEATHER_DELIVERED.names)
 STREAM_CLEAN_TRAFFIC = f"""
     WITH history AS (
         SELECT {each(TRAFFIC_MEASURES, lambda name: quantile(name, 0.5))}, {FENCES}
-        FROM {_FINITE_TRAFFIC}),
+        FROM {FINITE_TRAFFIC}),
     filled AS (
         SELECT p.* REPLACE ({each(TRAFFIC_MEASURES, lambda name: f"coalesce(p.{name}, h.{name})")}),
             COLUMNS('_(lower|upper)$')
@@ -37,7 +36,7 @@ STREAM_HOURLY_TRAFFIC = f"""
     SELECT city, area, date_trunc('hour', date_time) AS hour_start, count(*) AS n_rows,
         sum(vehicle_count) AS vehicles, sum(accident_count) AS accidents,
         avg(avg_speed_kmh) AS mean_speed_kmh
-    FROM {_FINITE_TRAFFIC} GROUP BY ALL"""
+    FROM {FINITE_TRAFFIC} GROUP BY ALL"""
 
 STREAM_WEATHER_EPISODES = f"""
     WITH {tested(_WEATHER_WITHOUT_TRAFFIC, fitted_on=FINITE_READINGS)},

@@ -14,8 +14,13 @@ from pyspark.sql.types import StructType
 # Loading ICU's case tables stalls every executor for seconds; the JVM's own tables suffice.
 JVM_CASE_MAPPING = {"spark.sql.icu.caseMappings.enabled": "false"}
 
+# The JVM never compiles a method above 8,000 bytes, which a wide parsing step can exceed.
+# With this limit Spark splits such a step into smaller methods instead.
+COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SESSION_DEFAULTS = {
     **JVM_CASE_MAPPING,
+    **COMPILABLE_METHODS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -37,10 +42,14 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then restore the caller's."""
-    earlier = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply SQL settings for the length of a block, then restore the caller's.
+
+    Settings that already have the value are left alone, so blocks may nest or overlap.
+    """
+    current = {name: spark.conf.get(name) for name in settings}
+    earlier = {name: value for name, value in current.items() if value != settings[name]}
+    for name in earlier:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -78,10 +87,10 @@ def small_frame(
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan with very few splits out to all cores, ahead of heavy per-row work.
 
-    Inputs that already fill half of the cluster are returned as they are, without a shuffle.
+    Inputs that already fill most of the cluster are returned as they are, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

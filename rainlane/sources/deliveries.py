@@ -16,6 +16,8 @@ from rainlane.functions.names import quoted, sql_text
 from rainlane.functions.text import WHITE_SPACE
 from rainlane.operators.columns import null_missing_tokens
 from rainlane.operators.joins import lookup_join
+from rainlane.runtime import shuffle_partitions
+from rainlane.sources.workspace import checkpointed
 
 # The lines of a stored file above this size are dealt out to many tasks before they are parsed.
 LARGE_FILE_BYTES = 1 << 20
@@ -50,7 +52,8 @@ def upload_records(
         .where("number > 0")
         for size in (~is_large, is_large)
     )
-    dealt = large.repartition("upload_id", F.expr(f"number DIV {_LINES_PER_PORTION}"))
+    portion = F.expr(f"number DIV {_LINES_PER_PORTION}")
+    dealt = large.repartition(shuffle_partitions(uploads.sparkSession), "upload_id", portion)
     return _records(small.union(dealt), columns)
 
 
@@ -76,7 +79,7 @@ def file_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.col("first.place").alias("header_place"),
         _header_names("first.line").alias("header"),
     )
-    joined = lookup_join(placed, _with_layout(headers, columns), ["file"])
+    joined = lookup_join(placed, checkpointed(_with_layout(headers, columns)), ["file"])
     return _records(joined.where("place != header_place"), columns)
 
 
@@ -110,8 +113,8 @@ def _header_names(line: str) -> Column:
 def _with_layout(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace ``header`` by its ``width`` and the wanted columns' ``positions``, -1 if absent."""
     indexes = (f"int(array_position(header, {sql_text(name)})) - 1" for name in columns)
-    layout = files.selectExpr("*", "size(header) AS width", f"array({', '.join(indexes)}) AS positions")
-    return layout.drop("header")
+    positions = f"array({', '.join(indexes)}) AS positions"
+    return files.selectExpr("*", "size(header) AS width", positions).drop("header")
 
 
 def _records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

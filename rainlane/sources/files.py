@@ -6,6 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rainlane.functions.calendar import year_month
 from rainlane.functions.text import WHITE_SPACE
+from rainlane.runtime import COMPILABLE_METHODS, session_settings
 
 # RFC 4180 quoting, with white space and microseconds kept.
 _CSV_DIALECT = {
@@ -70,7 +71,8 @@ def read_table(
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return what was written."""
-    df.write.mode("overwrite").parquet(path)
+    with session_settings(df.sparkSession, COMPILABLE_METHODS):
+        df.write.mode("overwrite").parquet(path)
     return read_parquet(df.sparkSession, path, df.schema)
 
 

@@ -30,18 +30,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a new, uniquely named folder under ``parent`` that lasts until the JVM exits."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    system, location = _resolve(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class OwnFolder:
+    """A new, uniquely named folder. These are the only folders that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and what was written into it."""
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._system.deleteOnExit(self._location)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """The contents of a small JSON file."""
     system, location = _resolve(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

@@ -1,20 +1,25 @@
 """Partitioned Parquet tables whose changes take effect all at once.
 
 Overwriting Parquet in place can be stopped halfway, and cannot read the table it replaces.
-Here each change writes new folders and then publishes a small JSON list of the current ones.
+Here each change writes a new folder and then publishes a small JSON list of the current ones.
 Readers follow the newest list, so they see the table before a change or after it, never a mix.
 A table has one writer at a time.
 """
 
-import uuid
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rainlane.runtime import cached, small_frame
-from rainlane.sources.filesystem import list_names, publish_json, read_json
+from rainlane.runtime import small_frame
+from rainlane.sources.filesystem import OwnFolder, list_names, publish_json, read_json
+
+# A writer removes a folder of its own once it has been out of use for this many changes.
+KEPT_VERSIONS = 20
+
+# The only partition of a table that is not partitioned.
+_WHOLE = "all"
 
 
 class SnapshotTable:
@@ -26,10 +31,11 @@ class SnapshotTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.partition = F.lit("all") if partition is None else partition.cast("string")
+        self.partition = F.lit(_WHOLE) if partition is None else partition.cast("string")
         commits = list_names(spark, f"{path}/commits")
-        empty = {"version": 0, "batch": -1, "folders": {}, "written": []}
+        empty = {"version": 0, "batch": -1, "latest": None, "folders": {}}
         self._current = read_json(spark, f"{path}/commits/{commits[-1]}") if commits else empty
+        self._last_used: dict[OwnFolder, int] = {}
 
     @property
     def version(self) -> int:
@@ -38,29 +44,26 @@ class SnapshotTable:
 
     @property
     def folders(self) -> dict[str, list[str]]:
-        """The current folders of each partition. Other folders under ``data`` are history."""
+        """For each partition, the folders under ``data`` that hold its current rows."""
         return self._current["folders"]
 
-    @property
-    def last_written(self) -> list[str]:
-        """The partitions to which the latest change wrote rows."""
-        return self._current["written"]
-
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` fall in."""
-        return {row[0] for row in rows.select(self.partition).distinct().collect()}
+        """The stored partitions that ``rows`` fall in."""
+        if self.folders.keys() <= {_WHOLE}:
+            return set(self.folders)
+        wanted = rows.select(self.partition).distinct().collect()
+        return {row[0] for row in wanted} & self.folders.keys()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
-        paths = [
-            f"{self.path}/{folder}"
-            for partition, folders in self.folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        if not paths:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        chosen = self.folders if partitions is None else partitions
+        return self._read({partition: self.folders.get(partition, []) for partition in chosen})
+
+    def read_latest(self) -> tuple[DataFrame, DataFrame]:
+        """The rows that the latest change added, and the older rows of the same partitions."""
+        latest = self._current["latest"]
+        older = {key: names[:-1] for key, names in self.folders.items() if names[-1] == latest}
+        return self._read(dict.fromkeys(older, [latest])), self._read(older)
 
     def commit(
         self, rows: DataFrame, replacing: Collection[str] = (), batch: int | None = None
@@ -72,32 +75,52 @@ class SnapshotTable:
         if batch is not None and batch <= self._current["batch"]:
             return
         version = self.version + 1
-        target = f"data/{version:08d}-{uuid.uuid4().hex[:12]}"
+        folder = OwnFolder(self.spark, f"{self.path}/data", f"{version:08d}")
         (
             rows.select(*self.schema.names, self.partition.alias("part"))
             .hint("rebalance", F.col("part"))
-            .write.partitionBy("part")
-            .parquet(f"{self.path}/{target}")
+            .write.mode("append")
+            .partitionBy("part")
+            .parquet(folder.path)
         )
-        names = list_names(self.spark, f"{self.path}/{target}")
-        written = [name.removeprefix("part=") for name in names]
-        folders = {key: kept for key, kept in self.folders.items() if key not in replacing}
-        for partition in written:
-            folders[partition] = [*folders.get(partition, []), f"{target}/part={partition}"]
+        folders = {key: names for key, names in self.folders.items() if key not in replacing}
+        for name in list_names(self.spark, folder.path):
+            partition = name.removeprefix("part=")
+            folders[partition] = [*folders.get(partition, []), folder.name]
         snapshot = {
             "version": version,
             "batch": self._current["batch"] if batch is None else batch,
+            "latest": folder.name,
             "folders": folders,
-            "written": written,
         }
         publish_json(self.spark, f"{self.path}/commits/{version:08d}.json", snapshot)
         self._current = snapshot
+        self._last_used[folder] = version
+        self._remove_unused()
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: int | None = None
     ) -> None:
         """Replace the partitions of ``rows`` by ``combine`` of their old and new rows together."""
-        with cached(rows):
-            partitions = self.partitions_of(rows) if self.folders else set()
-            both = self.read(partitions).unionByName(rows, allowMissingColumns=True)
-            self.commit(combine(both), partitions, batch)
+        partitions = self.partitions_of(rows)
+        both = self.read(partitions).unionByName(rows, allowMissingColumns=True)
+        self.commit(combine(both), partitions, batch)
+
+    def _read(self, folders: dict[str, list[str]]) -> DataFrame:
+        paths = [
+            f"{self.path}/data/{name}/part={partition}"
+            for partition, names in folders.items()
+            for name in names
+        ]
+        if not paths:
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _remove_unused(self) -> None:
+        in_use = {name for names in self.folders.values() for name in names}
+        for folder, version in list(self._last_used.items()):
+            if folder.name in in_use:
+                self._last_used[folder] = self.version
+            elif self.version - version > KEPT_VERSIONS:
+                folder.remove()
+                del self._last_used[folder]

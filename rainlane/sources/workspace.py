@@ -4,7 +4,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainlane.sources.filesystem import make_temporary_folder
+from rainlane.sources.files import write_parquet
+from rainlane.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -27,14 +28,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder on shared storage, which is removed when the application ends."""
-    return make_temporary_folder(spark, shared_folder(spark), f"rainlane-{label}")
+    folder = OwnFolder(spark, shared_folder(spark), f"rainlane-{label}")
+    folder.remove_at_exit()
+    return folder.path
 
 
 def stage(df: DataFrame) -> DataFrame:
     """Compute a large table once into scratch Parquet; later passes read only their columns."""
-    path = f"{scratch_folder(df.sparkSession, 'stage')}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return write_parquet(df, f"{scratch_folder(df.sparkSession, 'stage')}/rows")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -1,17 +1,20 @@
-"""Folders of arriving files as streams, and the loop that applies their micro-batches."""
+"""What every streaming job has: feeds to read, and a target folder to keep current."""
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from rainlane.functions.calendar import year_month
+from rainlane.functions.names import column
 from rainlane.operators.statistics import Statistics
-from rainlane.runtime import JVM_CASE_MAPPING, session_settings
-from rainlane.sources.filesystem import is_complete
+from rainlane.runtime import COMPILABLE_METHODS, JVM_CASE_MAPPING, session_settings
+from rainlane.sources.filesystem import exists, is_complete, publish_json, read_json
+from rainlane.sources.snapshots import SnapshotTable
 
 log = logging.getLogger(__name__)
 
@@ -37,34 +40,56 @@ class Feed:
         return self.reader(spark).schema(schema).parquet(self.folder)
 
 
-def follow(
-    stream: DataFrame,
-    apply_batch: Callable[[DataFrame, int], None],
-    output: str,
-    every: str | None = None,
-) -> None:
-    """Apply a stream's micro-batches, resuming from the progress recorded under ``output``.
-
-    Returns once everything that has arrived is applied. Given an interval such as
-    ``"5 minutes"`` in ``every``, it instead keeps running until it is stopped.
+@dataclass(frozen=True)
+class Target:
+    """The folder that holds a streaming job's tables, frozen statistics and progress.
+
+    Attributes:
+        every: An interval such as ``"5 minutes"`` at which to look for new files until the job
+            is stopped. Without it the job returns once everything that has arrived is applied.
+        daily: Partition by day instead of by month, so that a batch of a large feed reads less.
+            This cannot be changed once the job has run.
     """
-    spark = stream.sparkSession
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
-    listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
-    with session_settings(spark, JVM_CASE_MAPPING | listing):
-        query = writer.option("checkpointLocation", f"{output}/progress").start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-
-def frozen(spark: SparkSession, path: str, kind: type[Fitted], fit: Callable[[], Fitted]) -> Fitted:
-    """Statistics that are fitted on a job's first run and read back after every restart."""
-    if is_complete(spark, path):
-        log.info("Using the statistics frozen in %s", path)
-        return kind.load(spark, path)
-    fitted = fit()
-    fitted.save(path)
-    return fitted
+
+    spark: SparkSession
+    folder: str
+    every: str | None = None
+    daily: bool = False
+
+    def period(self, time: Column | str) -> Column:
+        """The partition of a time. Later periods sort after earlier ones."""
+        return column(time).cast("date").cast("string") if self.daily else year_month(time)
+
+    def table(self, name: str, schema: StructType, partition: Column | None = None) -> SnapshotTable:
+        """One of the job's stored tables."""
+        return SnapshotTable(self.spark, f"{self.folder}/{name}", schema, partition)
+
+    def frozen(self, name: str, kind: type[Fitted], fit: Callable[[], Fitted]) -> Fitted:
+        """Statistics that are fitted on the first run and read back after every restart."""
+        path = f"{self.folder}/{name}"
+        if is_complete(self.spark, path):
+            log.info("Using the statistics frozen in %s", path)
+            return kind.load(self.spark, path)
+        fitted = fit()
+        fitted.save(path)
+        return fitted
+
+    def follow(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
+        """Apply a stream's micro-batches, resuming after the last one that was completed."""
+        self._check_layout()
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
+        listing = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+        with session_settings(self.spark, JVM_CASE_MAPPING | COMPILABLE_METHODS | listing):
+            query = writer.option("checkpointLocation", f"{self.folder}/progress").start()
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
+
+    def _check_layout(self) -> None:
+        path, layout = f"{self.folder}/layout.json", {"daily": self.daily}
+        if not exists(self.spark, path):
+            publish_json(self.spark, path, layout)
+        elif (stored := read_json(self.spark, path)) != layout:
+            raise ValueError(f"{self.folder} was created with {stored}, not {layout}")

@@ -1,32 +1,28 @@
 """Loading and cleaning feeds as their files land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainlane.operators.cleaning import fit_fences
-from rainlane.operators.joins import join_on
+from rainlane.operators.joins import lookup_join
 from rainlane.operators.statistics import Statistics
 from rainlane.plans.ingest import DELIVERED_COLUMNS, split_records
-from rainlane.plans.traffic import FENCE_MULTIPLE, parse_traffic, repaired_measures
-from rainlane.plans.updates import monthly_table
-from rainlane.runtime import cached, run_together
+from rainlane.plans.traffic import FENCE_MULTIPLE, measure_repairs, parse_traffic
+from rainlane.runtime import cached, run_together, spread
 from rainlane.schemas import LONG, TEXT, TRAFFIC_MEASURES, TRAFFIC_RAW, TRAFFIC_SILVER, table_schema
 from rainlane.sources.deliveries import file_lines, file_records
 from rainlane.sources.files import read_table
 from rainlane.sources.snapshots import SnapshotTable
-from rainlane.streaming.feeds import Feed, follow, frozen
+from rainlane.streaming.feeds import Feed, Target
 
 OVERLONG_LINES = table_schema(upload_id=LONG, line=TEXT)
 
 
-def stream_csv_ingest(
-    spark: SparkSession, source: Feed, output: str, kind: str = "weather", every: str | None = None
-) -> DataFrame:
+def stream_csv_ingest(target: Target, source: Feed, kind: str = "weather") -> DataFrame:
     """Append each landing CSV file to ``raw`` exactly once; overlong lines go to ``quarantine``."""
-    columns = DELIVERED_COLUMNS[kind]
-    raw_schema = table_schema(upload_id=LONG, **dict.fromkeys(columns, TEXT))
-    raw = SnapshotTable(spark, f"{output}/raw", raw_schema)
-    quarantine = SnapshotTable(spark, f"{output}/quarantine", OVERLONG_LINES)
+    spark, columns = target.spark, DELIVERED_COLUMNS[kind]
+    raw = target.table("raw", table_schema(upload_id=LONG, **dict.fromkeys(columns, TEXT)))
+    quarantine = target.table("quarantine", OVERLONG_LINES)
 
     def load(lines: DataFrame, batch: int) -> None:
         with cached(lines):
@@ -37,41 +33,54 @@ def stream_csv_ingest(
                 lambda: quarantine.commit(overlong, batch=batch),
             )
 
-    follow(file_lines(source.reader(spark), source.folder), load, output, every)
+    target.follow(file_lines(source.reader(spark), source.folder), load)
     return raw.read()
 
 
-def stream_traffic_cleaning(
-    spark: SparkSession, source: Feed, history: str, output: str, every: str | None = None
-) -> DataFrame:
+def stream_traffic_cleaning(target: Target, source: Feed, history: str) -> DataFrame:
     """Clean arriving raw traffic into ``silver``, with statistics frozen from a silver history.
 
-    A copy has the time of its original, so only the months in a batch are searched for it.
     Rows without a readable time go to ``quarantine`` as they came.
     """
+    spark = target.spark
 
     def fit() -> Statistics:
         past = read_table(spark, history, TRAFFIC_SILVER)
         return fit_fences(past, TRAFFIC_MEASURES, FENCE_MULTIPLE)
 
-    fitted = frozen(spark, f"{output}/statistics", Statistics, fit)
-    silver = monthly_table(spark, f"{output}/silver", TRAFFIC_SILVER)
-    quarantine = SnapshotTable(spark, f"{output}/quarantine", TRAFFIC_RAW)
+    fitted = target.frozen("statistics", Statistics, fit)
+    silver = target.table("silver", TRAFFIC_SILVER, target.period("date_time"))
+    quarantine = target.table("quarantine", TRAFFIC_RAW)
+    rejected = {"rejected": F.when(F.isnull("date_time"), F.col("rejected"))}
+    repairs = measure_repairs(fitted)
 
-    def append(cleaned: DataFrame, batch: int) -> None:
-        with cached(cleaned):
+    def append(raw: DataFrame, batch: int) -> None:
+        parsed = parse_traffic(spread(raw).withColumn("rejected", F.struct("*")))
+        with cached(fitted.apply(parsed, rejected, *repairs)) as cleaned:
             timed = cleaned.where("date_time IS NOT NULL").drop("rejected")
-            stored = silver.read(silver.partitions_of(timed))
-            unseen = join_on(timed.distinct(), stored, TRAFFIC_SILVER.names, "anti")
             untimed = cleaned.where("date_time IS NULL").select("rejected.*")
             run_together(
                 spark,
-                lambda: silver.commit(unseen, batch=batch),
+                lambda: silver.commit(_unseen(timed, silver), batch=batch),
                 lambda: quarantine.commit(untimed, batch=batch),
             )
 
-    raw = source.parquet(spark, TRAFFIC_RAW).withColumn("rejected", F.struct("*"))
-    rejected = F.when(F.isnull("date_time"), F.col("rejected"))
-    stream = parse_traffic(raw).withColumns({**repaired_measures(fitted), "rejected": rejected})
-    follow(stream, append, output, every)
+    target.follow(source.parquet(spark, TRAFFIC_RAW), append)
     return silver.read()
+
+
+def _unseen(rows: DataFrame, table: SnapshotTable) -> DataFrame:
+    """The distinct ``rows`` that the table lacks.
+
+    A copy lies in the partition of its original, so only those are searched. They are cut down
+    to the batch's hashes as they are read, which spares shuffling them.
+    """
+    partitions = table.partitions_of(rows)
+    if not partitions:
+        return rows.distinct()
+    code = F.xxhash64(*rows.columns).alias("code")
+    stored, codes = table.read(partitions).select("*", code), rows.select(code).distinct()
+    suspects = lookup_join(stored, codes, ["code"], "semi")
+    both = rows.unionByName(suspects, allowMissingColumns=True)
+    matches = both.groupBy(rows.columns).agg(F.count("code").alias("stored"))
+    return matches.where("stored = 0").drop("stored")

@@ -1,26 +1,28 @@
 """Joining the live traffic and weather feeds, whichever partner comes first and however late.
 
-Both feeds are read by one query, and what they bring is stored by month with its batch number.
+Both feeds are read by one query, and what they bring is stored by the period of its join hour.
 A batch's new pairs are its traffic with all weather so far, plus earlier traffic with its
 weather. Every pair is thus formed exactly once, in the batch that brings its later half.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from rainlane.functions.calendar import round_to_hour, year_month
+from rainlane.functions.calendar import round_to_hour
 from rainlane.operators.columns import null_non_finite
 from rainlane.operators.joins import join_on
 from rainlane.operators.scenarios import Percentiles, Study, rate_columns, scenario_counts
 from rainlane.operators.temporal import MERGE_KEY
 from rainlane.plans import risk
 from rainlane.plans.gold import merge_readings
-from rainlane.plans.updates import monthly_table
+from rainlane.runtime import run_together
 from rainlane.schemas import GOLD, LONG, NUMBER, TEXT, TRAFFIC_SILVER, WEATHER_SILVER, table_schema
 from rainlane.sources.files import read_table
 from rainlane.sources.snapshots import SnapshotTable
-from rainlane.streaming.feeds import Feed, follow, frozen
+from rainlane.streaming.feeds import Feed, Target
 
 DAILY_RISK = table_schema(
     day=DateType(),
@@ -33,42 +35,36 @@ DAILY_RISK = table_schema(
 )
 
 
-def stream_merge(
-    spark: SparkSession, traffic: Feed, weather: Feed, output: str, every: str | None = None
-) -> DataFrame:
+def stream_merge(target: Target, traffic: Feed, weather: Feed) -> DataFrame:
     """Append to ``gold`` every pair of arriving readings with the same city and nearest hour."""
+    spark = target.spark
     arriving = _side_by_side(
         traffic.parquet(spark, TRAFFIC_SILVER), weather.parquet(spark, WEATHER_SILVER)
     )
     hour = round_to_hour(F.coalesce("traffic.date_time", "weather.date_time"))
-    arrivals = _Arrivals(spark, output, arriving.schema, hour)
-    gold = monthly_table(spark, f"{output}/gold", GOLD)
+    arrivals = target.table("arrivals", arriving.schema, target.period(hour))
+    gold = target.table("gold", GOLD, target.period("date_time"))
 
     def pair(readings: DataFrame, batch: int) -> None:
-        fresh, late = (merge_readings(*sides) for sides in arrivals.add(readings, batch))
+        arrivals.commit(readings, batch=batch)
+        merges = [partial(merge_readings, *sides) for sides in _unpaired_sides(arrivals)]
+        fresh, late = run_together(spark, *merges)
         gold.commit(fresh.union(late), batch=batch)
 
-    follow(arriving, pair, output, every)
+    target.follow(arriving, pair)
     return gold.read()
 
 
-def stream_daily_risk(
-    spark: SparkSession,
-    traffic: Feed,
-    weather: Feed,
-    archive: str,
-    output: str,
-    every: str | None = None,
-) -> DataFrame:
+def stream_daily_risk(target: Target, traffic: Feed, weather: Feed, archive: str) -> DataFrame:
     """Keep ``daily_risk`` current per day and scenario, with thresholds frozen from an archive.
 
     Pairs are counted without being formed: each feed is reduced to counts of its flags per
     city and hour, and the product of two counts is a number of pairs.
     """
-    flagged = _flagged_feeds(spark, traffic, weather, frozen_thresholds(spark, archive, output))
+    flagged = _flagged_feeds(target.spark, traffic, weather, frozen_thresholds(target, archive))
     hour = F.coalesce(f"traffic.{MERGE_KEY}", f"weather.{MERGE_KEY}")
-    arrivals = _Arrivals(spark, output, _counted(flagged).schema, hour)
-    daily = SnapshotTable(spark, f"{output}/daily_risk", DAILY_RISK, year_month("day"))
+    arrivals = target.table("arrivals", _counted(flagged).schema, target.period(hour))
+    daily = target.table("daily_risk", DAILY_RISK)
     scenarios = {extreme.label: F.col(extreme.flag) for extreme in risk.EXTREMES}
     outcomes = {outcome: F.col(outcome) for outcome in risk.OUTCOMES}
     sums = [F.sum(f"{name}_rows").alias(f"{name}_rows") for name in ("n", *outcomes)]
@@ -77,23 +73,23 @@ def stream_daily_risk(
         return counts.groupBy("day", "scenario").agg(*sums).select("*", *rate_columns(outcomes))
 
     def add_pairs(readings: DataFrame, batch: int) -> None:
-        halves = arrivals.add(_counted(readings), batch)
-        fresh, late = (join_on(*sides, ["city", MERGE_KEY]) for sides in halves)
+        arrivals.commit(_counted(readings), batch=batch)
+        fresh, late = (join_on(*sides, ["city", MERGE_KEY]) for sides in _unpaired_sides(arrivals))
         pairs = fresh.union(late).withColumn("pairs", F.expr("traffic_rows * weather_rows"))
         gained = scenario_counts(Study(pairs, scenarios, outcomes), ["day"], weight="pairs")
         daily.merge(gained.where("n_rows > 0"), totals, batch)
 
-    follow(flagged, add_pairs, output, every)
+    target.follow(flagged, add_pairs)
     return daily.read().drop("accident_rows", "congestion_rows")
 
 
-def frozen_thresholds(spark: SparkSession, archive: str, output: str) -> Percentiles:
+def frozen_thresholds(target: Target, archive: str) -> Percentiles:
     """The scenario thresholds of a merged archive, as they were on the job's first run."""
 
     def fit() -> Percentiles:
-        return risk.fit_thresholds(read_table(spark, archive, GOLD))
+        return risk.fit_thresholds(read_table(target.spark, archive, GOLD))
 
-    return frozen(spark, f"{output}/thresholds", Percentiles, fit)
+    return target.frozen("thresholds", Percentiles, fit)
 
 
 def live_weather(spark: SparkSession, weather: Feed) -> DataFrame:
@@ -102,32 +98,24 @@ def live_weather(spark: SparkSession, weather: Feed) -> DataFrame:
     return finite.withColumnRenamed("visibility_m", "visibility_m_weather")
 
 
-class _Arrivals:
-    """Everything that both feeds have brought, by the month of the ``hour`` it is joined on."""
+def _unpaired_sides(arrivals: SnapshotTable) -> list[tuple[DataFrame, DataFrame]]:
+    """The two sets of traffic and weather whose pairs are new with the latest batch."""
+    new, old = arrivals.read_latest()
 
-    def __init__(self, spark: SparkSession, output: str, schema: StructType, hour: Column):
-        stored = table_schema(schema, batch=LONG)
-        self.table = SnapshotTable(spark, f"{output}/arrivals", stored, year_month(hour))
+    def side(readings: DataFrame, name: str) -> DataFrame:
+        return readings.where(f"side = '{name}'").select(f"{name}.*")
 
-    def add(self, readings: DataFrame, batch: int) -> list[tuple[DataFrame, DataFrame]]:
-        """Store a batch, and return the two traffic and weather sets that give its new pairs."""
-        self.table.commit(readings.withColumn("batch", F.lit(batch).cast(LONG)), batch=batch)
-        known = self.table.read(self.table.last_written)
-
-        def side(name: str, batches: str) -> DataFrame:
-            return known.where(f"{name} IS NOT NULL AND batch {batches}").select(f"{name}.*")
-
-        return [
-            (side("traffic", f"= {batch}"), side("weather", f"<= {batch}")),
-            (side("traffic", f"< {batch}"), side("weather", f"= {batch}")),
-        ]
+    return [
+        (side(new, "traffic"), side(new.union(old), "weather")),
+        (side(old, "traffic"), side(new, "weather")),
+    ]
 
 
 def _side_by_side(traffic: DataFrame, weather: DataFrame) -> DataFrame:
-    """One stream whose rows hold either a ``traffic`` or a ``weather`` struct."""
-    return traffic.select(F.struct("*").alias("traffic")).unionByName(
-        weather.select(F.struct("*").alias("weather")), allowMissingColumns=True
-    )
+    """One stream whose rows hold the struct, ``traffic`` or ``weather``, that ``side`` names."""
+    roads = traffic.selectExpr("'traffic' AS side", "struct(*) AS traffic")
+    skies = weather.selectExpr("'weather' AS side", "struct(*) AS weather")
+    return roads.unionByName(skies, allowMissingColumns=True)
 
 
 def _flagged_feeds(
@@ -148,6 +136,6 @@ def _flagged_feeds(
 
 def _counted(flagged: DataFrame) -> DataFrame:
     """Equal rows as one, whose struct has their number as ``traffic_rows`` or ``weather_rows``."""
-    sides, count = flagged.columns, F.col("count")
+    sides, count = ("traffic", "weather"), F.col("count")
     counted = {side: F.col(side).withField(f"{side}_rows", count) for side in sides}
-    return flagged.groupBy(*sides).count().withColumns(counted).drop("count")
+    return flagged.groupBy("side", *sides).count().withColumns(counted).drop("count")

@@ -1,9 +1,9 @@
 """Stored summaries that each micro-batch is merged into."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainlane.functions.calendar import floor_to_hour, year_month
+from rainlane.functions.calendar import floor_to_hour
 from rainlane.functions.names import sql_text
 from rainlane.operators.columns import null_non_finite
 from rainlane.operators.temporal import merge_spans
@@ -11,8 +11,7 @@ from rainlane.plans.risk import WEATHER_EXTREMES
 from rainlane.plans.updates import newest_versions
 from rainlane.runtime import cached, run_together
 from rainlane.schemas import LONG, NUMBER, TEXT, TIME, TRAFFIC_SILVER, TRAFFIC_UPDATES, table_schema
-from rainlane.sources.snapshots import SnapshotTable
-from rainlane.streaming.feeds import Feed, follow
+from rainlane.streaming.feeds import Feed, Target
 from rainlane.streaming.pairing import frozen_thresholds, live_weather
 
 HOURLY_TRAFFIC = table_schema(
@@ -38,11 +37,9 @@ EPISODE_GAP_MINUTES = 120
 ID_RUN, ID_BUCKETS = 1 << 20, 1024
 
 
-def stream_hourly_traffic(
-    spark: SparkSession, source: Feed, output: str, every: str | None = None
-) -> DataFrame:
+def stream_hourly_traffic(target: Target, source: Feed) -> DataFrame:
     """Keep ``hourly`` totals per city and area current as silver traffic arrives."""
-    hourly = SnapshotTable(spark, f"{output}/hourly", HOURLY_TRAFFIC, year_month("hour_start"))
+    hourly = target.table("hourly", HOURLY_TRAFFIC, target.period("hour_start"))
     keys = ["city", "area", "hour_start"]
     parts = {
         "n_rows": F.lit(1),
@@ -58,34 +55,32 @@ def stream_hourly_traffic(
         return rows.groupBy(*keys).agg(*sums).withColumn("mean_speed_kmh", mean_speed)
 
     stream = (
-        null_non_finite(source.parquet(spark, TRAFFIC_SILVER))
+        null_non_finite(source.parquet(target.spark, TRAFFIC_SILVER))
         .withColumns({"hour_start": floor_to_hour("date_time"), **parts})
         .select(*keys, *parts)
     )
-    follow(stream, lambda rows, batch: hourly.merge(rows, totals, batch), output, every)
+    target.follow(stream, lambda rows, batch: hourly.merge(rows, totals, batch))
     return hourly.read().drop("speed_total", "speed_rows")
 
 
-def stream_weather_episodes(
-    spark: SparkSession, source: Feed, archive: str, output: str, every: str | None = None
-) -> DataFrame:
+def stream_weather_episodes(target: Target, source: Feed, archive: str) -> DataFrame:
     """Keep ``episodes`` of extreme weather per city; a late reading may extend or join them.
 
-    Episodes are stored by the month in which they end. Those that ended more than the gap
+    Episodes are stored by the period in which they end. Those that ended more than the gap
     before a batch's earliest reading cannot change, and are not read.
     """
-    percentiles = frozen_thresholds(spark, archive, output)
-    episodes = SnapshotTable(spark, f"{output}/episodes", EPISODES, year_month("last_time"))
+    percentiles = frozen_thresholds(target, archive)
+    episodes = target.table("episodes", EPISODES, target.period("last_time"))
     rising = ", ".join(sql_text(extreme.label) for extreme in WEATHER_EXTREMES if extreme.upper)
-    reach = year_month(F.expr(f"min(first_time) - INTERVAL {EPISODE_GAP_MINUTES} MINUTES"))
+    reach = target.period(F.expr(f"min(first_time) - INTERVAL {EPISODE_GAP_MINUTES} MINUTES"))
 
     def extend(moments: DataFrame, batch: int) -> None:
         earliest = moments.select(reach).first()[0]
         if earliest is None:
             return
-        months = [month for month in episodes.folders if month >= earliest]
+        periods = [period for period in episodes.folders if period >= earliest]
         merged = merge_spans(
-            episodes.read(months).unionByName(moments),
+            episodes.read(periods).unionByName(moments),
             ["city", "scenario"],
             "first_time",
             "last_time",
@@ -93,34 +88,32 @@ def stream_weather_episodes(
             n_readings="sum(n_readings)",
             peak=f"IF(scenario IN ({rising}), max(peak), min(peak))",
         )
-        episodes.commit(merged, months, batch)
+        episodes.commit(merged, periods, batch)
 
     peaks = []
     for extreme in WEATHER_EXTREMES:
         peaks += [F.lit(extreme.label), F.when(extreme.test(percentiles), F.col(extreme.measure))]
     time = F.col("date_time")
     moments = (
-        live_weather(spark, source)
+        live_weather(target.spark, source)
         .select("*", F.stack(F.lit(len(WEATHER_EXTREMES)), *peaks).alias("scenario", "peak"))
         .where("city IS NOT NULL AND peak IS NOT NULL")
         .withColumns({"first_time": time, "last_time": time, "n_readings": F.lit(1)})
     )
-    follow(moments.select(EPISODES.names), extend, output, every)
+    target.follow(moments.select(EPISODES.names), extend)
     return episodes.read()
 
 
-def stream_updates(
-    spark: SparkSession, source: Feed, output: str, every: str | None = None
-) -> DataFrame:
+def stream_updates(target: Target, source: Feed) -> DataFrame:
     """Keep the newest version of every reading in ``current``, with its number of versions.
 
-    A redelivery is found in the month of its ``received_at`` among the deliveries already seen.
+    A redelivery is found in the period of its ``received_at`` among the deliveries already seen.
     Those are committed last, so a replayed batch still counts each of its deliveries once.
     """
     bucket = F.expr(f"pmod(traffic_id DIV {ID_RUN}, {ID_BUCKETS})")
-    current = SnapshotTable(spark, f"{output}/current", CURRENT_READINGS, bucket)
-    seen = SnapshotTable(spark, f"{output}/seen", SEEN_DELIVERIES, year_month("received_at"))
-    quarantine = SnapshotTable(spark, f"{output}/quarantine", TRAFFIC_UPDATES)
+    current = target.table("current", CURRENT_READINGS, bucket)
+    seen = target.table("seen", SEEN_DELIVERIES, target.period("received_at"))
+    quarantine = target.table("quarantine", TRAFFIC_UPDATES)
 
     def newest(versions: DataFrame) -> DataFrame:
         return newest_versions(versions, F.sum("versions").alias("versions"))
@@ -130,11 +123,11 @@ def stream_updates(
         with cached(updates.distinct().join(earlier, "delivery_id", "anti")) as fresh:
             named = fresh.where("traffic_id IS NOT NULL").withColumn("versions", F.lit(1))
             run_together(
-                spark,
+                target.spark,
                 lambda: current.merge(named, newest, batch),
                 lambda: quarantine.commit(fresh.where("traffic_id IS NULL"), batch=batch),
             )
             seen.commit(fresh, batch=batch)
 
-    follow(source.parquet(spark, TRAFFIC_UPDATES), apply, output, every)
+    target.follow(source.parquet(target.spark, TRAFFIC_UPDATES), apply)
     return current.read()
