@@ -41,7 +41,8 @@ def title_case(text: Column | str) -> Column:
     ``initcap`` starts a word only after a space, so each run borrows one while it is cased.
     """
     text = column(text)
-    cased = F.regexp_replace(F.initcap(F.regexp_replace(text, r"\p{L}++", " $0")), r" (?=\p{L})", "")
+    spaced = F.regexp_replace(text, r"\p{L}++", " $0")
+    cased = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
     return F.when(text.rlike(r"\A[A-Z][a-z]*+\z"), text).otherwise(cased)
 
 

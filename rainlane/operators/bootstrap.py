@@ -118,7 +118,8 @@ def resample_blocks(
     def draw(shard: pa.Table) -> pa.Table:
         return _draw_blocks(shard, sizes, scenarios, iterations, seed)
 
-    drawn = _named(sharded.groupBy("shard").applyInArrow(draw, _TALLY_SCHEMA), study, (), ["blocks"])
+    parts = sharded.groupBy("shard").applyInArrow(draw, _TALLY_SCHEMA)
+    drawn = _named(parts, study, by=(), extra=["blocks"])
     counts = [F.sum(column(name)).alias(name) for name in drawn.columns[2:]]
     return drawn.groupBy("scenario", "iteration").agg(*counts)
 

@@ -65,7 +65,8 @@ def density_curves(
         hi="double(max({c}))",
         bandwidth="stddev_samp({c}) * power(count({c}), -0.2D)",
     )
-    grids = checkpointed(grids.where("lo < hi").selectExpr("*", f"(hi - lo) / {points - 1} AS step"))
+    step = F.expr(f"(hi - lo) / {points - 1}")
+    grids = checkpointed(grids.where("lo < hi").withColumn("step", step))
     weights = stack_numbers(df, columns).dropna().groupBy("column_name", "value").count()
 
     x = f"IF(point = {points - 1}, hi, lo + point * step)"

@@ -172,7 +172,8 @@ def fit_factors_by_group(
     centred = _centred(df, fit_medians(df, variables, by))
     groups = centred.groupBy(*by).agg(*cross_products(variables))
     spread = groups.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return spread.withColumn("fit", fit("n_rows", "sums", "products")).select(*by, "n_rows", "fit.*")
+    fitted = spread.withColumn("fit", fit("n_rows", "sums", "products"))
+    return fitted.select(*by, "n_rows", "fit.*")
 
 
 def loading_stability(

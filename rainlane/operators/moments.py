@@ -77,7 +77,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = combinations_with_replacement(range(len(columns)), 2)
     listed = ", ".join(f"struct({a} AS a, {b} AS b, {k} AS k)" for k, (a, b) in enumerate(pairs))
     sums = (
-        patterns.selectExpr("n_rows", "sums", "products", "lows", "highs", f"inline(array({listed}))")
+        patterns.selectExpr("*", f"inline(array({listed}))")
         .where("products[k] IS NOT NULL")
         .groupBy("a", "b")
         .agg(
@@ -90,7 +90,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     cells = small_frame(
         df.sparkSession,
-        [(x, y, min(a, b), max(a, b)) for a, x in enumerate(columns) for b, y in enumerate(columns)],
+        [(x, y, *sorted((a, b))) for a, x in enumerate(columns) for b, y in enumerate(columns)],
         "variable_a string, variable_b string, a int, b int",
     )
     pearson = "greatest(-1D, least(1D, try_divide(ab, sqrt(aa) * sqrt(bb))))"

@@ -247,9 +247,14 @@ def invalid_timestamp_report(df: DataFrame, key: str, time: str, examples: int =
         .selectExpr(key, time, f"explode(sequence(1, least(_copies, {examples})))")
         .orderBy(*order)
         .limit(examples)
-        .withColumns({"position": F.row_number().over(Window.orderBy(*order)), "_all": totals.scalar()})
+        .withColumn("position", F.row_number().over(Window.orderBy(*order)))
+        .withColumn("_all", totals.scalar())
         .selectExpr(
-            "position", key, time, "_all.bad AS invalid_rows", "100 * _all.bad / _all.n AS invalid_pct"
+            "position",
+            key,
+            time,
+            "_all.bad AS invalid_rows",
+            "100 * _all.bad / _all.n AS invalid_pct",
         )
     )
 
@@ -265,5 +270,8 @@ def _rank_columns_by(figure: str) -> Column:
 def _with_null_figures(counts: DataFrame) -> DataFrame:
     with_nulls = counts.selectExpr("*", "n_rows - non_null AS nulls")
     return with_nulls.withColumns(
-        {"null_pct": F.expr("try_divide(100 * nulls, n_rows)"), "null_rank": _rank_columns_by("nulls")}
+        {
+            "null_pct": F.expr("try_divide(100 * nulls, n_rows)"),
+            "null_rank": _rank_columns_by("nulls"),
+        }
     )

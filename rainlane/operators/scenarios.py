@@ -81,7 +81,10 @@ def scenario_counts(study: Study, by: Sequence[str] = (), weight: str | None = N
     """
     outcomes = [f"outcome_{index}" for index in range(len(study.outcomes))]
     flags = study.flags([*by, weight] if weight else by)
-    met = [f"sum(IF(scenario_{i}, {weight or 1}, 0)) AS met_{i}" for i in range(len(study.scenarios))]
+    met = [
+        f"sum(IF(scenario_{index}, {weight or 1}, 0)) AS met_{index}"
+        for index in range(len(study.scenarios))
+    ]
     cells = flags.groupBy(*by, *outcomes).agg(*map(F.expr, met))
 
     tests = {"n": "true", **dict(zip(study.outcomes, outcomes, strict=True))}

@@ -84,8 +84,8 @@ class Statistics:
     @cached_property
     def _aliases(self) -> dict[tuple[str, str], str]:
         """The name under which ``attach`` joins each figure of each column onto the rows."""
-        figures = [name for name in self._types if self.by and name not in (*self.by, "column_name")]
-        return {(name, figure): f"_{figure}_of_{name}" for name in self.columns for figure in figures}
+        figures = [name for name in self._types if name not in (*self.by, "column_name")]
+        return {(c, figure): f"_{figure}_of_{c}" for c in self.columns for figure in figures}
 
     @cached_property
     def _types(self) -> dict[str, str]:

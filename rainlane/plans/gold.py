@@ -117,7 +117,9 @@ def with_nearest_weather(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     skies = weather.withColumnRenamed("date_time", "weather_time").select(
         "city", "weather_id", "weather_time", "rain_mm", "temperature_c", "weather_condition"
     )
-    return join_nearest(roads, skies, "date_time", "weather_time", ["city"], NEAREST_WEATHER_MINUTES)
+    return join_nearest(
+        roads, skies, "date_time", "weather_time", ["city"], NEAREST_WEATHER_MINUTES
+    )
 
 
 def _read_silver(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -112,7 +112,8 @@ class GoldStore:
 
     def refresh(self, updates: DataFrame, weather: DataFrame) -> None:
         """Pair corrected readings anew, rewriting only the months that gain or lose rows."""
-        applied = self.versions.read().groupBy("traffic_id").agg(F.expr(f"max({VERSION}) AS applied"))
+        history = self.versions.read()
+        applied = history.groupBy("traffic_id").agg(F.expr(f"max({VERSION}) AS applied"))
         winners = stage(_newer(newest_versions(updates), applied))
         hour = round_to_hour("date_time")
         first, last = winners.select(F.min(hour).cast("string"), F.max(hour).cast("string")).first()
@@ -154,7 +155,8 @@ def run_gold_refresh(
 
 def _newer(newest: DataFrame, applied: DataFrame) -> DataFrame:
     """The deliveries that outdate the version ``applied`` to their id, if there is one."""
-    return newest.join(applied, "traffic_id", "left").where(f"applied IS NULL OR {VERSION} > applied")
+    compared = newest.join(applied, "traffic_id", "left")
+    return compared.where(f"applied IS NULL OR {VERSION} > applied")
 
 
 def _by_ids(stored: DataFrame, deliveries: DataFrame, how: str) -> DataFrame:

@@ -57,4 +57,6 @@ UPSERT_TRAFFIC_UPDATES = """
     UNION ALL SELECT *, 'replaced' FROM winners SEMI JOIN traffic_silver USING (traffic_id)
     UNION ALL SELECT *, 'inserted' FROM winners ANTI JOIN traffic_silver USING (traffic_id)"""
 
-REFRESH_GOLD = gold(f"(SELECT * EXCLUDE (origin) FROM ({UPSERT_TRAFFIC_UPDATES}))", "weather_silver")
+_UPDATED_TRAFFIC = f"(SELECT * EXCLUDE (origin) FROM ({UPSERT_TRAFFIC_UPDATES}))"
+
+REFRESH_GOLD = gold(_UPDATED_TRAFFIC, "weather_silver")

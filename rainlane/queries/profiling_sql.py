@@ -75,9 +75,9 @@ DATASET_OVERVIEW = f"""
         row_number() OVER (ORDER BY n_distinct DESC, column_name)::INT AS distinct_rank
     FROM ({_COLUMN_COUNTS}) counts"""
 
-TABLE_AUDIT = " UNION ALL ".join(
-    map(_audit, ["traffic_raw", "weather_raw", "traffic_silver", "weather_silver", "merged_readings"])
-)
+_LAYERS = ("traffic_raw", "weather_raw", "traffic_silver", "weather_silver", "merged_readings")
+
+TABLE_AUDIT = " UNION ALL ".join(map(_audit, _LAYERS))
 
 DUPLICATE_ROWS = f"WITH {_RAW} FROM raw EXCEPT ALL SELECT DISTINCT * FROM raw"
 

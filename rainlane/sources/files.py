@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from rainlane.functions.calendar import year_month
 from rainlane.functions.text import WHITE_SPACE
 from rainlane.runtime import COMPILABLE_METHODS, session_settings
+from rainlane.schemas import LONG, NUMBER, TEXT, retyped
 
 # RFC 4180 quoting, with white space and microseconds kept.
 _CSV_DIALECT = {
@@ -44,10 +45,10 @@ def read_csv(
     options = {**_CSV_DIALECT, "multiLine": multiline}
     types = {field.name: field.dataType for field in schema or ()}
     fields = [
-        StructField(name, types.get(name.strip(WHITE_SPACE), StringType()))
+        StructField(name, types.get(name.strip(WHITE_SPACE), TEXT))
         for name in spark.read.options(**options).csv(path).columns
     ]
-    typed = any(field.dataType != StringType() for field in fields)
+    typed = any(field.dataType != TEXT for field in fields)
     options.update(enforceSchema=False, mode="FAILFAST" if typed else "PERMISSIVE")
     return trim_headers(spark.read.options(**options).schema(StructType(fields)).csv(path))
 
@@ -63,10 +64,20 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 def read_table(
     spark: SparkSession, path: str, csv_schema: StructType | None = None, multiline: bool = True
 ) -> DataFrame:
-    """A Parquet or CSV table with the columns its files have, under trimmed names."""
+    """A Parquet or CSV table with the columns its files have, under trimmed names.
+
+    Some writers keep ids with gaps as doubles, such as ``9495.0``. A bigint column of
+    ``csv_schema`` that starts with such a value is read as a double.
+    """
     if is_parquet(spark, path):
         return trim_headers(read_parquet(spark, path))
-    return read_csv(spark, path, csv_schema, multiline)
+    text = read_csv(spark, path, multiline=multiline)
+    if csv_schema is None:
+        return text
+    ids = [field.name for field in csv_schema if field.dataType == LONG]
+    firsts = {name: text.select(name).dropna().first() for name in ids if name in text.columns}
+    doubles = {name: NUMBER for name, first in firsts.items() if first and "." in first[0]}
+    return read_csv(spark, path, retyped(csv_schema, **doubles), multiline)
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:

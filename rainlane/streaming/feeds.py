@@ -60,7 +60,9 @@ class Target:
         """The partition of a time. Later periods sort after earlier ones."""
         return column(time).cast("date").cast("string") if self.daily else year_month(time)
 
-    def table(self, name: str, schema: StructType, partition: Column | None = None) -> SnapshotTable:
+    def table(
+        self, name: str, schema: StructType, partition: Column | None = None
+    ) -> SnapshotTable:
         """One of the job's stored tables."""
         return SnapshotTable(self.spark, f"{self.folder}/{name}", schema, partition)
 

@@ -2,18 +2,35 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import Phase, settings
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rainlane.sources.catalog import TABLES, table_path
 
+# Each example is a Spark job, so properties are tried on a few tables of many rows.
+few_large_examples = settings(
+    max_examples=5, deadline=None, derandomize=True, database=None, phases=[Phase.generate]
+)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_arguments, **_options):
+    raise Stopped
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
@@ -32,6 +49,17 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def read_pandas(data_dir: str, table: str) -> pd.DataFrame:
+    """A standard table, with NaN for every gap or infinity in its measures."""
+    return pd.read_parquet(table_path(data_dir, table)).replace([math.inf, -math.inf], math.nan)
+
+
+def assert_share(hits: int, trials: int, probability: float) -> None:
+    """A count lies within five binomial standard deviations of what is expected."""
+    spread = math.sqrt(trials * probability * (1 - probability))
+    assert abs(hits - trials * probability) <= 5 * spread, f"{hits} of {trials} at {probability}"
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for ``sql`` over a data folder."""
     with duckdb.connect() as connection:
@@ -45,6 +73,12 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns), strict=True))
 
 
+def plan_of(df: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | Sequence[tuple], expected: Iterable[Sequence]) -> None:
     """Equal as bags of rows, with doubles compared to nine digits."""
     found = rows_of(actual) if isinstance(actual, DataFrame) else actual
