@@ -134,14 +134,16 @@ def iteration_rates(resamples: DataFrame, outcomes: Sequence[str]) -> DataFrame:
 def summarise_rates(
     resamples: DataFrame, outcomes: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per scenario and outcome: the table's rate, and the mean, maximum and population
-    deviation of the rates of the ``kept`` iterations."""
+    """Per scenario and outcome, the table's rate and a summary of the ``kept`` iterations' rates.
+
+    ``std_rate`` is the population deviation, and exactly 0 if the rate never varies.
+    """
     return _outcome_rates(resamples, outcomes).groupBy(*by, "scenario", "outcome").agg(
         F.expr("max(table_rate) AS table_rate"),
         F.expr("int(count(rate)) AS kept"),
         F.expr("avg(rate) AS mean_rate"),
         F.expr("max(rate) AS max_rate"),
-        F.expr("stddev_pop(rate) AS std_rate"),
+        F.expr("IF(min(rate) = max(rate), 0D, stddev_pop(rate)) AS std_rate"),
     )
 
 

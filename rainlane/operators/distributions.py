@@ -1,4 +1,7 @@
-"""The tables behind the charts of numeric columns. Null and non-finite values are left out."""
+"""The tables behind the charts of numeric columns. Null and non-finite values are left out.
+
+What is broadcast here has one row per column.
+"""
 
 import math
 from collections.abc import Sequence
@@ -27,25 +30,34 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         null_non_finite(df), columns, mean="avg(double({c}))", std="stddev_samp({c})"
     )
     described = moments.join(exact_quantiles(df, columns, points), "column_name")
-    return described.select("column_name", "n_values", "mean", "std", *points)
+    std = "IF(min_value = max_value, 0 * std, std) AS std"
+    return described.selectExpr("column_name", "n_values", "mean", std, *points)
 
 
 def histograms(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
-    """An equal-width histogram of each column; see ``grouped_histograms``."""
+    """Per column, ``bins`` equal bins from its least to its greatest value, empty ones included.
+
+    A value's bin is its share of the range times ``bins``, cut to a whole number. The last bin
+    includes its end, and the range of a constant is widened by 0.5 each way.
+    """
     ranges = summarise_columns(
         null_non_finite(df), columns, lo="double(min({c}))", hi="double(max({c}))"
     )
-    return _count_bins(stack_numbers(df, columns), ranges, ["column_name"], bins)
+    values = stack_numbers(df, columns).join(F.broadcast(_widened(ranges)), "column_name")
+    return _count_bins(values, ["column_name"], bins, _bin_sql(bins))
 
 
 def grouped_histograms(df: DataFrame, value: str, by: Sequence[str], bins: int = 20) -> DataFrame:
-    """Per group, ``bins`` equal bins from its least to its greatest value, empty ones included.
+    """A histogram of ``value`` for each group, laid out as in ``histograms``.
 
-    The last bin includes its end. A constant group's range is widened by 0.5 each way.
+    Ratios often lie right on an edge, so here the reported edges have the last word on a bin.
     """
     values = df.select(*by, finite(value).alias("value"))
     ranges = values.groupBy(*by).agg(F.expr("min(value) AS lo"), F.expr("max(value) AS hi"))
-    return _count_bins(values, ranges, by, bins)
+    guess = _bin_sql(bins)
+    start, end = _edge_sql(guess, bins), _edge_sql(f"{guess} + 1", bins)
+    index = f"{guess} - int(value < {start}) + int(value >= {end})"
+    return _count_bins(lookup_join(values, checkpointed(_widened(ranges)), by), by, bins, index)
 
 
 def density_curves(
@@ -85,7 +97,10 @@ def density_curves(
         .join(kernels, ["column_name", "point"], "left")
         .selectExpr("*", f"IF({density} >= {_SMALLEST_DENSITY}, {density}, 0D) AS density")
         .selectExpr(
-            *["column_name", "point", f"{x} AS x", "density"],
+            "column_name",
+            "point",
+            f"{x} AS x",
+            "density",
             f"density * n * (hi - lo) / {bins} AS scaled_count",
         )
     )
@@ -133,7 +148,9 @@ def time_rollup(
     totals = summarise_columns(null_non_finite(rows), columns, by, total="sum(double({c}))")
     medians = exact_quantiles(rows, columns, {"median": 0.5}, by)
     return totals.join(medians, [*by, "column_name"]).selectExpr(
-        *[*by, "column_name", "n_values"],
+        *by,
+        "column_name",
+        "n_values",
         "coalesce(total, 0D) AS total",
         "try_divide(total, n_values) AS mean",
         "median",
@@ -154,23 +171,33 @@ def pivot_mean(
     return wide.toDF(label, *headings.values())
 
 
-def _count_bins(values: DataFrame, ranges: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
+def _widened(ranges: DataFrame) -> DataFrame:
+    margin = F.expr("IF(lo = hi, 0.5D, 0D)")
+    return ranges.withColumns({"lo": F.col("lo") - margin, "hi": F.col("hi") + margin})
+
+
+def _bin_sql(bins: int) -> str:
     if bins < 1:
         raise ValueError("A histogram needs at least one bin")
-    ranges = checkpointed(ranges).where("lo IS NOT NULL").selectExpr(
-        *by, "IF(lo = hi, lo - 0.5D, lo) AS lo", "IF(lo = hi, hi + 0.5D, hi) AS hi"
-    )
-    index = f"int(least(floor(try_divide(value - lo, hi - lo) * {bins}), {bins - 1}))"
-    filled = (
-        lookup_join(values.where("value IS NOT NULL"), ranges, by)
-        .groupBy(*by, "lo", "hi", F.expr(f"{index} AS bin"))
+    return f"floor(try_divide(value - lo, hi - lo) * {bins})"
+
+
+def _edge_sql(index: str, bins: int) -> str:
+    return f"(lo + ({index}) * (hi - lo) / {bins})"
+
+
+def _count_bins(values: DataFrame, by: Sequence[str], bins: int, index: str) -> DataFrame:
+    counted = (
+        values.where("value IS NOT NULL")
+        .groupBy(*by, "lo", "hi", F.expr(f"int(least({index}, {bins - 1})) AS bin"))
         .count()
         .groupBy(*by, "lo", "hi")
         .agg(F.expr("map_from_entries(collect_list(struct(bin, count))) AS counts"))
     )
-    return filled.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin").selectExpr(
-        *[*by, "bin"],
-        f"lo + bin * (hi - lo) / {bins} AS bin_low",
-        f"lo + (bin + 1) * (hi - lo) / {bins} AS bin_high",
+    return counted.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin").selectExpr(
+        *by,
+        "bin",
+        f"{_edge_sql('bin', bins)} AS bin_low",
+        f"{_edge_sql('bin + 1', bins)} AS bin_high",
         "coalesce(try_element_at(counts, bin), 0) AS n_values",
     )

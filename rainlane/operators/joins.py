@@ -17,7 +17,7 @@ from rainlane.runtime import shuffle_partitions, small_frame
 SALT = "_salt"
 
 # Largest lookup table that is sent to every executor.
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 32 << 20
 
 # Rows read plus rows produced that one key may put on one task before it is split.
 ROWS_PER_TASK = 250_000

@@ -167,7 +167,12 @@ def describe_categorical(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.expr("min(IF(value IS NULL, NULL, struct(-n_rows AS rarity, value))) AS top"),
     )
     return _with_null_figures(summary).selectExpr(
-        *["column_name", "n_rows", "non_null", "nulls", "null_pct", "n_distinct"],
+        "column_name",
+        "n_rows",
+        "non_null",
+        "nulls",
+        "null_pct",
+        "n_distinct",
         "top.value AS top_value",
         "coalesce(-top.rarity, 0) AS top_count",
         "null_rank",

@@ -12,7 +12,7 @@ one pass. Groups start on a coarse one, so that a task's cells stay few even wit
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainlane.functions.names import sql_double
@@ -26,7 +26,6 @@ _FINE_BITS, _COARSE_BITS = 17, 5
 _PARTS = 1 << 20
 
 _CELL_FIGURES = ("count(value) AS n", "min(value) AS low", "max(value) AS high")
-_HOLDS_RANK = "below <= rank AND rank < below + n"
 _COUNTS = ("n_values", "n_missing")
 
 
@@ -47,11 +46,12 @@ def exact_quantiles(
         raise ValueError(f"Probabilities must lie between 0 and 1: {dict(probabilities)}")
     formula = _filled_quantile_sql if median_filled else _quantile_sql
     formulas = {name: formula(probability) for name, probability in probabilities.items()}
-    ranks = dict.fromkeys(rank for _, needed in formulas.values() for rank in needed)
+    ranks = list(dict.fromkeys(rank for _, needed in formulas.values() for rank in needed))
 
-    located = _keep(_locate_ranks(df, columns, by, list(ranks)), columns, by)
-    while (narrowed := _narrow(df, by, located)) is not None:
-        located = _keep(narrowed, columns, by)
+    cells = _grid_cells(df, columns, by)
+    while cells is not None:
+        located = _locate_ranks(cells, ranks, columns, by)
+        cells = _divided_cells(df, located, by)
 
     values = "map_from_arrays(targets.rank, targets.low) AS ranked"
     return located.selectExpr("*", values).selectExpr(
@@ -107,7 +107,7 @@ def _filled_quantile_sql(probability: float) -> tuple[str, list[str]]:
     return _interpolate_sql(*neighbours, position), ranks
 
 
-def _grid_cell(bits: int) -> Column:
+def _shortened(bits: int) -> Column:
     """``value`` with its mantissa cut to ``bits`` by Veltkamp's splitting, which keeps order.
 
     Extreme magnitudes share a cell, which bounds the number of cells.
@@ -120,29 +120,50 @@ def _grid_cell(bits: int) -> Column:
         ELSE {scaled} - ({scaled} - value) END AS cell""")
 
 
-def _locate_ranks(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str], ranks: Sequence[str]
-) -> DataFrame:
-    """First pass: for each group and column, the grid cell that holds each wanted rank."""
+def _grid_cells(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """First pass: each cell's ``n`` values from ``low`` to ``high``, and how many lie ``below``."""
     keys = [*by, "column_name"]
     cells = (
         stack_numbers(df, columns, by)
-        .groupBy(*keys, _grid_cell(_COARSE_BITS if by else _FINE_BITS))
+        .groupBy(*keys, _shortened(_COARSE_BITS if by else _FINE_BITS))
         .agg(*map(F.expr, _CELL_FIGURES), F.expr("count(1) AS cell_rows"))
     )
     ordered = f"PARTITION BY {', '.join(keys)} ORDER BY cell ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    totals = cells.selectExpr(
+    return cells.selectExpr(
         "*",
         f"sum(n) OVER ({ordered} CURRENT ROW) - n AS below",
         f"sum(n) OVER ({ordered} UNBOUNDED FOLLOWING) AS n_values",
         f"sum(cell_rows - n) OVER ({ordered} UNBOUNDED FOLLOWING) AS n_missing",
     )
-    candidates = totals.selectExpr("*", f"explode(array({', '.join(ranks)})) AS rank")
-    return _gather_targets(candidates.where(f"cell IS NULL OR {_HOLDS_RANK}"), keys)
 
 
-def _narrow(df: DataFrame, by: Sequence[str], located: DataFrame) -> DataFrame | None:
-    """Further pass: divide the cells that hold a wanted rank and several values, if any do."""
+def _locate_ranks(
+    cells: DataFrame, ranks: Sequence[str], columns: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """Run a pass, giving each group and column the few ``targets``: wanted ranks in their cells.
+
+    The cell of gaps keeps a column without values in the result. Without groups the result is
+    one row per column, and is held locally.
+    """
+    target = "IF(low IS NULL, NULL, struct(rank, below, low, high))"
+    located = (
+        cells.selectExpr("*", f"explode(array({', '.join(ranks)})) AS rank")
+        .where("low IS NULL OR (below <= rank AND rank < below + n)")
+        .groupBy(*by, "column_name", *_COUNTS)
+        .agg(F.expr(f"collect_set({target}) AS targets"))
+    )
+    if by:
+        return checkpointed(located)
+    rows = {row.column_name: row for row in located.collect()}
+    complete = [rows.get(name, (name, 0, 0, [])) for name in columns]
+    return small_frame(located.sparkSession, complete, located.schema)
+
+
+def _divided_cells(df: DataFrame, located: DataFrame, by: Sequence[str]) -> DataFrame | None:
+    """Further pass: the parts of the target cells that hold several values, if there are any.
+
+    A settled rank is passed on as a cell of one value.
+    """
     unsettled = located.where("exists(targets, t -> t.low < t.high)")
     if by:
         columns, size = unsettled.select(F.collect_set("column_name"), total_bytes()).first()
@@ -152,31 +173,21 @@ def _narrow(df: DataFrame, by: Sequence[str], located: DataFrame) -> DataFrame |
         return None
 
     keys = [*by, "column_name"]
-    targets = located.selectExpr(*keys, *_COUNTS, "inline_outer(targets)")
+    spans = "transform(targets, t -> struct(t.below AS start, t.low, t.high))"
+    wide = unsettled.selectExpr(*keys, *_COUNTS, f"inline(array_distinct({spans}))")
     values = stack_numbers(df, sorted(columns), by)
     part = F.expr(f"floor((value - low) / (high - low) * {_PARTS}) AS cell")
-    cells = (
-        lookup_join(values, targets.where("low < high"), keys, lookup_bytes=size)
+    parts = (
+        lookup_join(values, wide.where("low < high"), keys, lookup_bytes=size)
         .where("value BETWEEN low AND high")
-        .groupBy(*keys, *_COUNTS, "rank", "below", part)
+        .groupBy(*keys, *_COUNTS, "start", part)
         .agg(*map(F.expr, _CELL_FIGURES))
     )
-    so_far = F.sum("n").over(Window.partitionBy(*keys, "rank").orderBy("cell"))
-    narrowed = cells.withColumn("below", F.expr("below - n") + so_far).where(_HOLDS_RANK)
-    settled = targets.where("low <=> high")
-    return _gather_targets(narrowed.unionByName(settled, allowMissingColumns=True), keys)
-
-
-def _gather_targets(targets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per group and column, holding one entry for each of the few wanted ranks."""
-    target = "IF(low IS NULL, NULL, struct(rank, below, low, high))"
-    return targets.groupBy(*keys, *_COUNTS).agg(F.expr(f"collect_set({target}) AS targets"))
-
-
-def _keep(located: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Run a pass. Without groups it gives one row per column, which is held locally."""
-    if by:
-        return checkpointed(located)
-    rows = {row.column_name: row for row in located.collect()}
-    complete = [rows.get(name, (name, 0, 0, [])) for name in columns]
-    return small_frame(located.sparkSession, complete, located.schema)
+    settled = (
+        located.selectExpr(*keys, *_COUNTS, "inline_outer(targets)")
+        .where("low <=> high")
+        .selectExpr(*keys, *_COUNTS, "rank AS start", "0 AS cell", "1 AS n", "low", "high")
+    )
+    so_far = f"sum(n) OVER (PARTITION BY {', '.join(keys)}, start ORDER BY cell)"
+    together = parts.unionByName(settled).repartition(*keys)
+    return together.selectExpr("*", f"start + {so_far} - n AS below")

@@ -139,7 +139,10 @@ def relative_risk(study: Study) -> DataFrame:
     counts = (
         stack_outcomes(scenario_counts(widened), study.outcomes)
         .selectExpr(
-            *["scenario", "outcome", "n_rows AS n_in", "hits AS hits_in"],
+            "scenario",
+            "outcome",
+            "n_rows AS n_in",
+            "hits AS hits_in",
             "max(n_rows) OVER (PARTITION BY outcome) - n_rows AS n_out",
             "max(hits) OVER (PARTITION BY outcome) - hits AS hits_out",
         )

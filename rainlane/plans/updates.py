@@ -113,6 +113,8 @@ class GoldStore:
     def refresh(self, updates: DataFrame, weather: DataFrame) -> None:
         """Pair corrected readings anew, rewriting only the months that gain or lose rows."""
         history = self.versions.read()
+        if self.versions.version:
+            history = _by_ids(history, updates.select("traffic_id").distinct(), "semi")
         applied = history.groupBy("traffic_id").agg(F.expr(f"max({VERSION}) AS applied"))
         winners = stage(_newer(newest_versions(updates), applied))
         hour = round_to_hour("date_time")

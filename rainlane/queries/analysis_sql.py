@@ -13,7 +13,8 @@ STANDARDIZE_MEASURES = f"""
     SELECT traffic_id, weather_id, date_time, {each(VARIABLES, _z_score)} FROM {FINITE_READINGS}"""
 
 CORRELATION_MATRIX = f"""
-    WITH readings AS MATERIALIZED (SELECT *, row_number() OVER () AS reading FROM {FINITE_READINGS}),
+    WITH readings AS MATERIALIZED (SELECT *, row_number() OVER () AS reading
+        FROM {FINITE_READINGS}),
     cells AS ({stacked("readings", VARIABLES, keep="reading,")})
     SELECT a.column_name AS variable_a, b.column_name AS variable_b,
         count(a.value + b.value) AS n_rows,

@@ -25,14 +25,16 @@ NESTED_COUNTS = """
         count(*) / sum(count(*)) OVER (PARTITION BY city) AS share_of_parent
     FROM placed GROUP BY city, area
     UNION ALL
-    SELECT 'city', city, NULL, count(*), count(*) / sum(count(*)) OVER () FROM placed GROUP BY city"""
+    SELECT 'city', city, NULL, count(*), count(*) / sum(count(*)) OVER () FROM placed
+    GROUP BY city"""
 
 TIME_ROLLUP = f"""
     WITH {_CELLS}
     SELECT time_part, date_part(time_part, date_time)::INT AS part_value, column_name,
         count(value) AS n_values, coalesce(sum(value), 0) AS total, avg(value) AS mean,
         median(value) AS median
-    FROM (SELECT *, unnest(['hour', 'day', 'month', 'year']) AS time_part FROM cells) GROUP BY ALL"""
+    FROM (SELECT *, unnest(['hour', 'day', 'month', 'year']) AS time_part FROM cells)
+    GROUP BY ALL"""
 
 WEEKDAY_HOUR_PIVOT = f"""
     SELECT dayname(date_time) AS day_of_week,

@@ -96,7 +96,8 @@ CLEANING_REPORT = f"""
             CASE WHEN column_name != 'avg_speed_kmh' OR given >= 0 THEN given END AS usable
         FROM ({stacked("traffic_raw", TRAFFIC_MEASURES)})),
     medians AS (SELECT column_name, {quantile("usable", 0.5)} AS median FROM numbers GROUP BY ALL),
-    filled AS (SELECT *, coalesce(usable, median) AS x FROM numbers JOIN medians USING (column_name)),
+    filled AS (SELECT *, coalesce(usable, median) AS x
+        FROM numbers JOIN medians USING (column_name)),
     fences AS (
         SELECT column_name, {_fences("x", "fence_")} FROM filled
         WHERE column_name != 'accident_count' GROUP BY column_name)
@@ -108,13 +109,15 @@ CLEANING_REPORT = f"""
 
 PARSED_WEATHER = f"""(
     SELECT * EXCLUDE (day_first, month_first) REPLACE (day_first AS date_time,
-        {each(["city", "season", "weather_condition"], _category)}, {each(WEATHER_MEASURES, number)})
+        {each(["city", "season", "weather_condition"], _category)},
+        {each(WEATHER_MEASURES, number)})
     FROM {with_parsed_times("weather_raw")} WHERE day_first IS NOT NULL)"""
 
 CLEAN_WEATHER = f"""
     WITH capped AS (
         SELECT * REPLACE (
-            CASE WHEN humidity < 0 THEN 0 WHEN humidity > 100 THEN 100 ELSE humidity END AS humidity,
+            CASE WHEN humidity < 0 THEN 0 WHEN humidity > 100 THEN 100
+                ELSE humidity END AS humidity,
             if(rain_mm > 120, 120, rain_mm) AS rain_mm,
             if(wind_speed_kmh > 200, 200, wind_speed_kmh) AS wind_speed_kmh,
             if(visibility_m > 20000, 20000, visibility_m) AS visibility_m)
@@ -126,7 +129,7 @@ CLEAN_WEATHER = f"""
     filled AS (
         SELECT * REPLACE (coalesce(season, {season("date_time")}) AS season,
             coalesce(weather_condition, (FROM commonest)) AS weather_condition,
-            {each(WEATHER_MEASURES, lambda name: f"coalesce({name}, (SELECT {name} FROM medians))")})
+            {each(WEATHER_MEASURES, lambda c: f"coalesce({c}, (SELECT {c} FROM medians))")})
         FROM capped)
     SELECT min(weather_id) AS weather_id, * EXCLUDE (weather_id) FROM filled GROUP BY ALL"""
 

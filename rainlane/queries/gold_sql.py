@@ -12,12 +12,14 @@ CALENDAR_FEATURES = f"""
 CITY_HOUR_SUMMARY = f"""
     WITH t AS (
         SELECT city, {nearest_hour("date_time")} AS merge_key, count(*) AS n,
-            sum({finite("vehicle_count")}) AS vehicles, sum({finite("accident_count")}) AS accidents,
+            sum({finite("vehicle_count")}) AS vehicles,
+            sum({finite("accident_count")}) AS accidents,
             avg({finite("avg_speed_kmh")}) AS mean_speed_kmh
         FROM traffic_silver GROUP BY ALL),
     w AS (
         SELECT city, {nearest_hour("date_time")} AS merge_key, count(*) AS n,
-            avg({finite("rain_mm")}) AS mean_rain_mm, max({finite("wind_speed_kmh")}) AS max_wind_kmh,
+            avg({finite("rain_mm")}) AS mean_rain_mm,
+            max({finite("wind_speed_kmh")}) AS max_wind_kmh,
             min({finite("visibility_m")}) AS min_visibility_m
         FROM weather_silver GROUP BY ALL)
     SELECT coalesce(t.city, w.city) AS city, coalesce(t.merge_key, w.merge_key) AS merge_key,
@@ -41,7 +43,8 @@ MERGE_NEAREST_WEATHER = """
     LEFT JOIN weather_silver w ON t.city = w.city
         AND w.date_time BETWEEN t.date_time - INTERVAL 1 HOUR AND t.date_time + INTERVAL 1 HOUR
     QUALIFY row_number() OVER (PARTITION BY reading
-        ORDER BY abs(epoch_us(w.date_time) - epoch_us(t.date_time)), w.date_time, w.weather_id) = 1"""
+        ORDER BY abs(epoch_us(w.date_time) - epoch_us(t.date_time)), w.date_time,
+            w.weather_id) = 1"""
 
 EXPORT_GOLD_BY_MONTH = """
     SELECT strftime(date_time, '%Y-%m') AS month, count(*) AS n_rows,
@@ -50,7 +53,8 @@ EXPORT_GOLD_BY_MONTH = """
 
 UPSERT_TRAFFIC_UPDATES = """
     WITH winners AS (
-        SELECT * EXCLUDE (delivery_id, received_at) FROM traffic_updates WHERE traffic_id IS NOT NULL
+        SELECT * EXCLUDE (delivery_id, received_at) FROM traffic_updates
+        WHERE traffic_id IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY traffic_id
             ORDER BY received_at DESC, delivery_id DESC) = 1)
     SELECT *, 'kept' AS origin FROM traffic_silver ANTI JOIN winners USING (traffic_id)

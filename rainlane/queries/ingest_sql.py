@@ -32,7 +32,8 @@ def _cell(name: str) -> str:
 def ingested(kind: str, columns: Sequence[str]) -> str:
     """The raw table of the uploads of one kind."""
     return f"""WITH {_RECORDS}
-        SELECT upload_id, {each(columns, _cell)} FROM records WHERE kind = '{kind}' AND NOT overlong"""
+        SELECT upload_id, {each(columns, _cell)} FROM records
+        WHERE kind = '{kind}' AND NOT overlong"""
 
 
 INGEST_TRAFFIC_CSV = ingested("traffic", TRAFFIC_RAW.names)
@@ -42,7 +43,8 @@ VALIDATE_MERGE_INPUTS = f"""
     times AS MATERIALIZED (
         SELECT upload_id, overlong, {_cell("date_time")} AS date_time FROM records),
     counts AS (
-        SELECT upload_id, count(*) FILTER (NOT overlong) AS good, count(*) FILTER (overlong) AS long,
+        SELECT upload_id, count(*) FILTER (NOT overlong) AS good,
+            count(*) FILTER (overlong) AS long,
             count(*) FILTER (NOT overlong AND day_first IS NULL) AS bad
         FROM {with_parsed_times("times")} GROUP BY ALL)
     SELECT upload_id, coalesce(list_contains(header, 'date_time'), false) AS has_date_time,
@@ -77,5 +79,6 @@ INFER_UPLOAD_SCHEMA = f"""
 
 SILVER_CSV_ROUND_TRIP = """
     SELECT * REPLACE (nullif(city, '') AS city, nullif(area, '') AS area,
-        nullif(congestion_level, '') AS congestion_level, nullif(road_condition, '') AS road_condition)
+        nullif(congestion_level, '') AS congestion_level,
+        nullif(road_condition, '') AS road_condition)
     FROM traffic_silver"""

@@ -89,7 +89,8 @@ DUPLICATE_KEYS = f"""
 
 DISTINCT_VALUES = f"""
     WITH {_RAW}
-    SELECT DISTINCT * FROM ({stacked("raw", ["congestion_level", "road_condition", "area", "city"])})"""
+    SELECT DISTINCT *
+    FROM ({stacked("raw", ["congestion_level", "road_condition", "area", "city"])})"""
 
 TOP_VALUES = f"""
     WITH {_ranked_values(_RAW_TABLE, TRAFFIC_RAW.names)} FROM ranked WHERE position <= 10"""
@@ -105,13 +106,15 @@ NUMERIC_TEXT_AUDIT = f"""
     GROUP BY column_name"""
 
 INVALID_TIMESTAMP_REPORT = f"""
-    SELECT row_number() OVER (ORDER BY traffic_id NULLS LAST, date_time NULLS LAST)::INT AS position,
+    SELECT row_number() OVER (ORDER BY traffic_id NULLS LAST, date_time NULLS LAST)::INT
+        AS position,
         traffic_id, date_time, count(*) OVER () AS invalid_rows,
         100 * count(*) OVER () / (SELECT count(*) FROM traffic_raw) AS invalid_pct
     FROM {with_parsed_times("traffic_raw")} WHERE day_first IS NULL QUALIFY position <= 10"""
 
 PREVIEW_HEAD_TAIL = """
-    SELECT side, row_number() OVER (PARTITION BY side ORDER BY date_time, weather_id)::INT AS position,
+    SELECT side, row_number() OVER (PARTITION BY side ORDER BY date_time, weather_id)::INT
+        AS position,
         * EXCLUDE (side)
     FROM ((SELECT 'head' AS side, * FROM weather_silver ORDER BY date_time, weather_id LIMIT 5)
         UNION ALL

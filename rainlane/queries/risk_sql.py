@@ -47,7 +47,8 @@ def tested(
         flagged AS (
             SELECT *, {flags}, coalesce(accident_count > 0, false) AS accident,
                 coalesce(avg_speed_kmh < slow
-                    OR lower({trimmed("congestion_level")}) IN ('high', 'severe'), false) AS congestion
+                    OR lower({trimmed("congestion_level")}) IN ('high', 'severe'), false)
+                        AS congestion
             FROM readings JOIN limits ON scope = [{group}]),
         tested AS ({per_scenario})"""
 
@@ -106,9 +107,11 @@ SCENARIO_RELATIVE_RISK = f"""
         FROM (SELECT scenario, met, unnest(['accident', 'congestion']) AS outcome,
             unnest([accident, congestion]) AS hit FROM tested)
         GROUP BY ALL)
-    SELECT * EXCLUDE (s), risk_ratio * exp(-1.96 * s) AS ci_low, risk_ratio * exp(1.96 * s) AS ci_high
+    SELECT * EXCLUDE (s), risk_ratio * exp(-1.96 * s) AS ci_low,
+        risk_ratio * exp(1.96 * s) AS ci_high
     FROM (SELECT *,
-        CASE WHEN n_in > 0 AND hits_out > 0 THEN hits_in / n_in / (hits_out / n_out) END AS risk_ratio,
+        CASE WHEN n_in > 0 AND hits_out > 0
+            THEN hits_in / n_in / (hits_out / n_out) END AS risk_ratio,
         CASE WHEN hits_in > 0 AND hits_out > 0
             THEN sqrt(1 / hits_in - 1 / n_in + 1 / hits_out - 1 / n_out) END AS s
         FROM counts)"""
@@ -124,7 +127,8 @@ ACCIDENT_HOTSPOTS = f"""
     SELECT scenario, city, row_number() OVER (
             PARTITION BY scenario, city ORDER BY accident_rows DESC, n_rows, area)::INT AS position,
         area, n_rows, accident_rows
-    FROM (SELECT scenario, city, area, count(*) AS n_rows, count(*) FILTER (accident) AS accident_rows
+    FROM (SELECT scenario, city, area, count(*) AS n_rows,
+        count(*) FILTER (accident) AS accident_rows
         FROM tested WHERE met AND city IS NOT NULL AND area IS NOT NULL GROUP BY ALL)
     WHERE accident_rows > 0 QUALIFY position <= 3"""
 
@@ -133,6 +137,7 @@ SPEED_CHANGE_BY_WEATHER = """
         avg(avg_speed_kmh) AS mean_speed_kmh, avg(usual) AS usual_speed_kmh,
         avg(avg_speed_kmh) / nullif(avg(usual), 0) AS speed_ratio
     FROM (SELECT *,
-            avg(avg_speed_kmh) OVER (PARTITION BY city, hour(date_time), isodow(date_time) >= 6) AS usual
+            avg(avg_speed_kmh) OVER (PARTITION BY city, hour(date_time), isodow(date_time) >= 6)
+                AS usual
         FROM merged_readings WHERE isfinite(avg_speed_kmh))
     GROUP BY ALL"""

@@ -59,7 +59,8 @@ def nearest_hour(time: str) -> str:
 def calendar(time: str) -> str:
     """The four calendar columns of gold."""
     return f"""dayname({time}) AS day_of_week, isodow({time}) >= 6 AS is_weekend,
-        hour({time})::INT AS hour, (hour({time}) IN (7, 8, 9, 16, 17, 18, 19))::INT AS is_rush_hour"""
+        hour({time})::INT AS hour, (hour({time}) IN (7, 8, 9, 16, 17, 18, 19))::INT
+            AS is_rush_hour"""
 
 
 def season(time: str) -> str:
@@ -105,7 +106,8 @@ def with_parsed_times(table: str) -> str:
             SELECT * EXCLUDE (repaired),
                 CASE WHEN _oh IS NULL THEN 0 WHEN _oh < 24 AND _om < 60
                     THEN (_oh * 60 + _om) * if(repaired[-6] = '-', -1, 1) END AS _offset,
-                {time("_y", "_mo", "_d", "_h", "_mi", "coalesce(_s, 0)")} - to_minutes(_offset) AS _iso,
+                {time("_y", "_mo", "_d", "_h", "_mi", "coalesce(_s, 0)")}
+                    - to_minutes(_offset) AS _iso,
                 CASE WHEN _dial BETWEEN 1 AND 12
                     THEN _dial % 12 + if(repaired ILIKE '%pm', 12, 0) ELSE _sh END AS _hour,
                 {time("_sy", "_b", "_a", "_hour", "coalesce(_sm, 0)")} AS _ab,

@@ -29,7 +29,8 @@ REPAIR_TIMESTAMP_TEXT = f"""
 CATEGORY_SPELLINGS = f"""
     SELECT *, if(column_name = 'road_condition', {road("value")}, {level("value")}) AS cleaned
     FROM (SELECT column_name, {present("cells.value")} AS value, count(*) AS n_rows
-        FROM ({stacked("traffic_raw", ["congestion_level", "road_condition"])}) cells GROUP BY ALL)"""
+        FROM ({stacked("traffic_raw", ["congestion_level", "road_condition"])}) cells
+        GROUP BY ALL)"""
 
 IMPUTE_TIMESTAMP_MEDIAN = f"""
     SELECT traffic_id, date_time, coalesce(day_first,

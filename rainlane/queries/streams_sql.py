@@ -41,7 +41,8 @@ STREAM_HOURLY_TRAFFIC = f"""
 STREAM_WEATHER_EPISODES = f"""
     WITH {tested(_WEATHER_WITHOUT_TRAFFIC, fitted_on=FINITE_READINGS)},
     gaps AS (
-        SELECT *, date_time - lag(date_time) OVER (PARTITION BY city, scenario ORDER BY date_time) AS gap
+        SELECT *, date_time - lag(date_time)
+            OVER (PARTITION BY city, scenario ORDER BY date_time) AS gap
         FROM tested WHERE met),
     numbered AS (
         SELECT *, count(*) FILTER (gap > INTERVAL 2 HOUR)

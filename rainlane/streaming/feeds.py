@@ -64,7 +64,10 @@ class Target:
         self, name: str, schema: StructType, partition: Column | None = None
     ) -> SnapshotTable:
         """One of the job's stored tables."""
-        return SnapshotTable(self.spark, f"{self.folder}/{name}", schema, partition)
+        table = SnapshotTable(self.spark, f"{self.folder}/{name}", schema, partition)
+        if table.version and not exists(self.spark, f"{self.folder}/progress"):
+            raise ValueError(f"{self.folder} has lost its progress; new batches would be skipped")
+        return table
 
     def frozen(self, name: str, kind: type[Fitted], fit: Callable[[], Fitted]) -> Fitted:
         """Statistics that are fitted on the first run and read back after every restart."""

@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType
 
 from rainlane.functions.calendar import round_to_hour
 from rainlane.operators.columns import null_non_finite

@@ -2,8 +2,6 @@
 
 import inspect
 
-import pytest
-
 from rainlane.cli import build_parser, main
 from rainlane.sources.filesystem import read_report
 

@@ -47,6 +47,14 @@ def test_a_constant_column_has_a_widened_histogram_and_no_curve(frame):
     assert distributions.density_curves(table, table.columns).isEmpty()
 
 
+def test_ratios_on_an_edge_fall_in_the_bin_that_starts_there(frame):
+    ratios = [hits / rows for rows in range(1, 40) for hits in range(1, rows + 1)]
+    table = frame("g string, x double", [("g", ratio) for ratio in ratios if ratio >= 0.1])
+    bins = distributions.grouped_histograms(table, "x", ["g"], 30).orderBy("bin").collect()
+    for row in bins[:-1]:
+        assert row.n_values == sum(row.bin_low <= ratio < row.bin_high for ratio in ratios)
+
+
 def test_box_plot_job_writes_the_outliers(spark, tmp_path):
     (tmp_path / "x.csv").write_text("x\n-50\n1\n2\n2\n3\n3\n3\n4\n4\n90\n90\n")
     boxes = profiles.run_box_plots(spark, str(tmp_path / "x.csv"), str(tmp_path / "out"), ["x"])

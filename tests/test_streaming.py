@@ -1,6 +1,7 @@
 """Streaming jobs reach the batch result in any arrival order, and across stops."""
 
 import random
+import shutil
 from itertools import count
 from threading import Lock
 
@@ -147,6 +148,14 @@ def test_the_partitioning_of_a_target_cannot_change(spark, tmp_path):
         summaries.stream_hourly_traffic(Target(spark, folder, daily=True), feed)
 
 
+def test_a_target_that_lost_its_progress_is_refused(spark, tmp_path):
+    feed = land(tmp_path / "feed", "traffic_silver", [{"date_time": at("2023-01-01")}])
+    summaries.stream_hourly_traffic(Target(spark, str(tmp_path / "out")), feed)
+    shutil.copytree(tmp_path / "out/hourly", tmp_path / "copy/hourly")
+    with pytest.raises(ValueError, match="lost its progress"):
+        summaries.stream_hourly_traffic(Target(spark, str(tmp_path / "copy")), feed)
+
+
 def test_a_backfill_runs_in_several_batches_and_copies_only_when_it_must(spark, tiny_dir, tmp_path):
     schema = TABLES["traffic_silver"]
     feed = replay_table(spark, table_path(tiny_dir, "traffic_silver"), schema)
