@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rainlane.functions.names import column, sql_text
+from rainlane.functions.names import column, sql_array
 
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
@@ -77,4 +77,4 @@ def _midnight(time: Column) -> Column:
 
 
 def _nth(names: tuple[str, ...], index: Column) -> Column:
-    return F.get(F.expr(f"array({', '.join(map(sql_text, names))})"), index)
+    return F.get(F.expr(sql_array(names)), index)

@@ -1,5 +1,7 @@
 """Safe use of arbitrary column names and text inside expressions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def sql_array(texts: Iterable[str]) -> str:
+    """``texts`` as a SQL array literal."""
+    return f"array({', '.join(map(sql_text, texts))})"
+
+
 def sql_double(number: float) -> str:
     """``number`` as an exact SQL double; a bare literal would be read as a decimal."""
     return f"double('{float(number)!r}')"

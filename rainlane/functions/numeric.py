@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rainlane.functions.names import column
-from rainlane.functions.text import PADDING, is_word
+from rainlane.functions.text import PADDING, is_word, trim_text
 
 Bound = Column | float | None
 
@@ -57,9 +57,10 @@ def fitting_types(text: Column | str) -> Column:
     ``bit_and`` over a column leaves the types that fit all cells; see ``narrowest_type``.
     """
     text = column(text)
+    is_finite = F.abs(trim_text(text).try_cast("double")) < math.inf
     return (
         F.when(text.rlike(_INTEGER), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
-        .when(coerce_numeric(text).isNotNull(), _TYPE_BITS["double"])
+        .when(text.rlike(_NUMBER) & is_finite, _TYPE_BITS["double"])
         .when(is_word(text, ["true", "false"]), _TYPE_BITS["boolean"])
         .when(text.isNotNull(), 0)
     )

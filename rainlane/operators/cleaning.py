@@ -19,7 +19,7 @@ from rainlane.functions.timestamps import (
     parse_timestamp,
     repair_timestamp_text,
 )
-from rainlane.operators.columns import stack_text
+from rainlane.operators.columns import stack_text, with_costly_column
 from rainlane.operators.quantiles import exact_quantiles
 from rainlane.operators.statistics import Statistics
 from rainlane.runtime import small_frame
@@ -36,7 +36,7 @@ def parse_time_column(
     years: tuple[int, int] = VALID_YEARS,
 ) -> DataFrame:
     """Repair and parse mixed-format time text into ``target``, by default in place."""
-    repaired = df.withColumn("_repaired", repair_timestamp_text(source))
+    repaired = with_costly_column(df, "_repaired", repair_timestamp_text(source))
     parsed = parse_timestamp("_repaired", day_first, years)
     return repaired.withColumn(target or source, parsed).drop("_repaired")
 

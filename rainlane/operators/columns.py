@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainlane.functions.names import quoted, sql_text
+from rainlane.functions.names import quoted, sql_array, sql_text
 from rainlane.functions.text import MISSING_TOKENS
+from rainlane.operators.joins import lookup_join
 
 _FLOATS = ("double", "float")
 _FINITE = "IF(abs({c}) < double('inf'), {c}, NULL)"
@@ -28,14 +29,58 @@ def null_non_finite(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     return _rewrite(df, _FLOATS, _FINITE, columns)
 
 
-def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell: ``keep``, ``column_name`` and a double ``value``, null if not finite."""
-    return _stack(df, columns, keep, _FINITE.format(c="double({c})"))
+def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but ``value`` is computed once per row, even if a filter follows.
+
+    Catalyst copies a column's definition into the filters it pushes down, but stops at a
+    generator.
+    """
+    return df.withColumn(name, F.explode_outer(F.array(value)))
 
 
 def stack_text(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell: ``keep``, ``column_name`` and the ``value`` as text."""
-    return _stack(df, columns, keep, "string({c})")
+    kept, stacked = [quoted(name) for name in keep], [quoted(name) for name in columns]
+    text = df.selectExpr(*kept, *[f"string({name}) AS {name}" for name in stacked])
+    return text.unpivot(kept, stacked, "column_name", "value")
+
+
+def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per cell: ``keep``, its column's ``slot``, and its finite ``value`` or null.
+
+    Grouping by slot is faster than by name; ``slot_name`` gives the name back afterwards.
+    """
+    cells = df.selectExpr(*keep, f"posexplode({_numbers(columns)}) AS (slot, value)")
+    return cells.withColumn("value", F.expr(_FINITE.format(c="value")))
+
+
+def slot_name(columns: Sequence[str]) -> Column:
+    """The ``column_name`` that a ``slot`` stands for."""
+    return F.expr(f"{sql_array(columns)}[slot] AS column_name")
+
+
+def stack_with_figures(
+    df: DataFrame,
+    columns: Sequence[str],
+    figures: DataFrame,
+    by: Sequence[str] = (),
+    figures_bytes: int | None = None,
+) -> DataFrame:
+    """``stack_numbers`` joined with ``figures``, a few rows per ``by`` and ``column_name``.
+
+    A group's figures are packed into one array that each row walks through. That is an order of
+    magnitude cheaper than looking them up for every cell.
+    """
+    slot = F.expr(f"int(array_position({sql_array(columns)}, column_name)) - 1")
+    slotted = figures.withColumn("slot", slot)
+    packed = F.collect_list(F.struct(*slotted.drop(*by).columns)).alias("_figures")
+    rows = df.selectExpr(*by, f"{_numbers(columns)} AS _values")
+    if by:
+        rows = lookup_join(rows, slotted.groupBy(*by).agg(packed), by, lookup_bytes=figures_bytes)
+    else:
+        rows = rows.withColumn("_figures", slotted.coalesce(1).select(packed).scalar())
+    cells = rows.selectExpr(*by, "_values", "inline_outer(_figures)")
+    return cells.withColumn("value", F.expr(_FINITE.format(c="_values[slot]"))).drop("_values")
 
 
 def summarise_columns(
@@ -62,7 +107,5 @@ def _rewrite(
     return df.selectExpr(*[f"{template.format(c=c)} AS {c}" if hit else c for c, hit in names])
 
 
-def _stack(df: DataFrame, columns: Sequence[str], keep: Sequence[str], template: str) -> DataFrame:
-    kept, stacked = [quoted(name) for name in keep], [quoted(name) for name in columns]
-    converted = df.selectExpr(*kept, *[f"{template.format(c=c)} AS {c}" for c in stacked])
-    return converted.unpivot(kept, stacked, "column_name", "value")
+def _numbers(columns: Sequence[str]) -> str:
+    return f"array({', '.join(f'double({quoted(name)})' for name in columns)})"

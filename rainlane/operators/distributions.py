@@ -10,10 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainlane.functions.calendar import TIME_PARTS
-from rainlane.functions.names import column
+from rainlane.functions.names import column, sql_array
 from rainlane.functions.numeric import finite
 from rainlane.operators.cleaning import fit_fences
-from rainlane.operators.columns import null_non_finite, stack_numbers, summarise_columns
+from rainlane.operators.columns import (
+    null_non_finite,
+    slot_name,
+    stack_numbers,
+    stack_with_figures,
+    summarise_columns,
+)
 from rainlane.operators.joins import lookup_join
 from rainlane.operators.quantiles import exact_quantiles
 from rainlane.sources.workspace import checkpointed
@@ -43,7 +49,7 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFra
     ranges = summarise_columns(
         null_non_finite(df), columns, lo="double(min({c}))", hi="double(max({c}))"
     )
-    values = stack_numbers(df, columns).join(F.broadcast(_widened(ranges)), "column_name")
+    values = stack_with_figures(df, columns, _widened(ranges))
     return _count_bins(values, ["column_name"], bins, _bin_sql(bins))
 
 
@@ -79,7 +85,8 @@ def density_curves(
     )
     step = F.expr(f"(hi - lo) / {points - 1}")
     grids = checkpointed(grids.where("lo < hi").withColumn("step", step))
-    weights = stack_numbers(df, columns).dropna().groupBy("column_name", "value").count()
+    counts = stack_numbers(df, columns).dropna().groupBy("slot", "value").count()
+    weights = counts.select(slot_name(columns), "value", "count")
 
     x = f"IF(point = {points - 1}, hi, lo + point * step)"
     first = f"int(greatest(ceil((value - {_KERNEL_REACH} * bandwidth - lo) / step) - 1, 0))"
@@ -113,17 +120,16 @@ def box_plots(
 
     After the quartiles, one pass serves both: values within the fences collapse into one row.
     """
-    fences = F.broadcast(fit_fences(df, columns, multiple).table)
+    fences = fit_fences(df, columns, multiple).table
     outlier = "IF(value < lower_fence OR value > upper_fence, value, NULL) AS outlier"
     groups = checkpointed(
-        stack_numbers(df, columns)
-        .dropna()
-        .join(fences, "column_name")
+        stack_with_figures(df, columns, fences)
+        .where("value IS NOT NULL")
         .groupBy("column_name", F.expr(outlier))
         .agg(*map(F.expr, ["count(1) AS n_rows", "min(value) AS lo", "max(value) AS hi"]))
     )
     boxes = (
-        groups.join(fences, "column_name")
+        groups.join(F.broadcast(fences), "column_name")
         .groupBy("column_name", "q1", "median", "q3")
         .agg(
             F.expr("least(min(IF(outlier IS NULL, lo, NULL)), q1) AS whisker_low"),
@@ -140,15 +146,14 @@ def time_rollup(
     df: DataFrame, time: str, columns: Sequence[str], parts: Sequence[str] = tuple(TIME_PARTS)
 ) -> DataFrame:
     """Count, sum, mean and exact median of each column by hour, day, month or year."""
-    by = ["time_part", "part_value"]
-    labelled = [item for part in parts for item in (F.lit(part), TIME_PARTS[part](column(time)))]
-    rows = df.dropna(subset=[time]).select(
-        F.stack(F.lit(len(parts)), *labelled).alias(*by), *map(column, columns)
-    )
+    by = ["part", "part_value"]
+    numbers = F.array(*[TIME_PARTS[part](column(time)) for part in parts])
+    rows = df.dropna(subset=[time]).select(F.posexplode(numbers).alias(*by), *map(column, columns))
     totals = summarise_columns(null_non_finite(rows), columns, by, total="sum(double({c}))")
     medians = exact_quantiles(rows, columns, {"median": 0.5}, by)
     return totals.join(medians, [*by, "column_name"]).selectExpr(
-        *by,
+        f"{sql_array(parts)}[part] AS time_part",
+        "part_value",
         "column_name",
         "n_values",
         "coalesce(total, 0D) AS total",

@@ -16,8 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainlane.functions.names import sql_double
-from rainlane.operators.columns import null_non_finite, stack_numbers, summarise_columns
-from rainlane.operators.joins import lookup_join, total_bytes
+from rainlane.operators.columns import (
+    null_non_finite,
+    slot_name,
+    stack_numbers,
+    stack_with_figures,
+    summarise_columns,
+)
+from rainlane.operators.joins import total_bytes
 from rainlane.runtime import small_frame
 from rainlane.sources.workspace import checkpointed
 
@@ -125,8 +131,8 @@ def _grid_cells(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> Dat
     keys = [*by, "column_name"]
     cells = (
         stack_numbers(df, columns, by)
-        .groupBy(*keys, _shortened(_COARSE_BITS if by else _FINE_BITS))
-        .agg(*map(F.expr, _CELL_FIGURES), F.expr("count(1) AS cell_rows"))
+        .groupBy(*by, "slot", _shortened(_COARSE_BITS if by else _FINE_BITS))
+        .agg(*map(F.expr, _CELL_FIGURES), F.expr("count(1) AS cell_rows"), slot_name(columns))
     )
     ordered = f"PARTITION BY {', '.join(keys)} ORDER BY cell ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return cells.selectExpr(
@@ -175,10 +181,9 @@ def _divided_cells(df: DataFrame, located: DataFrame, by: Sequence[str]) -> Data
     keys = [*by, "column_name"]
     spans = "transform(targets, t -> struct(t.below AS start, t.low, t.high))"
     wide = unsettled.selectExpr(*keys, *_COUNTS, f"inline(array_distinct({spans}))")
-    values = stack_numbers(df, sorted(columns), by)
     part = F.expr(f"floor((value - low) / (high - low) * {_PARTS}) AS cell")
     parts = (
-        lookup_join(values, wide.where("low < high"), keys, lookup_bytes=size)
+        stack_with_figures(df, sorted(columns), wide.where("low < high"), by, size)
         .where("value BETWEEN low AND high")
         .groupBy(*keys, *_COUNTS, "start", part)
         .agg(*map(F.expr, _CELL_FIGURES))

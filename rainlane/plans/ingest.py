@@ -79,7 +79,10 @@ def run_upload_check(
 
 
 def infer_upload_types(uploads: DataFrame) -> DataFrame:
-    """For each file and column, the narrowest type that fits all its cells, and its role."""
+    """For each file and column, the narrowest type that fits all its cells, and its role.
+
+    Spark would guess the number of columns from the compressed files, so it may not broadcast.
+    """
     keys = ["upload_id", "position"]
     judged = (
         record_cells(upload_records(uploads).where("NOT overlong"))
@@ -91,7 +94,7 @@ def infer_upload_types(uploads: DataFrame) -> DataFrame:
         upload_headers(uploads)
         .selectExpr("upload_id", "posexplode(header) AS (place, column_name)")
         .selectExpr("upload_id", "place + 1 AS position", "column_name")
-        .join(judged, keys, "left")
+        .join(judged.hint("merge"), keys, "left")
         .fillna({"non_null": 0})
         .withColumn("data_type", narrowest_type("types"))
         .withColumn("role", column_role(F.col("column_name"), F.col("data_type"), NAMED_ROLES))

@@ -16,7 +16,7 @@ from rainlane.functions.numeric import null_out_of_range, whole_number
 from rainlane.functions.text import map_values, title_case, trim_to_null
 from rainlane.functions.timestamps import VALID_YEARS
 from rainlane.operators import cleaning
-from rainlane.operators.columns import null_missing_tokens, stack_numbers
+from rainlane.operators.columns import null_missing_tokens, stack_with_figures
 from rainlane.operators.profiling import value_frequencies
 from rainlane.operators.statistics import Statistics
 from rainlane.operators.validation import require_columns
@@ -187,8 +187,7 @@ def run_cleaning_report(spark: SparkSession, source: str, output: str) -> DataFr
     )
     negative = "(column_name = 'avg_speed_kmh' AND value < 0)"
     changes = (
-        stack_numbers(numbers, CLAMPED_MEASURES)
-        .join(F.broadcast(fences), "column_name")
+        stack_with_figures(numbers, CLAMPED_MEASURES, fences.where(is_clamped))
         .groupBy("column_name")
         .agg(
             F.expr(f"count_if({negative}) AS negatives_nulled"),

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from rainlane.functions.names import quoted, sql_text
 from rainlane.functions.text import WHITE_SPACE
-from rainlane.operators.columns import null_missing_tokens
+from rainlane.operators.columns import null_missing_tokens, with_costly_column
 from rainlane.operators.joins import lookup_join
 from rainlane.runtime import shuffle_partitions
 from rainlane.sources.workspace import checkpointed
@@ -33,7 +33,7 @@ def upload_headers(uploads: DataFrame) -> DataFrame:
     """Add ``header`` to a table that holds each file as ``content``; it is empty without one."""
     first_line = F.regexp_extract("content", _PREAMBLE + r"([^\n]*+)", 1)
     names = F.when(F.col("header") != "", _header_names("header")).otherwise(F.array())
-    return uploads.withColumn("header", first_line).withColumn("header", names)
+    return with_costly_column(uploads.withColumn("header", first_line), "header", names)
 
 
 def upload_records(
@@ -120,10 +120,10 @@ def _with_layout(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = [quoted(name) for name in columns]
     kept = ["upload_id", "line", "fields", "overlong"]
+    filled = lines.where(F.col("line").rlike(_HAS_CONTENT))
+    ended = filled.withColumn("line", F.expr(_without_return("line")))
     cells = (
-        lines.where(F.col("line").rlike(_HAS_CONTENT))
-        .withColumn("line", F.expr(_without_return("line")))
-        .withColumn("fields", F.expr(_fields("line")))
+        with_costly_column(ended, "fields", F.expr(_fields("line")))
         .withColumn("overlong", F.expr("size(fields) > width"))
         .selectExpr(*kept, *[f"get(fields, positions[{i}]) AS {c}" for i, c in enumerate(names)])
         .selectExpr(*kept, *[f"{_unquoted(name)} AS {name}" for name in names])
