@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rainlane.operators.matrices import DegenerateData
 from rainlane.operators.validation import InvalidInput
 from rainlane.plans import (
+    dashboard,
     end_to_end,
     factors,
     gold,
@@ -128,6 +129,8 @@ def _add_analysis(command: Callable[..., argparse.ArgumentParser]) -> None:
         command(name, job, "source", "output")
     sub = command("box-plots", profiles.run_box_plots, "source", "output")
     sub.add_argument("--columns", nargs="+")
+    sub = command("dashboard", dashboard.run_dashboard, "source", "output")
+    sub.add_argument("--bins", type=int)
 
     sub = command("bootstrap", _bootstrap, "source", "output")
     sub.add_argument(

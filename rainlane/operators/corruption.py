@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rainlane.functions.names import column
 from rainlane.functions.randomness import Dice
 from rainlane.functions.timestamps import format_timestamp
-from rainlane.operators.sampling import pick_exactly
+from rainlane.operators.sampling import pick_exactly, renumber_randomly
 
 
 def overwrite(value: Column | str, hit: Column, replacement: Column | str | None) -> Column:
@@ -61,15 +61,24 @@ def inject_outliers(
 
 
 def inject_duplicates(
-    df: DataFrame, dice: Dice, count: int, marker: str | None = None
+    df: DataFrame, dice: Dice, count: int, marker: str | None = None, replace: bool = False
 ) -> DataFrame:
-    """Add one copy each of exactly ``count`` different rows.
+    """Add exactly ``count`` copies of uniformly drawn rows.
 
-    If ``marker`` is given, a column of that name is 1 in the copies and 0 in the originals.
+    A row is copied at most once unless ``replace`` is set. If ``marker`` is given, a column of
+    that name is 0 in the originals and numbers their copies.
     """
-    copied = pick_exactly(df, dice, {"duplicate": count})["duplicate"]
-    doubled = df.withColumn("_copy", F.explode(F.sequence(F.lit(0), copied.cast("int"))))
-    return doubled.withColumnRenamed("_copy", marker) if marker else doubled.drop("_copy")
+    if replace:
+        draws = df.sparkSession.range(count).select(
+            Dice(["id"], dice.seed).integer("duplicate", 1, max(df.count(), 1)).alias("_place")
+        )
+        times_drawn = draws.groupBy("_place").agg(F.count("*").alias("_drawn"))
+        rows = renumber_randomly(df, dice, "_place").join(times_drawn, "_place", "left")
+        copies = F.coalesce("_drawn", F.lit(0))
+    else:
+        rows, copies = df, pick_exactly(df, dice, {"duplicate": count})["duplicate"]
+    number = F.explode(F.sequence(F.lit(0), copies.cast("int")))
+    return rows.select(*map(column, df.columns), number.alias(marker or "_copy")).drop("_copy")
 
 
 def mixed_time_text(

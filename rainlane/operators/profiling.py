@@ -61,6 +61,15 @@ def column_role(name: Column, data_type: Column, named_roles: Mapping[str, str])
     return F.coalesce(*by_name, by_type)
 
 
+def column_roles(df: DataFrame, named_roles: Mapping[str, str]) -> dict[str, list[str]]:
+    """The columns of each role that occurs, from the schema alone."""
+    role = column_role(F.col("column_name"), F.col("data_type"), named_roles)
+    roles: dict[str, list[str]] = {}
+    for name, found in _layout(df).select("column_name", role).collect():
+        roles.setdefault(found, []).append(name)
+    return roles
+
+
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Per column: ``position``, ``data_type``, cell counts and the exact ``n_distinct``.
 
@@ -86,12 +95,7 @@ def distinct_counts(df: DataFrame) -> DataFrame:
             F.expr(f"count_if({filled}) AS n_distinct"),
         )
     )
-    layout = small_frame(
-        df.sparkSession,
-        [(position, name, kind) for position, (name, kind) in enumerate(df.dtypes, start=1)],
-        "position int, column_name string, data_type string",
-    )
-    complete = layout.join(counts, "position", "left").fillna(0)
+    complete = _layout(df).join(counts, "position", "left").fillna(0)
     return complete.withColumn("distinct_rank", _rank_columns_by("n_distinct"))
 
 
@@ -264,6 +268,11 @@ def invalid_timestamp_report(df: DataFrame, key: str, time: str, examples: int =
     )
 
 
+def _layout(df: DataFrame) -> DataFrame:
+    rows = [(position, name, kind) for position, (name, kind) in enumerate(df.dtypes, start=1)]
+    return small_frame(df.sparkSession, rows, "position int, column_name string, data_type string")
+
+
 def _row_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*map(quoted, df.columns)).agg(F.expr("count(1) AS _copies"))
 

@@ -36,7 +36,7 @@ class Statistics:
         return cls(table, sorted(row.column_name for row in names), by)
 
     def save(self, path: str) -> None:
-        """Write the figures as a Parquet table."""
+        """Write the figures as Parquet; without groups they are a few rows, and make one file."""
         write_parquet(self.table if self.by else self.table.coalesce(1), path)
 
     def combined_with(self, other: "Statistics") -> "Statistics":

@@ -11,8 +11,14 @@ from rainlane.operators.profiling import column_role
 from rainlane.operators.validation import InvalidInput
 from rainlane.runtime import run_together
 from rainlane.schemas import CSV_UPLOADS, NAMED_ROLES, TRAFFIC_RAW, WEATHER_DELIVERED
-from rainlane.sources.deliveries import record_cells, upload_headers, upload_records
-from rainlane.sources.files import read_parquet, write_parquet
+from rainlane.sources.deliveries import (
+    file_lines,
+    file_records,
+    record_cells,
+    upload_headers,
+    upload_records,
+)
+from rainlane.sources.files import is_parquet, read_parquet, write_parquet
 
 DELIVERED_COLUMNS = {"traffic": TRAFFIC_RAW.names, "weather": WEATHER_DELIVERED.names}
 
@@ -24,10 +30,17 @@ def split_records(records: DataFrame, columns: Sequence[str]) -> tuple[DataFrame
 
 
 def run_ingest(spark: SparkSession, source: str, output: str, kind: str = "traffic") -> DataFrame:
-    """Load the uploads of one kind into ``raw``, and their overlong lines into ``quarantine``."""
+    """Load delivered files into ``raw``, and their overlong lines into ``quarantine``.
+
+    The source is a folder of CSV files of this kind, or a Parquet table of uploads of any kind.
+    """
     columns = DELIVERED_COLUMNS[kind]
-    uploads = read_parquet(spark, source, CSV_UPLOADS).where(F.col("kind") == kind)
-    accepted, overlong = split_records(upload_records(uploads, columns), columns)
+    if is_parquet(spark, source):
+        uploads = read_parquet(spark, source, CSV_UPLOADS).where(F.col("kind") == kind)
+        records = upload_records(uploads, columns)
+    else:
+        records = file_records(file_lines(spark.read, source), columns)
+    accepted, overlong = split_records(records, columns)
     raw, _ = run_together(
         spark,
         lambda: write_parquet(accepted, f"{output}/raw"),

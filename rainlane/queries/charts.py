@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainlane.functions.calendar import day_of_week, hour_of_day
 from rainlane.operators import distributions, profiling
 from rainlane.plans import profiles
+from rainlane.plans.dashboard import weekday_hour_volume
 from rainlane.runtime import spread
 from rainlane.schemas import MERGED_MEASURES
 from rainlane.sources.catalog import load_table, table_path
@@ -36,13 +36,7 @@ def time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_hour_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean vehicle count with a row per weekday and a column per hour."""
-    return distributions.pivot_mean(
-        _readings(spark, data_dir),
-        "vehicle_count",
-        down=day_of_week("date_time").alias("day_of_week"),
-        across=hour_of_day("date_time"),
-        headings={hour: f"h{hour}" for hour in range(24)},
-    )
+    return weekday_hour_volume(_readings(spark, data_dir))
 
 
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

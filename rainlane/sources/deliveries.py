@@ -66,7 +66,11 @@ def file_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
 
 def file_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records of a batch of ``file_lines``. The digits that start a file's name are its id."""
+    """The records of a batch of ``file_lines``.
+
+    A file named like ``17.csv`` has that ``upload_id``; any other has a hash of its path.
+    """
+    number = F.regexp_extract("file", r"/(-?[0-9]++)\.csv\z", 1).try_cast("bigint")
     placed = lines.withColumn("place", F.struct("block", F.monotonically_increasing_id()))
     first_lines = (
         placed.where(F.col("line").rlike(_HAS_CONTENT))
@@ -75,7 +79,7 @@ def file_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     headers = first_lines.select(
         "file",
-        F.regexp_extract("file", r"/([0-9]++)[^/]*+\z", 1).try_cast("bigint").alias("upload_id"),
+        F.coalesce(number, F.xxhash64("file")).alias("upload_id"),
         F.col("first.place").alias("header_place"),
         _header_names("first.line").alias("header"),
     )

@@ -40,6 +40,7 @@ def read_csv(
 
     Columns take their type from the ``schema`` column of the same name, in any order; others
     are text. A file with another header, or a cell that does not fit its type, stops the read.
+    If all columns are text, short records are padded and surplus fields are ignored.
     Without ``multiline`` a cell may hold no line break, and large files are read in parallel.
     """
     options = {**_CSV_DIALECT, "multiLine": multiline}

@@ -32,8 +32,9 @@ class Feed:
     files_per_batch: int = 1000
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        """A stream reader that takes this many files at a time."""
-        return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        """A stream reader that, unlike Spark's default, skips no file for its old time stamp."""
+        reader = spark.readStream.option("maxFileAge", "36500d")
+        return reader.option("maxFilesPerTrigger", self.files_per_batch)
 
     def parquet(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The folder's Parquet files as a stream."""

@@ -11,13 +11,16 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session in a zone with daylight saving, on which no result may depend.
+
+    A failed task is tried once more, as it would be on a cluster.
+    """
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "2g",
     }
-    session = build_session("rainlane-tests", "local[*]", settings)
+    session = build_session("rainlane-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

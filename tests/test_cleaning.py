@@ -111,6 +111,15 @@ def test_ingest_quarantines_overlong_records_and_can_be_rerun(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "out/quarantine")), [(4, "x,3,extra")])
 
 
+def test_ingest_reads_a_folder_of_files_with_their_own_headers(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/monday.csv").write_text("city,area\nA,North\n")
+    (tmp_path / "in/tuesday.csv").write_text("area,note,city\nSouth,,B\n")
+    raw = ingest.run_ingest(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert_same_rows(raw.select("city", "area"), [("A", "North"), ("B", "South")])
+    assert raw.select("upload_id").dropna().distinct().count() == 2
+
+
 @pytest.mark.parametrize(
     ("content", "fault"),
     [

@@ -4,6 +4,7 @@ import pytest
 
 from rainlane.operators import distributions, profiling
 from rainlane.plans import profiles
+from rainlane.plans.dashboard import run_dashboard
 from rainlane.sources.filesystem import read_report
 from tests.support import assert_same_rows
 
@@ -25,6 +26,20 @@ def test_overview_of_any_csv_infers_types_and_roles(spark, tmp_path):
     assert read_report(spark, output) == audit
 
 
+def test_dashboard_picks_its_charts_by_the_roles_of_the_columns(spark, tmp_path):
+    header = "traffic_id,date_time,vehicle_count,road.type,value"
+    rows = [f"{n},2024-01-0{n} 08:00,{n * 10},main,{n}.5" for n in (1, 2, 8)]
+    (tmp_path / "any.csv").write_text("\n".join([header, *rows]))
+    paths = run_dashboard(spark, str(tmp_path / "any.csv"), str(tmp_path / "out"), bins=10)
+    tables = {name: spark.read.parquet(path) for name, path in paths.collect()}
+    assert len(tables) == 11
+    assert_same_rows(tables["value_counts"], [("road.type", "main", 3, 1.0)])
+    bins = tables["histograms"].groupBy("column_name").count()
+    assert_same_rows(bins, [("vehicle_count", 10), ("value", 10)])
+    mornings = tables["weekday_hours"].select("day_of_week", "h8")
+    assert_same_rows(mornings, [("Monday", 45.0), ("Tuesday", 20.0)])
+
+
 def test_raw_profile_accepts_csv_and_counts_tokens_as_gaps(spark, tmp_path):
     (tmp_path / "raw.csv").write_text("id,area\n1,N/A\n1,\n2,b\n3,a\n")
     output = str(tmp_path / "out")

@@ -81,7 +81,7 @@ def test_a_large_stored_file_is_parsed_by_several_tasks(frame):
 
 
 def test_a_landed_file_keeps_its_header_across_splits(spark, tmp_path):
-    (tmp_path / "7-monday.csv").write_bytes(LARGE_FILE.encode("utf-8-sig"))
+    (tmp_path / "7.csv").write_bytes(LARGE_FILE.encode("utf-8-sig"))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
         lines = deliveries.file_lines(spark.read, str(tmp_path))
         assert lines.rdd.getNumPartitions() > 5

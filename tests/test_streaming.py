@@ -1,5 +1,6 @@
 """Streaming jobs reach the batch result in any arrival order, and across stops."""
 
+import os
 import random
 import shutil
 from itertools import count
@@ -141,6 +142,14 @@ def test_redeliveries_count_once_and_nameless_updates_are_quarantined(spark, tmp
     assert_same_rows(quarantine.select("delivery_id"), [(3,)])
 
 
+def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
+    target, rows = Target(spark, str(tmp_path / "out")), [{"date_time": at("2023-01-01")}]
+    summaries.stream_hourly_traffic(target, land(tmp_path / "feed", "traffic_silver", rows))
+    feed = land(tmp_path / "feed", "traffic_silver", rows)
+    os.utime(tmp_path / "feed/1.parquet", (1e9, 1e9))
+    assert summaries.stream_hourly_traffic(target, feed).first().n_rows == 2
+
+
 def test_the_partitioning_of_a_target_cannot_change(spark, tmp_path):
     feed, folder = land(tmp_path / "feed", "traffic_silver", []), str(tmp_path / "out")
     summaries.stream_hourly_traffic(Target(spark, folder), feed)

@@ -8,6 +8,7 @@ import pytest
 
 from rainlane.functions.randomness import Dice
 from rainlane.operators import sampling
+from rainlane.operators.corruption import inject_duplicates
 from rainlane.plans import synthetic
 from rainlane.queries import profiling
 from rainlane.queries import synthetic as queries
@@ -113,6 +114,13 @@ def test_duplicates_are_exact_copies_of_different_rows(spark, sample_dir, weathe
     assert found.weather_id.value_counts().max() == 2
 
 
+def test_duplicates_drawn_with_replacement(spark):
+    found = inject_duplicates(spark.range(1000), DICE, 1000, replace=True).toPandas()
+    times = found.id.value_counts()
+    assert len(found) == 2000 and len(times) == 1000
+    assert_share((times == 1).sum(), 1000, np.exp(-1))
+
+
 def test_tokens_replace_few_cells_and_the_rest_read_back(spark, sample_dir):
     found = queries.inject_tokens(spark, sample_dir).toPandas()
     for number, text, word in [
