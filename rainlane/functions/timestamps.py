@@ -41,6 +41,7 @@ _YEAR_CLOCK = rf"/(\d{{4}}) (?:({_CLOCK})|{_DIAL})\z"
 _DAY_FIRST = (rf"\A(?:{_DAY_MONTH}|{_MONTH_DAY}){_YEAR_CLOCK}", "$5-$2$3-$1$4 $6$7")
 _MONTH_FIRST = (rf"\A(?:{_MONTH_DAY}|{_DAY_MONTH}){_YEAR_CLOCK}", "$5-$1$4-$2$3 $6$7")
 
+# Strict ISO text, as its wall clock and its zone of at most 18 hours.
 _ZONED = (
     r"\A(\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)"
     r"(Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?\z"
@@ -76,16 +77,10 @@ def parse_timestamp(
         .when(text.rlike(slashed), F.regexp_replace(text, slashed, as_iso))
         .when(has_offset, F.left(text, F.length(text) - 6))
     )
-    twelve = (text.substr(-5, 3) == " 12").cast("int")
-    meridiem = text.substr(-2, 1)
-    minutes_ahead = (
-        F.when(meridiem.isin("A", "a"), twelve * 720)
-        .when(meridiem.isin("P", "p"), (twelve - 1) * 720)
-        .when(has_offset, _signed_minutes(text.substr(-6, 6)))
-    )
-    year = F.substring_index(text, "/", -1)
-    time = to_utc(written.try_cast("timestamp_ntz"), minutes_ahead)
-    return F.when(_starts_with_year(year, years), time)
+    shift = F.when(has_offset, -_signed_minutes(text.substr(-6, 6))).otherwise(_dial_minutes(text))
+    time = written.try_cast("timestamp_ntz") + _minutes(shift)
+    from_year_on = F.substring_index(text, "/", -1)
+    return F.when(_starts_with_year(from_year_on, years), time)
 
 
 def wall_clock(text: Column | str) -> Column:
@@ -103,7 +98,7 @@ def offset_minutes(text: Column | str) -> Column:
 
 def to_utc(local: Column | str, offset: Column | str) -> Column:
     """Take an offset in minutes off a wall-clock time; a null offset changes nothing."""
-    return column(local) - F.coalesce(column(offset), F.lit(0)) * F.expr("INTERVAL 1 MINUTE")
+    return column(local) - _minutes(column(offset))
 
 
 def epoch_seconds(time: Column | str) -> Column:
@@ -140,6 +135,19 @@ def _starts_with_year(text: Column, years: tuple[int, int]) -> Column:
     return text.substr(1, 4).between(*(f"{year:04d}" for year in years))
 
 
+def _minutes(count: Column) -> Column:
+    return F.coalesce(count, F.lit(0)) * F.expr("INTERVAL 1 MINUTE")
+
+
+def _dial_minutes(text: Column) -> Column:
+    """What turns an hour ending in AM or PM into a clock hour: 12AM is 0, and 1PM is 13."""
+    half_day = 12 * 60
+    from_twelve = F.when(text.substr(-5, 3) == " 12", -half_day).otherwise(0)
+    letter = text.substr(-2, 1)
+    morning, afternoon = letter.isin("A", "a"), letter.isin("P", "p")
+    return F.when(morning, from_twelve).when(afternoon, from_twelve + half_day)
+
+
 def _signed_minutes(offset: Column) -> Column:
     minutes = offset.substr(2, 2).cast("int") * 60 + offset.substr(5, 2).cast("int")
     return F.when(offset.startswith("-"), -1).otherwise(1) * minutes

@@ -1,12 +1,14 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Keys are compared null-safely, so a null key matches a null key.
+Keys are compared null-safely, so a null key matches a null key. They must have the same
+names and types on both sides.
 """
 
 import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +22,14 @@ SALT = "_salt"
 BROADCAST_BYTES = 32 << 20
 
 # Rows read plus rows produced that one key may put on one task before it is split.
-ROWS_PER_TASK = 250_000
+ROWS_PER_TASK = 25_000
 
 # How many of the heaviest keys are split. Any other key holds under a thousandth of the work.
 HOT_KEYS = 1_000
 
+# A key multiplies if it produces this many times the rows it has.
+_MULTIPLYING = 10
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -70,28 +75,75 @@ def salted_join(
     """Inner, left, semi or anti join that spreads each hot key over several tasks.
 
     An extra pass over the key columns finds the hot keys, so both sides should be cheap to read.
+    Except in an inner join, the right side should have few rows per key.
     """
-    left, right = salt_hot_keys(left, right, keys, how == "inner", rows_per_task)
-    return join_on(left, right, [*keys, SALT], how).drop(SALT)
+    hot_keys = find_hot_keys(left, right if how == "inner" else None, keys, rows_per_task)
+    left, right = salt_hot_keys(left, right, keys, hot_keys)
+    if not any(key.multiplies for key in hot_keys):
+        return join_on(left, right, [*keys, SALT], how).drop(SALT)
 
+    # Spark sizes tasks by their input, and would merge the small slices of a huge output again.
+    # Structs compare null fields as equal, so the join can use this partitioning as it is.
+    tasks, whole_key = shuffle_partitions(left.sparkSession), F.struct(*map(column, keys), SALT)
+    left, right = (df.withColumn(SALT, whole_key).repartition(tasks, SALT) for df in (left, right))
+    return left.join(right.drop(*keys), SALT).drop(SALT)
 
-def salt_hot_keys(
+
+class HotKey(NamedTuple):
+    """A key, by its hash, with the number of slices for each side's rows."""
+
+    code: int
+    left_slices: int
+    right_slices: int
+    multiplies: bool
+
+
+def find_hot_keys(
     left: DataFrame,
-    right: DataFrame,
+    right: DataFrame | None,
     keys: Sequence[str],
-    split_both: bool = False,
     rows_per_task: int = ROWS_PER_TASK,
+) -> list[HotKey]:
+    """At most ``HOT_KEYS`` keys that are too much work for one task, and how to slice them.
+
+    If ``right`` is given, the pairs of an inner join count as work and both sides are sliced,
+    in the proportion that copies the fewest rows.
+    """
+    code = _key_hash(keys).alias("code")
+    rows = left.select(code, F.lit(True).alias("is_left"))
+    if right is not None:
+        rows = rows.union(right.select(code, F.lit(False)))
+    heaviest = (
+        rows.groupBy("code")
+        .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+        .selectExpr("*", "lefts + rights + double(lefts) * rights AS work")
+        .where(f"work > {rows_per_task}")
+        .orderBy(F.desc("work"))
+        .take(HOT_KEYS)
+    )
+    most_tasks = 4 * shuffle_partitions(left.sparkSession)
+    hot_keys = []
+    for row in heaviest:
+        tasks = min(math.ceil(row.work / rows_per_task), most_tasks)
+        balanced = math.sqrt(tasks * row.lefts / row.rights) if row.rights else tasks
+        left_slices = min(max(round(balanced), 1), tasks)
+        multiplies = row.work > _MULTIPLYING * (row.lefts + row.rights)
+        hot_keys.append(HotKey(row.code, left_slices, math.ceil(tasks / left_slices), multiplies))
+    return hot_keys
+
+
+def salt_hot_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot_keys: Sequence[HotKey]
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``SALT`` column so that each left and right row of a key share exactly one salt.
 
-    A hot key's left rows are dealt into slices, and its right rows are copied to every slice.
-    With ``split_both`` the right rows are sliced too and the salts form a grid, which suits
-    inner joins whose output multiplies. All other keys get salt 0 and are not copied.
+    A hot key's salts form a grid. A row falls into one slice of its own side and is copied to
+    every slice of the other. All other keys get salt 0 and are not copied.
     """
-    slices = _hot_key_slices(left, right, keys, split_both, rows_per_task)
-    if not slices:
+    if not hot_keys:
         return left.withColumn(SALT, F.lit(0)), right.withColumn(SALT, F.lit(0))
-    hot = small_frame(left.sparkSession, slices, "_key bigint, _lefts int, _rights int")
+    schema = "_code bigint, _lefts int, _rights int, _multiplies boolean"
+    grids = F.broadcast(small_frame(left.sparkSession, hot_keys, schema))
     lefts, rights = (F.coalesce(F.col(side), F.lit(1)) for side in ("_lefts", "_rights"))
 
     def salted(side: DataFrame, own: Column, other: Column, salt: Column) -> DataFrame:
@@ -99,7 +151,7 @@ def salt_hot_keys(
         # row's position; the partition id also separates identical copies.
         content = F.xxhash64(F.spark_partition_id(), *map(column, side.columns))
         return (
-            side.join(F.broadcast(hot), _key_hash(keys) == F.col("_key"), "left")
+            side.join(grids, _key_hash(keys) == F.col("_code"), "left")
             .withColumn("_own", F.pmod(content, own))
             .withColumn("_other", F.explode(F.sequence(F.lit(0), other - 1)))
             .select(*map(column, side.columns), salt.cast("int").alias(SALT))
@@ -115,29 +167,3 @@ def salt_hot_keys(
 def _key_hash(keys: Sequence[str]) -> Column:
     """Stands for a key of any width. Keys that collide merely share their number of slices."""
     return F.xxhash64(*map(column, keys))
-
-
-def _hot_key_slices(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], split_both: bool, rows_per_task: int
-) -> list[tuple[int, int, int]]:
-    """The key hash and the numbers of left and right slices of at most ``HOT_KEYS`` keys."""
-    key = _key_hash(keys).alias("key")
-    work = "lefts + rights + double(lefts) * rights" if split_both else "double(lefts)"
-    heaviest = (
-        left.select(key, F.lit(True).alias("is_left"))
-        .union(right.select(key, F.lit(False)))
-        .groupBy("key")
-        .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
-        .selectExpr("*", f"{work} AS work")
-        .where(f"work > {rows_per_task}")
-        .orderBy(F.desc("work"))
-        .take(HOT_KEYS)
-    )
-    most_tasks = 4 * shuffle_partitions(left.sparkSession)
-    slices = []
-    for row in heaviest:
-        tasks = min(math.ceil(row.work / rows_per_task), most_tasks)
-        balanced = round(math.sqrt(tasks * row.lefts / max(row.rights, 1)))
-        lefts = min(max(balanced, 1), tasks) if split_both else tasks
-        slices.append((row.key, lefts, math.ceil(tasks / lefts)))
-    return slices

@@ -116,7 +116,8 @@ class Clustering:
             return cls(scaling, [], [], [])
         points = df.select(_z_scores(scaling).alias("_z"))
         vectors = points.select(array_to_vector("_z").alias("features"))
-        model = KMeans(k=k, seed=seed, tol=0.01, maxIter=100).fit(vectors)
+        # The block solver fails if there are fewer than k distinct points.
+        model = KMeans(k=k, seed=seed, tol=0.01, maxIter=100, solver="row").fit(vectors)
         seeds = [centre.tolist() for centre in model.clusterCenters()]
         mean = F.array(*[F.expr(f"avg(_z[{index}])") for index in range(len(features))])
         for _ in range(2 * k):

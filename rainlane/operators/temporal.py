@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rainlane.functions.calendar import round_to_hour
 from rainlane.functions.names import column
 from rainlane.functions.timestamps import epoch_seconds
-from rainlane.operators.joins import ROWS_PER_TASK, SALT, salt_hot_keys, salted_join
+from rainlane.operators.joins import ROWS_PER_TASK, SALT, find_hot_keys, salt_hot_keys, salted_join
 
 MERGE_KEY = "merge_key"
 
@@ -52,17 +52,16 @@ def join_nearest(
     """
     reach = f"INTERVAL {int(within_minutes)} MINUTES"
     payload = [name for name in right.columns if name not in keys]
-    days = f"sequence(date({right_time} - {reach}), date({right_time} + {reach}))"
-    offers = right.dropna(subset=[*keys, right_time]).select(
-        *keys,
-        column(right_time).alias("_at"),
-        F.struct(*payload).alias("_offer"),
-        F.expr(f"explode({days}) AS _day"),
+    offers = (
+        right.dropna(subset=[*keys, right_time])
+        .groupBy(*keys, column(right_time).alias("_at"))
+        .agg(F.min(F.struct(*payload)).alias("_offer"))
+        .selectExpr("*", f"explode(sequence(date(_at - {reach}), date(_at + {reach}))) AS _day")
     )
     asks = left.withColumns({"_at": column(left_time), "_day": column(left_time).cast("date")})
-    asks, offers = salt_hot_keys(asks, offers, [*keys, "_day"], rows_per_task=rows_per_task)
-    group = [*keys, "_day", SALT]
-    offers = offers.groupBy(*group, "_at").agg(F.min("_offer").alias("_offer"))
+    day = [*keys, "_day"]
+    asks, offers = salt_hot_keys(asks, offers, day, find_hot_keys(asks, None, day, rows_per_task))
+    group = [*day, SALT]
 
     def latest_offer(direction: str) -> str:
         order = f"PARTITION BY {', '.join(group)} ORDER BY _at {direction}, _offer IS NULL"

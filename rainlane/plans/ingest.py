@@ -9,7 +9,7 @@ from rainlane.functions.numeric import fitting_types, narrowest_type
 from rainlane.operators.cleaning import parse_time_column
 from rainlane.operators.profiling import column_role
 from rainlane.operators.validation import InvalidInput
-from rainlane.runtime import run_together
+from rainlane.runtime import run_together, spread
 from rainlane.schemas import CSV_UPLOADS, NAMED_ROLES, TRAFFIC_RAW, WEATHER_DELIVERED
 from rainlane.sources.deliveries import (
     file_lines,
@@ -37,7 +37,7 @@ def run_ingest(spark: SparkSession, source: str, output: str, kind: str = "traff
     columns = DELIVERED_COLUMNS[kind]
     if is_parquet(spark, source):
         uploads = read_parquet(spark, source, CSV_UPLOADS).where(F.col("kind") == kind)
-        records = upload_records(uploads, columns)
+        records = upload_records(spread(uploads), columns)
     else:
         records = file_records(file_lines(spark.read, source), columns)
     accepted, overlong = split_records(records, columns)
@@ -76,7 +76,7 @@ def run_upload_check(
 ) -> DataFrame:
     """Write a ``validation`` report of all uploads. If strict, stop at the first failed file."""
     uploads = read_parquet(spark, source, CSV_UPLOADS)
-    report = write_parquet(check_uploads(uploads), f"{output}/validation")
+    report = write_parquet(check_uploads(spread(uploads)), f"{output}/validation")
     failed = report.where("NOT passed").orderBy("upload_id").first() if strict else None
     if failed:
         name = uploads.where(F.col("upload_id") == failed.upload_id).select("file_name").first()[0]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rainlane.plans import ingest
+from rainlane.runtime import spread
 from rainlane.schemas import TRAFFIC_SILVER
 from rainlane.sources.catalog import load_table, table_path
 from rainlane.sources.files import read_csv, write_csv
@@ -23,7 +24,7 @@ def validate_merge_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_upload_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and dashboard role of every column of every upload."""
-    return ingest.infer_upload_types(load_table(spark, data_dir, "csv_uploads"))
+    return ingest.infer_upload_types(spread(load_table(spark, data_dir, "csv_uploads")))
 
 
 def silver_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

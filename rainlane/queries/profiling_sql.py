@@ -36,9 +36,9 @@ def text_profile(table: str, columns: Sequence[str]) -> str:
 
 
 def _without_nans(table: str) -> str:
-    doubles = measures(TABLES[table])
-    cells = each(TABLES[table].names, lambda c: f"if(isnan({c}), NULL, {c})" if c in doubles else c)
-    return f"(SELECT {cells} FROM {table})"
+    """NaN is found by its text: DuckDB may skip ``isnan``, as Parquet statistics leave NaN out."""
+    cells = each(measures(TABLES[table]), lambda name: f"if({name}::VARCHAR = 'nan', NULL, {name})")
+    return f"(SELECT * REPLACE ({cells}) FROM {table})" if cells else table
 
 
 def _audit(table: str) -> str:

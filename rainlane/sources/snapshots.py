@@ -32,6 +32,7 @@ class SnapshotTable:
         self.path = path
         self.schema = schema
         self.partition = F.lit(_WHOLE) if partition is None else partition.cast("string")
+        self._clustering = [] if partition is None else [F.col("part")]
         commits = list_names(spark, f"{path}/commits")
         empty = {"version": 0, "batch": -1, "latest": None, "folders": {}}
         self._current = read_json(spark, f"{path}/commits/{commits[-1]}") if commits else empty
@@ -71,6 +72,7 @@ class SnapshotTable:
         """In one step, drop the partitions ``replacing`` and add ``rows``.
 
         A stream passes its ``batch`` number; a batch that was committed before is skipped.
+        Rebalancing gives a small partition one file and splits a large one over many tasks.
         """
         if batch is not None and batch <= self._current["batch"]:
             return
@@ -78,7 +80,7 @@ class SnapshotTable:
         folder = OwnFolder(self.spark, f"{self.path}/data", f"{version:08d}")
         (
             rows.select(*self.schema.names, self.partition.alias("part"))
-            .hint("rebalance", F.col("part"))
+            .hint("rebalance", *self._clustering)
             .write.mode("append")
             .partitionBy("part")
             .parquet(folder.path)

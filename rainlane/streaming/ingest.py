@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainlane.operators.cleaning import fit_fences
-from rainlane.operators.joins import lookup_join
 from rainlane.operators.statistics import Statistics
 from rainlane.plans.ingest import DELIVERED_COLUMNS, split_records
 from rainlane.plans.traffic import FENCE_MULTIPLE, measure_repairs, parse_traffic
@@ -17,6 +16,9 @@ from rainlane.streaming.feeds import Feed, Target
 
 OVERLONG_LINES = table_schema(upload_id=LONG, line=TEXT)
 
+# The most rows in a batch whose 8-byte hashes are sent to every executor.
+BROADCAST_HASHES = 2_000_000
+
 
 def stream_csv_ingest(target: Target, source: Feed, kind: str = "weather") -> DataFrame:
     """Append each landing CSV file to ``raw`` exactly once; overlong lines go to ``quarantine``."""
@@ -72,15 +74,16 @@ def stream_traffic_cleaning(target: Target, source: Feed, history: str) -> DataF
 def _unseen(rows: DataFrame, table: SnapshotTable) -> DataFrame:
     """The distinct ``rows`` that the table lacks.
 
-    A copy lies in the partition of its original, so only those are searched. They are cut down
-    to the batch's hashes as they are read, which spares shuffling them.
+    A copy lies in the partition of its original, so only those are searched. For a small batch
+    they are cut down to its hashes as they are read, which spares shuffling them.
     """
     partitions = table.partitions_of(rows)
     if not partitions:
         return rows.distinct()
     code = F.xxhash64(*rows.columns).alias("code")
-    stored, codes = table.read(partitions).select("*", code), rows.select(code).distinct()
-    suspects = lookup_join(stored, codes, ["code"], "semi")
-    both = rows.unionByName(suspects, allowMissingColumns=True)
+    stored = table.read(partitions).select("*", code)
+    if rows.count() <= BROADCAST_HASHES:
+        stored = stored.join(F.broadcast(rows.select(code)), "code", "semi")
+    both = rows.unionByName(stored, allowMissingColumns=True)
     matches = both.groupBy(rows.columns).agg(F.count("code").alias("stored"))
     return matches.where("stored = 0").drop("stored")

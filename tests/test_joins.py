@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from rainlane.operators import joins
 from rainlane.operators.resends import find_resends
@@ -35,7 +36,8 @@ def test_salting_changes_no_result(sides, how):
 
 
 def test_only_hot_keys_are_split_and_copied(sides):
-    left, right = joins.salt_hot_keys(*sides, ["k"], rows_per_task=20)
+    hot_keys = joins.find_hot_keys(sides[0], None, ["k"], rows_per_task=20)
+    left, right = joins.salt_hot_keys(*sides, ["k"], hot_keys)
     load = Counter((row.k, row[joins.SALT]) for row in left.collect())
     assert load.total() == len(LEFT)
     assert max(load.values()) < 60
@@ -45,10 +47,19 @@ def test_only_hot_keys_are_split_and_copied(sides):
 
 def test_identical_copies_are_spread_too(spark, frame):
     copies = spark.range(0, 1600, numPartitions=16).selectExpr("'hot' AS k")
-    left, _ = joins.salt_hot_keys(copies, frame("k string", ["hot"]), ["k"], rows_per_task=100)
+    hot_keys = joins.find_hot_keys(copies, None, ["k"], rows_per_task=100)
+    left, _ = joins.salt_hot_keys(copies, frame("k string", ["hot"]), ["k"], hot_keys)
     assert max(row["count"] for row in left.groupBy(joins.SALT).count().collect()) <= 400
 
 
+def test_a_huge_output_of_small_inputs_is_shared_among_tasks(spark):
+    rows = spark.range(1000, numPartitions=1).selectExpr("string(NULL) AS k", "id")
+    pairs = joins.salted_join(rows, rows.withColumnRenamed("id", "other"), ["k"])
+    loads = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 1_000_000
+    assert max(loads) < 300_000
+
+
 @pytest.mark.parametrize(("limit", "salted"), [(joins.BROADCAST_BYTES, False), (10, True)])
 def test_a_lookup_is_broadcast_only_below_the_size_limit(sides, monkeypatch, limit, salted):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)

@@ -134,9 +134,10 @@ def test_regimes_are_a_good_k_means_solution(spark, data_dir, tmp_path):
     assert centres[WEATHER_MEASURES].to_numpy() == pytest.approx(means.to_numpy())
 
 
-@pytest.mark.parametrize("distinct", [1, 3, 5])
+@pytest.mark.parametrize("distinct", [1, 4, 5])
 def test_every_cluster_is_used_while_there_are_points_for_it(spark, distinct):
-    rows = spark.range(500).selectExpr(f"double(least(id, {distinct - 1})) AS x", "1D AS flat")
+    powers = [f"pow(least(id, {distinct - 1}), {power}) AS x{power}" for power in range(6)]
+    rows = spark.range(500).selectExpr(*powers)
     assigned = Clustering.fit(rows, rows.columns, 5).assign(rows).toPandas()
     assert set(assigned.cluster) == set(range(distinct))
     assert assigned.distance.max() < 1e-9
