@@ -50,7 +50,7 @@ def resample_rows(
     of its own, derived from the seed and the group, so partitioning changes nothing.
     """
     flags = study.flags(by)
-    names = flags.columns[len(by) :]
+    names = study.scenario_flags + study.outcome_flags
     if len(names) > MAX_FLAGS:
         raise ValueError(f"Resample at most {MAX_FLAGS} scenarios and outcomes at a time")
     if iterations < 1 or fraction <= 0:
@@ -73,7 +73,8 @@ def resample_rows(
     draw = partial(
         _draw_rows,
         by=list(by),
-        shape=(len(study.scenarios), len(study.outcomes)),
+        scenarios=len(study.scenarios),
+        outcomes=len(study.outcomes),
         iterations=iterations,
         fraction=fraction,
     )
@@ -95,15 +96,10 @@ def resample_blocks(
     draws its own part, which together is exactly a uniform draw from all blocks.
     """
     flags = study.flags(block)
-    tests = ["true", *[f"outcome_{index}" for index in range(len(study.outcomes))]]
-    tallies = [
-        tally
-        for index in range(len(study.scenarios))
-        for tally in (
-            *[f"count_if(scenario_{index} AND {test})" for test in tests],
-            f"bigint(bool_or(scenario_{index}))",
-        )
-    ]
+    tallies = []
+    for met in study.scenario_flags:
+        hits = [f"count_if({met} AND {outcome})" for outcome in study.outcome_flags]
+        tallies += [f"count_if({met})", *hits, f"bigint(bool_or({met}))"]
     blocks = checkpointed(
         flags.groupBy(*block)
         .agg(F.expr(f"array({', '.join(tallies)}) AS tallies"))
@@ -181,11 +177,12 @@ def _named(
 def _draw_rows(
     batches: Iterator[pa.RecordBatch],
     by: list[str],
-    shape: tuple[int, int],
+    scenarios: int,
+    outcomes: int,
     iterations: int,
     fraction: float,
 ) -> Iterator[pa.RecordBatch]:
-    scenarios, outcomes = shape
+    """For each portion, draw its iterations' pattern counts and tally them by scenario."""
     for batch in batches:
         for index, portion in enumerate(batch.drop_columns(by).to_pylist()):
             counts, first = np.array(portion["counts"]), portion["first"]
@@ -195,17 +192,23 @@ def _draw_rows(
             drawn = generator.multinomial(sample_size, counts / counts.sum(), size)
             if first == 0:
                 drawn[0] = counts
-            bits = np.array(portion["patterns"])[:, None] >> np.arange(scenarios + outcomes) & 1
-            hits = np.insert(bits[:, scenarios:], 0, 1, axis=1)
-            tallies = np.tensordot(drawn, bits[:, :scenarios, None] * hits[:, None, :], 1)
+            tallies = np.tensordot(drawn, _counted_in(portion["patterns"], scenarios, outcomes), 1)
             columns = _tally_columns(tallies, first)
             repeated = np.full(len(columns["iteration"]), index)
             yield pa.record_batch({**{name: batch[name].take(repeated) for name in by}, **columns})
 
 
+def _counted_in(patterns: list[int], scenarios: int, outcomes: int) -> np.ndarray:
+    """By pattern, scenario and tally (all rows, then each outcome): 1 if such a row counts."""
+    bits = (np.array(patterns)[:, None] >> np.arange(scenarios + outcomes)) & 1
+    met, had = bits[:, :scenarios], np.insert(bits[:, scenarios:], 0, 1, axis=1)
+    return met[:, :, None] * had[:, None, :]
+
+
 def _draw_blocks(
     shard: pa.Table, sizes: np.ndarray, scenarios: int, iterations: int, seed: int
 ) -> pa.Table:
+    """One shard's part of every iteration. Sorting undoes the order in which blocks arrived."""
     number, size = shard["shard"][0].as_py(), shard.num_rows
     blocks = shard["tallies"].combine_chunks().flatten().to_numpy().reshape(size, -1)
     blocks = blocks[np.lexsort(blocks.T)]

@@ -189,8 +189,8 @@ def loading_stability(
     Rows of one ``block`` are drawn together. Blocks are hashed into a fixed number of buckets
     and the buckets' cross products are resampled, so the table is summed once for any number of
     resamples (Chamandy and others, 2012). Each refit is aligned with the whole table's model.
-    A loading is ``stable`` if its 95% interval excludes 0, and ``retained_share`` tells how
-    often Kaiser's rule kept at least that many factors.
+    A loading is ``stable`` if its 95% interval excludes 0. ``retained_share`` tells how often
+    Kaiser's rule kept the row's factor, and ``more_factors_share`` how often it asked for more.
     """
     bucket = F.pmod(F.xxhash64(F.lit(seed), *block), F.lit(STABILITY_BUCKETS)).alias("bucket")
     centred = _centred(df, fit_medians(df, variables))
@@ -236,6 +236,7 @@ def loading_stability(
             F.expr("percentile(refitted, 0.025) AS ci_low"),
             F.expr("percentile(refitted, 0.975) AS ci_high"),
             F.expr("avg(int(retained >= factor)) AS retained_share"),
+            F.expr(f"avg(int(retained > {factors})) AS more_factors_share"),
         )
         .selectExpr("*", "ci_low > 0 OR ci_high < 0 AS stable")
     )

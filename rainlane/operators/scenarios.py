@@ -57,14 +57,22 @@ class Study:
         """The same study with a single outcome."""
         return Study(self.rows, self.scenarios, {outcome: self.outcomes[outcome]})
 
+    @property
+    def scenario_flags(self) -> list[str]:
+        """The columns of ``flags`` for the scenarios, whose own names may be any text."""
+        return [f"scenario_{index}" for index in range(len(self.scenarios))]
+
+    @property
+    def outcome_flags(self) -> list[str]:
+        """The columns of ``flags`` for the outcomes."""
+        return [f"outcome_{index}" for index in range(len(self.outcomes))]
+
     def flags(self, keep: Sequence[str] = ()) -> DataFrame:
-        """``keep``, then never-null booleans ``scenario_0``, ... and ``outcome_0``, ...."""
-        conditions = {
-            **{f"scenario_{index}": test for index, test in enumerate(self.scenarios.values())},
-            **{f"outcome_{index}": test for index, test in enumerate(self.outcomes.values())},
-        }
-        tested = self.rows.select(*keep, *conditions.values()).toDF(*keep, *conditions)
-        return tested.selectExpr(*keep, *[f"{flag} <=> true AS {flag}" for flag in conditions])
+        """``keep``, then a never-null boolean for each scenario and each outcome."""
+        names = self.scenario_flags + self.outcome_flags
+        tests = [*self.scenarios.values(), *self.outcomes.values()]
+        tested = self.rows.select(*keep, *tests).toDF(*keep, *names)
+        return tested.selectExpr(*keep, *[f"{name} <=> true AS {name}" for name in names])
 
 
 def label_scenarios(df: DataFrame, scenarios: Conditions) -> DataFrame:
@@ -79,19 +87,15 @@ def scenario_counts(study: Study, by: Sequence[str] = (), weight: str | None = N
     Every scenario gets a row, even if nothing meets it. ``weight`` names a column that tells
     how many rows each row stands for.
     """
-    outcomes = [f"outcome_{index}" for index in range(len(study.outcomes))]
     flags = study.flags([*by, weight] if weight else by)
-    met = [
-        f"sum(IF(scenario_{index}, {weight or 1}, 0)) AS met_{index}"
-        for index in range(len(study.scenarios))
-    ]
-    cells = flags.groupBy(*by, *outcomes).agg(*map(F.expr, met))
+    met = [f"sum(IF({flag}, {weight or 1}, 0)) AS {flag}_rows" for flag in study.scenario_flags]
+    cells = flags.groupBy(*by, *study.outcome_flags).agg(*map(F.expr, met))
 
-    tests = {"n": "true", **dict(zip(study.outcomes, outcomes, strict=True))}
+    tests = {"n": "true", **dict(zip(study.outcomes, study.outcome_flags, strict=True))}
     rows = []
-    for index, name in enumerate(study.scenarios):
+    for name, flag in zip(study.scenarios, study.scenario_flags, strict=True):
         counts = [
-            f"coalesce(sum(IF({test}, met_{index}, 0)), 0) AS {quoted(label + '_rows')}"
+            f"coalesce(sum(IF({test}, {flag}_rows, 0)), 0) AS {quoted(label + '_rows')}"
             for label, test in tests.items()
         ]
         rows.append(f"struct({sql_text(name)} AS scenario, {', '.join(counts)})")

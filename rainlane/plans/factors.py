@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainlane.operators.factors import FactorModel, fit_factors_by_group, loading_stability
+from rainlane.operators.quantiles import exact_quantiles
+from rainlane.operators.statistics import Statistics
+from rainlane.plans import risk
 from rainlane.runtime import run_together
 from rainlane.schemas import GOLD, MERGED_IDENTITY, NUMBER, table_schema
 from rainlane.sources.files import read_csv, read_table, write_csv, write_parquet
@@ -82,6 +85,36 @@ def run_city_factor_models(spark: SparkSession, source: str, output: str) -> Dat
     return written
 
 
+def risk_by_factor_score(readings: DataFrame, bands: int = 5) -> DataFrame:
+    """Accident and congestion rates in equal-sized bands of each factor's score, lowest first.
+
+    Factors are named by position, so this shows which of them really goes with which risk.
+    """
+    model, thresholds = run_together(
+        readings.sparkSession,
+        lambda: FactorModel.fit(readings, VARIABLES, names=FACTOR_NAMES),
+        lambda: risk.fit_thresholds(readings),
+    )
+    scored = model.score(readings)
+    cuts = {f"cut_{band}": band / bands for band in range(1, bands)}
+    edges = Statistics(exact_quantiles(scored, FACTOR_NAMES, cuts), FACTOR_NAMES)
+
+    def band(name: str) -> Column:
+        return sum(((F.col(name) > edges.of(name, cut)).cast("int") for cut in cuts), F.lit(1))
+
+    placed = [item for name in FACTOR_NAMES for item in (F.lit(name), band(name))]
+    outcomes = risk.outcome_tests(thresholds, readings.columns)
+    return (
+        scored.withColumns(outcomes)
+        .select(*outcomes, F.stack(F.lit(len(FACTOR_NAMES)), *placed).alias("factor", "band"))
+        .groupBy("factor", "band")
+        .agg(
+            F.count("*").alias("n_rows"),
+            *[F.expr(f"count_if({name}) / count(1) AS {name}_rate") for name in outcomes],
+        )
+    )
+
+
 def factor_stability(readings: DataFrame, resamples: int = 200) -> DataFrame:
     """How well each loading holds when city-days, whose rows share their weather, are resampled."""
     days = readings.withColumn("day", F.col("date_time").cast("date"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainlane.functions.text import is_word
+from rainlane.operators.columns import with_costly_column
 from rainlane.operators.models import (
     Clustering,
     LogisticModel,
@@ -69,7 +70,7 @@ def run_level_model(spark: SparkSession, source: str, output: str) -> DataFrame:
         .otherwise("train")
     )
     traffic = read_table(spark, source, TRAFFIC_SILVER)
-    labelled = traffic.withColumn("label", label).withColumn("split", split)
+    labelled = with_costly_column(traffic, "label", label).withColumn("split", split)
     training = labelled.where("split = 'train'")
     model = LogisticModel.fit(
         training, LEVEL_FEATURES, "label", CONGESTION_LEVELS, penalty=1e-3, tolerance=1e-3

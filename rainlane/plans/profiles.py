@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rainlane.functions.calendar import year_month
 from rainlane.operators import profiling
-from rainlane.operators.columns import null_missing_tokens
+from rainlane.operators.columns import null_missing_tokens, null_non_finite, summarise_columns
 from rainlane.operators.distributions import box_plots
 from rainlane.operators.sketches import quantile_sketches, roll_up_sketches
 from rainlane.runtime import run_together, spread
@@ -16,6 +16,9 @@ from rainlane.schemas import GOLD, MERGED_MEASURES, NAMED_ROLES
 from rainlane.sources.files import is_parquet, read_table, write_parquet
 from rainlane.sources.filesystem import write_report
 
+# How many equal values, and no other, it takes to call a sensor stuck.
+STUCK_AFTER = 30
+
 
 def read_dataset(spark: SparkSession, source: str) -> DataFrame:
     """Any flat Parquet or CSV table. In CSV, missing tokens are null and types are inferred."""
@@ -29,6 +32,25 @@ def labelled_union(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, labelled)
 
 
+def sensor_health(readings: DataFrame) -> DataFrame:
+    """Per city and measure, its values and whether the sensor is ``absent``, ``stuck`` or ``ok``.
+
+    Cities with such a fault are the ones that the per-city models have to skip.
+    """
+    figures = summarise_columns(
+        null_non_finite(readings),
+        MERGED_MEASURES,
+        ["city"],
+        n_rows="count(1)",
+        n_values="count({c})",
+        min_value="min({c})",
+        max_value="max({c})",
+    )
+    status = f"""CASE WHEN n_values = 0 THEN 'absent'
+        WHEN n_values >= {STUCK_AFTER} AND min_value = max_value THEN 'stuck' ELSE 'ok' END"""
+    return figures.withColumn("status", F.expr(status))
+
+
 def run_raw_profile(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the ``profile`` of a raw feed: gaps, variety and commonest value of each column."""
     raw = null_missing_tokens(spread(read_table(spark, source, multiline=False)))

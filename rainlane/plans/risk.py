@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from rainlane.operators.columns import null_non_finite
 from rainlane.operators.joins import lookup_join
 from rainlane.operators.profiling import top_per_group
 from rainlane.operators.scenarios import Conditions, Percentiles, Study
-from rainlane.runtime import small_frame
+from rainlane.runtime import run_together, small_frame
 from rainlane.schemas import GOLD, MERGED_IDENTITY
 from rainlane.sources.files import read_table, write_csv, write_parquet
 from rainlane.sources.filesystem import write_report
@@ -114,6 +115,16 @@ def compound_scenarios(percentiles: Percentiles) -> Conditions:
     }
 
 
+def scenario_pairs(percentiles: Percentiles) -> Conditions:
+    """Every two standard scenarios that can hold at once, to show how extremes compound."""
+    tests = extreme_scenarios(percentiles)
+    return {
+        f"{first.label} + {second.label}": tests[first.label] & tests[second.label]
+        for first, second in combinations(EXTREMES, 2)
+        if first.measure != second.measure
+    }
+
+
 def outcome_tests(percentiles: Percentiles, columns: Sequence[str]) -> Conditions:
     """Accident and congestion. Speed alone decides congestion if there is no level column."""
     congested = LOW_SPEED.test(percentiles)
@@ -179,6 +190,26 @@ def threshold_sensitivity(
     return legend.join(rates.withColumnRenamed("scenario", "variant"), "variant").drop("variant")
 
 
+def threshold_drift(archive: DataFrame, current: DataFrame) -> DataFrame:
+    """Whether thresholds frozen from an archive still suit newer merged readings.
+
+    ``share_met`` is the share of current rows beyond the frozen threshold. Without drift it
+    is about a tenth, and the ``refitted`` threshold is close to the ``frozen`` one.
+    """
+    spark = archive.sparkSession
+    frozen, refitted = run_together(
+        spark, lambda: fit_thresholds(archive), lambda: fit_thresholds(current)
+    )
+    beyond = [F.avg(extreme.test(frozen).cast("int")) for extreme in EXTREMES]
+    shares = null_non_finite(current).select(beyond).first()
+    rows = [
+        (extreme.label, extreme.threshold(frozen), extreme.threshold(refitted), share)
+        for extreme, share in zip(EXTREMES, shares, strict=True)
+    ]
+    schema = "scenario string, frozen double, refitted double, share_met double"
+    return small_frame(spark, rows, schema)
+
+
 def accident_hotspots(readings: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` areas of each city with the most accident readings under each scenario."""
     place = ["city", "area"]

@@ -108,6 +108,16 @@ def parse_traffic(raw: DataFrame, rules: TrafficRules = DEFAULT_RULES) -> DataFr
     )
 
 
+def fit_fill_and_fences(
+    parsed: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
+) -> Statistics:
+    """Each column's median, and for the clamped measures the fences they have once filled."""
+    fitted = cleaning.fit_fences(parsed, columns, FENCE_MULTIPLE, by, median_filled=True)
+    is_clamped = F.col("column_name").isin(*CLAMPED_MEASURES)
+    fences = {side: F.when(is_clamped, F.col(side)) for side in ("lower_fence", "upper_fence")}
+    return Statistics(fitted.table.withColumns(fences).drop("q1", "q3"), columns, by)
+
+
 def measure_repairs(fitted: Statistics) -> list[dict[str, Column]]:
     """Steps for ``Statistics.apply`` that fill the measures' gaps and then clamp outliers."""
     return [
@@ -123,23 +133,22 @@ def clean_traffic(
     spark = raw.sparkSession
     with session_settings(spark, JVM_CASE_MAPPING):
         parsed = stage(parse_traffic(raw, rules))
-
-    fillers = {}
-    if rules.fill_times:
-        fillers["date_time"] = cleaning.or_median_time
-    else:
+    if not rules.fill_times:
         parsed = parsed.dropna(subset=["date_time"])
-    if rules.fill_ids:
-        fillers["traffic_id"] = cleaning.or_median
-    ordered = [*TRAFFIC_MEASURES, *fillers]
-    fences, modes = run_together(
+
+    times = ["date_time"] if rules.fill_times else []
+    ids = ["traffic_id"] if rules.fill_ids else []
+    medians, modes = run_together(
         spark,
-        lambda: cleaning.fit_fences(parsed, ordered, FENCE_MULTIPLE, by, median_filled=True),
+        lambda: fit_fill_and_fences(parsed, [*TRAFFIC_MEASURES, *times, *ids], by),
         lambda: cleaning.fit_modes(parsed, ["area"], by),
     )
-    fitted = fences.combined_with(modes)
-    fillers["area"] = cleaning.or_mode
-    fills = {name: fill(name, fitted) for name, fill in fillers.items()}
+    fitted = medians.combined_with(modes)
+    fills = {
+        "area": cleaning.or_mode("area", fitted),
+        **{name: cleaning.or_median_time(name, fitted) for name in times},
+        **{name: cleaning.or_median(name, fitted) for name in ids},
+    }
     return cleaning.dedupe(fitted.apply(parsed, fills, *measure_repairs(fitted))), fitted
 
 
@@ -178,16 +187,12 @@ def run_cleaning_report(spark: SparkSession, source: str, output: str) -> DataFr
     text = spread(read_raw_feed(spark, source, TRAFFIC_RAW).select(TRAFFIC_MEASURES))
     numbers = stage(cleaning.coerce_columns(text, TRAFFIC_MEASURES))
     usable = numbers.withColumn("avg_speed_kmh", null_out_of_range("avg_speed_kmh", low=0))
-    fitted = cleaning.fit_fences(usable, TRAFFIC_MEASURES, FENCE_MULTIPLE, median_filled=True)
+    fitted = fit_fill_and_fences(usable, TRAFFIC_MEASURES)
     fitted.save(f"{output}/statistics")
 
-    is_clamped = F.col("column_name").isin(*CLAMPED_MEASURES)
-    fences = fitted.table.withColumns(
-        {side: F.when(is_clamped, F.col(side)) for side in ("lower_fence", "upper_fence")}
-    )
     negative = "(column_name = 'avg_speed_kmh' AND value < 0)"
     changes = (
-        stack_with_figures(numbers, CLAMPED_MEASURES, fences.where(is_clamped))
+        stack_with_figures(numbers, TRAFFIC_MEASURES, fitted.table)
         .groupBy("column_name")
         .agg(
             F.expr(f"count_if({negative}) AS negatives_nulled"),
@@ -196,7 +201,7 @@ def run_cleaning_report(spark: SparkSession, source: str, output: str) -> DataFr
         )
     )
     return (
-        fences.join(changes, "column_name", "left")
+        fitted.table.join(changes, "column_name", "left")
         .fillna(0, ["negatives_nulled", "raised", "lowered"])
         .selectExpr(
             "column_name",

@@ -59,6 +59,11 @@ def factor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.run_factor_scoring(spark, _archive(data_dir), scratch_folder(spark, "scores"))
 
 
+def risk_by_factor_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accident and congestion rates in each fifth of each factor's scores."""
+    return factors.risk_by_factor_score(_readings(spark, data_dir))
+
+
 def factor_models_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """A three-factor model for every city with enough readings."""
     output = scratch_folder(spark, "factors")

@@ -1,8 +1,10 @@
 """DuckDB statements of the results in ``gold``."""
 
-from rainlane.queries.shared_sql import calendar, finite, gold, nearest_hour, season
+from rainlane.queries.shared_sql import calendar, each, finite, gold, nearest_hour, season
+from rainlane.schemas import MERGED_MEASURES
 
 BUILD_GOLD = gold("traffic_silver", "weather_silver")
+FINITE_GOLD = f"(SELECT * REPLACE ({each(MERGED_MEASURES, finite)}) FROM ({BUILD_GOLD}))"
 
 CALENDAR_FEATURES = f"""
     SELECT traffic_id, city, date_time, {nearest_hour("date_time")} AS merge_key,

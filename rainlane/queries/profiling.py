@@ -74,6 +74,11 @@ def invalid_timestamp_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.invalid_timestamp_report(raw, "traffic_id", "date_time")
 
 
+def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which measures of each city in the merged archive are absent or stuck on one value."""
+    return profiles.sensor_health(load_table(spark, data_dir, "merged_readings"))
+
+
 def preview_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five earliest and the five latest weather readings."""
     weather, order = load_table(spark, data_dir, "weather_silver"), ["date_time", "weather_id"]

@@ -2,8 +2,21 @@
 
 from collections.abc import Sequence
 
-from rainlane.queries.shared_sql import each, number, present, stacked, with_parsed_times
-from rainlane.schemas import MERGED_READINGS, TRAFFIC_MEASURES, TRAFFIC_RAW, measures
+from rainlane.queries.shared_sql import (
+    FINITE_READINGS,
+    each,
+    number,
+    present,
+    stacked,
+    with_parsed_times,
+)
+from rainlane.schemas import (
+    MERGED_MEASURES,
+    MERGED_READINGS,
+    TRAFFIC_MEASURES,
+    TRAFFIC_RAW,
+    measures,
+)
 from rainlane.sources.catalog import TABLES
 
 _RAW_TABLE = f"(SELECT {each(TRAFFIC_RAW.names, present)} FROM traffic_raw)"
@@ -112,6 +125,14 @@ INVALID_TIMESTAMP_REPORT = f"""
         100 * count(*) OVER () / (SELECT count(*) FROM traffic_raw) AS invalid_pct
     FROM {with_parsed_times("traffic_raw")} WHERE day_first IS NULL QUALIFY position <= 10"""
 
+SENSOR_HEALTH = f"""
+    WITH readings AS (FROM {FINITE_READINGS})
+    SELECT city, column_name, count(*) AS n_rows, count(value) AS n_values,
+        min(value) AS min_value, max(value) AS max_value,
+        CASE WHEN n_values = 0 THEN 'absent'
+            WHEN n_values >= 30 AND count(DISTINCT value) = 1 THEN 'stuck' ELSE 'ok' END AS status
+    FROM ({stacked("readings", MERGED_MEASURES, keep="city,")}) GROUP BY city, column_name"""
+
 PREVIEW_HEAD_TAIL = """
     SELECT side, row_number() OVER (PARTITION BY side ORDER BY date_time, weather_id)::INT
         AS position,

@@ -6,8 +6,9 @@ from rainlane.operators import bootstrap, scenarios
 from rainlane.operators.distributions import grouped_histograms
 from rainlane.plans import risk
 from rainlane.plans.end_to_end import run_raw_to_risk
+from rainlane.plans.gold import merge_readings
 from rainlane.sources.catalog import load_table, table_path
-from rainlane.sources.workspace import checkpointed, scratch_folder
+from rainlane.sources.workspace import checkpointed, scratch_folder, stage
 
 HISTOGRAM_BINS = 30
 GROUPED_ITERATIONS = 500
@@ -50,6 +51,12 @@ def custom_scenario_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.scenario_rates(study)
 
 
+def scenario_pair_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rates when two standard scenarios hold at once."""
+    study = risk.risk_study(_readings(spark, data_dir), risk.scenario_pairs)
+    return scenarios.scenario_rates(study)
+
+
 def scenario_rates_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scenario rates of every city, against its own thresholds."""
     return scenarios.scenario_rates(risk.city_risk_study(_readings(spark, data_dir)), ["city"])
@@ -70,6 +77,13 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.threshold_sensitivity(_readings(spark, data_dir))
 
 
+def threshold_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the archive's thresholds, which the streams freeze, suit the silver tables."""
+    silver = [load_table(spark, data_dir, name) for name in ("traffic_silver", "weather_silver")]
+    current = stage(merge_readings(*silver).select(*risk.TESTED_MEASURES))
+    return risk.threshold_drift(_readings(spark, data_dir), current)
+
+
 def accident_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three areas of each city with the most accident readings under each scenario."""
     return risk.accident_hotspots(_readings(spark, data_dir))

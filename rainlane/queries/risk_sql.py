@@ -1,6 +1,9 @@
 """DuckDB statements of the results in ``risk``."""
 
+from itertools import combinations
+
 from rainlane.queries.cleaning_sql import CLEAN_TRAFFIC, CLEAN_WEATHER
+from rainlane.queries.gold_sql import FINITE_GOLD
 from rainlane.queries.shared_sql import FINITE_READINGS, calendar, gold, quantile, trimmed
 
 # Label, flag, threshold name, measure and comparison of each standard scenario.
@@ -88,6 +91,13 @@ CUSTOM_SCENARIO_RATES = f"""
         FROM flagged)
     GROUP BY ALL"""
 
+SCENARIO_PAIR_RATES = f"WITH {tested()} " + " UNION ALL ".join(
+    f"""SELECT '{first[0]} + {second[0]}' AS scenario, {RATES}
+        FROM (SELECT *, {first[1]} AND {second[1]} AS met FROM flagged)"""
+    for first, second in combinations(SCENARIOS, 2)
+    if (first[1], second[1]) != ("cold", "hot")
+)
+
 SCENARIO_RATES_BY_CITY = f"""
     WITH {tested(group="city")} SELECT city, scenario, {RATES} FROM tested GROUP BY ALL"""
 
@@ -122,6 +132,13 @@ THRESHOLD_SENSITIVITY = " UNION ALL ".join(
     for tail in (1, 2, 5, 10, 20)
 )
 
+THRESHOLD_DRIFT = f"""
+    WITH {tested(FINITE_GOLD, fitted_on=FINITE_READINGS)}
+    SELECT scenario, threshold AS frozen, if(comparison = '>',
+            quantile_cont(tested_value, 0.9), quantile_cont(tested_value, 0.1)) AS refitted,
+        count(*) FILTER (met) / count(tested_value) AS share_met
+    FROM tested GROUP BY scenario, threshold, comparison"""
+
 ACCIDENT_HOTSPOTS = f"""
     WITH {tested()}
     SELECT scenario, city, row_number() OVER (

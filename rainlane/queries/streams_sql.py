@@ -1,13 +1,12 @@
 """DuckDB statements of the tables that the jobs in ``streams`` end up with."""
 
 from rainlane.queries.cleaning_sql import CLAMPED_TRAFFIC, FENCES, parsed_traffic
-from rainlane.queries.gold_sql import BUILD_GOLD
+from rainlane.queries.gold_sql import BUILD_GOLD, FINITE_GOLD
 from rainlane.queries.ingest_sql import ingested
 from rainlane.queries.risk_sql import RATES, tested
 from rainlane.queries.shared_sql import FINITE_READINGS, FINITE_TRAFFIC, each, finite, quantile
-from rainlane.schemas import MERGED_MEASURES, TRAFFIC_MEASURES, WEATHER_DELIVERED, WEATHER_MEASURES
+from rainlane.schemas import TRAFFIC_MEASURES, WEATHER_DELIVERED, WEATHER_MEASURES
 
-_FINITE_GOLD = f"(SELECT * REPLACE ({each(MERGED_MEASURES, finite)}) FROM ({BUILD_GOLD}))"
 _WEATHER_WITHOUT_TRAFFIC = f"""(
     SELECT * REPLACE ({each(WEATHER_MEASURES, finite)}),
         {finite("visibility_m")} AS visibility_m_weather, NULL::DOUBLE AS avg_speed_kmh,
@@ -29,7 +28,7 @@ STREAM_CLEAN_TRAFFIC = f"""
 STREAM_BUILD_GOLD = BUILD_GOLD
 
 STREAM_DAILY_RISK = f"""
-    WITH {tested(_FINITE_GOLD, fitted_on=FINITE_READINGS)}
+    WITH {tested(FINITE_GOLD, fitted_on=FINITE_READINGS)}
     SELECT date_time::DATE AS day, scenario, {RATES} FROM tested WHERE met GROUP BY ALL"""
 
 STREAM_HOURLY_TRAFFIC = f"""

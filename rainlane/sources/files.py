@@ -8,6 +8,7 @@ from rainlane.functions.calendar import year_month
 from rainlane.functions.text import WHITE_SPACE
 from rainlane.runtime import COMPILABLE_METHODS, session_settings
 from rainlane.schemas import LONG, NUMBER, TEXT, retyped
+from rainlane.sources.snapshots import SnapshotTable
 
 # RFC 4180 quoting, with white space and microseconds kept.
 _CSV_DIALECT = {
@@ -65,11 +66,13 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 def read_table(
     spark: SparkSession, path: str, csv_schema: StructType | None = None, multiline: bool = True
 ) -> DataFrame:
-    """A Parquet or CSV table with the columns its files have, under trimmed names.
+    """A Parquet, CSV or snapshot table with the columns its files have, under trimmed names.
 
     Some writers keep ids with gaps as doubles, such as ``9495.0``. A bigint column of
     ``csv_schema`` that starts with such a value is read as a double.
     """
+    if SnapshotTable.is_at(spark, path):
+        return SnapshotTable(spark, path).read()
     if is_parquet(spark, path):
         return trim_headers(read_parquet(spark, path))
     text = read_csv(spark, path, multiline=multiline)

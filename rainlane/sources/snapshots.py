@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rainlane.runtime import small_frame
-from rainlane.sources.filesystem import OwnFolder, list_names, publish_json, read_json
+from rainlane.sources.filesystem import OwnFolder, exists, list_names, publish_json, read_json
 
 # A writer removes a folder of its own once it has been out of use for this many changes.
 KEPT_VERSIONS = 20
@@ -23,20 +23,33 @@ _WHOLE = "all"
 
 
 class SnapshotTable:
-    """The table at ``path``. ``partition`` maps a row to one of few values, such as its month."""
+    """The table at ``path``.
+
+    A writer gives its ``schema`` and a ``partition`` that maps a row to one of few values, such
+    as its month. A reader of an existing table needs neither.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        partition: Column | None = None,
     ):
         self.spark = spark
         self.path = path
-        self.schema = schema
         self.partition = F.lit(_WHOLE) if partition is None else partition.cast("string")
         self._clustering = [] if partition is None else [F.col("part")]
         commits = list_names(spark, f"{path}/commits")
         empty = {"version": 0, "batch": -1, "latest": None, "folders": {}}
         self._current = read_json(spark, f"{path}/commits/{commits[-1]}") if commits else empty
         self._last_used: dict[OwnFolder, int] = {}
+        self.schema = schema or StructType.fromJson(self._current["schema"])
+
+    @staticmethod
+    def is_at(spark: SparkSession, path: str) -> bool:
+        """Whether ``path`` holds such a table."""
+        return exists(spark, f"{path}/commits/{1:08d}.json")
 
     @property
     def version(self) -> int:
@@ -94,6 +107,7 @@ class SnapshotTable:
             "batch": self._current["batch"] if batch is None else batch,
             "latest": folder.name,
             "folders": folders,
+            "schema": self.schema.jsonValue(),
         }
         publish_json(self.spark, f"{self.path}/commits/{version:08d}.json", snapshot)
         self._current = snapshot

@@ -20,8 +20,14 @@ log = logging.getLogger(__name__)
 
 Fitted = TypeVar("Fitted", bound=Statistics)
 
-# Unless this is lowered, Spark starts one task for each file of a batch merely to look it up.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_BATCH_SETTINGS = {
+    **JVM_CASE_MAPPING,
+    **COMPILABLE_METHODS,
+    # A small cached batch need not keep as many partitions as a large one would.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # By default Spark starts one task for each file of a batch, merely to look it up.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
 
 
 @dataclass(frozen=True)
@@ -85,8 +91,7 @@ class Target:
         self._check_layout()
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(apply_batch).trigger(**trigger)
-        listing = {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
-        with session_settings(self.spark, JVM_CASE_MAPPING | COMPILABLE_METHODS | listing):
+        with session_settings(self.spark, _BATCH_SETTINGS):
             query = writer.option("checkpointLocation", f"{self.folder}/progress").start()
             try:
                 query.awaitTermination()

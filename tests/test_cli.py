@@ -30,8 +30,9 @@ def test_generated_csv_feeds_run_through_to_risk_and_factors(spark, tmp_path, ca
     assert run("merge @t/feed @w/silver @refused") == 1
 
 
-def test_a_query_feeds_a_streaming_job(spark, tiny_dir, tmp_path):
+def test_a_query_feeds_a_stream_whose_table_feeds_a_batch_job(spark, tiny_dir, tmp_path):
     feed, output = str(tmp_path / "feed"), str(tmp_path / "out")
     assert main(["--show", "0", "query", "dedupe", tiny_dir, "--output", feed]) == 0
     assert main(["stream-hourly", feed, output, "--files", "5"]) == 0
-    assert (tmp_path / "out/hourly/commits/00000001.json").exists()
+    assert main(["overview", f"{output}/hourly", str(tmp_path / "overview")]) == 0
+    assert read_report(spark, str(tmp_path / "overview"))["n_rows"] > 500

@@ -119,6 +119,18 @@ def test_scores_and_scoring_new_rows(spark, frame, sample_dir, readings, matrix,
     assert np.array(model.score(gaps).select(names).first()) == expected(data.median())
 
 
+def test_risk_in_bands_of_the_scores(spark, sample_dir, readings):
+    scores = analysis.factor_scores(spark, sample_dir).toPandas()
+    speed, level = readings.avg_speed_kmh, readings.congestion_level.str.strip().str.lower()
+    congested = (speed < speed.quantile(0.1)) | level.isin(["high", "severe"])
+    rows = analysis.risk_by_factor_score(spark, sample_dir).collect()
+    assert len(rows) == 15
+    for row in rows:
+        inside = pd.qcut(scores[row.factor], 5, labels=False) + 1 == row.band
+        accidents = readings.accident_count[inside] > 0
+        assert row[2:] == pytest.approx((inside.sum(), accidents.mean(), congested[inside].mean()))
+
+
 def test_planted_factors_are_found_and_counted_at_any_scale(spark):
     rescaled = planted_rows(20_000) * np.logspace(-2, 6, 9) + 1e7
     model = FactorModel.fit(spark.createDataFrame(rescaled), VARIABLES)
@@ -171,7 +183,7 @@ def test_stability_matches_the_spread_over_fresh_samples(spark):
 
     assert wide("std_loading") == pytest.approx(np.std(fresh, axis=0), rel=0.4)
     assert wide("stable")[PLANTED != 0].all() and wide("stable")[PLANTED == 0].mean() < 0.25
-    assert (wide("retained_share") == 1).all()
+    assert (wide("retained_share") == 1).all() and (wide("more_factors_share") == 0).all()
 
 
 def test_alignment_undoes_swaps_and_flips():

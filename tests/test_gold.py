@@ -1,4 +1,4 @@
-"""The merge job, the stored tables that updates go into, and the restartable run."""
+"""The merge job, updates to stored tables, and the restartable run. Faulty rows are made up."""
 
 from pathlib import Path
 

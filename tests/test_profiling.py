@@ -1,4 +1,4 @@
-"""Profiles of tables other than the standard ones."""
+"""Profiles of small made-up tables other than the standard ones."""
 
 import pytest
 

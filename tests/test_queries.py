@@ -1,8 +1,11 @@
 """Every ready-made query, against its DuckDB statement where it has one."""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrame
 
 from rainlane.operators.matrices import DegenerateData
 from rainlane.queries.registry import all_queries, statement_of
@@ -10,38 +13,65 @@ from tests.support import assert_same_rows, plan_of, rows_of, run_sql
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
+UNSTATED = [name for name in QUERIES if name not in STATED]
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 NEED_CORRELATIONS = {
     "kmo_adequacy", "correlation_eigenvalues", "factor_analysis", "factor_loadings",
-    "factor_scores", "factor_stability", "top_loadings",
+    "factor_scores", "factor_stability", "top_loadings", "risk_by_factor_score",
 }
 
 
+class Outcome(NamedTuple):
+    frame: DataFrame
+    rows: list[tuple]
+
+
+@pytest.fixture(scope="module")
+def running(request, spark):
+    """Starts the selected cases a few at a time, as one small query leaves most cores idle."""
+
+    def run(name, data_dir):
+        frame = QUERIES[name](spark, data_dir)
+        return Outcome(frame, rows_of(frame))
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(running, name, tables) -> Future[Outcome]:
+    return running[name, tables]
+
+
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["tiny_dir", "awkward_dir"])
-def test_query_equals_its_statement(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    columns, rows = run_sql(statement_of(QUERIES[name]), data_dir)
-    result = QUERIES[name](spark, data_dir)
-    assert rows
-    assert result.columns == columns
-    assert_same_rows(result, rows)
-    assert not UNSCALABLE.search(plan_of(result))
+@pytest.mark.parametrize("tables", ["tiny_dir", "sample_dir", "awkward_dir"])
+def test_query_equals_its_statement(request, outcome, name, tables):
+    columns, expected = run_sql(statement_of(QUERIES[name]), request.getfixturevalue(tables))
+    frame, rows = outcome.result()
+    assert expected
+    assert frame.columns == columns
+    assert_same_rows(rows, expected)
+    assert not UNSCALABLE.search(plan_of(frame))
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - set(STATED)))
-def test_query_without_statement_copes_with_awkward_rows(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert rows_of(result)
-    assert not UNSCALABLE.search(plan_of(result))
+@pytest.mark.parametrize("name", UNSTATED)
+@pytest.mark.parametrize("tables", ["awkward_dir"])
+def test_query_without_statement_copes_with_awkward_rows(outcome):
+    frame, rows = outcome.result()
+    assert rows
+    assert not UNSCALABLE.search(plan_of(frame))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_query_copes_with_empty_tables(outcome, name):
     if name in NEED_CORRELATIONS:
-        with pytest.raises(DegenerateData):
-            QUERIES[name](spark, empty_dir)
-    else:
-        result = QUERIES[name](spark, empty_dir).toArrow().to_pydict()
-        for count in result.keys() & {"n_rows", "n_values", "non_null"}:
-            assert set(result[count]) <= {0}
+        assert isinstance(outcome.exception(), DegenerateData)
+        return
+    frame, rows = outcome.result()
+    for place, column in enumerate(frame.columns):
+        if column in ("n_rows", "n_values", "non_null"):
+            assert all(row[place] == 0 for row in rows)

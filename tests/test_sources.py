@@ -105,6 +105,11 @@ class TestSnapshotTable:
         assert_same_rows(latest, [("a", 2), ("b", 2)])
         assert_same_rows(older, [("a", 1)])
 
+    def test_batch_jobs_read_only_the_current_rows(self, table, frame, spark, tmp_path):
+        for number in (1, 2):
+            table().commit(frame(self.SCHEMA, [("a", number)]), replacing=["a"])
+        assert_same_rows(files.read_table(spark, str(tmp_path)), [("a", 2)])
+
     def test_a_failed_change_leaves_the_old_table(self, table, frame, spark):
         table().commit(frame(self.SCHEMA, [("a", 1)]))
         failing = spark.range(9).selectExpr("'a' AS k", "IF(id = 8, raise_error('lost'), id) AS n")

@@ -1,4 +1,4 @@
-"""Streaming jobs reach the batch result in any arrival order, and across stops."""
+"""Streaming jobs reach the batch result in any order and across stops. The rows are made up."""
 
 import os
 import random
