@@ -1,4 +1,8 @@
-"""Safe use of arbitrary column names and text inside expressions."""
+"""Safe use of arbitrary column names, text and numbers inside SQL expressions.
+
+Operators write wide, repetitive expressions as SQL. Spark parses one in a single call, where
+the same ``Column`` tree would take hundreds of calls into the JVM.
+"""
 
 from collections.abc import Iterable
 
@@ -26,6 +30,12 @@ def sql_double(number: float) -> str:
     return f"double('{float(number)!r}')"
 
 
+def sql_weighted_sum(terms: Iterable[str], weights: Iterable[float]) -> str:
+    """SQL for the sum of ``terms``, each times its weight."""
+    pairs = zip(terms, weights, strict=True)
+    return " + ".join(f"{term} * {sql_double(weight)}" for term, weight in pairs)
+
+
 def column(source: Column | str) -> Column:
     """The top-level column with exactly this name; a ``Column`` is passed through."""
     return F.col(quoted(source)) if isinstance(source, str) else source

@@ -10,7 +10,7 @@ from rainlane.functions.text import PADDING, is_word, trim_text
 
 Bound = Column | float | None
 
-_NUMBER = rf"\A{PADDING}([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){PADDING}\z"
+_NUMBER = rf"\A{PADDING}[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?{PADDING}\z"
 _INTEGER = rf"\A{PADDING}[+-]?\d{{1,18}}{PADDING}\z"
 
 # Types that text can be read as, narrowest first, each with its bit in ``fitting_types``.
@@ -23,14 +23,18 @@ def finite(value: Column | str) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def coerce_numeric(text: Column | str) -> Column:
-    """Read plain or scientific decimal text as a finite double; all other text gives null.
+def read_decimal(text: Column | str) -> Column:
+    """Read plain or scientific decimal text as a double, which is infinite if it is too large.
 
-    A bare cast would also accept ``12d``, ``0x1p3``, ``NaN`` and ``inf``.
+    All other text gives null. A bare cast would also accept ``12d``, ``0x1p3`` and ``NaN``.
     """
-    digits = F.regexp_extract(column(text), _NUMBER, 1)
-    number = F.nullif(digits, F.lit("")).cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    text = column(text)
+    return F.when(text.rlike(_NUMBER), trim_text(text).cast("double"))
+
+
+def coerce_numeric(text: Column | str) -> Column:
+    """Read decimal text as a finite double; junk gives null."""
+    return finite(read_decimal(text))
 
 
 def whole_number(value: Column | str) -> Column:
@@ -57,10 +61,9 @@ def fitting_types(text: Column | str) -> Column:
     ``bit_and`` over a column leaves the types that fit all cells; see ``narrowest_type``.
     """
     text = column(text)
-    is_finite = F.abs(trim_text(text).try_cast("double")) < math.inf
     return (
         F.when(text.rlike(_INTEGER), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
-        .when(text.rlike(_NUMBER) & is_finite, _TYPE_BITS["double"])
+        .when(F.abs(read_decimal(text)) < math.inf, _TYPE_BITS["double"])
         .when(is_word(text, ["true", "false"]), _TYPE_BITS["boolean"])
         .when(text.isNotNull(), 0)
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainlane.functions.names import column, sql_double
-from rainlane.functions.numeric import clip_range, coerce_numeric, finite
+from rainlane.functions.numeric import clip_range, finite, read_decimal
 from rainlane.functions.timestamps import (
     VALID_YEARS,
     epoch_seconds,
@@ -19,7 +19,7 @@ from rainlane.functions.timestamps import (
     parse_timestamp,
     repair_timestamp_text,
 )
-from rainlane.operators.columns import stack_text, with_costly_column
+from rainlane.operators.columns import null_non_finite, stack_text, with_costly_column
 from rainlane.operators.quantiles import exact_quantiles
 from rainlane.operators.statistics import Statistics
 from rainlane.runtime import small_frame
@@ -42,8 +42,9 @@ def parse_time_column(
 
 
 def coerce_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn text columns into doubles; junk becomes null."""
-    return df.withColumns({name: coerce_numeric(name) for name in columns})
+    """Turn text columns into finite doubles; junk becomes null. Each cell is parsed once."""
+    numbers = df.withColumns({name: read_decimal(name) for name in columns})
+    return null_non_finite(numbers, columns)
 
 
 def fit_medians(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Statistics:

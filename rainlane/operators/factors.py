@@ -13,11 +13,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainlane.functions.names import column, quoted
+from rainlane.functions.names import column, quoted, sql_double, sql_weighted_sum
 from rainlane.functions.randomness import DEFAULT_SEED
-from rainlane.operators import matrices
 from rainlane.operators.cleaning import fit_medians
 from rainlane.operators.columns import null_non_finite
+from rainlane.operators.matrices import (
+    DegenerateData,
+    align,
+    correlation,
+    eigenvalues,
+    fit_loadings,
+    kmo,
+    misfit,
+)
 from rainlane.operators.moments import cross_products
 from rainlane.operators.profiling import top_per_group
 from rainlane.operators.statistics import Statistics
@@ -42,7 +50,7 @@ class Correlations:
         """Raises ``DegenerateData`` if a variable is constant or empty."""
         fitted = fit_medians(df, variables)
         n_rows, sums, products = _centred(df, fitted).select(cross_products(variables)).first()
-        matrix = matrices.correlation(n_rows, sums, products, variables)
+        matrix = correlation(n_rows, sums, products, variables)
         medians = [fitted.value(name, "median") for name in variables]
         shifts = np.array(sums) / n_rows
         squares = np.array(products)[np.equal(*np.triu_indices(len(variables)))]
@@ -52,12 +60,12 @@ class Correlations:
 
     def kmo(self) -> dict[str, float | None]:
         """Kaiser-Meyer-Olkin adequacy of each variable, and of them all as ``overall``."""
-        adequacy = matrices.kmo(np.array(self.matrix))
+        adequacy = kmo(np.array(self.matrix))
         return dict(zip([*self.variables, "overall"], adequacy, strict=True))
 
     def eigenvalues(self) -> list[float]:
         """Eigenvalues in descending order."""
-        return matrices.eigenvalues(np.array(self.matrix)).tolist()
+        return eigenvalues(np.array(self.matrix)).tolist()
 
     def suggested_factors(self) -> int:
         """Kaiser's rule: the number of eigenvalues above 1."""
@@ -86,7 +94,7 @@ class FactorModel:
             raise ValueError(f"{len(names)} names were given for {factors} factors")
         correlations = Correlations.fit(df, variables)
         count = len(names) if names else factors or correlations.suggested_factors()
-        loadings, converged = matrices.fit_loadings(np.array(correlations.matrix), count)
+        loadings, converged = fit_loadings(np.array(correlations.matrix), count)
         names = names or [f"factor_{number}" for number in range(1, count + 1)]
         return cls(correlations, list(names), loadings.tolist(), converged)
 
@@ -128,11 +136,11 @@ class FactorModel:
         fit = self.correlations
         weights = np.linalg.solve(fit.matrix, self.loadings).T / fit.deviations
         centred = [
-            f"(coalesce({quoted(name)}, {median}D) - {mean}D)"
+            f"(coalesce({quoted(name)}, {sql_double(median)}) - {sql_double(mean)})"
             for name, median, mean in zip(fit.variables, fit.medians, fit.means, strict=True)
         ]
         scores = {
-            name: F.expr(" + ".join(f"{term} * {w}D" for term, w in zip(centred, row, strict=True)))
+            name: F.expr(sql_weighted_sum(centred, row))
             for name, row in zip(self.names, weights, strict=True)
         }
         return null_non_finite(df, fit.variables).withColumns(scores)
@@ -158,11 +166,11 @@ def fit_factors_by_group(
         if n_rows < min_rows:
             return None, None, None, f"fewer than {min_rows} rows"
         try:
-            matrix = matrices.correlation(n_rows, sums, products, variables)
-            loadings, converged = matrices.fit_loadings(matrix, factors)
-        except matrices.DegenerateData as reason:
+            matrix = correlation(n_rows, sums, products, variables)
+            loadings, converged = fit_loadings(matrix, factors)
+        except DegenerateData as reason:
             return None, None, None, str(reason)
-        return loadings.tolist(), matrices.misfit(matrix, loadings), converged, None
+        return loadings.tolist(), misfit(matrix, loadings), converged, None
 
     @F.pandas_udf("loadings array<array<double>>, misfit double, converged boolean, skipped string")
     def fit(n_rows: pd.Series, sums: pd.Series, products: pd.Series) -> pd.DataFrame:
@@ -171,8 +179,9 @@ def fit_factors_by_group(
 
     centred = _centred(df, fit_medians(df, variables, by))
     groups = centred.groupBy(*by).agg(*cross_products(variables))
-    spread = groups.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    fitted = spread.withColumn("fit", fit("n_rows", "sums", "products"))
+    # A group is a small row but a slow fit, so Spark would leave too many to one task.
+    dealt = groups.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    fitted = dealt.withColumn("fit", fit("n_rows", "sums", "products"))
     return fitted.select(*by, "n_rows", "fit.*")
 
 
@@ -196,20 +205,20 @@ def loading_stability(
     centred = _centred(df, fit_medians(df, variables))
     buckets = sorted(centred.groupBy(bucket).agg(*cross_products(variables)).collect())
     if not buckets:
-        raise matrices.DegenerateData("the table has no rows")
-    figures = [np.array(figure, dtype=float) for figure in list(zip(*buckets))[1:]]
-    whole = matrices.correlation(*[figure.sum(axis=0) for figure in figures], variables)
-    target, _ = matrices.fit_loadings(whole, factors)
+        raise DegenerateData("the table has no rows")
+    figures = [np.array([row[name] for row in buckets]) for name in ("n_rows", "sums", "products")]
+    whole = correlation(*[figure.sum(axis=0) for figure in figures], variables)
+    target, _ = fit_loadings(whole, factors)
     count = len(buckets)
 
     def refit_one(number: int) -> tuple:
         drawn = np.random.default_rng([seed, number]).integers(count, size=count)
         try:
-            matrix = matrices.correlation(*[f[drawn].sum(axis=0) for f in figures], variables)
-            loadings, _ = matrices.fit_loadings(matrix, factors, restarts=1)
-        except matrices.DegenerateData:
+            matrix = correlation(*[f[drawn].sum(axis=0) for f in figures], variables)
+            loadings, _ = fit_loadings(matrix, factors, restarts=1)
+        except DegenerateData:
             return None, None
-        return matrices.align(loadings, target).ravel(), (matrices.eigenvalues(matrix) > 1).sum()
+        return align(loadings, target).ravel(), (eigenvalues(matrix) > 1).sum()
 
     @F.pandas_udf("loadings array<double>, retained double")
     def refit(numbers: pd.Series) -> pd.DataFrame:

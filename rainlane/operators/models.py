@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainlane.functions.names import quoted
+from rainlane.functions.names import quoted, sql_double, sql_weighted_sum
 from rainlane.functions.randomness import DEFAULT_SEED
 from rainlane.operators.moments import fit_scaling, z_score_sql
 from rainlane.operators.statistics import Statistics
@@ -62,7 +62,8 @@ class LogisticModel:
             lambda: fit_scaling(known, features),
             known.select(F.collect_set(label)).first,
         )
-        classes, zeros = [name for name in classes if name in seen], [0.0] * (len(features) + 1)
+        classes = [name for name in classes if name in seen]
+        zeros = [0.0] * (len(features) + 1)
         if len(classes) < 2:
             return cls(scaling, classes, [zeros for _ in classes])
         training = known.select(
@@ -89,10 +90,7 @@ class LogisticModel:
     def prediction(self) -> Column:
         """The likeliest class of a row with the features in their own units."""
         terms = ["1", *_z_score_terms(self.scaling)]
-        scores = [
-            " + ".join(f"{weight}D * {term}" for weight, term in zip(row, terms, strict=True))
-            for row in self.weights
-        ]
+        scores = [sql_weighted_sum(terms, row) for row in self.weights]
         if not scores:
             return F.lit(None)
         return F.get(F.lit(self.classes), _position_of("array_max", scores))
@@ -100,8 +98,10 @@ class LogisticModel:
 
 @dataclass(frozen=True)
 class Clustering:
-    """K-means clusters of z-scores. Rows join the nearest of ``seeds``; ``means`` and ``sizes``
-    describe the fitted rows that did."""
+    """K-means clusters of z-scores.
+
+    A row joins the nearest of ``seeds``; ``means`` and ``sizes`` describe the fitted rows that did.
+    """
 
     scaling: Statistics
     seeds: list[list[float]]
@@ -110,7 +110,11 @@ class Clustering:
 
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str], k: int, seed: int = DEFAULT_SEED) -> Self:
-        """Cluster rows without gaps. All ``k`` clusters are used if there are ``k`` points."""
+        """Cluster rows without gaps.
+
+        A cluster that MLlib leaves empty is seeded again at the point farthest from the others,
+        so all ``k`` are used if there are ``k`` distinct points.
+        """
         scaling = fit_scaling(df, features)
         if not scaling.value(features[0], "n_values"):
             return cls(scaling, [], [], [])
@@ -205,7 +209,7 @@ def _position_of(extreme: str, values: Sequence[str]) -> Column:
 
 
 def _squared_distance(point: Sequence[float]) -> str:
-    offsets = [f"(_z[{index}] - {value}D)" for index, value in enumerate(point)]
+    offsets = [f"(_z[{index}] - {sql_double(value)})" for index, value in enumerate(point)]
     return " + ".join(f"{offset} * {offset}" for offset in offsets)
 
 

@@ -50,19 +50,19 @@ def exact_quantiles(
     """
     if not all(0 <= probability <= 1 for probability in probabilities.values()):
         raise ValueError(f"Probabilities must lie between 0 and 1: {dict(probabilities)}")
-    formula = _filled_quantile_sql if median_filled else _quantile_sql
-    formulas = {name: formula(probability) for name, probability in probabilities.items()}
-    ranks = list(dict.fromkeys(rank for _, needed in formulas.values() for rank in needed))
+    wanted = {name: _Quantile(share, median_filled) for name, share in probabilities.items()}
+    steps = [{"_median": _Quantile(0.5)}, wanted] if median_filled else [wanted]
+    ranks = [rank for step in steps for quantile in step.values() for rank in quantile.ranks]
 
     cells = _grid_cells(df, columns, by)
     while cells is not None:
         located = _locate_ranks(cells, ranks, columns, by)
         cells = _divided_cells(df, located, by)
 
-    values = "map_from_arrays(targets.rank, targets.low) AS ranked"
-    return located.selectExpr("*", values).selectExpr(
-        *by, "column_name", *_COUNTS, *[f"{sql} AS {name}" for name, (sql, _) in formulas.items()]
-    )
+    found = located.selectExpr("*", "map_from_arrays(targets.rank, targets.low) AS ranked")
+    for step in steps:
+        found = _interpolate(found, step)
+    return found.select(*by, "column_name", *_COUNTS, *probabilities)
 
 
 def approximate_quantiles(
@@ -84,33 +84,45 @@ def approximate_quantiles(
     return summary.selectExpr("column_name", *_COUNTS, *named)
 
 
-def _interpolate_sql(low: str, high: str, position: str) -> str:
-    """Step from the nearer of two neighbours, so that equal neighbours give their own value."""
-    share = f"({position} - floor({position}))"
-    gap = f"({high} - {low})"
-    return f"IF({share} < 0.5D, {low} + {gap} * {share}, {high} - {gap} * (1 - {share}))"
-
-
-def _quantile_sql(probability: float) -> tuple[str, list[str]]:
-    """SQL for a quantile in terms of the map ``ranked``, and for the ranks it looks up."""
-    position = f"({sql_double(probability)} * (n_values - 1))"
-    ranks = [f"floor({position})", f"ceil({position})"]
-    low, high = (f"try_element_at(ranked, {rank})" for rank in ranks)
-    return _interpolate_sql(low, high, position), ranks
-
-
-def _filled_quantile_sql(probability: float) -> tuple[str, list[str]]:
-    """As ``_quantile_sql``, with one more copy of the median in the middle for every gap."""
-    median, ranks = _quantile_sql(0.5)
-    position = f"({sql_double(probability)} * (n_values + n_missing - 1))"
-    half = "((n_values + 1) DIV 2)"
-    neighbours = []
-    for place in (f"floor({position})", f"ceil({position})"):
-        rank = f"IF({place} < {half}, {place}, {place} - n_missing)"
-        is_filled = f"{place} >= {half} AND {place} < {half} + n_missing"
-        neighbours.append(f"IF({is_filled}, {median}, try_element_at(ranked, {rank}))")
-        ranks.append(rank)
-    return _interpolate_sql(*neighbours, position), ranks
+class _Quantile:
+    """SQL for where a quantile lies among a column's sorted values.
+
+    Attributes:
+        position: Its fractional place, counted from 0.
+        ranks: The ranks of the stored values on either side.
+        neighbours: The values on either side, given the map ``ranked`` from rank to value.
+
+    In a median-filled column the gaps form a run of ``_median`` in the middle, which moves the
+    upper half of the stored values up by ``n_missing`` places.
+    """
+
+    def __init__(self, probability: float, median_filled: bool = False):
+        gaps = "n_missing" if median_filled else "0"
+        half = "((n_values + 1) DIV 2)"
+        self.position = f"({sql_double(probability)} * (n_values + {gaps} - 1))"
+        self.ranks, self.neighbours = [], []
+        for place in (f"floor({self.position})", f"ceil({self.position})"):
+            rank = f"IF({place} < {half}, {place}, {place} - {gaps})" if median_filled else place
+            value = f"try_element_at(ranked, {rank})"
+            if median_filled:
+                value = f"IF({place} >= {half} AND {place} < {half} + {gaps}, _median, {value})"
+            self.ranks.append(rank)
+            self.neighbours.append(value)
+
+
+def _interpolate(found: DataFrame, quantiles: Mapping[str, _Quantile]) -> DataFrame:
+    """Add each quantile, stepping from its nearer neighbour so that a tie gives its exact value."""
+    parts, values = [], []
+    for name, quantile in quantiles.items():
+        low, high, share = f"_low_{name}", f"_high_{name}", f"_share_{name}"
+        parts += [
+            f"{quantile.neighbours[0]} AS {low}",
+            f"{quantile.neighbours[1]} AS {high}",
+            f"{quantile.position} - floor({quantile.position}) AS {share}",
+        ]
+        up, down = f"({high} - {low}) * {share}", f"({high} - {low}) * (1 - {share})"
+        values.append(f"IF({share} < 0.5D, {low} + {up}, {high} - {down}) AS {name}")
+    return found.selectExpr("*", *parts).selectExpr("*", *values)
 
 
 def _shortened(bits: int) -> Column:

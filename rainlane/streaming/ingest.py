@@ -53,14 +53,14 @@ def stream_traffic_cleaning(target: Target, source: Feed, history: str) -> DataF
     fitted = target.frozen("statistics", Statistics, fit)
     silver = target.table("silver", TRAFFIC_SILVER, target.period("date_time"))
     quarantine = target.table("quarantine", TRAFFIC_RAW)
-    rejected = {"rejected": F.when(F.isnull("date_time"), F.col("rejected"))}
+    rejected = F.when(F.isnull("date_time"), F.col("rejected"))
     repairs = measure_repairs(fitted)
 
     def append(raw: DataFrame, batch: int) -> None:
         parsed = parse_traffic(spread(raw).withColumn("rejected", F.struct("*")))
-        with cached(fitted.apply(parsed, rejected, *repairs)) as cleaned:
-            timed = cleaned.where("date_time IS NOT NULL").drop("rejected")
-            untimed = cleaned.where("date_time IS NULL").select("rejected.*")
+        with cached(parsed.withColumn("rejected", rejected)) as rows:
+            timed = fitted.apply(rows.where("date_time IS NOT NULL").drop("rejected"), *repairs)
+            untimed = rows.where("date_time IS NULL").select("rejected.*")
             run_together(
                 spark,
                 lambda: silver.commit(_unseen(timed, silver), batch=batch),
