@@ -94,7 +94,7 @@ def run_upload_check(
 def infer_upload_types(uploads: DataFrame) -> DataFrame:
     """For each file and column, the narrowest type that fits all its cells, and its role.
 
-    Spark would guess the number of columns from the compressed files, so it may not broadcast.
+    The join is kept from broadcasting, as Spark would guess its size from the compressed files.
     """
     keys = ["upload_id", "position"]
     judged = (

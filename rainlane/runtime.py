@@ -33,7 +33,7 @@ SESSION_DEFAULTS = {
 def build_session(
     app_name: str = "rainlane", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings. No result depends on them, only speed."""
+    """A session with the settings under which the jobs run fastest; none of them is required."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
