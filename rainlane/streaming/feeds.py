@@ -32,7 +32,10 @@ _BATCH_SETTINGS = {
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which files arrive, and how many of them make one micro-batch."""
+    """A folder in which files arrive, and how many of them make one micro-batch.
+
+    A file is read once, so it must appear whole: write it elsewhere, then move it in.
+    """
 
     folder: str
     files_per_batch: int = 1000

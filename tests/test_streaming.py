@@ -3,6 +3,8 @@
 import os
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 from threading import Lock
 
@@ -150,6 +152,29 @@ def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
     assert summaries.stream_hourly_traffic(target, feed).first().n_rows == 2
 
 
+def test_a_job_with_an_interval_follows_its_feed_until_it_is_stopped(spark, tmp_path):
+    target = Target(spark, str(tmp_path / "out"), every="200 milliseconds")
+    feed = land(tmp_path / "feed", "traffic_silver", [{"date_time": at("2023-01-01")}])
+
+    def wait_for_version(version):
+        deadline = time.monotonic() + 300
+        while target.table("hourly", summaries.HOURLY_TRAFFIC).version < version:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(summaries.stream_hourly_traffic, target, feed)
+        try:
+            wait_for_version(1)
+            os.link(tmp_path / "feed/0.parquet", tmp_path / "feed/1.parquet")
+            wait_for_version(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert job.result().first().n_rows == 2
+
+
 def test_the_partitioning_of_a_target_cannot_change(spark, tmp_path):
     feed, folder = land(tmp_path / "feed", "traffic_silver", []), str(tmp_path / "out")
     summaries.stream_hourly_traffic(Target(spark, folder), feed)
