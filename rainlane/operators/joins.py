@@ -4,7 +4,6 @@ Keys are compared null-safely, so a null key matches a null key. They must have
 names and types on both sides.
 """
 
-import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -14,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainlane.functions.names import column
-from rainlane.runtime import shuffle_partitions, small_frame
+from rainlane.runtime import shuffle_partitions
+from rainlane.sources.workspace import checkpointed
 
 SALT = "_salt"
 
@@ -24,8 +24,8 @@ BROADCAST_BYTES = 32 << 20
 # Rows read plus rows produced that one key may put on one task before it is split.
 ROWS_PER_TASK = 25_000
 
-# How many of the heaviest keys are split. Any other key holds under a thousandth of the work.
-HOT_KEYS = 1_000
+# Size of one row of the table of hot keys.
+_HOT_KEY_BYTES = 32
 
 # A key multiplies if it produces this many times the rows it has.
 _MULTIPLYING = 10
@@ -79,7 +79,7 @@ def salted_join(
     """
     hot_keys = find_hot_keys(left, right if how == "inner" else None, keys, rows_per_task)
     left, right = salt_hot_keys(left, right, keys, hot_keys)
-    if not any(key.multiplies for key in hot_keys):
+    if not hot_keys.multiply:
         return join_on(left, right, [*keys, SALT], how).drop(SALT)
 
     # Spark sizes tasks by their input, and would merge the small slices of a huge output again.
@@ -89,13 +89,12 @@ def salted_join(
     return left.join(right.drop(*keys), SALT).drop(SALT)
 
 
-class HotKey(NamedTuple):
-    """A key, by its hash, with the number of slices for each side's rows."""
+class HotKeys(NamedTuple):
+    """A table of keys, by their hash, with the number of slices for each side's rows."""
 
-    code: int
-    left_slices: int
-    right_slices: int
-    multiplies: bool
+    grids: DataFrame
+    n_keys: int
+    multiply: bool
 
 
 def find_hot_keys(
@@ -103,64 +102,65 @@ def find_hot_keys(
     right: DataFrame | None,
     keys: Sequence[str],
     rows_per_task: int = ROWS_PER_TASK,
-) -> list[HotKey]:
-    """At most ``HOT_KEYS`` keys that are too much work for one task, and how to slice them.
+) -> HotKeys:
+    """Every key that is too much work for one task, and how to slice it.
 
     If ``right`` is given, the pairs of an inner join count as work and both sides are sliced,
     in the proportion that copies the fewest rows.
     """
-    code = _key_hash(keys).alias("code")
+    code = _key_hash(keys).alias("_code")
     rows = left.select(code, F.lit(True).alias("is_left"))
     if right is not None:
         rows = rows.union(right.select(code, F.lit(False)))
-    heaviest = (
-        rows.groupBy("code")
+    balanced = "coalesce(round(sqrt(try_divide(double(tasks) * lefts, rights))), tasks)"
+    grids = checkpointed(
+        rows.groupBy("_code")
         .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
         .selectExpr("*", "lefts + rights + double(lefts) * rights AS work")
         .where(f"work > {rows_per_task}")
-        .orderBy(F.desc("work"))
-        .take(HOT_KEYS)
+        .selectExpr("*", f"ceil(work / {rows_per_task}) AS tasks")
+        .selectExpr("*", f"int(least(greatest({balanced}, 1), tasks)) AS _lefts")
+        .selectExpr(
+            "_code",
+            "_lefts",
+            "int(ceil(tasks / _lefts)) AS _rights",
+            f"work > {_MULTIPLYING} * (lefts + rights) AS _multiplies",
+        )
     )
-    most_tasks = 4 * shuffle_partitions(left.sparkSession)
-    hot_keys = []
-    for row in heaviest:
-        tasks = min(math.ceil(row.work / rows_per_task), most_tasks)
-        balanced = math.sqrt(tasks * row.lefts / row.rights) if row.rights else tasks
-        left_slices = min(max(round(balanced), 1), tasks)
-        multiplies = row.work > _MULTIPLYING * (row.lefts + row.rights)
-        hot_keys.append(HotKey(row.code, left_slices, math.ceil(tasks / left_slices), multiplies))
-    return hot_keys
+    n_keys, multiplying = grids.selectExpr("count(1)", "count_if(_multiplies)").first()
+    return HotKeys(grids.drop("_multiplies"), n_keys, multiplying > 0)
 
 
 def salt_hot_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], hot_keys: Sequence[HotKey]
+    left: DataFrame, right: DataFrame, keys: Sequence[str], hot_keys: HotKeys
 ) -> tuple[DataFrame, DataFrame]:
     """Add a ``SALT`` column so that each left and right row of a key share exactly one salt.
 
     A hot key's salts form a grid. A row falls into one slice of its own side and is copied to
     every slice of the other. All other keys get salt 0 and are not copied.
     """
-    if not hot_keys:
+    if not hot_keys.n_keys:
         return left.withColumn(SALT, F.lit(0)), right.withColumn(SALT, F.lit(0))
-    schema = "_code bigint, _lefts int, _rights int, _multiplies boolean"
-    grids = F.broadcast(small_frame(left.sparkSession, hot_keys, schema))
+    small = hot_keys.n_keys * _HOT_KEY_BYTES <= BROADCAST_BYTES
+    grids = F.broadcast(hot_keys.grids) if small else hot_keys.grids
     lefts, rights = (F.coalesce(F.col(side), F.lit(1)) for side in ("_lefts", "_rights"))
 
     def salted(side: DataFrame, own: Column, other: Column, salt: Column) -> DataFrame:
         # Content and partition id are the same when a task is retried, unlike rand() or a
         # row's position; the partition id also separates identical copies.
-        content = F.xxhash64(F.spark_partition_id(), *map(column, side.columns))
+        hashable = [column(name) for name, kind in side.dtypes if "map<" not in kind]
         return (
-            side.join(grids, _key_hash(keys) == F.col("_code"), "left")
-            .withColumn("_own", F.pmod(content, own))
+            side.withColumn("_content", F.xxhash64(F.spark_partition_id(), *hashable))
+            .join(grids, _key_hash(keys) == F.col("_code"), "left")
+            .withColumn("_own", F.pmod("_content", own))
             .withColumn("_other", F.explode(F.sequence(F.lit(0), other - 1)))
-            .select(*map(column, side.columns), salt.cast("int").alias(SALT))
+            .select(*map(column, side.columns), salt.alias(SALT))
         )
 
     own, other = F.col("_own"), F.col("_other")
     return (
         salted(left, lefts, rights, own * rights + other),
-        salted(right, rights, lefts, other * rights + own),
+        salted(right, rights, lefts, other.cast("bigint") * rights + own),
     )
 
 

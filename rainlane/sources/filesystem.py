@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority of the file system that it lies on."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_complete(spark: SparkSession, table: str) -> bool:
     """Whether a Spark write to ``table`` ran to its end."""
     return exists(spark, f"{table}/_SUCCESS")
@@ -60,16 +66,21 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small JSON file, replacing an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, replacing an earlier one."""
     system, location = _resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=2, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a small JSON file, replacing an earlier one."""
+    write_bytes(spark, path, json.dumps(content, indent=2, default=str).encode())
+
+
 def publish_json(spark: SparkSession, path: str, content: Any) -> None:
     """Make a new JSON file appear whole or not at all. Fails if ``path`` is already taken."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"

@@ -52,6 +52,15 @@ def test_identical_copies_are_spread_too(spark, frame):
     assert max(row["count"] for row in left.groupBy(joins.SALT).count().collect()) <= 400
 
 
+def test_thousands_of_hot_keys_are_all_split(spark):
+    rows = spark.range(3_000 * 60).selectExpr("id % 3000 AS k", "id")
+    hot_keys = joins.find_hot_keys(rows, None, ["k"], rows_per_task=10)
+    left, _ = joins.salt_hot_keys(rows, rows.limit(0), ["k"], hot_keys)
+    slices = left.groupBy("k").agg(F.count_distinct(joins.SALT).alias("n"))
+    assert hot_keys.n_keys == 3_000
+    assert slices.agg(F.min("n")).first()[0] >= 4
+
+
 def test_a_huge_output_of_small_inputs_is_shared_among_tasks(spark):
     rows = spark.range(1000, numPartitions=1).selectExpr("string(NULL) AS k", "id")
     pairs = joins.salted_join(rows, rows.withColumnRenamed("id", "other"), ["k"])
