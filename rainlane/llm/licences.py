@@ -19,8 +19,8 @@ from rainlane.functions.names import column, sql_array, sql_double, sql_text
 from rainlane.llm.licence_templates import STANDARD_TEMPLATES, Template
 from rainlane.sources.workspace import stage
 
-# A word is a run of anything but ASCII control characters, spaces and punctuation.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Once A-Z is lower-cased, a word is a run of a-z, digits and any characters beyond ASCII.
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -58,7 +58,10 @@ def fingerprint(text: bytes, rules: SimHashRules = SimHashRules()) -> int:
     words = text.lower().split()
     shingles = zip(*(words[skip:] for skip in range(min(rules.shingle_words, len(words)))))
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(rules.seed)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    # Eight one-byte counters are added in each word, 255 hashes at a time.
+    counters = np.unpackbits(hashes.view(np.uint8)).view(np.uint64).reshape(-1, BITS // 8)
+    counters = np.add.reduceat(counters, np.arange(0, len(hashes), 255))
+    votes = counters.view(np.uint8).sum(axis=0)
     return int(np.packbits(votes > len(hashes) // 2).view("<i8")[0])
 
 

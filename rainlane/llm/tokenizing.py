@@ -16,13 +16,25 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from rainlane.llm.arrays import distinct_runs, flat_bytes, offsets_of
+from rainlane.llm.memo import Memo
 from rainlane.llm.workers import chunks
 
-# A worker remembers the ids of this many bytes of distinct runs.
-_MEMORY_BYTES = 8 << 20
-
 _BYTES_PER_CALL = 1 << 14
 
+# No token holds a byte of a first set followed by one of the second. A byte that may end a
+# white-space character of any width is in no first set.
+_SPACE_ENDS = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
+_CUTS = (
+    (set(range(256)) - _SPACE_ENDS, b" \t\n\r"),
+    (string.ascii_letters.encode(), b'.,;:!?)"#$%&*'),
+)
+
+# For each byte, a bit for every cut that it may stand before, and after.
+_BEFORE, _AFTER = (
+    bytes(sum((byte in cut[side]) << bit for bit, cut in enumerate(_CUTS)) for byte in range(256))
+    for side in (0, 1)
+)
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The file ``name`` in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -42,23 +54,22 @@ class TextEncoder:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._cuttable = _is_plain_byte_level(json.loads(self._definition))
         self.n_ids = 1 + max(Tokenizer.from_str(self._definition).get_vocab().values())
-        self._runs = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._memo = Memo(pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, which hold no null, and the offset of each text's ids."""
         if not self._cuttable:
             encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            ids = pa.array([encoding.ids for encoding in encoded], self._ids.type)
+            ids = pa.array([encoding.ids for encoding in encoded], pa.list_(pa.uint32()))
             return ids.values.to_numpy(), ids.offsets.to_numpy()
 
         data, starts = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1 : len(data)] = _CUT_BETWEEN.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[1 : len(data)] = _cuts_between(data.tobytes())
         is_cut[starts] = True
         cuts = np.flatnonzero(is_cut)
         runs, run_at = distinct_runs(data, cuts)
-        ids = self._ids_of(runs).take(run_at)
+        ids = self._memo.lookup(runs, self._encode_runs).take(run_at)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, starts)]
 
     @cached_property
@@ -77,44 +88,22 @@ class TextEncoder:
             sizes[number] = len(token)
         return sizes
 
-    def _ids_of(self, runs: pa.Array) -> pa.Array:
-        """The ids of distinct runs. They are remembered in front of the runs not seen this time."""
-        place = pc.index_in(self._runs, runs).fill_null(-1).to_numpy()
-        source = np.full(len(runs), -1)
-        source[place[place >= 0]] = np.flatnonzero(place >= 0)
-        new = np.flatnonzero(source < 0)
-        source[new] = len(self._runs) + np.arange(len(new))
-        fresh = runs.take(new)
-        lots = chunks(pc.binary_length(fresh), _BYTES_PER_CALL)
-        ids = pa.concat_arrays([self._ids, *(self._encode_runs(fresh[lot]) for lot in lots)])
-        ids = ids.take(source)
-
-        known = pa.concat_arrays([runs, self._runs.filter(place < 0)])
-        room = np.searchsorted(flat_bytes(known)[1], _MEMORY_BYTES)
-        self._runs = known[:room]
-        self._ids = pa.concat_arrays([ids, self._ids.filter(place < 0)])[:room]
-        return ids
-
     def _encode_runs(self, runs: pa.Array) -> pa.Array:
-        words = runs.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [words], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, np.uint32)
+        words, ids = runs.cast(pa.large_string()).to_numpy(zero_copy_only=False), []
+        for lot in chunks(pc.binary_length(runs), _BYTES_PER_CALL):
+            (encoding,) = self._tokenizer.encode_batch_fast(
+                [words[lot].tolist()], is_pretokenized=True, add_special_tokens=False
+            )
+            ids.append(np.array(encoding.ids, np.uint32))
+        ids = np.concatenate(ids)
         offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(runs)[1])
-        return pa.LargeListArray.from_arrays(offsets, ids)
-
-
-def _cut_table() -> np.ndarray:
-    """For two neighbouring bytes as one number, whether no token can hold both."""
-    may_end_space = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
-    table = np.zeros((256, 256), bool)
-    table[np.ix_(np.setdiff1d(np.arange(256), may_end_space), list(b" \t\n\r"))] = True
-    table[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?)\"#$%&*"))] = True
-    return table.ravel()
+        return pa.ListArray.from_arrays(offsets, ids)
 
 
-_CUT_BETWEEN = _cut_table()
+def _cuts_between(data: bytes) -> np.ndarray:
+    """For each two neighbouring bytes, whether no token can hold both."""
+    before, after = (np.frombuffer(data.translate(bits), np.uint8) for bits in (_BEFORE, _AFTER))
+    return before[:-1] & after[1:] != 0
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -122,9 +111,8 @@ def _is_plain_byte_level(definition: dict) -> bool:
 
     def is_inert(token: dict) -> bool:
         data = token["content"].encode()
-        cut = any(_CUT_BETWEEN[first << 8 | second] for first, second in zip(data, data[1:]))
         greedy = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return data.isascii() and not cut and not greedy
+        return data.isascii() and not _cuts_between(data).any() and not greedy
 
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (

@@ -8,23 +8,30 @@ weighed matches of a text into a probability. ``toxicity_training`` learns it, a
 import math
 import re
 from bisect import bisect_right
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from rainlane.functions.names import column
-from rainlane.llm.arrays import sigmoid
+from rainlane.llm.arrays import distinct_runs, flat_bytes, sigmoid
 from rainlane.llm.frames import with_fields
 from rainlane.llm.lexicon import Lexicon, Match, fold
+from rainlane.llm.memo import Memo
 from rainlane.llm.workers import chunked_udf
 
 # Letters and digits, and between them the signs that are used to disguise a letter.
 WORD = re.compile(r"[^\W_]+(?:[@$*][^\W_]+)*")
 
+# Turns A-Z to lower case, and the ASCII bytes that no word can hold into spaces.
+_ROUGH_FOLD = bytes(
+    byte if byte > 127 or chr(byte).isalnum() or chr(byte) in "@$*" else ord(" ")
+    for byte in bytes(range(256)).lower()
+)
+
 # A quotation within one line, or a line quoted in the style of e-mail.
 _QUOTATION = re.compile(
     r'"[^"\n]{1,500}"|[“„][^“”„\n]{1,500}[”“]|«[^«»\n]{1,500}»|\B[\'‘]\b[^\'‘’\n]{1,200}[\'’]\B|^>.*',
@@ -54,8 +61,8 @@ _HIT = pa.struct(
 )
 _VERDICT = pa.struct({"score": pa.float64(), "hits": pa.list_(_HIT)})
 
-# Texts are judged in lots of this many bytes, within which each distinct word is matched once.
-LOT_BYTES = 2 << 20
+# Texts are judged in lots of this many bytes, within which each distinct word is looked up once.
+LOT_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -72,6 +79,31 @@ class ContextRules:
     burst_window: int = 30
 
 
+def rough_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Cut texts quickly into runs of whole words, nearly always one each.
+
+    Returns the distinct runs, and for every occurrence its run and its text.
+    """
+    data, starts = flat_bytes(texts)
+    data = np.frombuffer(data.tobytes().translate(_ROUGH_FOLD), np.uint8)
+    in_word = data != ord(" ")
+    opens = np.append(True, ~in_word)
+    opens[starts] = True
+    cuts = np.append(np.flatnonzero(opens[:-1][in_word]), np.count_nonzero(in_word))
+    runs_before = np.searchsorted(np.flatnonzero(opens[:-1] & in_word), starts)
+    owners = np.repeat(np.arange(len(texts)), np.diff(runs_before))
+    return *distinct_runs(data[in_word], cuts), owners
+
+
+def folded_words(runs: pa.Array) -> Iterator[tuple[int, str]]:
+    """The folded words of ``runs``, each with the number of its run."""
+    for number, run in enumerate(runs.cast(pa.large_string()).to_numpy(zero_copy_only=False)):
+        if run.isalpha():
+            yield number, run.lower()
+        else:
+            yield from ((number, fold(word)) for word in WORD.findall(run))
+
+
 class ToxicityModel:
     """A lexicon, the ordinary words that only resemble its terms, and logistic weights."""
 
@@ -84,32 +116,48 @@ class ToxicityModel:
     ):
         self.lexicon, self.innocent = lexicon, frozenset(innocent)
         self.weights, self.context = np.array(weights), context
-
-    def judge(self, texts: Sequence[str]) -> list[dict]:
-        """The ``hits``, ``features`` and ``score`` of each text."""
-        words_of = [WORD.findall(text) for text in texts]
-        folded = {word: fold(word) for word in set(chain.from_iterable(words_of))}
-        found = self.lexicon.match(list(set(folded.values()) - self.innocent))
-        matches = {word: found[plain] for word, plain in folded.items() if plain in found}
-
-        verdicts = []
-        for text, words in zip(texts, words_of, strict=True):
-            hits = [] if matches.keys().isdisjoint(words) else self._hits(text, words, matches)
-            features = self._features(hits, len(words))
-            score = float(sigmoid(self.weights @ features))
-            verdicts.append({"hits": hits, "features": features, "score": score})
+        self._memo = Memo(pa.bool_())
+
+    def judge(self, texts: pa.Array) -> list[dict]:
+        """The ``hits``, ``features`` and ``score`` of each text.
+
+        Only the few texts in which some word matches are read word by word.
+        """
+        runs, run_at, owners = rough_words(texts)
+        suspect = self._memo.lookup(runs, self._hold_match).to_numpy(zero_copy_only=False)
+        matches = self._matches([word for _, word in folded_words(runs.filter(suspect))])
+        verdicts = [self._verdict([], 0)] * len(texts)
+        for number in np.unique(owners[suspect[run_at]]).tolist():
+            text = texts[number].as_py()
+            words = WORD.findall(text)
+            verdicts[number] = self._verdict(self._hits(text, words, matches), len(words))
         return verdicts
 
+    def _matches(self, words: list[str]) -> dict[str, Match]:
+        found = self.lexicon.match(words)
+        return {word: match for word, match in found.items() if word not in self.innocent}
+
+    def _hold_match(self, runs: pa.Array) -> pa.Array:
+        numbered = list(folded_words(runs))
+        matches = self._matches([word for _, word in numbered])
+        holds = np.zeros(len(runs), bool)
+        holds[[number for number, word in numbered if word in matches]] = True
+        return pa.array(holds)
+
+    def _verdict(self, hits: list[dict], n_words: int) -> dict:
+        features = self._features(hits, n_words)
+        return {"hits": hits, "features": features, "score": float(sigmoid(self.weights @ features))}
+
     def _hits(self, text: str, words: list[str], matches: dict[str, Match]) -> list[dict]:
         rules, hits = self.context, []
+        matching = {word for word in set(words) if fold(word) in matches}
         quotation_edges = [edge for found in _QUOTATION.finditer(text) for edge in found.span()]
-        for place, (word, found) in enumerate(zip(words, WORD.finditer(text), strict=True)):
-            if word not in matches:
-                continue
+        is_hit = map(matching.__contains__, words)
+        for place, found in compress(enumerate(WORD.finditer(text)), is_hit):
             before = {cue.lower() for cue in words[max(place - rules.cue_window, 0) : place]}
             after = {cue.lower() for cue in words[place + 1 : place + 1 + rules.cue_window]}
             quoted = bisect_right(quotation_edges, found.start()) % 2 == 1
-            term, edits, weight = matches[word]
+            term, edits, weight = matches[fold(words[place])]
             if quoted:
                 weight *= rules.quoted
             elif not ADDRESSING_WORDS.isdisjoint(before | after):
@@ -151,6 +199,6 @@ def _verdict(spark: SparkSession, model: ToxicityModel, text: str) -> Column:
     shared = spark.sparkContext.broadcast(model)
 
     def judge_toxicity(texts: pa.Array) -> list[dict]:
-        return shared.value.judge(texts.to_pylist())
+        return shared.value.judge(texts)
 
     return chunked_udf(spark, judge_toxicity, _VERDICT, LOT_BYTES)(column(text))

@@ -1,12 +1,12 @@
 """Learning a toxicity lexicon, in any language, and the weights of its score from labels."""
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +14,15 @@ from rainlane.functions.names import column
 from rainlane.llm.arrays import sigmoid
 from rainlane.llm.labels import labelled_sample
 from rainlane.llm.lexicon import MAX_TERM_CHARS, Lexicon, Term, fold
-from rainlane.llm.toxicity import DEFAULT_WEIGHTS, LOT_BYTES, WORD, ContextRules, ToxicityModel
-from rainlane.llm.workers import chunked_udf, prepare_workers
+from rainlane.llm.toxicity import (
+    DEFAULT_WEIGHTS,
+    LOT_BYTES,
+    ContextRules,
+    ToxicityModel,
+    folded_words,
+    rough_words,
+)
+from rainlane.llm.workers import chunked_udf, chunks, prepare_workers
 from rainlane.runtime import run_together
 from rainlane.sources.workspace import stage
 
@@ -79,7 +86,7 @@ def fit_toxicity(
         trial = spark.sparkContext.broadcast(_fit_lexicon(rest.where("toxic + clean > 0"), rules))
 
         def toxicity_features(texts: pa.Array) -> list:
-            return [verdict["features"] for verdict in trial.value.judge(texts.to_pylist())]
+            return [verdict["features"] for verdict in trial.value.judge(texts)]
 
         features = chunked_udf(spark, toxicity_features, pa.list_(pa.float64()), LOT_BYTES)
         cases = sample.where("kept_back").select(features("text").alias("features"), "label")
@@ -96,24 +103,34 @@ def _word_usage(sample: DataFrame) -> DataFrame:
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counters = [Counter() for _ in range(4)]
-            for text, kind in zip(*batch.to_pydict().values(), strict=True):
-                counters[kind].update(set(map(fold, set(WORD.findall(text)))))
-            for kind, counter in enumerate(counters):
-                words = pa.array(counter.keys(), pa.string())
-                counts = pa.array(counter.values(), pa.int64())
-                kinds = np.full(len(words), kind, np.int32)
-                yield pa.record_batch({"word": words, "kind": kinds, "texts": counts})
-
-    kinds = {"clean": "0, 2", "toxic": "1, 3", "kept_clean": "2", "kept_toxic": "3"}
+            for lot in chunks(pc.binary_length(batch["text"]), 2 * LOT_BYTES):
+                yield _count_uses(batch[lot])
+
+    names = ("clean", "toxic", "kept_clean", "kept_toxic")
     return (
-        sample.selectExpr("text", "label + 2 * int(kept_back) AS kind")
-        .mapInArrow(count_words, "word string, kind int, texts bigint")
+        sample.mapInArrow(count_words, "word string, " + ", ".join(f"{n} bigint" for n in names))
         .groupBy("word")
-        .agg(*(F.expr(f"sum(IF(kind IN ({k}), texts, 0)) AS {name}") for name, k in kinds.items()))
+        .agg(*(F.sum(name).alias(name) for name in names))
     )
 
 
+def _count_uses(rows: pa.RecordBatch) -> pa.RecordBatch:
+    runs, run_at, owners = rough_words(rows["text"])
+    uses = np.sort(owners << 32 | run_at)
+    uses = uses[np.diff(uses, prepend=-1) > 0]
+    owners, run_at = uses >> 32, uses & 0xFFFFFFFF
+    toxic, kept = (np.asarray(rows[name]).astype(bool)[owners] for name in ("label", "kept_back"))
+    kinds = {"clean": ~toxic, "toxic": toxic, "kept_clean": kept & ~toxic, "kept_toxic": kept & toxic}
+
+    numbered = list(folded_words(runs))
+    numbers = np.array([number for number, _ in numbered], np.int64)
+    counts = {
+        name: np.bincount(run_at[chosen], minlength=len(runs))[numbers]
+        for name, chosen in kinds.items()
+    }
+    return pa.record_batch({"word": pa.array([word for _, word in numbered], pa.string()), **counts})
+
+
 def _fit_lexicon(usage: DataFrame, rules: TrainingRules) -> ToxicityModel:
     """The terms, and the words that match them although mostly clean texts use them."""
     spark = usage.sparkSession
