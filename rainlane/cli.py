@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainlane.operators.matrices import DegenerateData
+from rainlane.operators.scenarios import Conditions, Percentiles
 from rainlane.operators.validation import InvalidInput
 from rainlane.plans import (
     dashboard,
+    delivered_gold,
     end_to_end,
     factors,
     gold,
@@ -27,6 +29,7 @@ from rainlane.plans import (
 )
 from rainlane.queries.registry import all_queries
 from rainlane.runtime import build_session
+from rainlane.sources.csv_tables import MULTILINE_SETTING
 from rainlane.sources.files import write_parquet
 from rainlane.streaming import ingest as live_ingest
 from rainlane.streaming import pairing, summaries
@@ -36,6 +39,8 @@ log = logging.getLogger(__name__)
 
 Job = Callable[..., DataFrame]
 
+_TARGET_OPTIONS = ("every", "daily", "ids_per_partition", "retention_hours")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and show the start of its result. Returns the exit status."""
@@ -43,8 +48,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, shown = options.pop("job"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("rainlane").setLevel(logging.INFO)
+    settings = {MULTILINE_SETTING: "true"} if options.pop("multiline_csv") else {}
     try:
-        result = job(build_session(master=options.pop("master")), **options)
+        result = job(build_session(master=options.pop("master"), settings=settings), **options)
     except (InvalidInput, DegenerateData) as problem:
         log.error("%s", problem)
         return 1
@@ -58,6 +64,11 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("rainlane", description="Traffic and weather jobs on Spark.")
     parser.add_argument("--master", help="Spark master; by default spark-submit's, or local")
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print")
+    parser.add_argument(
+        "--multiline-csv",
+        action="store_true",
+        help="CSV inputs hold line breaks inside quotes; each file is then read by one task",
+    )
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
 
     def command(name: str, job: Job, *paths: str) -> argparse.ArgumentParser:
@@ -101,7 +112,15 @@ def _add_preparation(command: Callable[..., argparse.ArgumentParser]) -> None:
     sub.add_argument("--csv", action="store_true", help="also write silver as CSV")
     command("clean-weather", weather.run_weather_cleaning, "source", "output")
 
-    command("merge", gold.run_merge, "traffic", "weather", "output")
+    merge = command("merge", gold.run_merge, "traffic", "weather", "output")
+    merge.add_argument("--zone", help="whose clocks zoned timestamps are read on; by default UTC")
+    merge.add_argument("--legacy-ids", action="store_true", help="traffic ids in CSV are doubles")
+    sub = command(
+        "merge-uploads", delivered_gold.run_delivered_merge, "traffic", "weather", "output"
+    )
+    sub.add_argument("--strict", action="store_true", help="stop on absent columns or bad times")
+    for merging in (merge, sub):
+        merging.add_argument("--time-formats", nargs="+", help="further Spark datetime patterns")
     command("city-hours", gold.run_city_hours, "traffic", "weather", "output")
     sub = command("export-months", gold.run_monthly_export, "source", "output")
     sub.add_argument("--keep-others", action="store_true", help="replace only the source's months")
@@ -115,7 +134,6 @@ def _add_preparation(command: Callable[..., argparse.ArgumentParser]) -> None:
 
 def _add_analysis(command: Callable[..., argparse.ArgumentParser]) -> None:
     for name, job in [
-        ("profile", profiles.run_raw_profile),
         ("overview", profiles.run_overview),
         ("speed-quantiles", profiles.run_speed_quantiles),
         ("thresholds", risk.run_threshold_fit),
@@ -127,6 +145,11 @@ def _add_analysis(command: Callable[..., argparse.ArgumentParser]) -> None:
         ("weather-regimes", models.run_weather_regimes),
     ]:
         command(name, job, "source", "output")
+    sub = command("profile", profiles.run_raw_profile, "source", "output")
+    sub.add_argument("--brief", action="store_true", help="write only one row per column")
+    sub = command("profile-uploads", profiles.run_delivery_profile, "source", "output")
+    sub.add_argument("--kind", choices=ingest.DELIVERED_COLUMNS)
+    command("backtest", models.run_accident_backtest, "archive", "traffic", "weather", "output")
     sub = command("box-plots", profiles.run_box_plots, "source", "output")
     sub.add_argument("--columns", nargs="+")
     sub = command("dashboard", dashboard.run_dashboard, "source", "output")
@@ -138,11 +161,18 @@ def _add_analysis(command: Callable[..., argparse.ArgumentParser]) -> None:
         nargs=2,
         action="append",
         metavar=("NAME", "CONDITION"),
-        help="a SQL condition on a row; replaces the standard scenarios",
+        help="a SQL condition on a row; standard ones then run only if named",
     )
+    sub.add_argument("--standard", nargs="+", metavar="NAME", help="only these standard scenarios")
     sub.add_argument("--iterations", type=int)
     sub.add_argument("--fraction", type=float)
     sub.add_argument("--seed", type=int)
+    sub.add_argument("--brief", action="store_true", help="write only the summary")
+
+    sub = command("simulate", _simulate, "source", "output")
+    run = ("SCENARIO", "ITERATIONS", "FRACTION")
+    sub.add_argument("--run", nargs=3, action="append", required=True, metavar=run)
+    sub.add_argument("--seed", type=int)
 
     sub = command("factors", factors.run_factor_analysis, "source", "output")
     sub.add_argument("--variables", nargs="+")
@@ -152,17 +182,20 @@ def _add_analysis(command: Callable[..., argparse.ArgumentParser]) -> None:
 
 def _add_streams(command: Callable[..., argparse.ArgumentParser]) -> None:
     def stream(name: str, job: Job, feeds: Sequence[str], *paths: str) -> argparse.ArgumentParser:
-        def run(
-            spark: SparkSession, output: str, files: int, every: str | None, daily: bool, **options
-        ) -> DataFrame:
-            options.update({feed: Feed(options[feed], files) for feed in feeds})
-            return job(Target(spark, output, every, daily), **options)
+        def run(spark: SparkSession, output: str, **options) -> DataFrame:
+            layout = {key: options.pop(key) for key in _TARGET_OPTIONS if key in options}
+            files, finished = options.pop("files"), options.pop("move_finished_to", None)
+            options.update({feed: Feed(options[feed], files, finished) for feed in feeds})
+            return job(Target(spark, output, **layout), **options)
 
         run.__doc__ = job.__doc__
         sub = command(name, run, *feeds, *paths, "output")
         sub.add_argument("--files", type=int, default=Feed.files_per_batch, help="files per batch")
-        sub.add_argument("--every", default=None, help="keep running, e.g. every '5 minutes'")
-        sub.add_argument("--daily", action="store_true", default=False, help="partition by day")
+        sub.add_argument("--move-finished-to", help="an archive folder for files that were read")
+        sub.add_argument("--every", help="keep running, e.g. every '5 minutes'")
+        sub.add_argument("--monthly", dest="daily", action="store_false", help="not by day")
+        sub.add_argument("--ids-per-partition", type=int, help="width of the stored id ranges")
+        sub.add_argument("--retention-hours", type=float, help="how long replaced files stay")
         return sub
 
     sub = stream("stream-ingest", live_ingest.stream_csv_ingest, ["source"])
@@ -184,10 +217,23 @@ def _clean_traffic(
     return traffic.run_traffic_cleaning(spark, rules=rules, **options)
 
 
-def _bootstrap(spark: SparkSession, scenario: Sequence[list[str]] = (), **options) -> DataFrame:
-    """Bootstrap accident and congestion rates per scenario into ``summary``."""
-    conditions = {name: F.expr(condition) for name, condition in scenario}
-    return risk.run_bootstrap(spark, conditions=conditions or risk.extreme_scenarios, **options)
+def _bootstrap(
+    spark: SparkSession, scenario: Sequence[list[str]] = (), standard: Sequence[str] = (), **options
+) -> DataFrame:
+    """Bootstrap accident and congestion rates into ``summary``, ``rates`` and ``histograms``."""
+    own = {name: F.expr(condition) for name, condition in scenario}
+    picked = risk.standard_scenarios(standard) if own or standard else risk.extreme_scenarios
+
+    def conditions(percentiles: Percentiles) -> Conditions:
+        return {**picked(percentiles), **own}
+
+    return risk.run_bootstrap(spark, conditions=conditions, **options)
+
+
+def _simulate(spark: SparkSession, run: Sequence[list[str]], **options) -> DataFrame:
+    """Bootstrap standard scenarios by name, each with its own iterations and fraction."""
+    runs = [risk.Run(name, int(iterations), float(fraction)) for name, iterations, fraction in run]
+    return risk.run_simulation(spark, runs=runs, **options)
 
 
 def _run_query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> DataFrame:

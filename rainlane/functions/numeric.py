@@ -43,6 +43,21 @@ def whole_number(value: Column | str) -> Column:
     return F.when((F.abs(value) < 2.0**53) & (value == F.rint(value)), value.cast("bigint"))
 
 
+def exact_integer(text: Column | str) -> Column:
+    """Decimal text as a bigint if it is whole and fits: ``7.0`` and ``70e-1`` are 7, else null.
+
+    The value is read through a decimal, so long ids keep every digit.
+    """
+    text = column(text)
+    size = F.abs(read_decimal(text))
+    truncated = trim_text(text).try_cast("decimal(38,19)").try_cast("bigint")
+    whole = F.when(size < 0.5, 0).when(size < 1e19, truncated)
+    written_digits = F.btrim(F.regexp_replace(text, r"(?s)[eE].*|\D", ""), F.lit("0"))
+    loses_nothing = written_digits == F.btrim(whole.cast("string"), F.lit("-0"))
+    plain = F.substring_index(text, ".", 1).try_cast("bigint")
+    return F.when(text.rlike(r"\A\d{1,18}(?:\.0)?\z"), plain).when(loses_nothing, whole)
+
+
 def null_out_of_range(value: Column | str, low: Bound = None, high: Bound = None) -> Column:
     """Null where the value is strictly outside the bounds. A null bound rejects nothing."""
     value = column(value)

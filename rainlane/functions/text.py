@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rainlane.functions.names import column, sql_text
+from rainlane.functions.names import column, sql_array, sql_text
 
 # Every character with the Unicode White_Space property.
 _WHITE_SPACE_CODES = (
@@ -24,6 +24,15 @@ MISSING_TOKENS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+# One CSV field, quoted or not, and the comma after it.
+CSV_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+
+# What the JVM's own tables make of a first letter whose title case is special, and its title case.
+_SPECIAL_CAPITALS = {
+    "I\N{COMBINING DOT ABOVE}": "İ",
+    **{letter: letter.title() for letter in map(chr, range(0xFC00)) if len(letter.title()) > 1},
+}
+
 
 def trim_text(text: Column | str) -> Column:
     """Strip Unicode white space from both ends; Spark's ``trim`` strips only spaces."""
@@ -38,11 +47,17 @@ def trim_to_null(text: Column | str) -> Column:
 def title_case(text: Column | str) -> Column:
     """Give each run of letters one capital: ``wET-icy`` becomes ``Wet-Icy``.
 
-    ``initcap`` starts a word only after a space, so each run borrows one while it is cased.
+    ``initcap`` starts a word only after a space, so each run borrows one while it is cased. The
+    result is the same whether the session uses ICU's case tables or the JVM's.
     """
-    text = column(text)
-    spaced = F.regexp_replace(text, r"\p{L}++", " $0")
-    cased = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    text, dot = column(text), "\N{COMBINING DOT ABOVE}"
+    spaced = F.initcap(F.regexp_replace(text, rf"\p{{L}}++|{dot}", " $0"))
+    pairs = ", ".join(sql_array([f" {a}", f" {b}"]) for a, b in _SPECIAL_CAPITALS.items())
+    mended = F.aggregate(F.expr(f"array({pairs})"), spaced, lambda t, p: F.replace(t, p[0], p[1]))
+    is_ascii = F.octet_length(text) == F.length(text)
+    cased = F.regexp_replace(
+        F.when(is_ascii, spaced).otherwise(mended), rf" (?=[\p{{L}}{dot}])", ""
+    )
     return F.when(text.rlike(r"\A[A-Z][a-z]*+\z"), text).otherwise(cased)
 
 

@@ -47,6 +47,11 @@ _ZONED = (
     r"(Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?\z"
 )
 
+# Looser ISO text: short parts, a fraction, or no clock. The group is the time without its zone.
+LOOSE_ISO = (
+    rf"(\d{{4}}-\d\d?-\d\d?(?:[ T]{_CLOCK}(?::[0-5]\d(?:\.\d{{1,6}})?)?)?)(?:Z| ?UTC|{_OFFSET})?"
+)
+
 
 def repair_timestamp_text(text: Column | str) -> Column:
     """Fix the known defects of time text: padding, placeholders, zero parts and suffixes."""
@@ -90,6 +95,26 @@ def wall_clock(text: Column | str) -> Column:
     return F.when(_starts_with_year(text, VALID_YEARS), written.try_cast("timestamp_ntz"))
 
 
+def loose_wall_clock(text: Column | str) -> Column:
+    """Like ``wall_clock``, for any text that fits ``LOOSE_ISO``."""
+    text = column(text)
+    written = F.regexp_extract(text, rf"\A{LOOSE_ISO}\z", 1)
+    return F.when(_starts_with_year(text, VALID_YEARS), written.try_cast("timestamp_ntz"))
+
+
+def formatted_wall_clock(text: Column | str, pattern: str) -> Column:
+    """The time in text that follows a Spark datetime ``pattern`` without a zone, else null."""
+    return clock_in_zone(
+        F.try_to_timestamp(F.concat(column(text), F.lit(" Z")), F.lit(f"{pattern} X"))
+    )
+
+
+def clock_in_zone(instant: Column | str, zone: str = "UTC") -> Column:
+    """What the clocks of ``zone`` show at a zoned timestamp."""
+    in_utc = _epoch() + F.unix_micros(column(instant)) * F.expr("INTERVAL '0.000001' SECOND")
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+
+
 def offset_minutes(text: Column | str) -> Column:
     """The signed zone offset of trimmed, strict ISO text: 0 for ``Z``, null without a zone."""
     zone = F.regexp_extract(column(text), _ZONED, 2)

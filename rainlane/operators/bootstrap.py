@@ -21,17 +21,18 @@ from pyspark.sql import functions as F
 
 from rainlane.functions.names import column, quoted
 from rainlane.functions.randomness import DEFAULT_SEED
+from rainlane.operators.distributions import grouped_histograms
+from rainlane.operators.joins import join_on
 from rainlane.operators.scenarios import Study, rate_columns, stack_outcomes
 from rainlane.sources.workspace import checkpointed
 
 # Tasks receive this module's functions themselves, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Scenarios plus outcomes in one run, which bounds a group's patterns at 2 ** MAX_FLAGS.
-MAX_FLAGS = 18
 ITERATIONS_PER_PORTION = 250
 
-BLOCKS_PER_SHARD = 4_000
+# Patterns or blocks that one task draws from. With more shards than this, shards grow instead.
+PATTERNS_PER_SHARD = BLOCKS_PER_SHARD = 4_000
 MAX_SHARDS = 16_384
 
 _TALLY_SCHEMA = "scenario int, iteration int, tallies array<bigint>"
@@ -43,43 +44,94 @@ def resample_rows(
     fraction: float,
     seed: int = DEFAULT_SEED,
     by: Sequence[str] = (),
+    weight: str | None = None,
+    patterns_per_shard: int = PATTERNS_PER_SHARD,
 ) -> DataFrame:
     """Draw ``max(1, floor(fraction * n))`` of each group's n rows, ``iterations`` times.
 
-    All scenarios share an iteration's draws. Each portion of iterations has a random stream
-    of its own, derived from the seed and the group, so partitioning changes nothing.
+    All scenarios, however many, share an iteration's draws. Only patterns that occur are counted;
+    many of them are hashed into shards, among which the draws are split as in ``resample_sums``.
+    Each portion of iterations has a random stream of its own, derived from the seed and the group,
+    so partitioning changes nothing. ``weight`` names a column with the rows that a row stands for.
     """
-    flags = study.flags(by)
-    names = study.scenario_flags + study.outcome_flags
-    if len(names) > MAX_FLAGS:
-        raise ValueError(f"Resample at most {MAX_FLAGS} scenarios and outcomes at a time")
     if iterations < 1 or fraction <= 0:
         raise ValueError("The number of iterations and the fraction must be positive")
-    pattern = " + ".join(f"IF({name}, {1 << bit}, 0)" for bit, name in enumerate(names))
+    flags = study.flags([*by, weight] if weight else by)
+    names = study.scenario_flags + study.outcome_flags
+    patterns = flags.groupBy(*by, *names).agg(F.expr(f"sum({weight or 1}) AS count"))
+    shards = 1
+    if 2 ** len(names) > patterns_per_shard:
+        patterns = checkpointed(patterns)
+        most = patterns.groupBy(*by).count().agg(F.max("count")).first()[0]
+        shards = _shard_count(most or 0, patterns_per_shard)
+
+    code = F.pmod(F.xxhash64(*names), F.lit(shards))
+    patterns = patterns.select(*by, code.alias("shard"), F.array(*names).alias("pattern"), "count")
+    first = f"explode(sequence(0, {iterations}, {ITERATIONS_PER_PORTION})) AS first"
     portions = (
-        flags.groupBy(*by, F.expr(f"{pattern} AS pattern"))
-        .count()
-        .selectExpr("*", f"explode(sequence(0, {iterations}, {ITERATIONS_PER_PORTION})) AS first")
-        .groupBy(*by, "first")
-        .agg(F.expr("sort_array(collect_list(struct(pattern, count))) AS cells"))
-        .select(
-            *by,
-            "first",
-            F.col("cells.pattern").alias("patterns"),
-            F.col("cells.count").alias("counts"),
-            F.shiftrightunsigned(F.xxhash64(F.lit(seed), *by), 1).alias("stream"),
-        )
+        patterns.selectExpr("*", first)
+        .groupBy(*by, "shard", "first")
+        .agg(F.expr("sort_array(collect_list(struct(pattern, count))) AS cells"), F.sum("count"))
     )
+    if shards == 1:
+        portions = portions.withColumn("sizes", F.expr("array(struct(shard, `sum(count)` AS n))"))
+    else:
+        sizes = patterns.groupBy(*by, "shard").agg(F.sum("count").alias("n"))
+        sizes = sizes.groupBy(*by).agg(F.expr("sort_array(collect_list(struct(shard, n))) sizes"))
+        if by:
+            portions = join_on(portions, sizes, by)
+        else:
+            portions = portions.withColumn("sizes", sizes.scalar())
+
     draw = partial(
         _draw_rows,
         by=list(by),
         scenarios=len(study.scenarios),
-        outcomes=len(study.outcomes),
         iterations=iterations,
         fraction=fraction,
     )
+    stream = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *by), 1).alias("stream")
+    portions = portions.select(
+        *by, "shard", "first", "cells.pattern", "cells.count", "sizes", stream
+    )
     groups = [f"{quoted(name)} {kind}" for name, kind in flags.dtypes[: len(by)]]
-    return _named(portions.mapInArrow(draw, ", ".join([*groups, _TALLY_SCHEMA])), study, by)
+    drawn = _named(portions.mapInArrow(draw, ", ".join([*groups, _TALLY_SCHEMA])), study, by)
+    if shards == 1:
+        return drawn
+    counts = [F.sum(column(name)).alias(name) for name in drawn.columns[len(by) + 2 :]]
+    return drawn.groupBy(*by, "scenario", "iteration").agg(*counts)
+
+
+def resample_sums(
+    blocks: DataFrame,
+    iterations: int,
+    seed: int = DEFAULT_SEED,
+    blocks_per_shard: int = BLOCKS_PER_SHARD,
+) -> DataFrame:
+    """Draw as many ``blocks`` as there are, ``iterations`` times, and sum their ``figures`` arrays.
+
+    Blocks are hashed into shards by their ``code``. Every task derives the same multinomial split
+    of the draws among the shards, then draws its own part, which together is exactly a uniform
+    draw from all blocks.
+    """
+    blocks = checkpointed(blocks.select("code", "figures"))
+    shards = _shard_count(blocks.count(), blocks_per_shard)
+    sharded = blocks.withColumn("shard", F.pmod("code", F.lit(shards)))
+    sizes = dict(sharded.groupBy("shard").count().collect())
+    sizes = np.array([sizes.get(shard, 0) for shard in range(shards)])
+
+    def draw(shard: pa.Table) -> pa.Table:
+        return _draw_blocks(shard, sizes, iterations, seed)
+
+    kind = blocks.schema["figures"].dataType.elementType.simpleString()
+    return (
+        sharded.groupBy("shard")
+        .applyInArrow(draw, f"iteration int, place int, figure {kind}")
+        .groupBy("iteration", "place")
+        .agg(F.sum("figure").alias("figure"))
+        .groupBy("iteration")
+        .agg(F.expr("sort_array(collect_list(struct(place, figure))).figure AS figures"))
+    )
 
 
 def resample_blocks(
@@ -91,33 +143,20 @@ def resample_blocks(
 ) -> DataFrame:
     """Draw as many whole blocks of rows as there are, ``iterations`` times.
 
-    Adds ``blocks``, the number of drawn blocks with a matching row. Blocks are hashed into
-    shards. Every task derives the same multinomial split of the draws among the shards, then
-    draws its own part, which together is exactly a uniform draw from all blocks.
+    Adds ``blocks``, the number of drawn blocks with a matching row.
     """
-    flags = study.flags(block)
     tallies = []
     for met in study.scenario_flags:
         hits = [f"count_if({met} AND {outcome})" for outcome in study.outcome_flags]
         tallies += [f"count_if({met})", *hits, f"bigint(bool_or({met}))"]
-    blocks = checkpointed(
-        flags.groupBy(*block)
-        .agg(F.expr(f"array({', '.join(tallies)}) AS tallies"))
-        .select(F.xxhash64(*block).alias("code"), "tallies")
+    blocks = study.flags(block).groupBy(*block).agg(F.expr(f"array({', '.join(tallies)}) figures"))
+    blocks, width = blocks.withColumn("code", F.xxhash64(*block)), len(study.outcomes) + 2
+    drawn = (
+        resample_sums(blocks, iterations, seed, blocks_per_shard)
+        .selectExpr("*", f"explode(sequence(0, {len(study.scenarios) - 1})) AS scenario")
+        .selectExpr("*", f"slice(figures, scenario * {width} + 1, {width}) AS tallies")
     )
-    shards = min(max(math.ceil(blocks.count() / blocks_per_shard), 1), MAX_SHARDS)
-    sharded = blocks.withColumn("shard", F.pmod("code", F.lit(shards)))
-    sizes = dict(sharded.groupBy("shard").count().collect())
-    sizes = np.array([sizes.get(shard, 0) for shard in range(shards)])
-    scenarios = len(study.scenarios)
-
-    def draw(shard: pa.Table) -> pa.Table:
-        return _draw_blocks(shard, sizes, scenarios, iterations, seed)
-
-    parts = sharded.groupBy("shard").applyInArrow(draw, _TALLY_SCHEMA)
-    drawn = _named(parts, study, by=(), extra=["blocks"])
-    counts = [F.sum(column(name)).alias(name) for name in drawn.columns[2:]]
-    return drawn.groupBy("scenario", "iteration").agg(*counts)
+    return _named(drawn.where("tallies[0] > 0"), study, by=(), extra=["blocks"])
 
 
 def iteration_rates(resamples: DataFrame, outcomes: Sequence[str]) -> DataFrame:
@@ -143,6 +182,13 @@ def summarise_rates(
     )
 
 
+def rate_histograms(resamples: DataFrame, outcomes: Sequence[str], bins: int) -> DataFrame:
+    """Per scenario and outcome, how many ``iterations`` had their rate in each of ``bins`` bins."""
+    rates = _outcome_rates(resamples, outcomes).where("iteration > 0")
+    counted = grouped_histograms(rates, "rate", ["scenario", "outcome"], bins)
+    return counted.withColumnRenamed("n_values", "iterations")
+
+
 def percentile_intervals(resamples: DataFrame, outcomes: Sequence[str]) -> DataFrame:
     """95% intervals from ``resample_blocks``. Each group holds one rate per iteration."""
     return _outcome_rates(resamples, outcomes).groupBy("scenario", "outcome").agg(
@@ -174,50 +220,58 @@ def _named(
     )
 
 
+def _shard_count(items: int, per_shard: int) -> int:
+    return min(max(math.ceil(items / per_shard), 1), MAX_SHARDS)
+
+
 def _draw_rows(
     batches: Iterator[pa.RecordBatch],
     by: list[str],
     scenarios: int,
-    outcomes: int,
     iterations: int,
     fraction: float,
 ) -> Iterator[pa.RecordBatch]:
     """For each portion, draw its iterations' pattern counts and tally them by scenario."""
     for batch in batches:
-        for index, portion in enumerate(batch.drop_columns(by).to_pylist()):
-            counts, first = np.array(portion["counts"]), portion["first"]
-            size = min(ITERATIONS_PER_PORTION, iterations + 1 - first)
-            generator = np.random.default_rng([portion["stream"], first])
-            sample_size = max(1, math.floor(fraction * counts.sum()))
-            drawn = generator.multinomial(sample_size, counts / counts.sum(), size)
+        for index in range(batch.num_rows):
+            (portion,) = batch.drop_columns(by).slice(index, 1).to_pylist()
+            counts, first, shard = np.array(portion["count"]), portion["first"], portion["shard"]
+            sizes = {entry["shard"]: entry["n"] for entry in portion["sizes"]}
+            n_rows = sum(sizes.values())
+            split = np.random.default_rng([portion["stream"], first, 0]).multinomial(
+                max(1, math.floor(fraction * n_rows)),
+                np.array(list(sizes.values())) / n_rows,
+                min(ITERATIONS_PER_PORTION, iterations + 1 - first),
+            )
+            own = np.random.default_rng([portion["stream"], first, 1, shard])
+            drawn = own.multinomial(split[:, list(sizes).index(shard)], counts / counts.sum())
             if first == 0:
                 drawn[0] = counts
-            tallies = np.tensordot(drawn, _counted_in(portion["patterns"], scenarios, outcomes), 1)
+            tallies = np.tensordot(drawn, _counted_in(portion["pattern"], scenarios), 1)
             columns = _tally_columns(tallies, first)
             repeated = np.full(len(columns["iteration"]), index)
             yield pa.record_batch({**{name: batch[name].take(repeated) for name in by}, **columns})
 
 
-def _counted_in(patterns: list[int], scenarios: int, outcomes: int) -> np.ndarray:
+def _counted_in(patterns: list[list[bool]], scenarios: int) -> np.ndarray:
     """By pattern, scenario and tally (all rows, then each outcome): 1 if such a row counts."""
-    bits = (np.array(patterns)[:, None] >> np.arange(scenarios + outcomes)) & 1
-    met, had = bits[:, :scenarios], np.insert(bits[:, scenarios:], 0, 1, axis=1)
+    flags = np.array(patterns, np.int64)
+    met, had = flags[:, :scenarios], np.insert(flags[:, scenarios:], 0, 1, axis=1)
     return met[:, :, None] * had[:, None, :]
 
 
-def _draw_blocks(
-    shard: pa.Table, sizes: np.ndarray, scenarios: int, iterations: int, seed: int
-) -> pa.Table:
+def _draw_blocks(shard: pa.Table, sizes: np.ndarray, iterations: int, seed: int) -> pa.Table:
     """One shard's part of every iteration. Sorting undoes the order in which blocks arrived."""
     number, size = shard["shard"][0].as_py(), shard.num_rows
-    blocks = shard["tallies"].combine_chunks().flatten().to_numpy().reshape(size, -1)
-    blocks = blocks[np.lexsort(blocks.T)]
+    blocks = shard["figures"].combine_chunks().flatten().to_numpy().reshape(size, -1)
+    blocks = blocks[np.lexsort([*blocks.T, shard["code"].to_numpy()])]
     split, own = np.random.default_rng([seed, 0]), np.random.default_rng([seed, 1, number])
-    tallies = [blocks.sum(axis=0)]
+    sums = [blocks.sum(axis=0)]
     for _ in range(iterations):
         draws = split.multinomial(sizes.sum(), sizes / sizes.sum())[number]
-        tallies.append(np.bincount(own.integers(size, size=draws), minlength=size) @ blocks)
-    return pa.table(_tally_columns(np.reshape(tallies, (iterations + 1, scenarios, -1)), 0))
+        sums.append(np.bincount(own.integers(size, size=draws), minlength=size) @ blocks)
+    iteration, place = np.indices((len(sums), blocks.shape[1]), np.int32).reshape(2, -1)
+    return pa.table({"iteration": iteration, "place": place, "figure": np.ravel(sums)})
 
 
 def _tally_columns(tallies: np.ndarray, first_iteration: int) -> dict[str, pa.Array]:

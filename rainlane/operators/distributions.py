@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainlane.functions.calendar import TIME_PARTS
+from rainlane.functions.calendar import TIME_PARTS, floor_to_hour
 from rainlane.functions.names import column, sql_array
 from rainlane.functions.numeric import finite
 from rainlane.operators.cleaning import fit_fences
@@ -145,15 +145,31 @@ def box_plots(
 def time_rollup(
     df: DataFrame, time: str, columns: Sequence[str], parts: Sequence[str] = tuple(TIME_PARTS)
 ) -> DataFrame:
-    """Count, sum, mean and exact median of each column by hour, day, month or year."""
-    by = ["part", "part_value"]
-    numbers = F.array(*[TIME_PARTS[part](column(time)) for part in parts])
-    rows = df.dropna(subset=[time]).select(F.posexplode(numbers).alias(*by), *map(column, columns))
-    totals = summarise_columns(null_non_finite(rows), columns, by, total="sum(double({c}))")
-    medians = exact_quantiles(rows, columns, {"median": 0.5}, by)
+    """Count, sum, mean and exact median of each column by hour, day, month or year.
+
+    Totals are summed once per clock hour, and only those sums are rolled up into the parts.
+    """
+    by, timed = ["part", "part_value"], df.dropna(subset=[time])
+    numbers = F.posexplode(F.array(*[TIME_PARTS[part](column(time)) for part in parts])).alias(*by)
+    sums = [F.sum(finite(name).cast("double")).alias(name) for name in columns]
+    hourly = timed.groupBy(floor_to_hour(time).alias(time)).agg(*sums)
+    rows, partial_sums = (table.select(numbers, *map(column, columns)) for table in (timed, hourly))
+    figures = group_figures(rows, columns, by, partial_sums)
+    return figures.selectExpr(f"{sql_array(parts)}[part] AS time_part", *figures.columns[1:])
+
+
+def group_figures(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str], partial_sums: DataFrame | None = None
+) -> DataFrame:
+    """Per group and column: ``n_values``, ``total``, ``mean`` and the exact ``median``.
+
+    The totals may come from a smaller table that holds ``partial_sums`` of the columns.
+    """
+    summed = null_non_finite(df) if partial_sums is None else partial_sums
+    totals = summarise_columns(summed, columns, by, total="sum(double({c}))")
+    medians = exact_quantiles(df, columns, {"median": 0.5}, by)
     return totals.join(medians, [*by, "column_name"]).selectExpr(
-        f"{sql_array(parts)}[part] AS time_part",
-        "part_value",
+        *by,
         "column_name",
         "n_values",
         "coalesce(total, 0D) AS total",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rainlane.functions.names import column, quoted, sql_double, sql_weighted_sum
 from rainlane.functions.randomness import DEFAULT_SEED
+from rainlane.operators.bootstrap import resample_sums
 from rainlane.operators.cleaning import fit_medians
 from rainlane.operators.columns import null_non_finite
 from rainlane.operators.matrices import (
@@ -31,8 +32,7 @@ from rainlane.operators.profiling import top_per_group
 from rainlane.operators.statistics import Statistics
 from rainlane.runtime import small_frame
 from rainlane.sources.filesystem import read_json, write_json
-
-STABILITY_BUCKETS = 1024
+from rainlane.sources.workspace import checkpointed
 
 
 @dataclass(frozen=True)
@@ -195,34 +195,38 @@ def loading_stability(
 ) -> DataFrame:
     """Refit on bootstrap resamples and show how far each loading, and each factor, holds.
 
-    Rows of one ``block`` are drawn together. Blocks are hashed into a fixed number of buckets
-    and the buckets' cross products are resampled, so the table is summed once for any number of
-    resamples (Chamandy and others, 2012). Each refit is aligned with the whole table's model.
+    Rows of one ``block`` are drawn together. The blocks' cross products are resampled, so the
+    table is summed once for any number of resamples. Each refit is as thorough as the whole
+    table's model and is aligned with it; ``unconverged`` counts those that ran out of steps.
     A loading is ``stable`` if its 95% interval excludes 0. ``retained_share`` tells how often
     Kaiser's rule kept the row's factor, and ``more_factors_share`` how often it asked for more.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *block), F.lit(STABILITY_BUCKETS)).alias("bucket")
     centred = _centred(df, fit_medians(df, variables))
-    buckets = sorted(centred.groupBy(bucket).agg(*cross_products(variables)).collect())
-    if not buckets:
+    blocks = centred.groupBy(*block).agg(*cross_products(variables))
+    figures = F.concat(F.array(F.col("n_rows").cast("double")), "sums", "products")
+    blocks = blocks.select(F.xxhash64(*block).alias("code"), figures.alias("figures"))
+    drawn = checkpointed(resample_sums(blocks, resamples, seed))
+    whole = drawn.where("iteration = 0").first()
+    if whole is None:
         raise DegenerateData("the table has no rows")
-    figures = [np.array([row[name] for row in buckets]) for name in ("n_rows", "sums", "products")]
-    whole = correlation(*[figure.sum(axis=0) for figure in figures], variables)
-    target, _ = fit_loadings(whole, factors)
-    count = len(buckets)
 
-    def refit_one(number: int) -> tuple:
-        drawn = np.random.default_rng([seed, number]).integers(count, size=count)
+    def correlation_of(figures: Sequence[float]) -> np.ndarray:
+        sums, products = np.split(figures[1:], [len(variables)])
+        return correlation(figures[0], sums, products, variables)
+
+    target, _ = fit_loadings(correlation_of(whole.figures), factors)
+
+    def refit_one(figures: np.ndarray) -> tuple:
         try:
-            matrix = correlation(*[f[drawn].sum(axis=0) for f in figures], variables)
-            loadings, _ = fit_loadings(matrix, factors, restarts=1)
+            matrix = correlation_of(figures)
+            loadings, converged = fit_loadings(matrix, factors)
         except DegenerateData:
-            return None, None
-        return align(loadings, target).ravel(), (eigenvalues(matrix) > 1).sum()
+            return None, None, None
+        return align(loadings, target).ravel(), (eigenvalues(matrix) > 1).sum(), converged
 
-    @F.pandas_udf("loadings array<double>, retained double")
-    def refit(numbers: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(refit_one, numbers), columns=["loadings", "retained"])
+    @F.pandas_udf("loadings array<double>, retained double, converged boolean")
+    def refit(figures: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(refit_one, figures), columns=["loadings", "retained", "converged"])
 
     cells = small_frame(
         df.sparkSession,
@@ -233,13 +237,15 @@ def loading_stability(
         "cell int, variable string, factor int, loading double",
     )
     return (
-        df.sparkSession.range(resamples)
-        .select(refit("id").alias("fit"))
-        .selectExpr("fit.retained", "posexplode(fit.loadings) AS (cell, refitted)")
+        drawn.where("iteration > 0")
+        .repartition(df.sparkSession.sparkContext.defaultParallelism)
+        .select(refit("figures").alias("fit"))
+        .selectExpr("fit.retained", "fit.converged", "posexplode(fit.loadings) AS (cell, refitted)")
         .join(F.broadcast(cells), "cell")
         .groupBy("variable", "factor", "loading")
         .agg(
             F.expr("int(count(1)) AS resamples"),
+            F.expr("int(count_if(NOT converged)) AS unconverged"),
             F.expr("avg(refitted) AS mean_loading"),
             F.expr("stddev_samp(refitted) AS std_loading"),
             F.expr("percentile(refitted, 0.025) AS ci_low"),

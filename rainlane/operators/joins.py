@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainlane.functions.names import column
-from rainlane.runtime import shuffle_partitions
+from rainlane.runtime import shuffle_partitions, small_frame
 from rainlane.sources.workspace import checkpointed
 
 SALT = "_salt"
@@ -24,8 +24,8 @@ BROADCAST_BYTES = 32 << 20
 # Rows read plus rows produced that one key may put on one task before it is split.
 ROWS_PER_TASK = 25_000
 
-# Size of one row of the table of hot keys.
-_HOT_KEY_BYTES = 32
+# Up to this many hot keys are held locally. More stay a distributed table, of rows this large.
+_LOCAL_HOT_KEYS, _HOT_KEY_BYTES = 1_000, 32
 
 # A key multiplies if it produces this many times the rows it has.
 _MULTIPLYING = 10
@@ -113,7 +113,7 @@ def find_hot_keys(
     if right is not None:
         rows = rows.union(right.select(code, F.lit(False)))
     balanced = "coalesce(round(sqrt(try_divide(double(tasks) * lefts, rights))), tasks)"
-    grids = checkpointed(
+    grids = (
         rows.groupBy("_code")
         .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
         .selectExpr("*", "lefts + rights + double(lefts) * rights AS work")
@@ -127,7 +127,13 @@ def find_hot_keys(
             f"work > {_MULTIPLYING} * (lefts + rights) AS _multiplies",
         )
     )
-    n_keys, multiplying = grids.selectExpr("count(1)", "count_if(_multiplies)").first()
+    some = grids.orderBy("_code").take(_LOCAL_HOT_KEYS + 1)
+    if len(some) <= _LOCAL_HOT_KEYS:
+        grids = small_frame(left.sparkSession, some, grids.schema)
+        n_keys, multiplying = len(some), sum(row["_multiplies"] for row in some)
+    else:
+        grids = checkpointed(grids)
+        n_keys, multiplying = grids.selectExpr("count(1)", "count_if(_multiplies)").first()
     return HotKeys(grids.drop("_multiplies"), n_keys, multiplying > 0)
 
 

@@ -67,7 +67,7 @@ def misfit(matrix: np.ndarray, loadings: np.ndarray) -> float:
 
 
 def fit_loadings(matrix: np.ndarray, factors: int, restarts: int = 8) -> tuple[np.ndarray, bool]:
-    """Minimum-residual, varimax-rotated loadings, and whether the fit converged.
+    """Minimum-residual, varimax-rotated loadings, and whether both steps converged.
 
     The search starts from the squared multiple correlations and from fixed random points, as
     weak structure has local minima. Factors have positive sums and come strongest first.
@@ -78,9 +78,9 @@ def fit_loadings(matrix: np.ndarray, factors: int, restarts: int = 8) -> tuple[n
     starts = [1 / np.diag(inverse(matrix)), *scattered]
     fits = [_minimum_residual(matrix, factors, start) for start in starts]
     loadings, converged = min(fits, key=lambda fit: round(misfit(matrix, fit[0]), 10))
-    rotated = _varimax(loadings)
+    rotated, settled = _varimax(loadings)
     rotated *= np.where(rotated.sum(axis=0) < 0, -1, 1)
-    return rotated[:, np.argsort(-(rotated**2).sum(axis=0))], converged
+    return rotated[:, np.argsort(-(rotated**2).sum(axis=0))], converged and settled
 
 
 def align(loadings: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -124,8 +124,8 @@ def _minimum_residual(
     return loadings / np.sqrt(excess.clip(1)), converged
 
 
-def _varimax(loadings: np.ndarray) -> np.ndarray:
-    """Kaiser's (1958) normalised varimax, turning one plane of two factors at a time."""
+def _varimax(loadings: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Kaiser's (1958) normalised varimax, one plane of two factors at a time; and if it settled."""
     length = np.linalg.norm(loadings, axis=1, keepdims=True).clip(1e-12)
     rotated = loadings / length
     for _ in range(_MAX_STEPS):
@@ -138,4 +138,4 @@ def _varimax(loadings: np.ndarray) -> np.ndarray:
             largest_turn = max(largest_turn, abs(turn))
         if largest_turn < _TOLERANCE:
             break
-    return rotated * length
+    return rotated * length, bool(largest_turn < _TOLERANCE)

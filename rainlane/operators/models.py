@@ -27,6 +27,9 @@ from rainlane.sources.filesystem import read_json, write_json
 # Predictors are taken as collinear below this determinant of their correlation matrix.
 MIN_DETERMINANT = 1e-6
 
+# A fit that uses all of its steps is reported as not ``converged``.
+LOGISTIC_STEPS, CLUSTERING_STEPS = 200, 100
+
 
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which all of ``columns`` are finite."""
@@ -44,6 +47,7 @@ class LogisticModel:
     scaling: Statistics
     classes: list
     weights: list[list[float]]
+    converged: bool = True
 
     @classmethod
     def fit(
@@ -70,30 +74,47 @@ class LogisticModel:
             (F.array_position(F.lit(classes), F.col(label)) - 1).alias("label"),
             array_to_vector(_z_scores(scaling)).alias("features"),
         )
-        model = LogisticRegression(regParam=penalty, tol=tolerance, maxIter=200).fit(training)
+        estimator = LogisticRegression(regParam=penalty, tol=tolerance, maxIter=LOGISTIC_STEPS)
+        model = estimator.fit(training)
         fitted = np.c_[model.interceptVector.toArray(), model.coefficientMatrix.toArray()]
-        return cls(scaling, classes, [zeros] * (len(classes) - len(fitted)) + fitted.tolist())
+        weights = [zeros] * (len(classes) - len(fitted)) + fitted.tolist()
+        return cls(scaling, classes, weights, model.summary.totalIterations < LOGISTIC_STEPS)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """A model that ``save`` wrote."""
         scaling = Statistics.load(spark, f"{path}/scaling")
         saved = read_json(spark, f"{path}/weights.json")
-        return cls(Statistics(scaling.table, saved["features"]), saved["classes"], saved["weights"])
+        return cls(Statistics(scaling.table, saved.pop("features")), **saved)
 
     def save(self, path: str) -> None:
         """Write the weights, and the scaling they go with, into the folder ``path``."""
         self.scaling.save(f"{path}/scaling")
-        saved = {"features": self.scaling.columns, "classes": self.classes, "weights": self.weights}
+        saved = {
+            "features": self.scaling.columns,
+            "classes": self.classes,
+            "weights": self.weights,
+            "converged": self.converged,
+        }
         write_json(self.scaling.table.sparkSession, f"{path}/weights.json", saved)
 
     def prediction(self) -> Column:
         """The likeliest class of a row with the features in their own units."""
-        terms = ["1", *_z_score_terms(self.scaling)]
-        scores = [sql_weighted_sum(terms, row) for row in self.weights]
-        if not scores:
+        if not self.classes:
             return F.lit(None)
-        return F.get(F.lit(self.classes), _position_of("array_max", scores))
+        return F.get(F.lit(self.classes), _position_of("array_max", self._scores()))
+
+    def probability(self, name: object) -> Column:
+        """The chance of the class ``name``, which is 0 if training never met it."""
+        if name not in self.classes:
+            return F.lit(0.0)
+        others = self._scores()
+        own = others.pop(self.classes.index(name))
+        return 1 / sum((F.expr(f"exp(({score}) - ({own}))") for score in others), F.lit(1.0))
+
+    def _scores(self) -> list[str]:
+        terms = ["1", *_z_score_terms(self.scaling)]
+        return [sql_weighted_sum(terms, row) for row in self.weights]
 
 
 @dataclass(frozen=True)
@@ -107,6 +128,7 @@ class Clustering:
     seeds: list[list[float]]
     means: list[list[float]]
     sizes: list[int]
+    converged: bool = True
 
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str], k: int, seed: int = DEFAULT_SEED) -> Self:
@@ -121,7 +143,9 @@ class Clustering:
         points = df.select(_z_scores(scaling).alias("_z"))
         vectors = points.select(array_to_vector("_z").alias("features"))
         # The block solver fails if there are fewer than k distinct points.
-        model = KMeans(k=k, seed=seed, tol=0.01, maxIter=100, solver="row").fit(vectors)
+        model = KMeans(
+            k=k, seed=seed, tol=0.01, maxIter=CLUSTERING_STEPS, solver="row"
+        ).fit(vectors)
         seeds = [centre.tolist() for centre in model.clusterCenters()]
         mean = F.array(*[F.expr(f"avg(_z[{index}])") for index in range(len(features))])
         for _ in range(2 * k):
@@ -132,7 +156,9 @@ class Clustering:
             if stray is None:
                 break
             seeds = [*used, stray]
-        return cls(scaling, used, list(means), list(sizes))
+        return cls(
+            scaling, used, list(means), list(sizes), model.summary.numIter < CLUSTERING_STEPS
+        )
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add each row's ``cluster`` and its ``distance`` from that cluster's mean."""

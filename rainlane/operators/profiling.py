@@ -4,6 +4,7 @@ Windows without a partition in this module rank one row per column, or a report'
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -198,6 +199,25 @@ def nested_counts(df: DataFrame, parent: str, child: str) -> DataFrame:
     return lower.union(upper).toDF("level", parent, child, "n_rows", "share_of_parent")
 
 
+def pair_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For every two ``columns``, in order of name, the rows ``n`` of each pair of non-null values.
+
+    Rows are counted by all columns together first, so only distinct combinations are paired up.
+    """
+    pairs = [
+        f"{sql_text(a)}, string({quoted(a)}), {sql_text(b)}, string({quoted(b)})"
+        for a, b in combinations(sorted(columns), 2)
+    ]
+    names = ["column_a", "value_a", "column_b", "value_b"]
+    return (
+        _row_copies(df.select(*map(column, columns)))
+        .selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS ({', '.join(names)})", "_copies")
+        .dropna()
+        .groupBy(names)
+        .agg(F.sum("_copies").alias("n"))
+    )
+
+
 def duplicate_rows(df: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Every copy of a row after its first."""
     portions = (

@@ -8,6 +8,8 @@ However many rows a group has, it is reduced to a bounded number of cells before
 
 A whole table starts on a fine grid, which settles readings of up to five significant digits in
 one pass. Groups start on a coarse one, so that a task's cells stay few even with many groups.
+Continuous values of a large table would fill the fine grid, so its cells are first totalled in
+bands, and only the bands that hold a wanted rank are sorted.
 """
 
 from collections.abc import Mapping, Sequence
@@ -23,15 +25,19 @@ from rainlane.operators.columns import (
     stack_with_figures,
     summarise_columns,
 )
-from rainlane.operators.joins import total_bytes
-from rainlane.runtime import small_frame
+from rainlane.operators.joins import join_on, total_bytes
+from rainlane.runtime import estimated_bytes, small_frame
 from rainlane.sources.workspace import checkpointed
 
 # Mantissa bits of the first grid, and the number of parts that a cell is later divided into.
 _FINE_BITS, _COARSE_BITS = 17, 5
-_PARTS = 1 << 20
+_PARTS = 1 << 16
+
+# A table below this size has so few cells that the step through bands is not worth its jobs.
+SMALL_TABLE_BYTES = 16 << 20
 
 _CELL_FIGURES = ("count(value) AS n", "min(value) AS low", "max(value) AS high")
+_BAND_FIGURES = ("sum(n) AS n", "sum(cell_rows) AS cell_rows")
 _COUNTS = ("n_values", "n_missing")
 
 
@@ -54,7 +60,7 @@ def exact_quantiles(
     steps = [{"_median": _Quantile(0.5)}, wanted] if median_filled else [wanted]
     ranks = [rank for step in steps for quantile in step.values() for rank in quantile.ranks]
 
-    cells = _grid_cells(df, columns, by)
+    cells = _grid_cells(df, columns, by, ranks)
     while cells is not None:
         located = _locate_ranks(cells, ranks, columns, by)
         cells = _divided_cells(df, located, by)
@@ -125,28 +131,48 @@ def _interpolate(found: DataFrame, quantiles: Mapping[str, _Quantile]) -> DataFr
     return found.selectExpr("*", *parts).selectExpr("*", *values)
 
 
-def _shortened(bits: int) -> Column:
+def _shortened(value: str, bits: int) -> Column:
     """``value`` with its mantissa cut to ``bits`` by Veltkamp's splitting, which keeps order.
 
     Extreme magnitudes share a cell, which bounds the number of cells.
     """
-    scaled = f"value * {sql_double(2 ** (52 - bits) + 1)}"
+    scaled = f"{value} * {sql_double(2 ** (52 - bits) + 1)}"
     tiny, huge = sql_double(2**-32), sql_double(2**64)
     return F.expr(f"""CASE
-        WHEN abs(value) < {tiny} THEN 0D
-        WHEN abs(value) > {huge} THEN sign(value) * {huge}
-        ELSE {scaled} - ({scaled} - value) END AS cell""")
+        WHEN abs({value}) < {tiny} THEN 0D
+        WHEN abs({value}) > {huge} THEN sign({value}) * {huge}
+        ELSE {scaled} - ({scaled} - {value}) END""")
 
 
-def _grid_cells(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """First pass: each cell's ``n`` values from ``low`` to ``high``, and how many lie ``below``."""
-    keys = [*by, "column_name"]
+def _grid_cells(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str], ranks: Sequence[str]
+) -> DataFrame:
+    """First pass: each cell's ``n`` values from ``low`` to ``high``, and how many lie ``below``.
+
+    Cells far from all ``ranks`` may be left out.
+    """
     cells = (
         stack_numbers(df, columns, by)
-        .groupBy(*by, "slot", _shortened(_COARSE_BITS if by else _FINE_BITS))
+        .groupBy(*by, "slot", _shortened("value", _COARSE_BITS if by else _FINE_BITS).alias("cell"))
         .agg(*map(F.expr, _CELL_FIGURES), F.expr("count(1) AS cell_rows"), slot_name(columns))
     )
-    ordered = f"PARTITION BY {', '.join(keys)} ORDER BY cell ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    if by or estimated_bytes(df) < SMALL_TABLE_BYTES:
+        return _running_totals(cells, [*by, "column_name"], "cell")
+
+    cells = checkpointed(cells).withColumn("band", _shortened("cell", _COARSE_BITS))
+    totals = cells.groupBy("column_name", "band").agg(*map(F.expr, _BAND_FIGURES))
+    holds_rank = " OR ".join(f"({rank}) - below BETWEEN 0 AND n - 1" for rank in ranks)
+    bands = _running_totals(totals, ["column_name"], "band").where(f"band IS NULL OR {holds_rank}")
+    # At most one band per column and rank is broadcast.
+    wanted = F.broadcast(bands.selectExpr("column_name", "band", "below AS start", *_COUNTS))
+    so_far = "sum(n) OVER (PARTITION BY column_name, band ORDER BY cell)"
+    inside = join_on(cells, wanted, ["column_name", "band"])
+    return inside.selectExpr("*", f"start + {so_far} - n AS below")
+
+
+def _running_totals(cells: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    window = f"PARTITION BY {', '.join(keys)} ORDER BY {order}"
+    ordered = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND"
     return cells.selectExpr(
         "*",
         f"sum(n) OVER ({ordered} CURRENT ROW) - n AS below",

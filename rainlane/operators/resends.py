@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainlane.functions.names import quoted
 from rainlane.operators.joins import lookup_join
 from rainlane.sources.workspace import checkpointed
 
-# A group can have two to the power of this many patterns of gaps.
-MAX_MEASURES = 10
+# A pattern of gaps is the bits of one bigint.
+MAX_MEASURES = 63
 
 
 def find_resends(
@@ -31,19 +31,18 @@ def find_resends(
     if len(measures) > MAX_MEASURES:
         raise ValueError(f"At most {MAX_MEASURES} measures can be compared")
     bits = {quoted(name): 1 << index for index, name in enumerate(measures)}
-    pattern = " + ".join(f"IF({name} IS NULL, 0, {bit})" for name, bit in bits.items())
+    pattern = " + ".join(f"IF({name} IS NULL, 0, {bit}L)" for name, bit in bits.items())
     rows = readings.selectExpr(row_id, *keys, *bits, f"{pattern} AS own")
     rows = rows.where(f"bit_count(own) >= {min_shared}")
     crowded = checkpointed(
         rows.groupBy(*keys, "own")
         .count()
-        .groupBy(*keys)
-        .agg(F.collect_list("own").alias("patterns"), F.sum("count").alias("n_rows"))
+        .withColumn("n_rows", F.sum("count").over(Window.partitionBy(*keys)))
         .where("n_rows > 1")
+        .selectExpr(*keys, "own AS other")
     )
     entries = (
         lookup_join(rows, crowded, keys)
-        .withColumn("other", F.explode("patterns"))
         .where(f"bit_count(own & other) >= {min_shared}")
         .selectExpr(
             row_id,

@@ -1,14 +1,8 @@
-"""Checks that two tables can be joined on place and time."""
+"""Checks that an input has what a job needs."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from rainlane.functions.names import column, quoted, sql_text
-from rainlane.functions.text import trim_text
-from rainlane.functions.timestamps import wall_clock
 
 
 class InvalidInput(ValueError):
@@ -20,51 +14,3 @@ def require_columns(df: DataFrame, name: str, columns: Sequence[str]) -> None:
     absent = [required for required in columns if required not in df.columns]
     if absent:
         raise InvalidInput(f"{name} lacks the column {', '.join(absent)}")
-
-
-def drop_time_zone(df: DataFrame, time: str) -> DataFrame:
-    """Make a time column zone-free, keeping its wall clock. Text must be in ISO form."""
-    kind = dict(df.dtypes)[time]
-    if kind == "timestamp":
-        return df.withColumn(time, column(time).cast("timestamp_ntz"))
-    if kind == "string":
-        text = trim_text(time)
-        has_date = text.rlike(r"\A\d{4}-\d\d?-\d")
-        parsed = F.coalesce(wall_clock(text), F.when(has_date, text.try_cast("timestamp_ntz")))
-        return df.withColumn(time, parsed)
-    return df
-
-
-def time_report(tables: Mapping[str, DataFrame], time: str) -> DataFrame:
-    """Per table, the type of its time column and its numbers of rows and of invalid times."""
-    reports = [
-        df.selectExpr(
-            f"{sql_text(name)} AS table_name",
-            f"{sql_text(dict(df.dtypes)[time])} AS time_type",
-            "count(1) AS n_rows",
-            f"count_if({quoted(time)} IS NULL) AS invalid_times",
-        )
-        for name, df in tables.items()
-    ]
-    return reduce(DataFrame.union, reports)
-
-
-def validate_join_inputs(
-    tables: Mapping[str, DataFrame], time: str, keys: Sequence[str]
-) -> dict[str, DataFrame]:
-    """The named tables with zone-free times, once they are known to be fit for a join.
-
-    Raises ``InvalidInput`` if a join column is absent, if a time is null or unreadable, or if
-    the time columns are not all timestamps after their zones are dropped.
-    """
-    for name, df in tables.items():
-        require_columns(df, name, [time, *keys])
-    ready = {name: drop_time_zone(df, time) for name, df in tables.items()}
-    report = time_report(ready, time).collect()
-    for row in report:
-        if row.invalid_times:
-            raise InvalidInput(f"{row.table_name} has {row.invalid_times} invalid values in {time}")
-    types = {row.table_name: row.time_type for row in report}
-    if set(types.values()) != {"timestamp_ntz"}:
-        raise InvalidInput(f"The types of {time} differ or are not timestamps: {types}")
-    return ready

@@ -1,64 +1,160 @@
 """All tables that a dashboard shows of one dataset, whatever its columns."""
 
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 from rainlane.functions.calendar import day_of_week, hour_of_day
+from rainlane.functions.names import column
 from rainlane.functions.randomness import Dice
 from rainlane.operators import distributions, profiling, sampling
-from rainlane.operators.validation import drop_time_zone
-from rainlane.plans.profiles import read_dataset
+from rainlane.operators.cleaning import parse_time_column
+from rainlane.operators.join_times import drop_time_zone
+from rainlane.plans.profiles import labelled_union, read_dataset
 from rainlane.runtime import run_together, small_frame
 from rainlane.schemas import NAMED_ROLES
-from rainlane.sources.files import is_parquet, write_parquet
+from rainlane.sources.files import write_parquet
+from rainlane.sources.filesystem import write_report
 from rainlane.sources.workspace import stage
 
+# The columns that the nested counts, the rollups and the heat map share.
+GROUPED_CHART = """column_a string, value_a string, column_b string, value_b string, n bigint,
+    total double, mean double, median double"""
+GROUPED_CHARTS = ("nested", "rollup", "heatmap")
+
 
 def weekday_hour_volume(readings: DataFrame) -> DataFrame:
     """Mean vehicle count with a row per weekday and a column per hour."""
     return distributions.pivot_mean(
-        readings,
+        _with_weekday_and_hour(readings),
         "vehicle_count",
-        down=day_of_week("date_time").alias("day_of_week"),
-        across=hour_of_day("date_time"),
+        down=F.col("day_of_week"),
+        across=F.col("hour").try_cast("int"),
         headings={hour: f"h{hour}" for hour in range(24)},
     )
 
 
-def chart_tables(table: DataFrame, bins: int = 20) -> dict[str, DataFrame]:
-    """Previews and chart tables by name, as far as the table has columns for them."""
+def part_rollups(table: DataFrame, parts: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The figures of each measure by each of the table's own time-part columns but itself."""
+    cells = [cell for part in parts for cell in (F.lit(part), column(part).cast("string"))]
+    rows = table.select(
+        F.stack(F.lit(len(parts)), *cells).alias("_a", "_b"), *map(column, measures)
+    )
+    figures = distributions.group_figures(rows.dropna(subset="_b"), measures, ["_a", "_b"])
+    names = {"_a": "column_a", "_b": "value_a", "column_name": "column_b", "n_values": "n"}
+    return _as_grouped_chart(figures.where("_a <> column_name").withColumnsRenamed(names))
+
+
+def heat_map(table: DataFrame) -> DataFrame:
+    """The figures of the vehicle count by weekday and hour."""
+    cells = _with_weekday_and_hour(table).selectExpr(
+        "string(day_of_week) AS value_a", "string(hour) AS value_b", "vehicle_count"
+    )
+    by = ["value_a", "value_b"]
+    figures = distributions.group_figures(cells.dropna(subset=by), ["vehicle_count"], by)
+    axes = {"column_a": F.lit("day_of_week"), "column_b": F.lit("hour"), "n": F.col("n_values")}
+    return _as_grouped_chart(figures.withColumns(axes))
+
+
+def write_charts(table: DataFrame, output: str, bins: int = 20) -> dict[str, DataFrame]:
+    """Write and return each chart table that ``table`` has columns for, and report the others."""
+    spark, findings = table.sparkSession, {}
+    if "date_time" in table.columns:
+        table = _with_readable_times(table)
+        findings["rows_without_time"] = table.where("date_time IS NULL").count()
+
+    def write(name: str, build: Callable[[], DataFrame | dict]) -> dict[str, DataFrame]:
+        built = build()
+        tables = built if isinstance(built, dict) else {name: built}
+        return {key: write_parquet(df, f"{output}/{key}") for key, df in tables.items()}
+
+    charts, skipped = _plan_charts(table, bins)
+    written = run_together(spark, *[partial(write, *chart) for chart in charts.items()])
+    write_report(spark, output, {**findings, "skipped": skipped})
+    return reduce(dict.__or__, written)
+
+
+def grouped_charts(charts: dict[str, DataFrame]) -> DataFrame:
+    """The nested counts, rollups and heat map among ``charts``, as one table."""
+    return labelled_union(
+        {name: charts[name] for name in GROUPED_CHARTS if name in charts}, "chart"
+    )
+
+
+def run_dashboard(spark: SparkSession, source: str, output: str, bins: int = 20) -> DataFrame:
+    """Write the previews and chart tables of any flat table, and list where they are."""
+    charts = write_charts(read_dataset(spark, source, output), output, bins)
+    paths = [(name, f"{output}/{name}") for name in charts]
+    return small_frame(spark, paths, "table_name string, path string")
+
+
+def _plan_charts(table: DataFrame, bins: int) -> tuple[dict[str, Callable], dict[str, str]]:
+    """How to build each chart that the table's columns allow, and what each other one lacks."""
     roles = profiling.column_roles(table, NAMED_ROLES)
-    numbers, categories = roles.get("numeric"), roles.get("categorical")
+    numbers, categories, parts = (roles.get(r, []) for r in ("numeric", "categorical", "time_part"))
+    numbers = numbers + [p for p in parts if isinstance(table.schema[p].dataType, NumericType)]
     is_timed = "date_time" in table.columns
+    has_week = is_timed or {"day_of_week", "hour"} <= set(table.columns)
     order = ["date_time", *table.columns] if is_timed else table.columns
-    tables = {
-        "head": sampling.head(table, order),
-        "tail": sampling.tail(table, order),
-        "sample": sampling.sample_rows(table, Dice(table.columns)),
+
+    def boxes() -> dict[str, DataFrame]:
+        return dict(
+            zip(("boxes", "outliers"), distributions.box_plots(table, numbers), strict=True)
+        )
+
+    by_need = {
+        ("a column", True): {
+            "head": partial(sampling.head, table, order),
+            "tail": partial(sampling.tail, table, order),
+            "sample": partial(sampling.sample_rows, table, Dice(table.columns)),
+        },
+        ("a category", bool(categories)): {
+            "value_counts": partial(profiling.value_counts, table, categories),
+        },
+        ("two categories", len(categories) > 1): {
+            "nested": lambda: _as_grouped_chart(profiling.pair_counts(table, categories)),
+        },
+        ("a measure", bool(numbers)): {
+            "numeric_summary": partial(distributions.describe_numeric, table, numbers),
+            "histograms": partial(distributions.histograms, table, numbers, bins),
+            "density_curves": partial(distributions.density_curves, table, numbers, bins=bins),
+            "boxes": boxes,
+        },
+        ("a measure and date_time", bool(numbers and is_timed)): {
+            "time_rollup": partial(distributions.time_rollup, table, "date_time", numbers),
+        },
+        ("a measure and hour, day, month or year", bool(numbers and parts)): {
+            "rollup": partial(part_rollups, table, parts, numbers),
+        },
+        ("vehicle_count by weekday and hour", "vehicle_count" in numbers and has_week): {
+            "heatmap": partial(heat_map, table),
+            "weekday_hours": partial(weekday_hour_volume, table),
+        },
     }
-    if categories:
-        tables["value_counts"] = profiling.value_counts(table, categories)
-    if numbers:
-        tables["numeric_summary"] = distributions.describe_numeric(table, numbers)
-        tables["histograms"] = distributions.histograms(table, numbers, bins)
-        tables["density_curves"] = distributions.density_curves(table, numbers, bins=bins)
-        tables["boxes"], tables["outliers"] = distributions.box_plots(table, numbers)
-    if numbers and is_timed:
-        tables["time_rollup"] = distributions.time_rollup(table, "date_time", numbers)
-        if "vehicle_count" in numbers:
-            tables["weekday_hours"] = weekday_hour_volume(table)
-    return tables
+    charts, skipped = {}, {}
+    for (need, is_met), builders in by_need.items():
+        if is_met:
+            charts |= builders
+        else:
+            skipped |= dict.fromkeys(builders, f"needs {need}")
+    return charts, skipped
 
 
-def run_dashboard(spark: SparkSession, source: str, output: str, bins: int = 20) -> DataFrame:
-    """Write the previews and chart tables of any flat table, and list where they are."""
-    table = read_dataset(spark, source)
-    if "date_time" in table.columns:
-        table = drop_time_zone(table, "date_time")
-    if not is_parquet(spark, source):
-        table = stage(table)
-    tables = chart_tables(table, bins)
-    paths = {name: f"{output}/{name}" for name in tables}
-    run_together(spark, *[partial(write_parquet, tables[name], paths[name]) for name in tables])
-    return small_frame(spark, paths.items(), "table_name string, path string")
+def _with_readable_times(table: DataFrame) -> DataFrame:
+    """Times as their wall clock. Text that is no plain time is repaired as the cleaners do."""
+    if dict(table.dtypes)["date_time"] != "string":
+        return drop_time_zone(table, "date_time")
+    read = drop_time_zone(parse_time_column(table, "date_time", "_mended"), "date_time")
+    return stage(read.withColumn("date_time", F.coalesce("date_time", "_mended")).drop("_mended"))
+
+
+def _with_weekday_and_hour(table: DataFrame) -> DataFrame:
+    derived = {"day_of_week": day_of_week("date_time"), "hour": hour_of_day("date_time")}
+    return table.withColumns({name: derived[name] for name in derived if name not in table.columns})
+
+
+def _as_grouped_chart(df: DataFrame) -> DataFrame:
+    return df.to(StructType.fromDDL(GROUPED_CHART))

@@ -1,8 +1,8 @@
 """One restartable run from both raw feeds to risk rates.
 
 A layer is a folder of tables. Its ``report.json`` is written after all of them and records what
-the layer was built from. A layer whose report is absent, or names other inputs, is built again
-before anything reads it.
+the layer was built from: earlier layers, or a feed's path and a digest of its files. A layer whose
+report is absent, or names other inputs, is built again before anything reads it.
 """
 
 import logging
@@ -14,27 +14,30 @@ from json import JSONDecodeError
 from pyspark.sql import DataFrame, SparkSession
 
 from rainlane.operators.scenarios import scenario_rates
-from rainlane.plans.gold import audit_gold, build_gold
+from rainlane.plans.gold import build_gold, write_gold
 from rainlane.plans.risk import risk_study
 from rainlane.plans.traffic import clean_traffic, read_raw_feed
 from rainlane.plans.weather import clean_weather
 from rainlane.runtime import run_together, spread
 from rainlane.schemas import GOLD, TRAFFIC_RAW, TRAFFIC_SILVER, WEATHER_RAW, WEATHER_SILVER
-from rainlane.sources.files import read_parquet, write_parquet
+from rainlane.sources.files import file_summary, read_parquet, write_parquet
 from rainlane.sources.filesystem import read_report, write_report
 
 log = logging.getLogger(__name__)
 
 
 def run_raw_to_risk(spark: SparkSession, traffic: str, weather: str, output: str) -> DataFrame:
-    """Clean, merge and assess two raw feeds. Running it again resumes where it stopped."""
+    """Clean, merge and assess two raw feeds. A rerun builds only what is missing or outdated."""
+
+    def silver_layer(name: str, feed: str, build: Callable[[str], None]) -> str:
+        return _ensure_layer(spark, f"{output}/{name}", [feed, file_summary(spark, feed)], build)
 
     def traffic_layer(folder: str) -> None:
-        cleaned, _ = clean_traffic(spread(read_raw_feed(spark, traffic, TRAFFIC_RAW)))
+        cleaned, _ = clean_traffic(spread(read_raw_feed(spark, traffic, TRAFFIC_RAW, folder)))
         _write_silver(cleaned, folder)
 
     def weather_layer(folder: str) -> None:
-        cleaned, untimed = clean_weather(spread(read_raw_feed(spark, weather, WEATHER_RAW)))
+        cleaned, untimed = clean_weather(spread(read_raw_feed(spark, weather, WEATHER_RAW, folder)))
         write_parquet(untimed, f"{folder}/without_time")
         _write_silver(cleaned, folder)
 
@@ -42,7 +45,7 @@ def run_raw_to_risk(spark: SparkSession, traffic: str, weather: str, output: str
         roads = read_parquet(spark, f"{output}/traffic/silver", TRAFFIC_SILVER)
         skies = read_parquet(spark, f"{output}/weather/silver", WEATHER_SILVER)
         merged = build_gold(roads.where("city IS NOT NULL"), skies.where("city IS NOT NULL"))
-        return audit_gold(write_parquet(merged, f"{folder}/readings"))
+        return write_gold(merged, f"{folder}/readings")[1]
 
     def risk_layer(folder: str) -> None:
         study = risk_study(read_parquet(spark, f"{output}/gold/readings", GOLD))
@@ -50,8 +53,8 @@ def run_raw_to_risk(spark: SparkSession, traffic: str, weather: str, output: str
 
     silver = run_together(
         spark,
-        lambda: _ensure_layer(spark, f"{output}/traffic", [traffic], traffic_layer),
-        lambda: _ensure_layer(spark, f"{output}/weather", [weather], weather_layer),
+        lambda: silver_layer("traffic", traffic, traffic_layer),
+        lambda: silver_layer("weather", weather, weather_layer),
     )
     gold = _ensure_layer(spark, f"{output}/gold", silver, gold_layer)
     _ensure_layer(spark, f"{output}/risk", [gold], risk_layer)
@@ -59,7 +62,7 @@ def run_raw_to_risk(spark: SparkSession, traffic: str, weather: str, output: str
 
 
 def _ensure_layer(
-    spark: SparkSession, folder: str, inputs: list[str], build: Callable[[str], dict | None]
+    spark: SparkSession, folder: str, inputs: list, build: Callable[[str], dict | None]
 ) -> str:
     """Build a layer unless it is complete for these inputs, and return the id of its build."""
     with suppress(FileNotFoundError, JSONDecodeError):

@@ -11,7 +11,8 @@ from rainlane.operators.statistics import Statistics
 from rainlane.plans import risk
 from rainlane.runtime import run_together
 from rainlane.schemas import GOLD, MERGED_IDENTITY, NUMBER, table_schema
-from rainlane.sources.files import read_csv, read_table, write_csv, write_parquet
+from rainlane.sources.csv_tables import read_csv, write_csv
+from rainlane.sources.files import read_table, write_parquet
 from rainlane.sources.filesystem import write_report
 from rainlane.sources.workspace import checkpointed
 
@@ -40,7 +41,7 @@ def run_factor_analysis(
     Without a count or names, there are as many factors as eigenvalues above 1.
     """
     numbers = table_schema(**dict.fromkeys(variables, NUMBER))
-    model = FactorModel.fit(read_table(spark, source, numbers), variables, factors, names)
+    model = FactorModel.fit(read_table(spark, source, numbers, output), variables, factors, names)
     loadings = model.labelled_loadings(spark)
     write_csv(loadings.coalesce(1), f"{output}/loadings")
     model.save(spark, f"{output}/model.json")
@@ -56,7 +57,7 @@ def run_factor_analysis(
 
 def run_factor_scoring(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Score every merged row on the three factors, and save the model as ``model.json``."""
-    readings = read_table(spark, source, GOLD)
+    readings = read_table(spark, source, GOLD, output)
     model = FactorModel.fit(readings, VARIABLES, names=FACTOR_NAMES)
     model.save(spark, f"{output}/model.json")
     return model.score(readings).select(*MERGED_IDENTITY, *FACTOR_NAMES)
@@ -65,7 +66,7 @@ def run_factor_scoring(spark: SparkSession, source: str, output: str) -> DataFra
 def run_city_factor_models(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Fit three factors per city; skipped cities and unconverged fits go to ``problems``."""
     count = len(FACTOR_NAMES)
-    readings = read_table(spark, source, GOLD).where("city IS NOT NULL")
+    readings = read_table(spark, source, GOLD, output).where("city IS NOT NULL")
     fits = checkpointed(fit_factors_by_group(readings, VARIABLES, ["city"], count, MIN_CITY_ROWS))
     problems = fits.where("converged IS NOT TRUE").selectExpr(
         "city", "n_rows", "coalesce(skipped, 'did not converge') AS problem"

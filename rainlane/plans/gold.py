@@ -1,17 +1,18 @@
 """Merging silver traffic and weather, and storing the result."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rainlane.functions.calendar import calendar_columns, round_to_hour
+from rainlane.functions.names import quoted
 from rainlane.operators.columns import null_non_finite
-from rainlane.operators.profiling import null_profile
+from rainlane.operators.join_times import validate_join_inputs
 from rainlane.operators.temporal import MERGE_KEY, join_nearest, join_on_hour
-from rainlane.operators.validation import validate_join_inputs
-from rainlane.runtime import run_together
-from rainlane.schemas import GOLD, TEXT, TRAFFIC_SILVER, WEATHER_SILVER, retyped
-from rainlane.sources.files import read_table, write_by_month, write_csv, write_parquet
+from rainlane.schemas import GOLD, NUMBER, TEXT, TRAFFIC_SILVER, WEATHER_SILVER, retyped
+from rainlane.sources.csv_tables import write_csv
+from rainlane.sources.files import read_table, write_by_month, write_parquet
 from rainlane.sources.filesystem import write_report
 
 NEAREST_WEATHER_MINUTES = 60
@@ -23,33 +24,55 @@ def merge_readings(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     return pairs.withColumns(calendar_columns("date_time"))
 
 
-def build_gold(traffic: DataFrame, weather: DataFrame) -> DataFrame:
-    """``merge_readings`` of tables from elsewhere, which are validated first."""
-    checked = validate_join_inputs({"traffic": traffic, "weather": weather}, "date_time", ["city"])
+def build_gold(
+    traffic: DataFrame, weather: DataFrame, zone: str = "UTC", time_formats: Sequence[str] = ()
+) -> DataFrame:
+    """``merge_readings`` of tables from elsewhere, which are validated first.
+
+    Zoned timestamps are read on the clocks of ``zone``, and text may follow ``time_formats``.
+    """
+    tables = {"traffic": traffic, "weather": weather}
+    checked = validate_join_inputs(tables, "date_time", ["city"], zone, time_formats)
     return merge_readings(checked["traffic"], checked["weather"])
 
 
-def audit_gold(gold: DataFrame) -> dict:
-    """The row count, the null cells and the columns of a gold table."""
-    profile = null_profile(gold).select("n_rows", "nulls").collect()
-    return {
-        "rows": profile[0].n_rows,
-        "null_cells": sum(column.nulls for column in profile),
-        "columns": gold.columns,
-    }
+def write_gold(merged: DataFrame, path: str) -> tuple[DataFrame, dict]:
+    """Write a gold table; return it, and its rows, null cells and columns as counted meanwhile."""
+    gaps = (
+        f"int({quoted(name)} IS NULL" + f" OR isnan({quoted(name)})" * (kind == "double") + ")"
+        for name, kind in merged.dtypes
+    )
+    counts, null_cells = Observation(), f"coalesce(sum({' + '.join(gaps)}), 0) AS null_cells"
+    gold = write_parquet(
+        merged.observe(counts, F.count("*").alias("rows"), F.expr(null_cells)), path
+    )
+    return gold, {**counts.get, "columns": gold.columns}
+
 
+def run_merge(
+    spark: SparkSession,
+    traffic: str,
+    weather: str,
+    output: str,
+    zone: str = "UTC",
+    time_formats: Sequence[str] = (),
+    legacy_ids: bool = False,
+) -> DataFrame:
+    """Merge two silver tables, Parquet or CSV, into ``gold`` and ``gold_csv``, with an audit.
 
-def run_merge(spark: SparkSession, traffic: str, weather: str, output: str) -> DataFrame:
-    """Merge two silver tables, Parquet or CSV, into ``gold`` and ``gold_csv``, with an audit."""
+    Times in CSV are read as text, so that validation can count the unreadable ones. Ids are exact
+    integers; with ``legacy_ids`` traffic ids are doubles, which may be fractional.
+    """
+    roads = retyped(TRAFFIC_SILVER, traffic_id=NUMBER) if legacy_ids else TRAFFIC_SILVER
     merged = build_gold(
-        _read_silver(spark, traffic, TRAFFIC_SILVER), _read_silver(spark, weather, WEATHER_SILVER)
-    )
-    gold = write_parquet(merged, f"{output}/gold")
-    run_together(
-        spark,
-        lambda: write_csv(gold, f"{output}/gold_csv"),
-        lambda: write_report(spark, output, audit_gold(gold)),
+        read_table(spark, traffic, retyped(roads, date_time=TEXT), output, "traffic"),
+        read_table(spark, weather, retyped(WEATHER_SILVER, date_time=TEXT), output, "weather"),
+        zone,
+        time_formats,
     )
+    gold, audit = write_gold(merged, f"{output}/gold")
+    write_csv(gold, f"{output}/gold_csv")
+    write_report(spark, output, audit)
     return gold
 
 
@@ -57,7 +80,7 @@ def run_monthly_export(
     spark: SparkSession, source: str, output: str, keep_others: bool = False
 ) -> DataFrame:
     """Store readings as one Parquet folder per month, and list what ``months`` now holds."""
-    readings = read_table(spark, source, GOLD)
+    readings = read_table(spark, source, GOLD, output)
     stored = write_by_month(readings, f"{output}/months", "date_time", keep_others)
     return stored.groupBy("month").agg(
         F.count("*").alias("n_rows"),
@@ -92,7 +115,8 @@ def city_hours(traffic: DataFrame, weather: DataFrame) -> DataFrame:
 def run_city_hours(spark: SparkSession, traffic: str, weather: str, output: str) -> DataFrame:
     """Write the ``city_hours`` summary of two silver tables."""
     summary = city_hours(
-        read_table(spark, traffic, TRAFFIC_SILVER), read_table(spark, weather, WEATHER_SILVER)
+        read_table(spark, traffic, TRAFFIC_SILVER, output, "traffic"),
+        read_table(spark, weather, WEATHER_SILVER, output, "weather"),
     )
     return write_parquet(summary, f"{output}/city_hours")
 
@@ -120,8 +144,3 @@ def with_nearest_weather(traffic: DataFrame, weather: DataFrame) -> DataFrame:
     return join_nearest(
         roads, skies, "date_time", "weather_time", ["city"], NEAREST_WEATHER_MINUTES
     )
-
-
-def _read_silver(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Times in CSV are read as text, so that validation can count the unreadable ones."""
-    return read_table(spark, path, retyped(schema, date_time=TEXT))

@@ -9,7 +9,7 @@ from rainlane.functions.numeric import fitting_types, narrowest_type
 from rainlane.operators.cleaning import parse_time_column
 from rainlane.operators.profiling import column_role
 from rainlane.operators.validation import InvalidInput
-from rainlane.runtime import run_together, spread
+from rainlane.runtime import spread
 from rainlane.schemas import CSV_UPLOADS, NAMED_ROLES, TRAFFIC_RAW, WEATHER_DELIVERED
 from rainlane.sources.deliveries import (
     file_lines,
@@ -29,24 +29,29 @@ def split_records(records: DataFrame, columns: Sequence[str]) -> tuple[DataFrame
     return accepted, records.where("overlong").select("upload_id", "line")
 
 
-def run_ingest(spark: SparkSession, source: str, output: str, kind: str = "traffic") -> DataFrame:
-    """Load delivered files into ``raw``, and their overlong lines into ``quarantine``.
-
-    The source is a folder of CSV files of this kind, or a Parquet table of uploads of any kind.
-    """
+def delivered_records(spark: SparkSession, source: str, kind: str) -> DataFrame:
+    """The records in a folder of CSV files of this kind, or in a Parquet table of any uploads."""
     columns = DELIVERED_COLUMNS[kind]
     if is_parquet(spark, source):
         uploads = read_parquet(spark, source, CSV_UPLOADS).where(F.col("kind") == kind)
-        records = upload_records(spread(uploads), columns)
-    else:
-        records = file_records(file_lines(spark.read, source), columns)
-    accepted, overlong = split_records(records, columns)
-    raw, _ = run_together(
-        spark,
-        lambda: write_parquet(accepted, f"{output}/raw"),
-        lambda: write_parquet(overlong, f"{output}/quarantine"),
+        return upload_records(spread(uploads), columns)
+    return file_records(file_lines(spark.read, source), columns)
+
+
+def run_ingest(spark: SparkSession, source: str, output: str, kind: str = "traffic") -> DataFrame:
+    """Load delivered files into ``records/table=raw``.
+
+    Overlong lines go to ``table=quarantine`` in the same write, so each record is parsed once.
+    """
+    columns, overlong = DELIVERED_COLUMNS[kind], F.col("overlong")
+    records = delivered_records(spark, source, kind).select(
+        "upload_id",
+        *[F.when(~overlong, F.col(name)).alias(name) for name in columns],
+        F.when(overlong, F.col("line")).alias("line"),
+        F.when(overlong, "quarantine").otherwise("raw").alias("table"),
     )
-    return raw
+    stored = write_parquet(records, f"{output}/records", partition_by="table")
+    return stored.where("table = 'raw'").select("upload_id", *columns)
 
 
 def check_uploads(uploads: DataFrame) -> DataFrame:

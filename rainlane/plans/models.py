@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainlane.functions.calendar import year_month
 from rainlane.functions.text import is_word
 from rainlane.operators.columns import with_costly_column
+from rainlane.operators.evaluation import evaluate_risks
 from rainlane.operators.models import (
     Clustering,
     LogisticModel,
     complete_rows,
     least_squares_by_group,
 )
-from rainlane.runtime import small_frame
-from rainlane.schemas import GOLD, TRAFFIC_SILVER, WEATHER_MEASURES, WEATHER_SILVER
+from rainlane.plans.gold import build_gold
+from rainlane.runtime import run_together, small_frame
+from rainlane.schemas import GOLD, MERGED_IDENTITY, TRAFFIC_SILVER, WEATHER_MEASURES, WEATHER_SILVER
 from rainlane.sources.files import read_table, write_parquet
 from rainlane.sources.filesystem import write_report
 
@@ -39,10 +42,10 @@ FIRST_TEST_DAY = 25
 
 def run_accident_model(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Fit the log-odds of an accident per standard deviation of each predictor; save ``model``."""
-    rows = complete_rows(read_table(spark, source, GOLD), [*ACCIDENT_PREDICTORS, "accident_count"])
-    labelled = rows.withColumn("accident", F.col("accident_count") > 0)
+    labelled = _accident_cases(read_table(spark, source, GOLD, output))
     model = LogisticModel.fit(labelled, ACCIDENT_PREDICTORS, "accident", [False, True])
     model.save(f"{output}/model")
+    write_report(spark, output, {"converged": model.converged})
 
     terms = ["intercept", *ACCIDENT_PREDICTORS]
     coefficients = model.weights[1] if len(model.classes) == 2 else [None] * len(terms)
@@ -51,6 +54,31 @@ def run_accident_model(spark: SparkSession, source: str, output: str) -> DataFra
     return small_frame(spark, table, "term string, coefficient double, n_rows bigint")
 
 
+def run_accident_backtest(
+    spark: SparkSession, archive: str, traffic: str, weather: str, output: str
+) -> DataFrame:
+    """Score newer readings with the archive's saved accident ``model``, and judge it by month.
+
+    Writes each reading's risk to ``scores``, and the figures per month and for ``All`` of them to
+    ``evaluation``. Readings with a gap in a predictor or the outcome are not scored.
+    """
+    _, gold = run_together(
+        spark,
+        lambda: run_accident_model(spark, archive, output),
+        lambda: build_gold(
+            read_table(spark, traffic, TRAFFIC_SILVER, output, "traffic"),
+            read_table(spark, weather, WEATHER_SILVER, output, "weather"),
+        ),
+    )
+    risk = LogisticModel.load(spark, f"{output}/model").probability(True).alias("risk")
+    scored = _accident_cases(gold).select(*MERGED_IDENTITY, "accident", risk)
+    period = F.explode(F.array(year_month("date_time"), F.lit("All")))
+    scores = write_parquet(scored, f"{output}/scores").withColumn("period", period)
+    figures = evaluate_risks(scores, "risk", "accident", ["period"])
+    figures = figures.withColumnRenamed("outcome_rate", "accident_rate")
+    return write_parquet(figures, f"{output}/evaluation")
+
+
 def speed_models_by_city(readings: DataFrame) -> DataFrame:
     """Per city, the least-squares effect of rain, wind, visibility and volume on speed."""
     placed, predictors = readings.where("city IS NOT NULL"), list(SPEED_SLOPES)
@@ -69,7 +97,7 @@ def run_level_model(spark: SparkSession, source: str, output: str) -> DataFrame:
         .when(F.dayofmonth("date_time") >= FIRST_TEST_DAY, "test")
         .otherwise("train")
     )
-    traffic = read_table(spark, source, TRAFFIC_SILVER)
+    traffic = read_table(spark, source, TRAFFIC_SILVER, output)
     labelled = with_costly_column(traffic, "label", label).withColumn("split", split)
     training = labelled.where("split = 'train'")
     model = LogisticModel.fit(
@@ -81,13 +109,13 @@ def run_level_model(spark: SparkSession, source: str, output: str) -> DataFrame:
     accuracy = scored.where("split = 'test'").selectExpr(
         "count(1) AS test_rows", "avg(int(predicted = label)) AS test_accuracy"
     )
-    write_report(spark, output, accuracy.first().asDict())
+    write_report(spark, output, {**accuracy.first().asDict(), "converged": model.converged})
     return scored.select("traffic_id", "date_time", "avg_speed_kmh", "label", "split", "predicted")
 
 
 def run_weather_regimes(spark: SparkSession, source: str, output: str, k: int = 5) -> DataFrame:
     """Cluster complete weather readings into regimes, and write the regimes' ``centres``."""
-    readings = complete_rows(read_table(spark, source, WEATHER_SILVER), WEATHER_MEASURES)
+    readings = complete_rows(read_table(spark, source, WEATHER_SILVER, output), WEATHER_MEASURES)
     regimes = Clustering.fit(readings, WEATHER_MEASURES, k)
     centres = small_frame(
         spark,
@@ -95,4 +123,10 @@ def run_weather_regimes(spark: SparkSession, source: str, output: str, k: int =
         "regime int, n_rows bigint, " + ", ".join(f"{name} double" for name in WEATHER_MEASURES),
     )
     write_parquet(centres.coalesce(1), f"{output}/centres")
+    write_report(spark, output, {"converged": regimes.converged})
     return regimes.assign(readings).selectExpr("weather_id", "cluster AS regime", "distance")
+
+
+def _accident_cases(readings: DataFrame) -> DataFrame:
+    complete = complete_rows(readings, [*ACCIDENT_PREDICTORS, "accident_count"])
+    return complete.withColumn("accident", F.col("accident_count") > 0)

@@ -1,34 +1,52 @@
 """Profiling jobs: what is in a table before anyone relies on it."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainlane.functions.calendar import year_month
+from rainlane.functions.names import column
+from rainlane.functions.text import is_digits
 from rainlane.operators import profiling
+from rainlane.operators.cleaning import parse_time_column
 from rainlane.operators.columns import null_missing_tokens, null_non_finite, summarise_columns
 from rainlane.operators.distributions import box_plots
 from rainlane.operators.sketches import quantile_sketches, roll_up_sketches
+from rainlane.plans.ingest import DELIVERED_COLUMNS, delivered_records, split_records
 from rainlane.runtime import run_together, spread
-from rainlane.schemas import GOLD, MERGED_MEASURES, NAMED_ROLES
+from rainlane.schemas import (
+    CATEGORIES,
+    GOLD,
+    MERGED_MEASURES,
+    NAMED_ROLES,
+    TRAFFIC_MEASURES,
+    WEATHER_MEASURES,
+)
 from rainlane.sources.files import is_parquet, read_table, write_parquet
 from rainlane.sources.filesystem import write_report
+from rainlane.sources.snapshots import SnapshotTable
+from rainlane.sources.workspace import checkpointed, stage
 
 # How many equal values, and no other, it takes to call a sensor stuck.
 STUCK_AFTER = 30
 
+# The length of a report's lists of commonest values and of examples.
+TOP_VALUES = 10
 
-def read_dataset(spark: SparkSession, source: str) -> DataFrame:
+
+def read_dataset(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Any flat Parquet or CSV table. In CSV, missing tokens are null and types are inferred."""
-    table = read_table(spark, source)
-    return table if is_parquet(spark, source) else profiling.infer_types(null_missing_tokens(table))
+    table = read_table(spark, source, output=output)
+    if SnapshotTable.is_at(spark, source) or is_parquet(spark, source):
+        return table
+    return profiling.infer_types(null_missing_tokens(table))
 
 
-def labelled_union(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Reports on several tables as one, each row headed by its ``table_name``."""
-    labelled = (df.select(F.lit(name).alias("table_name"), "*") for name, df in tables.items())
+def labelled_union(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
+    """Several reports as one, each row headed by its report's name in the column ``label``."""
+    labelled = (df.select(F.lit(name).alias(label), "*") for name, df in tables.items())
     return reduce(DataFrame.union, labelled)
 
 
@@ -51,16 +69,95 @@ def sensor_health(readings: DataFrame) -> DataFrame:
     return figures.withColumn("status", F.expr(status))
 
 
-def run_raw_profile(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Write the ``profile`` of a raw feed: gaps, variety and commonest value of each column."""
-    raw = null_missing_tokens(spread(read_table(spark, source, multiline=False)))
+def raw_sections(raw: DataFrame) -> dict[str, DataFrame]:
+    """What to know of a raw feed before cleaning it, from one count of its cells.
+
+    The sections are ``top`` (ten commonest values), ``spelling`` (all values of the categories),
+    ``digits`` (whether measures are plain digits) and ``bad_time`` (unreadable times). Each
+    has ``column_name``, ``value``, ``n_cells`` and their ``pct`` of the rows.
+    """
+    counts = checkpointed(profiling.value_frequencies(raw, raw.columns))
+    n_cells = counts.selectExpr("coalesce(sum(n_rows), 0)").first()[0]
+
+    def of_columns(*names: str) -> DataFrame:
+        return counts.where(F.col("column_name").isin(*names))
+
+    commonest = [F.desc("n_rows"), F.asc("value")]
+    answer = F.when(is_digits("value"), "yes").otherwise("no").alias("value")
+    measures = of_columns(*TRAFFIC_MEASURES, *WEATHER_MEASURES)
+    sections = {
+        "top": profiling.top_per_group(counts.dropna(), ["column_name"], commonest, TOP_VALUES),
+        "spelling": of_columns(*CATEGORIES),
+        "digits": measures.groupBy("column_name", answer).agg(F.sum("n_rows").alias("n_rows")),
+        "bad_time": parse_time_column(
+            of_columns("date_time"), "value", "time"
+        ).where("time IS NULL"),
+    }
+    pct = f"try_divide(100 * n_rows, {n_cells // len(raw.columns)}) AS pct"
+    return {
+        name: section.selectExpr("column_name", "value", "n_rows AS n_cells", pct)
+        for name, section in sections.items()
+    }
+
+
+def write_raw_report(raw: DataFrame, output: str, **findings: int) -> dict[str, DataFrame]:
+    """Write and return the ``raw_sections``, and report on rows, gaps and unreadable times."""
+    spark, sections = raw.sparkSession, raw_sections(raw)
+
+    def bad_times() -> dict:
+        if "date_time" not in raw.columns:
+            return {}
+        judged = parse_time_column(
+            raw.withColumn("_time", raw["date_time"].cast("string")), "_time"
+        )
+        examples = judged.where("_time IS NULL").drop("_time").orderBy(*map(column, raw.columns))
+        count, pct = sections["bad_time"].selectExpr("sum(n_cells)", "sum(pct)").first()
+        return {
+            "unreadable_times": count or 0,
+            "unreadable_time_pct": pct or 0.0,
+            "unreadable_time_examples": [row.asDict() for row in examples.take(TOP_VALUES)],
+        }
+
+    audit, gaps, times, *written = run_together(
+        spark,
+        lambda: profiling.table_audit(raw).first().asDict(),
+        lambda: dict(profiling.null_profile(raw).select("column_name", "nulls").collect()),
+        bad_times,
+        *[partial(write_parquet, table, f"{output}/{name}") for name, table in sections.items()],
+    )
+    write_report(spark, output, {**audit, **findings, "nulls": gaps, **times})
+    return dict(zip(sections, written, strict=True))
+
+
+def run_raw_profile(
+    spark: SparkSession, source: str, output: str, brief: bool = False
+) -> DataFrame:
+    """Write the ``profile`` of a raw feed, and unless ``brief`` the ``raw_sections`` beside it."""
+    raw = null_missing_tokens(spread(read_table(spark, source, output=output)))
     profile = profiling.describe_categorical(raw, raw.columns)
-    return _write_with_audit(raw, profile, output, "profile")
+    if brief:
+        return _write_with_audit(raw, profile, output, "profile")
+    write_raw_report(raw, output)
+    return write_parquet(profile, f"{output}/profile")
+
+
+def run_delivery_profile(
+    spark: SparkSession, source: str, output: str, kind: str = "traffic"
+) -> DataFrame:
+    """Write the ``raw_sections`` of a feed's delivered files, and ``quarantine`` long lines."""
+    columns = DELIVERED_COLUMNS[kind]
+    line = F.when(F.col("overlong"), F.col("line")).alias("line")
+    records = delivered_records(spark, source, kind)
+    staged = stage(records.select("upload_id", "overlong", line, *columns))
+    raw, overlong = split_records(staged, columns)
+    n_overlong = write_parquet(overlong, f"{output}/quarantine").count()
+    sections = write_raw_report(raw.drop("upload_id"), output, overlong_records=n_overlong)
+    return labelled_union(sections, "section")
 
 
 def run_overview(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the ``overview`` of any table: type, role, gaps and variety of each column."""
-    table = spread(read_dataset(spark, source))
+    table = spread(read_dataset(spark, source, output))
     overview = profiling.column_summary(table, NAMED_ROLES)
     return _write_with_audit(table, overview, output, "overview")
 
@@ -69,7 +166,7 @@ def run_box_plots(
     spark: SparkSession, source: str, output: str, columns: Sequence[str] = tuple(MERGED_MEASURES)
 ) -> DataFrame:
     """Compute box-plot figures, and write each column's ``outliers`` with their counts."""
-    boxes, outliers = box_plots(read_dataset(spark, source), columns)
+    boxes, outliers = box_plots(read_dataset(spark, source, output), columns)
     write_parquet(outliers, f"{output}/outliers")
     return boxes
 

@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +17,11 @@ from rainlane.operators.columns import null_non_finite
 from rainlane.operators.joins import lookup_join
 from rainlane.operators.profiling import top_per_group
 from rainlane.operators.scenarios import Conditions, Percentiles, Study
+from rainlane.operators.validation import InvalidInput
 from rainlane.runtime import run_together, small_frame
 from rainlane.schemas import GOLD, MERGED_IDENTITY
-from rainlane.sources.files import read_table, write_csv, write_parquet
+from rainlane.sources.csv_tables import write_csv
+from rainlane.sources.files import read_table, write_parquet
 from rainlane.sources.filesystem import write_report
 from rainlane.sources.workspace import checkpointed
 
@@ -26,6 +30,15 @@ TAIL = 10
 CONGESTED_LEVELS = ("High", "Severe")
 OUTCOMES = ("accident", "congestion")
 ITERATIONS, FRACTION = 2000, 0.1
+HISTOGRAM_BINS = 30
+
+
+class Run(NamedTuple):
+    """A standard scenario by its label, with its number of resamples and their share of rows."""
+
+    scenario: str
+    iterations: int = ITERATIONS
+    fraction: float = FRACTION
 
 
 @dataclass(frozen=True)
@@ -103,6 +116,14 @@ def extreme_scenarios(percentiles: Percentiles) -> Conditions:
     return {extreme.label: extreme.test(percentiles) for extreme in EXTREMES}
 
 
+def standard_scenarios(labels: Sequence[str]) -> Callable[[Percentiles], Conditions]:
+    """The standard scenarios with these labels."""
+    known = {extreme.label: extreme for extreme in EXTREMES}
+    if unknown := [label for label in labels if label not in known]:
+        raise InvalidInput(f"{unknown} are not among the standard scenarios {list(known)}")
+    return lambda percentiles: {label: known[label].test(percentiles) for label in labels}
+
+
 def compound_scenarios(percentiles: Percentiles) -> Conditions:
     """Scenarios that combine measures, categories and the clock, next to a baseline."""
     murky = percentiles.below("visibility_m_weather", 10)
@@ -245,14 +266,14 @@ def speed_change_by_weather(readings: DataFrame) -> DataFrame:
 
 def run_threshold_fit(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Fit the scenario thresholds of a merged table and save them as ``thresholds``."""
-    percentiles = fit_thresholds(read_table(spark, source, GOLD))
+    percentiles = fit_thresholds(read_table(spark, source, GOLD, output))
     percentiles.save(f"{output}/thresholds")
     return threshold_table(percentiles)
 
 
 def run_scenario_export(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write every merged row once per scenario it meets, as CSV in ``scenario_rows``."""
-    readings = read_table(spark, source, GOLD)
+    readings = read_table(spark, source, GOLD, output)
     percentiles = fit_thresholds(readings)
     rows = null_non_finite(readings).withColumns(calendar_columns("date_time"))
     labelled = scenarios.label_scenarios(rows, extreme_scenarios(percentiles))
@@ -270,14 +291,57 @@ def run_bootstrap(
     iterations: int = ITERATIONS,
     fraction: float = FRACTION,
     seed: int = DEFAULT_SEED,
+    brief: bool = False,
 ) -> DataFrame:
-    """Bootstrap each scenario's rates into ``summary``, and report scenarios that no draw met."""
-    study = risk_study(read_table(spark, source, GOLD), conditions)
+    """Bootstrap scenarios with shared draws into ``summary``, ``rates`` and ``histograms``.
+
+    Scenarios that no draw met are reported. If ``brief``, only the summary is written.
+    """
+    study = risk_study(read_table(spark, source, GOLD, output), conditions)
     resamples = bootstrap.resample_rows(study, iterations, fraction, seed)
-    drawn = bootstrap.summarise_rates(resamples, OUTCOMES).where("kept > 0")
-    summary = write_parquet(drawn, f"{output}/summary")
-    met = {row.scenario for row in summary.collect()}
-    unmet = [name for name in study.scenarios if name not in met]
     settings = {"iterations": iterations, "fraction": fraction, "seed": seed}
+    return _write_resamples(resamples, list(study.scenarios), output, settings, brief)["summary"]
+
+
+def run_simulation(
+    spark: SparkSession, source: str, output: str, runs: Sequence[Run], seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Bootstrap standard scenarios, each with its own settings, and return their histograms.
+
+    The tables are those of ``run_bootstrap``. The readings are counted once for all runs, and no
+    run's draws depend on the others.
+    """
+    names = [run.scenario for run in runs]
+    if not names or len(set(names)) < len(names):
+        raise InvalidInput("A simulation needs one run for each scenario, and at least one")
+    study = risk_study(read_table(spark, source, GOLD, output), standard_scenarios(names))
+    counts = checkpointed(
+        study.flags().groupBy(*study.scenario_flags, *study.outcome_flags).count()
+    )
+    outcomes = dict(zip(OUTCOMES, map(F.col, study.outcome_flags), strict=True))
+
+    def resample(run: Run, flag: str) -> DataFrame:
+        alone = Study(counts, {run.scenario: F.col(flag)}, outcomes)
+        return bootstrap.resample_rows(alone, run.iterations, run.fraction, seed, weight="count")
+
+    resamples = reduce(DataFrame.union, map(resample, runs, study.scenario_flags))
+    settings = {"runs": [run._asdict() for run in runs], "seed": seed}
+    tables = _write_resamples(resamples, names, output, settings)
+    return tables["histograms"].join(tables["summary"], ["scenario", "outcome"])
+
+
+def _write_resamples(
+    resamples: DataFrame, names: Sequence[str], output: str, settings: dict, brief: bool = False
+) -> dict[str, DataFrame]:
+    spark = resamples.sparkSession
+    resamples = resamples if brief else checkpointed(resamples)
+    tables = {"summary": bootstrap.summarise_rates(resamples, OUTCOMES).where("kept > 0")}
+    if not brief:
+        tables["rates"] = bootstrap.iteration_rates(resamples, OUTCOMES)
+        tables["histograms"] = bootstrap.rate_histograms(resamples, OUTCOMES, HISTOGRAM_BINS)
+    writes = [partial(write_parquet, table, f"{output}/{name}") for name, table in tables.items()]
+    written = dict(zip(tables, run_together(spark, *writes), strict=True))
+    met = {row.scenario for row in written["summary"].collect()}
+    unmet = [name for name in names if name not in met]
     write_report(spark, output, {**settings, "unmet_scenarios": unmet})
-    return summary
+    return written

@@ -16,7 +16,8 @@ from rainlane.operators import corruption, profiling, sampling
 from rainlane.operators.columns import null_missing_tokens
 from rainlane.runtime import run_together
 from rainlane.schemas import TRAFFIC_MEASURES, TRAFFIC_RAW, WEATHER_SILVER
-from rainlane.sources.files import write_csv, write_parquet
+from rainlane.sources.csv_tables import write_csv
+from rainlane.sources.files import write_parquet
 from rainlane.sources.filesystem import write_report
 
 ROWS_PER_TASK = 2_000_000

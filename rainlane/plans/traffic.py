@@ -22,7 +22,8 @@ from rainlane.operators.statistics import Statistics
 from rainlane.operators.validation import require_columns
 from rainlane.runtime import JVM_CASE_MAPPING, run_together, session_settings, spread
 from rainlane.schemas import NUMBER, TRAFFIC_MEASURES, TRAFFIC_RAW, TRAFFIC_SILVER, retyped
-from rainlane.sources.files import read_table, write_csv, write_parquet
+from rainlane.sources.csv_tables import write_csv
+from rainlane.sources.files import read_table, write_parquet
 from rainlane.sources.workspace import checkpointed, stage
 
 # Spellings of the congestion level that the legacy rules know. "Medium" and "High" are absent.
@@ -82,9 +83,9 @@ LEGACY_RULES = TrafficRules(
 )
 
 
-def read_raw_feed(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
-    """A raw feed from Parquet, or from CSV files with a header and one record per line."""
-    feed = read_table(spark, source, multiline=False)
+def read_raw_feed(spark: SparkSession, source: str, schema: StructType, output: str) -> DataFrame:
+    """A raw feed from Parquet or CSV. Broken CSV records are set aside under ``output``."""
+    feed = read_table(spark, source, schema, output)
     require_columns(feed, source, schema.names)
     return feed.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()})" for f in schema])
 
@@ -170,7 +171,7 @@ def run_traffic_cleaning(
     csv: bool = False,
 ) -> DataFrame:
     """Clean a raw traffic feed into ``silver`` and ``statistics``, and if asked ``silver_csv``."""
-    raw = spread(read_raw_feed(spark, source, TRAFFIC_RAW))
+    raw = spread(read_raw_feed(spark, source, TRAFFIC_RAW, output))
     cleaned, fitted = clean_traffic(raw, rules, ["city"] if by_city else [])
     silver, _ = run_together(
         spark,
@@ -184,7 +185,7 @@ def run_traffic_cleaning(
 
 def run_cleaning_report(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Show what the cleaner would fit and change in each measure, and save its ``statistics``."""
-    text = spread(read_raw_feed(spark, source, TRAFFIC_RAW).select(TRAFFIC_MEASURES))
+    text = spread(read_raw_feed(spark, source, TRAFFIC_RAW, output).select(TRAFFIC_MEASURES))
     numbers = stage(cleaning.coerce_columns(text, TRAFFIC_MEASURES))
     usable = numbers.withColumn("avg_speed_kmh", null_out_of_range("avg_speed_kmh", low=0))
     fitted = fit_fill_and_fences(usable, TRAFFIC_MEASURES)

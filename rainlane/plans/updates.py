@@ -1,7 +1,8 @@
 """Applying late and corrected traffic readings to stored silver and gold tables.
 
 The version of a reading is its delivery's ``received_at``, then its ``delivery_id``. The version
-applied to each reading is stored, so batches may come in any order and may come twice.
+applied to each reading is stored, so batches may come in any order and may come twice. Stored
+files are sorted by id, so that a batch finds its readings without scanning the others.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rainlane.functions.calendar import round_to_hour, year_month
-from rainlane.operators.joins import lookup_join
+from rainlane.operators.joins import lookup_join, total_bytes
+from rainlane.operators.pruning import covering_ranges
 from rainlane.plans.gold import build_gold, merge_readings
 from rainlane.runtime import run_together
 from rainlane.schemas import (
@@ -32,10 +34,18 @@ VERSION = "struct(received_at, delivery_id)"
 STORED_SILVER = table_schema(TRAFFIC_UPDATES, origin=TEXT)
 APPLIED_VERSIONS = table_schema(traffic_id=LONG, received_at=TIME, delivery_id=LONG)
 
+# Applied versions are stored in ranges of this many consecutive ids.
+IDS_PER_PARTITION = 1 << 24
+
 
 def monthly_table(spark: SparkSession, path: str, schema: StructType) -> SnapshotTable:
     """A stored table of readings, partitioned by the month of ``date_time``."""
-    return SnapshotTable(spark, path, schema, year_month("date_time"))
+    return SnapshotTable(spark, path, schema, year_month("date_time"), order="traffic_id")
+
+
+def id_range(width: int) -> Column:
+    """The partition of ``width`` consecutive ids that a reading is in."""
+    return F.expr(f"traffic_id DIV {int(width)}")
 
 
 def newest_versions(updates: DataFrame, *figures: Column) -> DataFrame:
@@ -73,7 +83,8 @@ class SilverStore:
 
     def _replace(self, updates: DataFrame) -> None:
         newest = stage(newest_versions(updates))
-        stored = _by_ids(self.silver.read(), newest, "semi").groupBy("traffic_id").agg(
+        ids = _Ids(newest)
+        stored = ids.found_in(self.silver.read()).groupBy("traffic_id").agg(
             F.expr(f"max({VERSION}) AS applied"),
             F.expr("bool_or(origin != 'inserted') AS known"),
             F.collect_set(self.silver.partition).alias("months"),
@@ -84,7 +95,7 @@ class SilverStore:
         involved = F.array_append(F.coalesce("months", F.array()), self.silver.partition)
         months = [row[0] for row in winners.select(F.explode(involved)).distinct().collect()]
         if months:
-            others = _by_ids(self.silver.read(months), winners, "anti")
+            others = ids.removed_from(self.silver.read(months), winners)
             self.silver.commit(others.unionByName(winners.select(others.columns)), months)
 
     def _set_aside(self, updates: DataFrame) -> None:
@@ -103,7 +114,9 @@ class GoldStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.gold = monthly_table(spark, f"{root}/gold", GOLD)
-        self.versions = SnapshotTable(spark, f"{root}/versions", APPLIED_VERSIONS)
+        self.versions = SnapshotTable(
+            spark, f"{root}/versions", APPLIED_VERSIONS, id_range(IDS_PER_PARTITION), "traffic_id"
+        )
 
     def initialise(self, traffic: DataFrame, weather: DataFrame) -> None:
         """Build and store the first table, unless there is one."""
@@ -112,9 +125,8 @@ class GoldStore:
 
     def refresh(self, updates: DataFrame, weather: DataFrame) -> None:
         """Pair corrected readings anew, rewriting only the months that gain or lose rows."""
-        history = self.versions.read()
-        if self.versions.version:
-            history = _by_ids(history, updates.select("traffic_id").distinct(), "semi")
+        ids = _Ids(updates)
+        history = ids.found_in(self.versions.read(self.versions.partitions_of(updates)))
         applied = history.groupBy("traffic_id").agg(F.expr(f"max({VERSION}) AS applied"))
         winners = stage(_newer(newest_versions(updates), applied))
         hour = round_to_hour("date_time")
@@ -128,9 +140,9 @@ class GoldStore:
         gained, losing = run_together(
             self.gold.spark,
             lambda: merge_readings(winners.select(TRAFFIC_SILVER.names), nearby),
-            lambda: self.gold.partitions_of(_by_ids(self.gold.read(), winners, "semi")),
+            lambda: self.gold.partitions_of(ids.found_in(self.gold.read(), winners)),
         )
-        others = _by_ids(self.gold.read(losing), winners, "anti")
+        others = ids.removed_from(self.gold.read(losing), winners)
         self.gold.commit(others.unionByName(gained), losing)
         self.versions.commit(winners)
 
@@ -161,5 +173,22 @@ def _newer(newest: DataFrame, applied: DataFrame) -> DataFrame:
     return compared.where(f"applied IS NULL OR {VERSION} > applied")
 
 
-def _by_ids(stored: DataFrame, deliveries: DataFrame, how: str) -> DataFrame:
-    return lookup_join(stored, deliveries.select("traffic_id"), ["traffic_id"], how)
+class _Ids:
+    """The ids of a batch, measured once for all the lookups of them or of ``some`` of them."""
+
+    def __init__(self, batch: DataFrame):
+        self._ids = batch.select("traffic_id").dropna()
+        self._bytes, self._near = run_together(
+            batch.sparkSession,
+            lambda: self._ids.select(total_bytes()).first()[0],
+            lambda: covering_ranges(self._ids, "traffic_id"),
+        )
+
+    def found_in(self, stored: DataFrame, some: DataFrame | None = None) -> DataFrame:
+        """The stored rows with these ids. Their ranges are pushed into the scan."""
+        ids = self._ids.distinct() if some is None else some.select("traffic_id")
+        return lookup_join(stored.where(self._near), ids, ["traffic_id"], "semi", self._bytes)
+
+    def removed_from(self, stored: DataFrame, some: DataFrame) -> DataFrame:
+        """The stored rows without these ids."""
+        return lookup_join(stored, some.select("traffic_id"), ["traffic_id"], "anti", self._bytes)

@@ -58,7 +58,7 @@ def clean_weather(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def run_weather_cleaning(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Clean a raw weather feed into ``silver``; rows without a time go to ``quarantine``."""
-    cleaned, untimed = clean_weather(spread(read_raw_feed(spark, source, WEATHER_RAW)))
+    cleaned, untimed = clean_weather(spread(read_raw_feed(spark, source, WEATHER_RAW, output)))
     silver, _ = run_together(
         spark,
         lambda: write_parquet(cleaned.to(WEATHER_SILVER), f"{output}/silver"),

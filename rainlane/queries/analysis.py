@@ -80,6 +80,13 @@ def accident_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.run_accident_model(spark, _archive(data_dir), scratch_folder(spark, "model"))
 
 
+def accident_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how well the archive's accident model predicts the silver tables' merge."""
+    traffic, weather = (table_path(data_dir, name) for name in ("traffic_silver", "weather_silver"))
+    output = scratch_folder(spark, "backtest")
+    return models.run_accident_backtest(spark, _archive(data_dir), traffic, weather, output)
+
+
 def speed_models_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rain, wind, visibility and volume change the speed in each city."""
     return models.speed_models_by_city(_readings(spark, data_dir))

@@ -2,16 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainlane.functions.calendar import calendar_columns
 from rainlane.operators import distributions, profiling
-from rainlane.plans import profiles
-from rainlane.plans.dashboard import weekday_hour_volume
-from rainlane.runtime import spread
-from rainlane.schemas import MERGED_MEASURES
+from rainlane.plans import dashboard, profiles
+from rainlane.schemas import CATEGORIES, MERGED_MEASURES
 from rainlane.sources.catalog import load_table, table_path
 from rainlane.sources.workspace import scratch_folder
 
-CATEGORIES = ("city", "area", "congestion_level", "road_condition", "season", "weather_condition")
-
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of every measure."""
@@ -30,13 +27,12 @@ def nested_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum, mean and median of every measure by hour, day, month and year."""
-    readings = spread(_readings(spark, data_dir))
-    return distributions.time_rollup(readings, "date_time", MERGED_MEASURES)
+    return distributions.time_rollup(_readings(spark, data_dir), "date_time", MERGED_MEASURES)
 
 
 def weekday_hour_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean vehicle count with a row per weekday and a column per hour."""
-    return weekday_hour_volume(_readings(spark, data_dir))
+    return dashboard.weekday_hour_volume(_readings(spark, data_dir))
 
 
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +57,11 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.run_speed_quantiles(spark, table_path(data_dir, "merged_readings"), output)
 
 
+def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of all category pairs, rollups and the heat map, by the archive's calendar columns."""
+    table = _readings(spark, data_dir).withColumns(calendar_columns("date_time")).drop("date_time")
+    return dashboard.grouped_charts(dashboard.write_charts(table, scratch_folder(spark, "charts")))
+
+
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "merged_readings")

@@ -1,6 +1,8 @@
 """DuckDB statements of the results in ``charts``."""
 
-from rainlane.queries.shared_sql import FINITE_READINGS, quantile, stacked
+from itertools import combinations
+
+from rainlane.queries.shared_sql import FINITE_READINGS, calendar, quantile, stacked
 from rainlane.schemas import MERGED_MEASURES
 
 CATEGORIES = ["city", "area", "congestion_level", "road_condition", "season", "weather_condition"]
@@ -85,3 +87,23 @@ BOX_STATS = f"""
         greatest(max(value) FILTER (value <= hi), q3) AS whisker_high,
         count(*) FILTER (value < lo) AS outliers_low, count(*) FILTER (value > hi) AS outliers_high
     FROM cells JOIN boxes USING (column_name) GROUP BY column_name, q1, median, q3"""
+
+_CHART_CATEGORIES = sorted([*CATEGORIES, "day_of_week", "is_weekend"])
+_PAIRS = " UNION ALL ".join(
+    f"SELECT '{a}' AS a, {a}::VARCHAR AS x, '{b}' AS b, {b}::VARCHAR AS y FROM charted"
+    for a, b in combinations(_CHART_CATEGORIES, 2)
+)
+_FIGURES = f"count(value), coalesce(sum(value), 0), avg(value), {quantile('value', 0.5)}"
+DASHBOARD_TABLES = f"""
+    WITH charted AS (SELECT *, {calendar("date_time")} FROM {FINITE_READINGS})
+    SELECT 'nested' AS chart, a AS column_a, x AS value_a, b AS column_b, y AS value_b,
+        count(*) AS n, NULL::DOUBLE AS total, NULL::DOUBLE AS mean, NULL::DOUBLE AS median
+    FROM ({_PAIRS}) WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY a, x, b, y
+    UNION ALL
+    SELECT 'rollup', 'hour', hour::VARCHAR, column_name, NULL, {_FIGURES}
+    FROM ({stacked("charted", [*MERGED_MEASURES, "is_rush_hour"], "hour,")})
+    WHERE hour IS NOT NULL GROUP BY hour, column_name
+    UNION ALL
+    SELECT 'heatmap', 'day_of_week', day_of_week, 'hour', hour::VARCHAR, {_FIGURES}
+    FROM (SELECT *, vehicle_count AS value FROM charted)
+    WHERE hour IS NOT NULL GROUP BY day_of_week, hour"""

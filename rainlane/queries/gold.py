@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rainlane.functions.calendar import calendar_columns, round_to_hour, season
 from rainlane.functions.timestamps import epoch_seconds
-from rainlane.plans import gold, updates
+from rainlane.plans import delivered_gold, gold, updates
 from rainlane.sources.catalog import load_table, table_path
 from rainlane.sources.workspace import scratch_folder
 
@@ -18,6 +18,12 @@ def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.run_merge(spark, traffic, weather, scratch_folder(spark, "gold"))
 
 
+def merge_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold straight from the uploaded CSV files of both feeds."""
+    uploads, output = table_path(data_dir, "csv_uploads"), scratch_folder(spark, "gold")
+    return delivered_gold.run_delivered_merge(spark, uploads, uploads, output)
+
+
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The join hour, weekday, weekend, rush hour and season of every traffic reading."""
     traffic = load_table(spark, data_dir, "traffic_silver")

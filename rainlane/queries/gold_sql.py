@@ -1,7 +1,47 @@
 """DuckDB statements of the results in ``gold``."""
 
-from rainlane.queries.shared_sql import calendar, each, finite, gold, nearest_hour, season
-from rainlane.schemas import MERGED_MEASURES
+from pyspark.sql.types import StructType
+
+from rainlane.queries.ingest_sql import ingested
+from rainlane.queries.shared_sql import (
+    calendar,
+    each,
+    finite,
+    gold,
+    nearest_hour,
+    number,
+    season,
+    trimmed,
+    with_parsed_times,
+)
+from rainlane.schemas import MERGED_MEASURES, TRAFFIC_SILVER, WEATHER_SILVER, measures
+
+_STRICT_ISO = (
+    r"^(\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)"
+    r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?$"
+)
+
+
+def _delivered(kind: str, schema: StructType) -> str:
+    """Common table expressions that end in ``kind``: its typed records with a time and a city."""
+    key, written = f"{kind}_id", f"regexp_extract({trimmed('date_time')}, '{_STRICT_ISO}', 1)"
+    exact = f"TRY_CAST({trimmed(key)} AS DECIMAL(38, 18))"
+    return f"""
+        {kind}_text AS MATERIALIZED ({ingested(kind, schema.names)}),
+        {kind}_typed AS MATERIALIZED (
+            SELECT * REPLACE ({each(measures(schema), number)},
+                CASE WHEN {number(key)} IS NOT NULL AND {exact} = trunc({exact})
+                    THEN TRY_CAST({exact} AS BIGINT) END AS {key},
+                if(date_time LIKE '%/%', day_first, TRY_CAST({written} AS TIMESTAMP)) AS date_time)
+            FROM {with_parsed_times(f"{kind}_text")}),
+        {kind} AS (
+            SELECT {", ".join(schema.names)} FROM {kind}_typed
+            WHERE city IS NOT NULL AND year(date_time) BETWEEN 1678 AND 2261)"""
+
+
+MERGE_CSV_UPLOADS = f"""
+    WITH {_delivered("traffic", TRAFFIC_SILVER)}, {_delivered("weather", WEATHER_SILVER)}
+    {gold("traffic", "weather")}"""
 
 BUILD_GOLD = gold("traffic_silver", "weather_silver")
 FINITE_GOLD = f"(SELECT * REPLACE ({each(MERGED_MEASURES, finite)}) FROM ({BUILD_GOLD}))"

@@ -6,7 +6,7 @@ from rainlane.plans import ingest
 from rainlane.runtime import spread
 from rainlane.schemas import TRAFFIC_SILVER
 from rainlane.sources.catalog import load_table, table_path
-from rainlane.sources.files import read_csv, write_csv
+from rainlane.sources.csv_tables import read_csv, write_csv
 from rainlane.sources.workspace import scratch_folder
 
 

@@ -1,5 +1,7 @@
 """Queries that audit and preview the tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from rainlane.functions.randomness import Dice
 from rainlane.operators import profiling, sampling
 from rainlane.operators.columns import null_missing_tokens
 from rainlane.plans import profiles
-from rainlane.runtime import spread
+from rainlane.runtime import run_together, spread
 from rainlane.schemas import TRAFFIC_MEASURES, TRAFFIC_RAW
 from rainlane.sources.catalog import load_table, table_path
 from rainlane.sources.workspace import scratch_folder
@@ -20,7 +22,17 @@ RAW_CATEGORIES = ("congestion_level", "road_condition", "area", "city")
 def profile_raw_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, variety and commonest value of every raw traffic column."""
     output = scratch_folder(spark, "profile")
-    return profiles.run_raw_profile(spark, table_path(data_dir, "traffic_raw"), output)
+    return profiles.run_raw_profile(spark, table_path(data_dir, "traffic_raw"), output, brief=True)
+
+
+def profile_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commonest values, spellings, digit counts and unreadable times in each feed's uploads."""
+    source, output = table_path(data_dir, "csv_uploads"), scratch_folder(spark, "profile")
+    jobs = {
+        kind: partial(profiles.run_delivery_profile, spark, source, f"{output}/{kind}", kind)
+        for kind in ("traffic", "weather")
+    }
+    return profiles.labelled_union(dict(zip(jobs, run_together(spark, *jobs.values()))), "feed")
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from collections.abc import Sequence
 
+from pyspark.sql.types import StructType
+
+from rainlane.queries.ingest_sql import ingested
 from rainlane.queries.shared_sql import (
     FINITE_READINGS,
     each,
@@ -11,10 +14,13 @@ from rainlane.queries.shared_sql import (
     with_parsed_times,
 )
 from rainlane.schemas import (
+    CATEGORIES,
     MERGED_MEASURES,
     MERGED_READINGS,
     TRAFFIC_MEASURES,
     TRAFFIC_RAW,
+    TRAFFIC_SILVER,
+    WEATHER_SILVER,
     measures,
 )
 from rainlane.sources.catalog import TABLES
@@ -140,3 +146,26 @@ PREVIEW_HEAD_TAIL = """
     FROM ((SELECT 'head' AS side, * FROM weather_silver ORDER BY date_time, weather_id LIMIT 5)
         UNION ALL
         (SELECT 'tail', * FROM weather_silver ORDER BY date_time DESC, weather_id DESC LIMIT 5))"""
+
+
+def _upload_profile(kind: str, schema: StructType) -> str:
+    return f"""(
+        WITH feed AS MATERIALIZED ({ingested(kind, schema.names)}),
+        cells AS ({stacked("feed", schema.names)}),
+        counts AS (SELECT column_name, value, count(*) AS n_cells FROM cells GROUP BY ALL),
+        sections AS (
+            SELECT 'top' AS section, * FROM counts WHERE value IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY n_cells DESC, value) <= 10
+            UNION ALL SELECT 'spelling', * FROM counts WHERE column_name IN {CATEGORIES}
+            UNION ALL SELECT 'digits', column_name,
+                if(regexp_full_match(value, '[0-9]+'), 'yes', 'no'), count(*)
+            FROM cells WHERE column_name IN {tuple(measures(schema))} GROUP BY ALL
+            UNION ALL SELECT 'bad_time', 'date_time', date_time, count(*)
+            FROM {with_parsed_times("feed")} GROUP BY date_time HAVING count(day_first) = 0)
+        SELECT '{kind}' AS feed, *, 100 * n_cells / (SELECT count(*) FROM feed) AS pct
+        FROM sections)"""
+
+
+PROFILE_UPLOADS = f"""
+    {_upload_profile("traffic", TRAFFIC_SILVER)} UNION ALL
+    {_upload_profile("weather", WEATHER_SILVER)}"""

@@ -10,8 +10,12 @@ from rainlane.plans.gold import merge_readings
 from rainlane.sources.catalog import load_table, table_path
 from rainlane.sources.workspace import checkpointed, scratch_folder, stage
 
-HISTOGRAM_BINS = 30
 GROUPED_ITERATIONS = 500
+SIMULATION_RUNS = (
+    risk.Run("Heavy rain", 5000, 0.5),
+    risk.Run("Strong winds", 3500, 0.25),
+    risk.Run("Low visibility", 1000, 0.05),
+)
 
 
 def raw_to_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +100,14 @@ def speed_change_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, maximum and deviation of each scenario's rates over 2,000 resamples."""
-    return risk.run_bootstrap(spark, _archive(data_dir), scratch_folder(spark, "bootstrap"))
+    output = scratch_folder(spark, "bootstrap")
+    return risk.run_bootstrap(spark, _archive(data_dir), output, brief=True)
+
+
+def simulate_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms and summaries of three scenarios' rates, each resampled with its own settings."""
+    output = scratch_folder(spark, "simulation")
+    return risk.run_simulation(spark, _archive(data_dir), output, SIMULATION_RUNS)
 
 
 def bootstrap_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +120,7 @@ def bootstrap_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of each scenario's resampled congestion rates, in 30 bins."""
     rates = checkpointed(bootstrap_rates(spark, data_dir))
-    bins = grouped_histograms(rates, "congestion_rate", ["scenario"], HISTOGRAM_BINS)
+    bins = grouped_histograms(rates, "congestion_rate", ["scenario"], risk.HISTOGRAM_BINS)
     return bins.withColumnRenamed("n_values", "iterations")
 
 

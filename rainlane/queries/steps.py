@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rainlane.functions import timestamps
-from rainlane.operators import cleaning, distributions, profiling, validation
+from rainlane.operators import cleaning, distributions, join_times, profiling
 from rainlane.operators.factors import FactorModel
 from rainlane.plans import ingest, traffic, weather
 from rainlane.plans.factors import VARIABLES
-from rainlane.queries.charts import CATEGORIES
 from rainlane.runtime import spread
-from rainlane.schemas import MERGED_MEASURES, TRAFFIC_MEASURES
+from rainlane.schemas import CATEGORIES, MERGED_MEASURES, TRAFFIC_MEASURES
 from rainlane.sources.catalog import load_table, table_path
+from rainlane.sources.files import read_parquet
 from rainlane.sources.workspace import scratch_folder, stage
 
 
@@ -21,10 +21,10 @@ def ingest_weather_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_join_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the merge checks in each of its inputs: time type, rows and invalid times."""
-    names = ("traffic_silver", "weather_silver", "traffic_updates")
-    tables = {name: load_table(spark, data_dir, name) for name in names}
-    return validation.time_report(tables, "date_time")
+    """Whether the merge would accept each table as it is, and how many invalid times it finds."""
+    names = ("traffic_raw", "weather_raw", "traffic_silver", "weather_silver", "traffic_updates")
+    tables = {name: read_parquet(spark, table_path(data_dir, name)) for name in names}
+    return join_times.join_report(tables, "date_time")
 
 
 def repair_timestamp_text(spark: SparkSession, data_dir: str) -> DataFrame:

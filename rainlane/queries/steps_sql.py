@@ -1,5 +1,6 @@
 """DuckDB statements of the results in ``steps``."""
 
+from rainlane.functions.timestamps import LOOSE_ISO
 from rainlane.queries.charts_sql import BOXES, CATEGORIES
 from rainlane.queries.cleaning_sql import CLAMPED_TRAFFIC, FENCES, PARSED_WEATHER, level, road
 from rainlane.queries.ingest_sql import ingested
@@ -10,6 +11,7 @@ from rainlane.queries.shared_sql import (
     present,
     quantile,
     stacked,
+    trimmed,
     with_parsed_times,
     with_repaired_times,
 )
@@ -17,12 +19,26 @@ from rainlane.schemas import TRAFFIC_MEASURES, WEATHER_DELIVERED, WEATHER_MEASUR
 
 INGEST_WEATHER_CSV = ingested("weather", WEATHER_DELIVERED.names)
 
+_WRITTEN = f"TRY_CAST(regexp_extract({trimmed('date_time')}, '^{LOOSE_ISO}$', 1) AS TIMESTAMP)"
+_JOIN_TIMES = {
+    "string": f"""CASE WHEN date_time LIKE '%/%' THEN day_first
+        WHEN year({_WRITTEN}) BETWEEN 1678 AND 2261 THEN {_WRITTEN} END""",
+    "timestamp_ntz": "date_time",
+}
 VALIDATE_JOIN_INPUTS = " UNION ALL ".join(
-    f"""SELECT '{table}' AS table_name, 'timestamp_ntz' AS time_type, count(*) AS n_rows,
-        count(*) - count(date_time) AS invalid_times FROM {table}"""
-    for table in ("traffic_silver", "weather_silver", "traffic_updates")
+    f"""SELECT '{table}' AS table_name, '{kind}' AS time_type, count(*) AS n_rows,
+        count(*) - count({_JOIN_TIMES[kind]}) AS invalid_times, invalid_times = 0 AS passed
+    FROM {with_parsed_times(table) if kind == "string" else table}"""
+    for kind, tables in [
+        ("string", ("traffic_raw", "weather_raw")),
+        ("timestamp_ntz", ("traffic_silver", "weather_silver", "traffic_updates")),
+    ]
+    for table in tables
 )
 
+DEDUPE = """
+    SELECT min(traffic_id) AS traffic_id, * EXCLUDE (traffic_id) FROM traffic_silver GROUP BY ALL"""
+
 REPAIR_TIMESTAMP_TEXT = f"""
     SELECT traffic_id, date_time, repaired FROM {with_repaired_times("traffic_raw")}"""
 

@@ -51,7 +51,8 @@ def stream_apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _target(spark: SparkSession) -> Target:
-    return Target(spark, scratch_folder(spark, "stream"))
+    """Partitioned by month, as each of a backfill's few batches spans several months."""
+    return Target(spark, scratch_folder(spark, "stream"), daily=False)
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str) -> Feed:

@@ -1,5 +1,6 @@
 """Session set-up and small helpers for running Spark actions."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,6 +30,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and setting in use: the caller's value, then those of the open blocks.
+_setting_stacks: dict[tuple[SparkSession, str], list[str]] = {}
+_settings_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "rainlane", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -44,17 +49,22 @@ def build_session(
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then restore the caller's.
 
-    Settings that already have the value are left alone, so blocks may nest or overlap.
+    Blocks may nest or overlap, also from several threads: a setting is restored by the last one.
     """
-    current = {name: spark.conf.get(name) for name in settings}
-    earlier = {name: value for name, value in current.items() if value != settings[name]}
-    for name in earlier:
-        spark.conf.set(name, settings[name])
+    with _settings_lock:
+        for name, value in settings.items():
+            _setting_stacks.setdefault((spark, name), [spark.conf.get(name)]).append(value)
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
+        with _settings_lock:
+            for name, value in settings.items():
+                original, *wanted = _setting_stacks.pop((spark, name))
+                wanted.remove(value)
+                spark.conf.set(name, wanted[-1] if wanted else original)
+                if wanted:
+                    _setting_stacks[spark, name] = [original, *wanted]
 
 
 @contextmanager
@@ -93,6 +103,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, which costs no job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle; used to size salts and buckets."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

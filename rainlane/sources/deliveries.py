@@ -2,8 +2,9 @@
 
 Spark's CSV source applies one column order to all files and cannot tell a short record from a
 full one. Delivered files reorder, drop and add columns, so they are read as *records*: one row
-per line, with its ``upload_id``, the ``line`` itself, its still quoted ``fields``, whether it is
-``overlong`` (has more fields than its header), and the cells of the columns asked for.
+per line, with its ``upload_id`` and ``file``, the ``line`` itself, its still quoted ``fields``,
+whether it is ``overlong`` (has more fields than its header), and for the columns asked for their
+``positions`` in the header (-1 if absent) and their cells.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from rainlane.functions.names import quoted, sql_text
-from rainlane.functions.text import WHITE_SPACE
+from rainlane.functions.text import CSV_FIELD, WHITE_SPACE
 from rainlane.operators.columns import null_missing_tokens, with_costly_column
 from rainlane.operators.joins import lookup_join
 from rainlane.runtime import shuffle_partitions
@@ -26,7 +27,8 @@ _LINES_PER_PORTION = 2_000
 # A byte order mark and blank lines ahead of the header.
 _PREAMBLE = r"\A\x{FEFF}?+(?:[ \t\r]*+(?:\n|\z))*+"
 _HAS_CONTENT = r"[^ \t\r]"
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+
+_FILE_COLUMNS = ("upload_id", "file", "positions")
 
 
 def upload_headers(uploads: DataFrame) -> DataFrame:
@@ -44,11 +46,12 @@ def upload_records(
     Small files are parsed where they are read. Only the lines of large ones are shuffled.
     """
     body = F.split(F.regexp_replace("content", _PREAMBLE, ""), "\n")
-    files = _with_layout(upload_headers(uploads), columns)
+    name = F.col("file_name") if "file_name" in uploads.columns else F.lit(None).cast("string")
+    files = _with_layout(upload_headers(uploads), columns).withColumn("file", name)
     is_large = F.octet_length("content") > large_file_bytes
     small, large = (
         files.where(size)
-        .select("upload_id", "width", "positions", F.posexplode(body).alias("number", "line"))
+        .select(*_FILE_COLUMNS, "width", F.posexplode(body).alias("number", "line"))
         .where("number > 0")
         for size in (~is_large, is_large)
     )
@@ -59,31 +62,44 @@ def upload_records(
 
 def file_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The lines of a folder's files, as a batch or a stream. Large files are read in parallel."""
-    text = reader.option("lineSep", "\n").text(folder)
+    text = reader.options(lineSep="\n", recursiveFileLookup=True).text(folder)
     return text.selectExpr(
         "_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS line"
     )
 
 
-def file_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records of a batch of ``file_lines``.
+def file_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per file in a batch of ``file_lines``: where its header stands, and its layout.
 
-    A file named like ``17.csv`` has that ``upload_id``; any other has a hash of its path.
+    A file named like ``17.csv``, or in a folder ``upload_id=17``, has that ``upload_id``; any other
+    has a hash of its path.
     """
-    number = F.regexp_extract("file", r"/(-?[0-9]++)\.csv\z", 1).try_cast("bigint")
-    placed = lines.withColumn("place", F.struct("block", F.monotonically_increasing_id()))
+    numbers = (
+        F.regexp_extract("file", pattern, 1).try_cast("bigint")
+        for pattern in (r"/(-?[0-9]++)\.csv\z", r"/upload_id=(-?[0-9]++)/[^/]++\z")
+    )
     first_lines = (
-        placed.where(F.col("line").rlike(_HAS_CONTENT))
+        _placed(lines)
+        .where(F.col("line").rlike(_HAS_CONTENT))
         .groupBy("file")
         .agg(F.min(F.struct("place", "line")).alias("first"))
     )
     headers = first_lines.select(
         "file",
-        F.coalesce(number, F.xxhash64("file")).alias("upload_id"),
+        F.coalesce(*numbers, F.xxhash64("file")).alias("upload_id"),
         F.col("first.place").alias("header_place"),
         _header_names("first.line").alias("header"),
     )
-    joined = lookup_join(placed, checkpointed(_with_layout(headers, columns)), ["file"])
+    return _with_layout(headers, columns)
+
+
+def file_records(
+    lines: DataFrame, columns: Sequence[str], headers: DataFrame | None = None
+) -> DataFrame:
+    """The records of a batch of ``file_lines``. A stream passes its cached ``file_headers``."""
+    if headers is None:
+        headers = checkpointed(file_headers(lines, columns))
+    joined = lookup_join(_placed(lines), headers, ["file"])
     return _records(joined.where("place != header_place"), columns)
 
 
@@ -94,12 +110,16 @@ def record_cells(records: DataFrame) -> DataFrame:
     return null_missing_tokens(cells)
 
 
+def _placed(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("place", F.struct("block", F.monotonically_increasing_id()))
+
+
 def _without_return(line: str) -> str:
     return rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
 
 
 def _fields(line: str) -> str:
-    with_quotes = f"regexp_extract_all({line} || ',', {sql_text(_FIELD)}, 1)"
+    with_quotes = f"regexp_extract_all({line} || ',', {sql_text(CSV_FIELD)}, 1)"
     return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
 
 
@@ -123,7 +143,7 @@ def _with_layout(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = [quoted(name) for name in columns]
-    kept = ["upload_id", "line", "fields", "overlong"]
+    kept = [*_FILE_COLUMNS, "line", "fields", "overlong"]
     filled = lines.where(F.col("line").rlike(_HAS_CONTENT))
     ended = filled.withColumn("line", F.expr(_without_return("line")))
     cells = (

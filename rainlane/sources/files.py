@@ -1,26 +1,18 @@
-"""Parquet and CSV tables."""
+"""Parquet tables, and reading a table in whichever format it has."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from rainlane.functions.calendar import year_month
 from rainlane.functions.text import WHITE_SPACE
 from rainlane.runtime import COMPILABLE_METHODS, session_settings
-from rainlane.schemas import LONG, NUMBER, TEXT, retyped
+from rainlane.sources.csv_tables import load_csv
+from rainlane.sources.filesystem import first_file
 from rainlane.sources.snapshots import SnapshotTable
 
-# RFC 4180 quoting, with white space and microseconds kept.
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
-# A CSV file that may hold quoted line breaks is read by one task, so written files stay small.
-_CSV_ROWS_PER_FILE = 1_000_000
+# By default a task sorts all its rows so as to have one partition's file open at a time.
+_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 def trim_headers(df: DataFrame) -> DataFrame:
@@ -34,71 +26,47 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True
-) -> DataFrame:
-    """CSV files that share one header, with trimmed column names.
-
-    Columns take their type from the ``schema`` column of the same name, in any order; others
-    are text. A file with another header, or a cell that does not fit its type, stops the read.
-    If all columns are text, short records are padded and surplus fields are ignored.
-    Without ``multiline`` a cell may hold no line break, and large files are read in parallel.
-    """
-    options = {**_CSV_DIALECT, "multiLine": multiline}
-    types = {field.name: field.dataType for field in schema or ()}
-    fields = [
-        StructField(name, types.get(name.strip(WHITE_SPACE), TEXT))
-        for name in spark.read.options(**options).csv(path).columns
-    ]
-    typed = any(field.dataType != TEXT for field in fields)
-    options.update(enforceSchema=False, mode="FAILFAST" if typed else "PERMISSIVE")
-    return trim_headers(spark.read.options(**options).schema(StructType(fields)).csv(path))
-
-
 def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether ``path``, or the files under it, are named as Parquet."""
-    if path.rstrip("/").endswith(".parquet"):
-        return True
-    files = spark.read.option("recursiveFileLookup", True).text(path).inputFiles()
-    return any(file.endswith(".parquet") for file in files)
+    """Whether ``path``, or the first file under it, is named as Parquet."""
+    return path.rstrip("/").endswith(".parquet") or first_file(spark, path).endswith(".parquet")
 
 
 def read_table(
-    spark: SparkSession, path: str, csv_schema: StructType | None = None, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    csv_schema: StructType | None = None,
+    output: str | None = None,
+    label: str = "source",
 ) -> DataFrame:
     """A Parquet, CSV or snapshot table with the columns its files have, under trimmed names.
 
-    Some writers keep ids with gaps as doubles, such as ``9495.0``. A bigint column of
-    ``csv_schema`` that starts with such a value is read as a double.
+    CSV is parsed once. A job passes its ``output`` folder, in which broken CSV records are set
+    aside and counted under ``rejected/<label>``; without one they raise ``InvalidInput``.
     """
     if SnapshotTable.is_at(spark, path):
         return SnapshotTable(spark, path).read()
     if is_parquet(spark, path):
         return trim_headers(read_parquet(spark, path))
-    text = read_csv(spark, path, multiline=multiline)
-    if csv_schema is None:
-        return text
-    ids = [field.name for field in csv_schema if field.dataType == LONG]
-    firsts = {name: text.select(name).dropna().first() for name in ids if name in text.columns}
-    doubles = {name: NUMBER for name, first in firsts.items() if first and "." in first[0]}
-    return read_csv(spark, path, retyped(csv_schema, **doubles), multiline)
-
-
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return what was written."""
-    with session_settings(df.sparkSession, COMPILABLE_METHODS):
-        df.write.mode("overwrite").parquet(path)
-    return read_parquet(df.sparkSession, path, df.schema)
+    return load_csv(spark, path, csv_schema, output and f"{output}/rejected/{label}")
+
+
+def file_summary(spark: SparkSession, path: str) -> dict[str, int]:
+    """The number of ``files`` under ``path``, and a ``digest`` of their names, sizes and times."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    digest = "coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0) AS digest"
+    return listing.selectExpr("count(1) AS files", digest).first().asDict()
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the CSV folder at ``path``. Only an empty string is lost: it reads back as null."""
-    df.write.mode("overwrite").options(
-        **_CSV_DIALECT,
-        emptyValue="",
-        timestampNTZFormat=_CSV_TIME_FORMAT,
-        maxRecordsPerFile=_CSV_ROWS_PER_FILE,
-    ).csv(path)
+def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace the Parquet table at ``path`` and return what was written.
+
+    ``partition_by`` names a column with a few values, whose files are written side by side.
+    """
+    with session_settings(
+        df.sparkSession, COMPILABLE_METHODS | (_UNSORTED if partition_by else {})
+    ):
+        df.write.mode("overwrite").parquet(path, partitionBy=partition_by)
+    return read_parquet(df.sparkSession, path, df.schema)
 
 
 def write_by_month(df: DataFrame, path: str, time: str, keep_others: bool = False) -> DataFrame:

@@ -36,6 +36,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def first_file(spark: SparkSession, path: str) -> str:
+    """The name of one visible file at or under ``path``, which may be a pattern; empty if none."""
+    system, location = _resolve(spark, path)
+    for match in system.globStatus(location) or ():
+        files = system.listFiles(match.getPath(), True)
+        while files.hasNext():
+            if not (name := files.next().getPath().getName()).startswith((".", "_")):
+                return name
+    return ""
+
+
 class OwnFolder:
     """A new, uniquely named folder. These are the only folders that the library ever removes."""
 

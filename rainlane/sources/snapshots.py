@@ -6,6 +6,8 @@ Readers follow the newest list, so they see the table before a change or after i
 A table has one writer at a time.
 """
 
+import time
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +17,8 @@ from pyspark.sql.types import StructType
 from rainlane.runtime import small_frame
 from rainlane.sources.filesystem import OwnFolder, exists, list_names, publish_json, read_json
 
-# A writer removes a folder of its own once it has been out of use for this many changes.
-KEPT_VERSIONS = 20
+# How long a folder stays after it has been replaced, so that readers that began earlier can end.
+RETENTION_HOURS = 24.0
 
 # The only partition of a table that is not partitioned.
 _WHOLE = "all"
@@ -26,7 +28,9 @@ class SnapshotTable:
     """The table at ``path``.
 
     A writer gives its ``schema`` and a ``partition`` that maps a row to one of few values, such
-    as its month. A reader of an existing table needs neither.
+    as its month. A reader of an existing table needs neither. Files are sorted by the column
+    ``order``, so that a filter on it skips most of their pages. A writer removes a folder of its
+    own once that has been out of use for ``retention_hours``.
     """
 
     def __init__(
@@ -35,21 +39,25 @@ class SnapshotTable:
         path: str,
         schema: StructType | None = None,
         partition: Column | None = None,
+        order: str | None = None,
+        retention_hours: float = RETENTION_HOURS,
     ):
         self.spark = spark
         self.path = path
         self.partition = F.lit(_WHOLE) if partition is None else partition.cast("string")
         self._clustering = [] if partition is None else [F.col("part")]
-        commits = list_names(spark, f"{path}/commits")
+        self._order = ["part", order] if order else ["part"]
+        self._retention_seconds = 3600 * retention_hours
+        version = _newest_version(spark, path)
         empty = {"version": 0, "batch": -1, "latest": None, "folders": {}}
-        self._current = read_json(spark, f"{path}/commits/{commits[-1]}") if commits else empty
-        self._last_used: dict[OwnFolder, int] = {}
+        self._current = read_json(spark, _commit_file(path, version)) if version else empty
+        self._unused_since: dict[OwnFolder, float | None] = {}
         self.schema = schema or StructType.fromJson(self._current["schema"])
 
     @staticmethod
     def is_at(spark: SparkSession, path: str) -> bool:
         """Whether ``path`` holds such a table."""
-        return exists(spark, f"{path}/commits/{1:08d}.json")
+        return exists(spark, _commit_file(path, 1))
 
     @property
     def version(self) -> int:
@@ -94,6 +102,7 @@ class SnapshotTable:
         (
             rows.select(*self.schema.names, self.partition.alias("part"))
             .hint("rebalance", *self._clustering)
+            .sortWithinPartitions(*self._order)
             .write.mode("append")
             .partitionBy("part")
             .parquet(folder.path)
@@ -109,9 +118,9 @@ class SnapshotTable:
             "folders": folders,
             "schema": self.schema.jsonValue(),
         }
-        publish_json(self.spark, f"{self.path}/commits/{version:08d}.json", snapshot)
+        publish_json(self.spark, _commit_file(self.path, version), snapshot)
         self._current = snapshot
-        self._last_used[folder] = version
+        self._unused_since[folder] = None
         self._remove_unused()
 
     def merge(
@@ -134,9 +143,25 @@ class SnapshotTable:
 
     def _remove_unused(self) -> None:
         in_use = {name for names in self.folders.values() for name in names}
-        for folder, version in list(self._last_used.items()):
-            if folder.name in in_use:
-                self._last_used[folder] = self.version
-            elif self.version - version > KEPT_VERSIONS:
+        now = time.monotonic()
+        for folder in [folder for folder in self._unused_since if folder.name not in in_use]:
+            self._unused_since[folder] = since = self._unused_since[folder] or now
+            if now - since >= self._retention_seconds:
                 folder.remove()
-                del self._last_used[folder]
+                del self._unused_since[folder]
+
+
+def _commit_file(path: str, version: int) -> str:
+    return f"{path}/commits/{version:08d}.json"
+
+
+def _newest_version(spark: SparkSession, path: str) -> int:
+    """Versions have no gaps, so the newest is found by bisection instead of listing them all."""
+
+    def is_absent(version: int) -> bool:
+        return not exists(spark, _commit_file(path, version))
+
+    limit = 1
+    while not is_absent(limit):
+        limit *= 2
+    return bisect_left(range(1, limit), True, key=is_absent)

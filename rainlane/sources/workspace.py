@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainlane.sources.files import write_parquet
+from rainlane.runtime import COMPILABLE_METHODS, session_settings
 from rainlane.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -35,7 +35,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def stage(df: DataFrame) -> DataFrame:
     """Compute a large table once into scratch Parquet; later passes read only their columns."""
-    return write_parquet(df, f"{scratch_folder(df.sparkSession, 'stage')}/rows")
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark, 'stage')}/rows"
+    with session_settings(spark, COMPILABLE_METHODS):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

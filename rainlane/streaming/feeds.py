@@ -14,7 +14,7 @@ from rainlane.functions.names import column
 from rainlane.operators.statistics import Statistics
 from rainlane.runtime import COMPILABLE_METHODS, JVM_CASE_MAPPING, session_settings
 from rainlane.sources.filesystem import exists, is_complete, publish_json, read_json
-from rainlane.sources.snapshots import SnapshotTable
+from rainlane.sources.snapshots import RETENTION_HOURS, SnapshotTable
 
 log = logging.getLogger(__name__)
 
@@ -35,15 +35,24 @@ class Feed:
     """A folder in which files arrive, and how many of them make one micro-batch.
 
     A file is read once, so it must appear whole: write it elsewhere, then move it in.
+
+    No file is skipped for its old time stamp, so a job remembers the name of every file that it
+    has read, at about 200 bytes each. Spark can move finished files to an ``archive`` folder
+    outside the feed, which keeps the listing short, and lets a new target start without them.
     """
 
     folder: str
     files_per_batch: int = 1000
+    archive: str | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        """A stream reader that, unlike Spark's default, skips no file for its old time stamp."""
-        reader = spark.readStream.option("maxFileAge", "36500d")
-        return reader.option("maxFilesPerTrigger", self.files_per_batch)
+        """A stream reader for the folder's files."""
+        reader = spark.readStream.options(
+            maxFileAge="36500d", maxFilesPerTrigger=self.files_per_batch
+        )
+        if self.archive:
+            reader = reader.options(cleanSource="archive", sourceArchiveDir=self.archive)
+        return reader
 
     def parquet(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The folder's Parquet files as a stream."""
@@ -57,24 +66,34 @@ class Target:
     Attributes:
         every: An interval such as ``"5 minutes"`` at which to look for new files until the job
             is stopped. Without it the job returns once everything that has arrived is applied.
-        daily: Partition by day instead of by month, so that a batch of a large feed reads less.
-            This cannot be changed once the job has run.
+        daily: Partition by day, so that a batch reads and rewrites only its own days. Months suit
+            a backfill whose batches each span many days.
+        ids_per_partition: The width of the id ranges in which corrected readings are stored. Ids
+            are expected to be dense. Neither this nor ``daily`` can change once the job has run.
+        retention_hours: How long replaced files stay, for the sake of readers that are under way.
     """
 
     spark: SparkSession
     folder: str
     every: str | None = None
-    daily: bool = False
+    daily: bool = True
+    ids_per_partition: int = 1 << 16
+    retention_hours: float = RETENTION_HOURS
 
     def period(self, time: Column | str) -> Column:
         """The partition of a time. Later periods sort after earlier ones."""
         return column(time).cast("date").cast("string") if self.daily else year_month(time)
 
     def table(
-        self, name: str, schema: StructType, partition: Column | None = None
+        self,
+        name: str,
+        schema: StructType,
+        partition: Column | None = None,
+        order: str | None = None,
     ) -> SnapshotTable:
         """One of the job's stored tables."""
-        table = SnapshotTable(self.spark, f"{self.folder}/{name}", schema, partition)
+        path = f"{self.folder}/{name}"
+        table = SnapshotTable(self.spark, path, schema, partition, order, self.retention_hours)
         if table.version and not exists(self.spark, f"{self.folder}/progress"):
             raise ValueError(f"{self.folder} has lost its progress; new batches would be skipped")
         return table
@@ -102,7 +121,8 @@ class Target:
                 query.stop()
 
     def _check_layout(self) -> None:
-        path, layout = f"{self.folder}/layout.json", {"daily": self.daily}
+        path = f"{self.folder}/layout.json"
+        layout = {"daily": self.daily, "ids_per_partition": self.ids_per_partition}
         if not exists(self.spark, path):
             publish_json(self.spark, path, layout)
         elif (stored := read_json(self.spark, path)) != layout:

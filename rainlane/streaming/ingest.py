@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainlane.operators.cleaning import fit_fences
+from rainlane.operators.pruning import covering_ranges
 from rainlane.operators.statistics import Statistics
 from rainlane.plans.ingest import DELIVERED_COLUMNS, split_records
 from rainlane.plans.traffic import FENCE_MULTIPLE, measure_repairs, parse_traffic
 from rainlane.runtime import cached, run_together, spread
 from rainlane.schemas import LONG, TEXT, TRAFFIC_MEASURES, TRAFFIC_RAW, TRAFFIC_SILVER, table_schema
-from rainlane.sources.deliveries import file_lines, file_records
+from rainlane.sources.deliveries import file_headers, file_lines, file_records
 from rainlane.sources.files import read_table
 from rainlane.sources.snapshots import SnapshotTable
 from rainlane.streaming.feeds import Feed, Target
@@ -27,8 +28,8 @@ def stream_csv_ingest(target: Target, source: Feed, kind: str = "weather") -> Da
     quarantine = target.table("quarantine", OVERLONG_LINES)
 
     def load(lines: DataFrame, batch: int) -> None:
-        with cached(lines):
-            accepted, overlong = split_records(file_records(lines, columns), columns)
+        with cached(lines), cached(file_headers(lines, columns)) as headers:
+            accepted, overlong = split_records(file_records(lines, columns, headers), columns)
             run_together(
                 spark,
                 lambda: raw.commit(accepted, batch=batch),
@@ -51,7 +52,7 @@ def stream_traffic_cleaning(target: Target, source: Feed, history: str) -> DataF
         return fit_fences(past, TRAFFIC_MEASURES, FENCE_MULTIPLE)
 
     fitted = target.frozen("statistics", Statistics, fit)
-    silver = target.table("silver", TRAFFIC_SILVER, target.period("date_time"))
+    silver = target.table("silver", TRAFFIC_SILVER, target.period("date_time"), "date_time")
     quarantine = target.table("quarantine", TRAFFIC_RAW)
     rejected = F.when(F.isnull("date_time"), F.col("rejected"))
     repairs = measure_repairs(fitted)
@@ -74,14 +75,14 @@ def stream_traffic_cleaning(target: Target, source: Feed, history: str) -> DataF
 def _unseen(rows: DataFrame, table: SnapshotTable) -> DataFrame:
     """The distinct ``rows`` that the table lacks.
 
-    A copy lies in the partition of its original, so only those are searched. For a small batch
-    they are cut down to its hashes as they are read, which spares shuffling them.
+    A copy has the time of its original, so only the batch's partitions and times are searched. For
+    a small batch they are cut down to its hashes as they are read, which spares shuffling them.
     """
     partitions = table.partitions_of(rows)
     if not partitions:
         return rows.distinct()
     code = F.xxhash64(*rows.columns).alias("code")
-    stored = table.read(partitions).select("*", code)
+    stored = table.read(partitions).where(covering_ranges(rows, "date_time")).select("*", code)
     if rows.count() <= BROADCAST_HASHES:
         stored = stored.join(F.broadcast(rows.select(code)), "code", "semi")
     both = rows.unionByName(stored, allowMissingColumns=True)

@@ -5,6 +5,8 @@ A batch's new pairs are its traffic with all weather so far, plus earlier traffi
 weather. Every pair is thus formed exactly once, in the batch that brings its later half.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from rainlane.functions.calendar import round_to_hour
+from rainlane.functions.timestamps import epoch_seconds
 from rainlane.operators.columns import null_non_finite
-from rainlane.operators.joins import join_on
+from rainlane.operators.joins import join_on, lookup_join
+from rainlane.operators.pruning import covering_ranges
 from rainlane.operators.scenarios import Percentiles, Study, rate_columns, scenario_counts
 from rainlane.operators.temporal import MERGE_KEY
 from rainlane.plans import risk
 from rainlane.plans.gold import merge_readings
-from rainlane.runtime import run_together
+from rainlane.runtime import cached, run_together
 from rainlane.schemas import GOLD, LONG, NUMBER, TEXT, TRAFFIC_SILVER, WEATHER_SILVER, table_schema
 from rainlane.sources.files import read_table
 from rainlane.sources.snapshots import SnapshotTable
@@ -34,6 +38,11 @@ DAILY_RISK = table_schema(
     congestion_rows=LONG,
 )
 
+_KEYS = ["city", MERGE_KEY]
+
+# The join hour in epoch seconds. Unlike a zone-free timestamp, Parquet can skip pages by it.
+_SECOND = "merge_second"
+
 
 def stream_merge(target: Target, traffic: Feed, weather: Feed) -> DataFrame:
     """Append to ``gold`` every pair of arriving readings with the same city and nearest hour."""
@@ -41,15 +50,14 @@ def stream_merge(target: Target, traffic: Feed, weather: Feed) -> DataFrame:
     arriving = _side_by_side(
         traffic.parquet(spark, TRAFFIC_SILVER), weather.parquet(spark, WEATHER_SILVER)
     )
-    hour = round_to_hour(F.coalesce("traffic.date_time", "weather.date_time"))
-    arrivals = target.table("arrivals", arriving.schema, target.period(hour))
+    arrivals = target.table("arrivals", arriving.schema, target.period(MERGE_KEY), _SECOND)
     gold = target.table("gold", GOLD, target.period("date_time"))
 
     def pair(readings: DataFrame, batch: int) -> None:
         arrivals.commit(readings, batch=batch)
-        merges = [partial(merge_readings, *sides) for sides in _unpaired_sides(arrivals)]
-        fresh, late = run_together(spark, *merges)
-        gold.commit(fresh.union(late), batch=batch)
+        with _unpaired_sides(arrivals) as sides:
+            fresh, late = run_together(spark, *[partial(merge_readings, *two) for two in sides])
+            gold.commit(fresh.union(late), batch=batch)
 
     target.follow(arriving, pair)
     return gold.read()
@@ -62,8 +70,9 @@ def stream_daily_risk(target: Target, traffic: Feed, weather: Feed, archive: str
     city and hour, and the product of two counts is a number of pairs.
     """
     flagged = _flagged_feeds(target.spark, traffic, weather, frozen_thresholds(target, archive))
-    hour = F.coalesce(f"traffic.{MERGE_KEY}", f"weather.{MERGE_KEY}")
-    arrivals = target.table("arrivals", _counted(flagged).schema, target.period(hour))
+    arrivals = target.table(
+        "arrivals", _counted(flagged).schema, target.period(MERGE_KEY), _SECOND
+    )
     daily = target.table("daily_risk", DAILY_RISK)
     scenarios = {extreme.label: F.col(extreme.flag) for extreme in risk.EXTREMES}
     outcomes = {outcome: F.col(outcome) for outcome in risk.OUTCOMES}
@@ -74,10 +83,12 @@ def stream_daily_risk(target: Target, traffic: Feed, weather: Feed, archive: str
 
     def add_pairs(readings: DataFrame, batch: int) -> None:
         arrivals.commit(_counted(readings), batch=batch)
-        fresh, late = (join_on(*sides, ["city", MERGE_KEY]) for sides in _unpaired_sides(arrivals))
-        pairs = fresh.union(late).withColumn("pairs", F.expr("traffic_rows * weather_rows"))
-        gained = scenario_counts(Study(pairs, scenarios, outcomes), ["day"], weight="pairs")
-        daily.merge(gained.where("n_rows > 0"), totals, batch)
+        with _unpaired_sides(arrivals) as sides:
+            fresh, late = (join_on(*two, _KEYS) for two in sides)
+            pairs = fresh.union(late).withColumn("pairs", F.expr("traffic_rows * weather_rows"))
+            gained = scenario_counts(Study(pairs, scenarios, outcomes), ["day"], weight="pairs")
+            with cached(gained.where("n_rows > 0")) as counts:
+                daily.merge(counts, totals, batch)
 
     target.follow(flagged, add_pairs)
     return daily.read().drop("accident_rows", "congestion_rows")
@@ -98,24 +109,36 @@ def live_weather(spark: SparkSession, weather: Feed) -> DataFrame:
     return finite.withColumnRenamed("visibility_m", "visibility_m_weather")
 
 
-def _unpaired_sides(arrivals: SnapshotTable) -> list[tuple[DataFrame, DataFrame]]:
-    """The two sets of traffic and weather whose pairs are new with the latest batch."""
-    new, old = arrivals.read_latest()
+@contextmanager
+def _unpaired_sides(arrivals: SnapshotTable) -> Iterator[list[tuple[DataFrame, DataFrame]]]:
+    """The two sets of traffic and weather whose pairs are new with the latest batch.
+
+    Earlier arrivals are read once, and only those of the batch's own cities and hours are kept.
+    """
+    new, stored = arrivals.read_latest()
+    near = stored.where(covering_ranges(new, _SECOND))
 
     def side(readings: DataFrame, name: str) -> DataFrame:
         return readings.where(f"side = '{name}'").select(f"{name}.*")
 
-    return [
-        (side(new, "traffic"), side(new.union(old), "weather")),
-        (side(old, "traffic"), side(new, "weather")),
-    ]
+    with cached(lookup_join(near, new.select(_KEYS).distinct(), _KEYS, "semi")) as old:
+        yield [
+            (side(new, "traffic"), side(new.union(old), "weather")),
+            (side(old, "traffic"), side(new, "weather")),
+        ]
 
 
 def _side_by_side(traffic: DataFrame, weather: DataFrame) -> DataFrame:
-    """One stream whose rows hold the struct, ``traffic`` or ``weather``, that ``side`` names."""
-    roads = traffic.selectExpr("'traffic' AS side", "struct(*) AS traffic")
-    skies = weather.selectExpr("'weather' AS side", "struct(*) AS weather")
-    return roads.unionByName(skies, allowMissingColumns=True)
+    """One stream of join keys and the struct, ``traffic`` or ``weather``, that ``side`` names."""
+
+    def wrapped(feed: DataFrame, side: str) -> DataFrame:
+        hour = F.col(MERGE_KEY) if MERGE_KEY in feed.columns else round_to_hour("date_time")
+        whole = F.struct("*").alias(side)
+        return feed.select(F.lit(side).alias("side"), "city", hour.alias(MERGE_KEY), whole)
+
+    roads, skies = wrapped(traffic, "traffic"), wrapped(weather, "weather")
+    both = roads.unionByName(skies, allowMissingColumns=True)
+    return both.withColumn(_SECOND, epoch_seconds(MERGE_KEY).cast("bigint"))
 
 
 def _flagged_feeds(
@@ -138,4 +161,6 @@ def _counted(flagged: DataFrame) -> DataFrame:
     """Equal rows as one, whose struct has their number as ``traffic_rows`` or ``weather_rows``."""
     sides, count = ("traffic", "weather"), F.col("count")
     counted = {side: F.col(side).withField(f"{side}_rows", count) for side in sides}
-    return flagged.groupBy("side", *sides).count().withColumns(counted).drop("count")
+    return flagged.groupBy(
+        "side", *_KEYS, _SECOND, *sides
+    ).count().withColumns(counted).drop("count")

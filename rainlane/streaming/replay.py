@@ -1,17 +1,12 @@
 """Backfills: sending stored history through a streaming job as if it had just arrived."""
 
 import math
-import os
-import uuid
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rainlane.sources.files import read_parquet
+from rainlane.runtime import spread
+from rainlane.sources.files import file_summary, read_parquet
 from rainlane.sources.workspace import scratch_folder
 from rainlane.streaming.feeds import Feed
 
@@ -25,32 +20,17 @@ def replay_table(
 
     A table with enough files is streamed where it lies; only a smaller one is split into a copy.
     """
-    table = read_parquet(spark, path, schema)
-    if len(table.inputFiles()) < max(batches, 2):
-        path = f"{scratch_folder(spark, 'replay')}/feed"
+    files = file_summary(spark, path)["files"]
+    if files < max(batches, 2):
+        table, path = read_parquet(spark, path, schema), f"{scratch_folder(spark, 'replay')}/feed"
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        table = read_parquet(spark, path, schema)
-    return Feed(path, math.ceil(len(table.inputFiles()) / batches))
+        files = file_summary(spark, path)["files"]
+    return Feed(path, math.ceil(files / batches))
 
 
 def replay_uploads(uploads: DataFrame, batches: int = BATCHES) -> Feed:
-    """A feed that delivers each stored upload as the file ``<upload_id>.csv``.
-
-    Executors write the files. Each appears through a rename, so a retried task does no harm.
-    """
-    folder = scratch_folder(uploads.sparkSession, "replay")
-    location = folder if ":" in folder else os.path.abspath(folder)
-
-    def deliver(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(location)
-        for chunk in chunks:
-            for upload_id, content in zip(chunk["upload_id"], chunk["content"], strict=True):
-                draft = f"{root}/_draft-{uuid.uuid4().hex}"
-                with system.open_output_stream(draft) as file:
-                    file.write(content.as_buffer())
-                system.move(draft, f"{root}/{upload_id}.csv")
-            yield pa.record_batch({"files": [chunk.num_rows]})
-
-    contents = uploads.selectExpr("upload_id", "coalesce(content, '') AS content")
-    files = contents.mapInArrow(deliver, "files bigint").agg(F.sum("files")).first()[0]
-    return Feed(folder, math.ceil((files or 1) / batches))
+    """A feed that delivers each stored upload as the one file of a folder ``upload_id=<id>``."""
+    folder = f"{scratch_folder(uploads.sparkSession, 'replay')}/feed"
+    contents = spread(uploads.selectExpr("upload_id", "coalesce(content, '') AS content"))
+    contents.write.partitionBy("upload_id").option("maxRecordsPerFile", 1).text(folder)
+    return Feed(folder, math.ceil(max(uploads.count(), 1) / batches))

@@ -8,7 +8,7 @@ from rainlane.functions.names import sql_text
 from rainlane.operators.columns import null_non_finite
 from rainlane.operators.temporal import merge_spans
 from rainlane.plans.risk import WEATHER_EXTREMES
-from rainlane.plans.updates import newest_versions
+from rainlane.plans.updates import id_range, newest_versions
 from rainlane.runtime import cached, run_together
 from rainlane.schemas import LONG, NUMBER, TEXT, TIME, TRAFFIC_SILVER, TRAFFIC_UPDATES, table_schema
 from rainlane.streaming.feeds import Feed, Target
@@ -33,9 +33,6 @@ SEEN_DELIVERIES = table_schema(delivery_id=LONG, received_at=TIME)
 
 EPISODE_GAP_MINUTES = 120
 
-# Ids are bucketed in runs, so that corrections to recent readings touch few buckets.
-ID_RUN, ID_BUCKETS = 1 << 20, 1024
-
 
 def stream_hourly_traffic(target: Target, source: Feed) -> DataFrame:
     """Keep ``hourly`` totals per city and area current as silver traffic arrives."""
@@ -54,12 +51,16 @@ def stream_hourly_traffic(target: Target, source: Feed) -> DataFrame:
     def totals(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(*sums).withColumn("mean_speed_kmh", mean_speed)
 
+    def add(rows: DataFrame, batch: int) -> None:
+        with cached(totals(rows)) as gained:
+            hourly.merge(gained, totals, batch)
+
     stream = (
         null_non_finite(source.parquet(target.spark, TRAFFIC_SILVER))
         .withColumns({"hour_start": floor_to_hour("date_time"), **parts})
         .select(*keys, *parts)
     )
-    target.follow(stream, lambda rows, batch: hourly.merge(rows, totals, batch))
+    target.follow(stream, add)
     return hourly.read().drop("speed_total", "speed_rows")
 
 
@@ -110,8 +111,7 @@ def stream_updates(target: Target, source: Feed) -> DataFrame:
     A redelivery is found in the period of its ``received_at`` among the deliveries already seen.
     Those are committed last, so a replayed batch still counts each of its deliveries once.
     """
-    bucket = F.expr(f"pmod(traffic_id DIV {ID_RUN}, {ID_BUCKETS})")
-    current = target.table("current", CURRENT_READINGS, bucket)
+    current = target.table("current", CURRENT_READINGS, id_range(target.ids_per_partition))
     seen = target.table("seen", SEEN_DELIVERIES, target.period("received_at"))
     quarantine = target.table("quarantine", TRAFFIC_UPDATES)
 

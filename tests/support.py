@@ -1,8 +1,8 @@
 """Building small tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from io import StringIO
 from pathlib import Path
@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import Phase, settings
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -79,6 +79,20 @@ def plan_of(df: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def counted_rows(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Gives, once the block ends, the rows that its stages ``read`` from and have ``written``."""
+    context, rows = spark.sparkContext._jsc.sc(), {"read": 0, "written": 0}
+    first_job = context.dagScheduler().numTotalJobs()
+    yield rows
+    context.listenerBus().waitUntilEmpty()
+    tracker, jobs = spark.sparkContext.statusTracker(), context.dagScheduler().numTotalJobs()
+    for number in {n for job in range(first_job, jobs) for n in tracker.getJobInfo(job).stageIds}:
+        stage = context.statusStore().lastStageAttempt(number)
+        rows["read"] += stage.inputRecords()
+        rows["written"] += stage.outputRecords()
+
+
 def assert_same_rows(actual: DataFrame | Sequence[tuple], expected: Iterable[Sequence]) -> None:
     """Equal as bags of rows, with doubles compared to nine digits."""
     found = rows_of(actual) if isinstance(actual, DataFrame) else actual

@@ -9,7 +9,7 @@ from rainlane.operators.statistics import Statistics
 from rainlane.operators.validation import InvalidInput
 from rainlane.plans import ingest, traffic, weather
 from rainlane.sources.catalog import table_path
-from rainlane.sources.files import read_csv
+from rainlane.sources.csv_tables import read_csv
 from tests.support import assert_same_rows, at, rows_of, write_tables
 
 RAW_CSV = """traffic_id,date_time,city,area,vehicle_count,avg_speed_kmh,accident_count,\

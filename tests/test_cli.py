@@ -1,9 +1,14 @@
-"""The command line, from generated feeds to analyses."""
+"""The command line, from generated feeds to analyses. The small CSV files are made up."""
 
 import inspect
+import shlex
+
+import pytest
 
 from rainlane.cli import build_parser, main
+from rainlane.schemas import TRAFFIC_RAW
 from rainlane.sources.filesystem import read_report
+from tests.support import assert_same_rows
 
 
 def test_every_command_passes_only_options_that_its_job_takes():
@@ -14,14 +19,17 @@ def test_every_command_passes_only_options_that_its_job_takes():
         assert command.format_help()
 
 
-def test_generated_csv_feeds_run_through_to_risk_and_factors(spark, tmp_path, capsys):
-    def run(line):
-        return main([word.replace("@", f"{tmp_path}/") for word in line.split()])
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a command line in which ``@`` stands for a scratch folder."""
+    return lambda line: main([word.replace("@", f"{tmp_path}/") for word in shlex.split(line)])
+
 
+def test_generated_csv_feeds_run_through_to_risk_and_factors(spark, run, tmp_path, capsys):
     assert run("generate-traffic --rows 2000 @t") == run("generate-weather --rows 2000 @w") == 0
     assert run("clean-traffic --legacy --csv @t/feed_csv @t") == 0
     assert run("clean-weather @w/feed_csv @w") == 0
-    assert run("merge @t/silver_csv @w/silver @gold") == 0
+    assert run("merge --legacy-ids @t/silver_csv @w/silver @gold") == 0
     assert read_report(spark, f"{tmp_path}/gold")["rows"] > 300
     assert run("factors @gold/gold_csv @factors --factors 2") == 0
     assert run("bootstrap @gold/gold_csv @risk --scenario Drizzle rain_mm<1 --iterations 9") == 0
@@ -29,6 +37,57 @@ def test_generated_csv_feeds_run_through_to_risk_and_factors(spark, tmp_path, ca
     assert "factor_2" in printed and "Drizzle" in printed
     assert run("merge @t/feed @w/silver @refused") == 1
 
+    assert run("bootstrap @gold/gold_csv @rain --standard 'Heavy rain' --iterations 40") == 0
+    rates, bins = (
+        spark.read.parquet(f"{tmp_path}/rain/{name}") for name in ("rates", "histograms")
+    )
+    counted = bins.groupBy("scenario", "outcome").sum("iterations").drop("outcome")
+    assert_same_rows(counted, [("Heavy rain", rates.count())] * 2)
+    assert run("simulate @gold/gold @hail --run Hail 10 0.5") == 1
+
+
+def test_an_overlong_record_reaches_neither_silver_nor_the_profile(spark, run, tmp_path):
+    lines = [
+        ",".join(TRAFFIC_RAW.names),
+        "1,2024-01-01 10:00,A,North,200,50.5,0,Low,Dry,900",
+        "2,2024-01-01 11:00,A,North, East,210,45,0,Low,Dry,800",
+        "3,soon,A,N/A,many,40,0,low,Dry,900",
+    ]
+    (tmp_path / "raw.csv").write_text("\n".join(lines))
+    assert run("clean-traffic @raw.csv @clean") == run("profile @raw.csv @profile") == 0
+    silver = spark.read.parquet(f"{tmp_path}/clean/silver")
+    assert_same_rows(silver.select("traffic_id", "accident_count"), [(1, 0.0), (3, 0.0)])
+    for job in ("clean", "profile"):
+        assert read_report(spark, f"{tmp_path}/{job}/rejected/source")["rejected_records"] == 1
+
+    def section(name, column):
+        table = spark.read.parquet(f"{tmp_path}/profile/{name}")
+        return table.where(table.column_name == column).drop("column_name")
+
+    assert_same_rows(section("top", "city"), [("A", 2, 100.0)])
+    assert_same_rows(section("spelling", "area"), [("North", 1, 50.0), (None, 1, 50.0)])
+    assert_same_rows(section("digits", "avg_speed_kmh"), [("yes", 1, 50.0), ("no", 1, 50.0)])
+    assert_same_rows(section("bad_time", "date_time"), [("soon", 1, 50.0)])
+    (example,) = read_report(spark, f"{tmp_path}/profile")["unreadable_time_examples"]
+    assert example["traffic_id"] == "3"
+
+
+def test_dashboard_uses_a_tables_own_time_parts(spark, run, tmp_path):
+    lines = ["day_of_week,hour,road,vehicle_count", "Mon,8,a,10", "Mon,8,a,40", "Tue,9,N/A,N/A"]
+    (tmp_path / "parts.csv").write_text("\n".join(lines))
+    assert run("dashboard @parts.csv @out") == 0
+    busy, idle = (2, 50.0, 25.0, 25.0), (0, 0.0, None, None)
+    expected = {
+        "nested": [("day_of_week", "Mon", "road", "a", 2, None, None, None)],
+        "rollup": [("hour", h, "vehicle_count", None, *f) for h, f in [("8", busy), ("9", idle)]],
+        "heatmap": [
+            ("day_of_week", "Mon", "hour", "8", *busy), ("day_of_week", "Tue", "hour", "9", *idle)
+        ],
+    }
+    for name, rows in expected.items():
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/out/{name}"), rows)
+    assert list(read_report(spark, f"{tmp_path}/out")["skipped"]) == ["time_rollup"]
+
 
 def test_a_query_feeds_a_stream_whose_table_feeds_a_batch_job(spark, tiny_dir, tmp_path):
     feed, output = str(tmp_path / "feed"), str(tmp_path / "out")

@@ -184,6 +184,7 @@ def test_stability_matches_the_spread_over_fresh_samples(spark):
     assert wide("std_loading") == pytest.approx(np.std(fresh, axis=0), rel=0.4)
     assert wide("stable")[PLANTED != 0].all() and wide("stable")[PLANTED == 0].mean() < 0.25
     assert (wide("retained_share") == 1).all() and (wide("more_factors_share") == 0).all()
+    assert (wide("resamples") == 200).all() and (wide("unconverged") == 0).all()
 
 
 def test_alignment_undoes_swaps_and_flips():

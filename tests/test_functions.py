@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rainlane.functions import calendar, numeric, text, timestamps
 from rainlane.operators.cleaning import parse_time_column
-from rainlane.runtime import small_frame
+from rainlane.runtime import session_settings, small_frame
 from tests.support import at, few_large_examples, rows_of
 
 
@@ -32,6 +32,30 @@ def test_trim_and_title_case_agree_with_python(spark, words):
     assert evaluate(spark, "string", words, text.title_case("x")) == [w.title() for w in words]
 
 
+@pytest.mark.parametrize("icu", ["true", "false"])
+def test_rare_letters_are_title_cased_under_either_case_table(spark, icu):
+    words = ["İCY", "ﬁne", "ßnow-ßLEET", "ǆEM", "ΟΔΟΣ", "wet İİ", "I\N{COMBINING DOT ABOVE}CY"]
+    with session_settings(spark, {"spark.sql.icu.caseMappings.enabled": icu}):
+        assert evaluate(spark, "string", words, text.title_case("x")) == [w.title() for w in words]
+
+
+def test_integers_are_read_exactly_or_not_at_all(spark):
+    whole = {
+        "7": 7,
+        "7.00": 7,
+        " +7. ": 7,
+        "70e-1": 7,
+        "-0.0": 0,
+        "1e3": 1000,
+        f"{2**63 - 1}.0": 2**63 - 1,
+    }
+    others = [
+        "7.5", "7.00000000000000000000001", "1e-999999999", "1e999", str(2**63), "0x7", "", None
+    ]
+    found = evaluate(spark, "string", [*whole, *others], numeric.exact_integer("x"))
+    assert found == [*whole.values(), *[None] * len(others)]
+
+
 def test_lookup_trims_but_minds_case(spark):
     mapped = text.map_values("x", {"hi": "High", "o'k": "Low"}, "Unknown")
     found = evaluate(spark, "string", ["\xa0hi\t", "HI", "o'k", " ", None], mapped)

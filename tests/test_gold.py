@@ -2,18 +2,31 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from rainlane.operators.validation import InvalidInput
 from rainlane.plans import end_to_end, gold
+from rainlane.plans.delivered_gold import run_delivered_merge
 from rainlane.plans.updates import GoldStore, SilverStore
 from rainlane.queries import gold_sql, risk_sql
-from rainlane.schemas import GOLD
+from rainlane.runtime import session_settings
+from rainlane.schemas import GOLD, TRAFFIC_SILVER, TRAFFIC_UPDATES, WEATHER_SILVER
 from rainlane.sources.catalog import load_table, table_path
-from rainlane.sources.files import read_csv
+from rainlane.sources.csv_tables import read_csv
+from rainlane.sources.files import write_parquet
 from rainlane.sources.filesystem import read_report
-from tests.support import Stopped, assert_same_rows, at, rows_of, run_sql, stop, write_tables
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    at,
+    counted_rows,
+    rows_of,
+    run_sql,
+    stop,
+    write_tables,
+)
 
 
 def test_merge_writes_both_formats_and_an_audit(spark, tiny_dir, tmp_path):
@@ -25,10 +38,11 @@ def test_merge_writes_both_formats_and_an_audit(spark, tiny_dir, tmp_path):
     assert read_report(spark, str(tmp_path)) == audit
 
 
-def merge_csv(spark, folder, traffic, weather):
+def merge_csv(spark, folder, traffic, weather, **options):
     (folder / "t.csv").write_text(traffic)
     (folder / "w.csv").write_text(weather)
-    return gold.run_merge(spark, str(folder / "t.csv"), str(folder / "w.csv"), str(folder / "out"))
+    paths = [str(folder / name) for name in ("t.csv", "w.csv", "out")]
+    return gold.run_merge(spark, *paths, **options)
 
 
 def test_merge_trims_headers_and_keeps_the_wall_clock(spark, tmp_path):
@@ -57,11 +71,58 @@ def test_merge_accepts_zoned_times_but_not_another_type(frame):
     def as_type(kind):
         return naive.withColumn("date_time", F.col("date_time").cast(kind))
 
-    assert gold.build_gold(naive, as_type("timestamp")).count() == 1
+    assert gold.build_gold(naive, as_type("timestamp"), "America/New_York").count() == 1
     with pytest.raises(InvalidInput, match="types of date_time differ"):
         gold.build_gold(naive, as_type("date"))
 
 
+@pytest.mark.parametrize("session_zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_zoned_times_give_the_same_gold_in_any_session(spark, frame, session_zone):
+    naive = frame("date_time timestamp_ntz, city string", [(at("2024-03-10 02:10"), "A")])
+    zoned = spark.sql("SELECT TIMESTAMP '2024-03-10 02:20:00.000001Z' AS date_time, 'A' AS city")
+    with session_settings(spark, {"spark.sql.session.timeZone": session_zone}):
+        merged = gold.build_gold(zoned, naive).select("date_time")
+        assert_same_rows(merged, [(at("2024-03-10 02:20:00.000001"),)])
+
+
+def test_merge_reads_mixed_ids_missing_tokens_and_other_time_forms(spark, tmp_path):
+    traffic = """traffic_id,date_time,city,vehicle_count
+7.0,10/03/2024 02:05,A,N/A
+9007199254740993,10.03.2024 02h15,A,3"""
+    weather = "date_time,city\n2024-3-10 2:00 UTC,A"
+    merged = merge_csv(spark, tmp_path, traffic, weather, time_formats=["dd.MM.yyyy HH'h'mm"])
+    expected = [(7, at("2024-03-10 02:05"), None), (2**53 + 1, at("2024-03-10 02:15"), 3.0)]
+    assert sorted(rows_of(merged.select("traffic_id", "date_time", "vehicle_count"))) == expected
+
+
+def test_delivered_files_are_merged_with_a_quarantine_or_strictly(spark, tmp_path):
+    lines = [
+        "70e-1,1/2/2025 9AM,A",
+        "7.5,2025-02-01T09:10Z,A",
+        "3,soon,A",
+        "4,2025-02-01 09:00,NA",
+        "5,,,",
+    ]
+    (tmp_path / "t.csv").write_text("\n".join(["traffic_id,date_time,city", *lines]))
+    (tmp_path / "w.csv").write_text("city,date_time,rain_mm\nA,2025-02-01 08:45,2")
+    (tmp_path / "placeless.csv").write_text("date_time\n2025-02-01 08:45")
+    traffic, weather, output = (str(tmp_path / name) for name in ("t.csv", "w.csv", "out"))
+
+    with pytest.raises(InvalidInput, match="traffic has 1 invalid"):
+        run_delivered_merge(spark, traffic, weather, output, strict=True)
+    with pytest.raises(InvalidInput, match="weather lacks the column city"):
+        run_delivered_merge(spark, weather, str(tmp_path / "placeless.csv"), output, strict=True)
+    merged = run_delivered_merge(spark, traffic, weather, output)
+    assert_same_rows(merged.select("traffic_id", "rain_mm"), [(7, 2.0), (None, 2.0)])
+    set_aside = spark.read.parquet(f"{output}/quarantine").where("file LIKE '%/t.csv'")
+    reasons = zip(["no_time", "no_city", "overlong"], lines[2:], strict=True)
+    assert_same_rows(set_aside.select("reason", "line"), reasons)
+    report = read_report(spark, output)
+    assert (
+        report["traffic"]["records"], report["traffic"]["set_aside"], report["rows"]
+    ) == (5, 3, 2)
+
+
 @pytest.fixture
 def tables(spark, awkward_dir):
     names = ("traffic_silver", "weather_silver", "traffic_updates")
@@ -128,6 +189,49 @@ def test_refresh_rewrites_only_the_months_that_change(spark, tmp_path):
     assert store.gold.folders["2023-01"] == january
 
 
+def test_a_few_corrections_read_and_rewrite_a_small_part_of_a_large_store(spark, tmp_path):
+    n_rows, time = 48_000, "TIMESTAMP_NTZ '2000-01-01 00:00:00' + id * INTERVAL 1 HOUR AS date_time"
+    hours = spark.range(n_rows).selectExpr(
+        "id AS traffic_id", "id AS weather_id", "'A' AS city", time
+    )
+    traffic, weather = hours.to(TRAFFIC_SILVER), write_parquet(
+        hours.to(WEATHER_SILVER), f"{tmp_path}/w"
+    )
+    is_corrected = F.col("traffic_id").between(30_000, 30_004)
+    sent = {
+        "area": F.lit("new"), "delivery_id": F.col("traffic_id"), "received_at": F.col("date_time")
+    }
+    updates = write_parquet(
+        hours.where(is_corrected).withColumns(sent).to(TRAFFIC_UPDATES), f"{tmp_path}/u"
+    )
+    corrected = traffic.withColumn("area", F.when(is_corrected, "new"))
+
+    silver, merged = SilverStore(spark, str(tmp_path)), GoldStore(spark, str(tmp_path))
+    silver.initialise(traffic)
+    merged.initialise(traffic, weather)
+    recent = write_parquet(weather.where("weather_id BETWEEN 29900 AND 30100"), f"{tmp_path}/r")
+    for apply in (lambda: silver.upsert(updates), lambda: merged.refresh(updates, recent)):
+        with counted_rows(spark) as rows:
+            apply()
+        assert 0 < rows["read"] < n_rows / 3 and 0 < rows["written"] < n_rows / 30
+    assert_same_rows(silver.read().drop("origin"), rows_of(corrected))
+    assert merged.gold.read().exceptAll(gold.merge_readings(corrected, weather)).isEmpty()
+    assert merged.gold.read().count() == n_rows
+
+
+def test_a_rerun_notices_a_new_file_and_keeps_the_other_feed(spark, tiny_dir, tmp_path):
+    raw, feed = pq.read_table(table_path(tiny_dir, "traffic_raw")), tmp_path / "feed"
+    paths = [str(feed), table_path(tiny_dir, "weather_raw"), str(tmp_path)]
+    feed.mkdir()
+    pq.write_table(raw[:900], feed / "1.parquet")
+    end_to_end.run_raw_to_risk(spark, *paths)
+    weather = set((tmp_path / "weather").rglob("*.parquet"))
+    pq.write_table(raw[900:], feed / "2.parquet")
+    rerun = end_to_end.run_raw_to_risk(spark, *paths)
+    assert_same_rows(rerun, run_sql(risk_sql.RAW_TO_RISK, tiny_dir)[1])
+    assert set((tmp_path / "weather").rglob("*.parquet")) == weather
+
+
 def test_a_stopped_run_resumes_from_its_last_complete_layer(spark, tiny_dir, tmp_path, monkeypatch):
     def run():
         feeds = [table_path(tiny_dir, name) for name in ("traffic_raw", "weather_raw")]
@@ -137,7 +241,7 @@ def test_a_stopped_run_resumes_from_its_last_complete_layer(spark, tiny_dir, tmp
         return set((tmp_path / layer).rglob("*.parquet"))
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(end_to_end, "audit_gold", stop)
+        patch.setattr(end_to_end, "write_gold", lambda *table: stop(gold.write_gold(*table)))
         run()
     for file in files("gold"):
         file.write_bytes(b"half written")

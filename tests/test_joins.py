@@ -125,6 +125,13 @@ def test_spans_join_up_to_the_gap_and_inside_longer_ones(frame):
     assert_same_rows(merged, [span("00:00", "11:00", 3), span("13:00:01", "14:00")])
 
 
+def test_resends_are_found_among_dozens_of_measures(frame):
+    measures = [f"m{n}" for n in range(40)]
+    rows = [(1, "k", None, *[1] * 39), (2, "k", *[1] * 39, None), (3, "k", 2, *[1] * 38, 2)]
+    df = frame("id int, k string, " + ", ".join(f"{name} int" for name in measures), rows)
+    assert_same_rows(find_resends(df, "id", ["k"], measures), [(2, 1, "k", 38)])
+
+
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
 def test_resends_against_all_pairs(frame, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)

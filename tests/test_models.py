@@ -1,16 +1,18 @@
 """The models against NumPy solutions and simple baselines."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from rainlane.operators.models import Clustering, LogisticModel, least_squares_by_group
 from rainlane.plans import models
 from rainlane.queries import analysis
+from rainlane.queries.gold_sql import FINITE_GOLD
 from rainlane.schemas import WEATHER_MEASURES
 from rainlane.sources.catalog import load_table, table_path
 from rainlane.sources.filesystem import read_report
-from tests.support import assert_same_rows, read_pandas, rows_of
+from tests.support import assert_same_rows, read_pandas, rows_of, run_sql
 
 
 def z_scores(table):
@@ -35,6 +37,37 @@ def test_accident_model_reaches_the_maximum_likelihood(spark, data_dir):
     assert list(found.coefficient) == pytest.approx(best, abs=2e-4)
 
 
+def test_backtest_matches_scoring_and_ranking_in_pandas(spark, tiny_dir):
+    predictors, (columns, rows) = list(models.ACCIDENT_PREDICTORS), run_sql(FINITE_GOLD, tiny_dir)
+    archive, gold = (
+        table.dropna(subset=[*predictors, "accident_count"])
+        for table in (read_pandas(tiny_dir, "merged_readings"), pd.DataFrame(rows, columns=columns))
+    )
+    intercept, *weights = analysis.accident_risk_model(spark, tiny_dir).toPandas().coefficient
+    z = (gold[predictors] - archive[predictors].mean()) / archive[predictors].std(ddof=0)
+    risks, months = 1 / (1 + np.exp(-intercept - z @ weights)), gold.date_time.dt.strftime("%Y-%m")
+
+    expected = []
+    for period in ["All", *months.unique()]:
+        chosen = (months == period) | (period == "All")
+        p, y = risks[chosen].to_numpy(), gold.accident_count[chosen].to_numpy() > 0
+        wins = (1 + np.sign(np.round(p[y, None] - p[~y], 12))) / 2
+        auc = float(wins.mean()) if wins.size else None
+        expected.append(
+            (period, len(p), *map(float, [y.mean(), p.mean(), np.mean((p - y) ** 2)]), auc)
+        )
+    assert_same_rows(analysis.accident_risk_backtest(spark, tiny_dir), expected)
+
+
+@pytest.mark.parametrize(("steps", "converged"), [(1, False), (100, True)])
+def test_fits_tell_whether_they_converged(spark, monkeypatch, steps, converged):
+    for name in ("LOGISTIC_STEPS", "CLUSTERING_STEPS"):
+        monkeypatch.setattr(f"rainlane.operators.models.{name}", steps)
+    rows = spark.range(200, numPartitions=1).selectExpr("id % 7 AS x", "id % 7 > id % 5 AS y")
+    assert LogisticModel.fit(rows, ["x"], "y", [False, True]).converged == converged
+    assert Clustering.fit(rows, ["x"], 2).converged == converged
+
+
 def test_a_constant_predictor_gets_no_weight(spark):
     rows = spark.range(200).selectExpr("0.1D AS flat", "id % 7 AS x", "id % 7 > id % 5 AS y")
     _, (_, flat, x) = LogisticModel.fit(rows, ["flat", "x"], "y", [False, True]).weights

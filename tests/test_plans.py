@@ -59,4 +59,5 @@ def test_overlapping_setting_blocks_restore_the_session(spark):
     first.__enter__()
     with second:
         first.__exit__(None, None, None)
+        assert spark.conf.get(name) == "3"
     assert spark.conf.get(name) == before

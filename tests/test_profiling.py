@@ -32,7 +32,7 @@ def test_dashboard_picks_its_charts_by_the_roles_of_the_columns(spark, tmp_path)
     (tmp_path / "any.csv").write_text("\n".join([header, *rows]))
     paths = run_dashboard(spark, str(tmp_path / "any.csv"), str(tmp_path / "out"), bins=10)
     tables = {name: spark.read.parquet(path) for name, path in paths.collect()}
-    assert len(tables) == 11
+    assert len(tables) == 12
     assert_same_rows(tables["value_counts"], [("road.type", "main", 3, 1.0)])
     bins = tables["histograms"].groupBy("column_name").count()
     assert_same_rows(bins, [("vehicle_count", 10), ("value", 10)])
@@ -40,6 +40,15 @@ def test_dashboard_picks_its_charts_by_the_roles_of_the_columns(spark, tmp_path)
     assert_same_rows(mornings, [("Monday", 45.0), ("Tuesday", 20.0)])
 
 
+def test_dashboard_reads_mixed_times_and_reports_the_rest(spark, tmp_path):
+    times = ["2024-03-01T08:00+02:00", "01/03/2024 08AM", "2024-03-01 99:99", "soon"]
+    (tmp_path / "any.csv").write_text("\n".join(["date_time,x", *(f"{time},1" for time in times)]))
+    run_dashboard(spark, str(tmp_path / "any.csv"), str(tmp_path / "out"))
+    hours = spark.read.parquet(str(tmp_path / "out/time_rollup")).where("time_part = 'hour'")
+    assert_same_rows(hours.select("part_value", "n_values"), [(8, 2), (0, 1)])
+    assert read_report(spark, str(tmp_path / "out"))["rows_without_time"] == 1
+
+
 def test_raw_profile_accepts_csv_and_counts_tokens_as_gaps(spark, tmp_path):
     (tmp_path / "raw.csv").write_text("id,area\n1,N/A\n1,\n2,b\n3,a\n")
     output = str(tmp_path / "out")

@@ -117,3 +117,24 @@ def test_a_sketch_stays_small_and_accurate_for_a_large_group(spark):
     assert len(sketches.first().sketch) < 30_000
     for row in roll_up_sketches(sketches, ["g"], {"median": 0.5}).collect():
         assert row.median == pytest.approx(500_000, abs=10_000)
+
+
+@pytest.mark.parametrize("median_filled", [False, True])
+def test_a_large_table_gives_the_same_quantiles_through_bands(spark, monkeypatch, median_filled):
+    table = spark.range(20_000).selectExpr(
+        "tan(id) AS wide",
+        "IF(id % 3 = 0, NULL, 1e9 + sin(id)) AS narrow",
+        "id % 2 AS tied",
+        "double(NULL) AS void",
+    )
+    points = {"least": 0, "p10": 0.1, "median": 0.5, "p75": 0.75, "most": 1}
+
+    def quantiles():
+        return exact_quantiles(table, table.columns, points, median_filled=median_filled).collect()
+
+    direct = quantiles()
+    monkeypatch.setattr("rainlane.operators.quantiles.SMALL_TABLE_BYTES", 0)
+    assert quantiles() == direct
+    assert list(direct[0][3:]) == pytest.approx(
+        np.quantile(np.tan(range(20_000)), [*points.values()])
+    )

@@ -5,7 +5,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from rainlane.operators.matrices import DegenerateData
 from rainlane.queries.registry import all_queries, statement_of
@@ -27,7 +27,21 @@ class Outcome(NamedTuple):
 
 
 @pytest.fixture(scope="module")
-def running(request, spark):
+def checked_writes():
+    """Holds every table that a job writes to the same rules as the frame that it returns."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer, *arguments, **options):
+        assert not UNSCALABLE.search(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked)
+        yield
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, checked_writes):
     """Starts the selected cases a few at a time, as one small query leaves most cores idle."""
 
     def run(name, data_dir):

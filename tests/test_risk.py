@@ -11,7 +11,7 @@ from rainlane.plans import risk
 from rainlane.queries import risk as queries
 from rainlane.queries import risk_sql
 from rainlane.sources.catalog import load_table, table_path
-from rainlane.sources.files import read_csv
+from rainlane.sources.csv_tables import read_csv
 from rainlane.sources.filesystem import read_report
 from tests.support import assert_same_rows, assert_share, rows_of, run_sql
 
@@ -110,10 +110,53 @@ def test_shards_together_draw_exactly_as_many_blocks_as_exist(spark):
     assert_same_rows(drawn.where("scenario = 'all'").select("blocks", "n_rows"), [(50, 1000)] * 101)
 
 
-def test_too_many_scenarios_are_refused(spark):
-    study = Study(spark.range(1), {str(n): F.lit(True) for n in range(30)}, {})
-    with pytest.raises(ValueError, match="at most"):
-        bootstrap.resample_rows(study, 10, 0.1)
+@pytest.mark.parametrize("by", [[], ["half"]])
+def test_any_number_of_scenarios_share_their_draws_across_shards(spark, by):
+    number = F.col("id")
+    scenarios = {str(n): number % 70 == n for n in range(70)}
+    study = Study(
+        spark.range(1400).withColumn("half", number < 700), scenarios, {"odd": number % 3 > 0}
+    )
+    drawn = bootstrap.resample_rows(study, 300, 0.5, by=by, patterns_per_shard=30).toPandas()
+    whole, drawn = drawn[drawn.iteration == 0], drawn[drawn.iteration > 0]
+    assert list(whole.groupby("scenario").n_rows.sum()) == [20] * 70
+    assert list(drawn.groupby("iteration").n_rows.sum()) == [700] * 300
+    for hits in drawn.groupby("scenario").n_rows.sum():
+        assert_share(hits, 300 * 700, 1 / 70)
+
+
+def test_all_scenario_pairs_bootstrap_in_one_job(spark, tiny_dir, tmp_path):
+    source = table_path(tiny_dir, "merged_readings")
+    summary = risk.run_bootstrap(spark, source, str(tmp_path), risk.scenario_pairs, 50, 1.0)
+    unmet = read_report(spark, str(tmp_path))["unmet_scenarios"]
+    assert summary.count() == 2 * (20 - len(unmet)) > 30
+
+
+def test_simulated_runs_are_consistent_and_independent_of_each_other(
+    spark, sample_dir, flags, tmp_path
+):
+    def simulate(*runs):
+        source = table_path(sample_dir, "merged_readings")
+        return risk.run_simulation(spark, source, str(tmp_path), runs).toPandas().sort_values("bin")
+
+    windy, wet = risk.Run("Strong winds", 700, 0.25), risk.Run("Heavy rain", 300, 0.05)
+    alone, together = simulate(windy), simulate(wet, windy)
+    rates = pd.read_parquet(tmp_path / "rates")
+    assert len(together) == 2 * 2 * 30
+    assert_same_rows(
+        together[together.scenario == windy.scenario].values.tolist(), alone.values.tolist()
+    )
+    for (scenario, outcome), bins in together.groupby(["scenario", "outcome"]):
+        run, rate = windy if scenario == windy.scenario else wet, rates[rates.scenario == scenario]
+        met = flags[(flags.scenario == scenario) & flags.met][outcome]
+        rate, first = rate[f"{outcome}_rate"], bins.iloc[0]
+        edges = [*bins.bin_low, np.inf]
+        assert list(bins.iterations) == list(np.histogram(rate, edges)[0])
+        assert (first.kept, first.max_rate) == (run.iterations, rate.max())
+        assert (first.table_rate, first.mean_rate) == pytest.approx((met.mean(), rate.mean()))
+        assert first.std_rate == pytest.approx(
+            met.std() / (run.fraction * len(met)) ** 0.5, rel=0.2
+        )
 
 
 def test_day_intervals_match_the_clustered_standard_error(spark, sample_dir, flags):

@@ -1,6 +1,7 @@
 """Files, delivered CSV, snapshot tables and scratch space. The odd text is made up."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,8 +11,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rainlane.operators.validation import InvalidInput
 from rainlane.runtime import session_settings, small_frame
-from rainlane.sources import deliveries, files, snapshots, workspace
+from rainlane.sources import csv_tables, deliveries, files, snapshots, workspace
+from rainlane.sources.filesystem import read_report
 from rainlane.sources.snapshots import SnapshotTable
 from tests.support import assert_same_rows, at, few_large_examples, rows_of
 
@@ -36,8 +39,8 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path_factory, drawn):
     rows = drawn + [(text, 1, 0.1 + 0.2, at("2024-03-10 02:30:00.000001")) for text in ODD_TEXT]
     df = small_frame(spark, rows, "text string, id bigint, x double, t timestamp_ntz")
     folder = str(tmp_path_factory.mktemp("csv"))
-    files.write_csv(df, folder)
-    read = rows_of(files.read_csv(spark, folder, df.schema))
+    csv_tables.write_csv(df, folder)
+    read = rows_of(csv_tables.read_csv(spark, folder, df.schema))
     assert sorted(map(repr, read)) == sorted(map(repr, rows_of(df)))
 
 
@@ -51,7 +54,42 @@ def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        files.read_csv(spark, str(tmp_path)).collect()
+        csv_tables.read_csv(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_no_csv_type_depends_on_the_first_row(spark, tmp_path, step):
+    lines = ["7.0,N/A,N/A", "9007199254740993, 2.5 ,x", "NULL,,"][::step]
+    (tmp_path / "a.csv").write_text("\n".join(["id,x,note", *lines]))
+    read = files.read_table(spark, str(tmp_path), StructType.fromDDL("id bigint, x double"))
+    assert read.dtypes == [("id", "bigint"), ("x", "double"), ("note", "string")]
+    assert rows_of(read)[::step] == [(7, None, "N/A"), (9007199254740993, 2.5, "x"), (None,) * 3]
+
+
+def test_broken_csv_records_are_quarantined_and_counted_or_stop_the_read(spark, tmp_path):
+    lines = ["a,b", '1,"x,y"', "2", "many,z", "3,x,y", "4,x,", '"5']
+    source, output = tmp_path / "a.csv", str(tmp_path / "out")
+    source.write_text("\n".join(lines))
+    schema = StructType.fromDDL("a int")
+    read = files.read_table(spark, str(source), schema, output)
+    assert_same_rows(read, [(1, "x,y"), (2, None), (None, "z")])
+    rejected = spark.read.parquet(f"{output}/rejected/source/records").select("reason", "line")
+    assert_same_rows(rejected, [("overlong", "3,x,y"), ("overlong", "4,x,"), ("half-quoted", '"5')])
+    counts = {"kept_records": 3, "rejected_records": 3, "unreadable_cells": 1}
+    assert read_report(spark, f"{output}/rejected/source") == {"source": str(source), **counts}
+
+    with pytest.raises(InvalidInput, match="3 broken records and 1 unreadable"):
+        files.read_table(spark, str(source), schema)
+    with pytest.raises(Exception, match="overlong record"):
+        csv_tables.read_csv(spark, str(source)).select("a").collect()
+
+
+def test_one_large_csv_file_is_read_by_several_tasks_unless_it_is_multiline(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,text\n" + "".join(f'{n},"a,b"\n' for n in range(9000)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        read = csv_tables.read_csv(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() > 5 and read.count() == 9000
+        assert csv_tables.read_csv(spark, str(tmp_path), multiline=True).rdd.getNumPartitions() == 1
 
 
 def test_replacing_a_month_leaves_the_others_untouched(frame, tmp_path):
@@ -129,14 +167,17 @@ class TestSnapshotTable:
             second.commit(frame(self.SCHEMA, [("a", 2)]))
 
     def test_only_own_outdated_folders_are_removed(self, table, frame, tmp_path, monkeypatch):
-        monkeypatch.setattr(snapshots, "KEPT_VERSIONS", 1)
+        clock = SimpleNamespace(monotonic=lambda: 1.0)
+        monkeypatch.setattr(snapshots, "time", clock)
         table().commit(frame(self.SCHEMA, [("a", 1)]))
         writer = table()
         writer.commit(frame(self.SCHEMA, [("b", 2)]))
-        for version in (3, 4, 5):
+        for version, hours in [(3, 1), (4, 2), (5, 20), (6, 27)]:
+            clock.monotonic = partial(float, 3600 * hours)
             writer.commit(frame(self.SCHEMA, [("a", version)]), replacing=["a"])
-        assert sorted(int(path.name[:8]) for path in (tmp_path / "data").iterdir()) == [1, 2, 4, 5]
-        assert_same_rows(table().read(), [("a", 5), ("b", 2)])
+        kept = sorted(int(path.name[:8]) for path in (tmp_path / "data").iterdir())
+        assert kept == [1, 2, 4, 5, 6]
+        assert_same_rows(table().read(), [("a", 6), ("b", 2)])
 
 
 def test_staged_rows_lie_in_the_shared_folder(spark):

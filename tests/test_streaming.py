@@ -5,7 +5,9 @@ import random
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
-from itertools import count
+from datetime import timedelta
+from itertools import batched, count
+from pathlib import Path
 from threading import Lock
 
 import pyarrow.parquet as pq
@@ -15,11 +17,20 @@ from pyspark.errors import StreamingQueryException
 from rainlane.queries import streams_sql
 from rainlane.sources import snapshots
 from rainlane.sources.catalog import TABLES, table_path
+from rainlane.sources.workspace import shared_folder
 from rainlane.streaming import ingest, pairing, summaries
 from rainlane.streaming.feeds import Feed, Target
 from rainlane.streaming.replay import replay_table
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same_rows, at, run_sql, stop, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    counted_rows,
+    run_sql,
+    stop,
+    write_tables,
+)
 
 # Each job with the tables it follows, those it freezes statistics from, and its final table.
 JOBS = {
@@ -115,6 +126,54 @@ def test_shuffled_arrival_with_stops(spark, awkward_dir, empty_dir, tmp_path, mo
     assert_same_rows(run(2, empty_dir), run_sql(statement, awkward_dir)[1])
 
 
+def day_of_rows(table, day, n_rows=48):
+    for number in range(day * n_rows, (day + 1) * n_rows):
+        when = at("2023-01-01") + timedelta(days=day, hours=number % 24)
+        row = dict.fromkeys(["traffic_id", "weather_id", "delivery_id"], number)
+        row |= {"date_time": when, "received_at": when, "city": "AB"[number // 24 % 2]}
+        yield {name: str(cell) for name, cell in row.items()} if table == "traffic_raw" else row
+
+
+@pytest.mark.parametrize(
+    ("name", "days_per_batch"), [("hourly", 1), ("clean", 20), ("merge", 20), ("updates", 20)]
+)
+def test_a_late_batch_costs_no_more_than_an_early_one(
+    spark, empty_dir, tmp_path, name, days_per_batch
+):
+    job, followed, frozen, _ = JOBS[name]
+    target = Target(spark, str(tmp_path / "out"), ids_per_partition=48)
+
+    def cost_of(*batches):
+        for days in batches:
+            for table in followed:
+                land(
+                    tmp_path / table,
+                    table,
+                    [row for day in days for row in day_of_rows(table, day)],
+                )
+        feeds = [Feed(str(tmp_path / table), files_per_batch=1) for table in followed]
+        with counted_rows(spark) as rows:
+            result = job(target, *feeds, *[table_path(empty_dir, table) for table in frozen])
+        assert result.count() == 48 * (batches[-1][-1] + 1)
+        return rows
+
+    early = cost_of([0])
+    cost_of(*batched(range(1, 21), days_per_batch))
+    late = cost_of([21])
+    assert 0 < late["read"] <= 1.5 * early["read"] and 0 < late["written"] <= early["written"]
+
+
+def test_ingestion_leaves_no_checkpoint_behind(spark, tmp_path):
+    def checkpoints():
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("**/rdd-*"))
+
+    before = checkpoints()
+    uploads = [{"kind": "weather", "upload_id": n, "content": "city\nA\nB"} for n in (1, 2)]
+    feed = land(tmp_path / "feed", "csv_uploads", uploads)
+    assert ingest.stream_csv_ingest(Target(spark, str(tmp_path / "out")), feed).count() == 4
+    assert checkpoints() <= before
+
+
 def test_a_late_reading_joins_episodes_across_months(spark, tmp_path):
     archive = write_tables(tmp_path / "archive", merged_readings=[{"rain_mm": 1.0}])
 
@@ -179,7 +238,7 @@ def test_the_partitioning_of_a_target_cannot_change(spark, tmp_path):
     feed, folder = land(tmp_path / "feed", "traffic_silver", []), str(tmp_path / "out")
     summaries.stream_hourly_traffic(Target(spark, folder), feed)
     with pytest.raises(ValueError, match="was created with"):
-        summaries.stream_hourly_traffic(Target(spark, folder, daily=True), feed)
+        summaries.stream_hourly_traffic(Target(spark, folder, daily=False), feed)
 
 
 def test_a_target_that_lost_its_progress_is_refused(spark, tmp_path):

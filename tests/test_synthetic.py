@@ -13,7 +13,7 @@ from rainlane.plans import synthetic
 from rainlane.queries import profiling
 from rainlane.queries import synthetic as queries
 from rainlane.runtime import session_settings
-from rainlane.sources.files import read_csv
+from rainlane.sources.csv_tables import read_csv
 from rainlane.sources.filesystem import read_report
 from tests.support import assert_same_rows, assert_share, read_pandas, rows_of
 
