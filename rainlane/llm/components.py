@@ -1,9 +1,10 @@
 """Connected components by distributed union-find.
 
-Each round deals the links out by node, runs union-find inside every task, and replaces each node
-by a root that it was given. Roots are chosen by a hash that changes with the round, so long
-chains shrink by a constant factor per round whatever their ids (Lacki, Mirrokni and Wlodarczyk,
-"Connected components at scale via local contractions", 2018).
+The tasks that find links already reduce them to spanning trees. Each further round deals the links
+out by node, runs union-find inside every task, and replaces each node by a root that it was given.
+Roots are chosen by a hash that changes with the round, so long chains shrink by a constant factor
+per round whatever their ids (Lacki, Mirrokni and Wlodarczyk, "Connected components at scale via
+local contractions", 2018).
 """
 
 import math
@@ -15,47 +16,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainlane.llm.arrays import scrambled
+from rainlane.llm.frames import Measured, measured
 from rainlane.llm.workers import prepare_workers
-from rainlane.operators.joins import lookup_join
-from rainlane.sources.workspace import stage
 
 LINKS = "a bigint, b bigint"
 
-# Union-find over this many links takes about 100 MB.
-LINKS_PER_TASK = 1_000_000
+# Union-find over this many links takes about 50 MB.
+LINKS_PER_TASK = 500_000
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Measured:
     """``(node, component)`` for every node that a link ``(a, b)`` joins to another node.
 
     A component is named after one of its nodes. Links may repeat and point either way; those
-    with a null end are ignored. No task holds much more than ``links_per_task`` links: ranges
-    of ``(a, b)`` split even a node that has most of them.
+    with a null end are ignored. A round has as many tasks as its links need, down to one in the
+    last. No task holds much more than ``links_per_task``: ranges of ``(a, b)`` split even a node
+    that has most of the links.
     """
     prepare_workers(links.sparkSession)
-    cores = links.sparkSession.sparkContext.defaultParallelism
-    links = stage(links.select("a", "b").where("a <> b"))
-    rounds, remaining = [], links.count()
-    while remaining > (links_per_task if rounds else 0):
-        tasks = max(cores, math.ceil(2 * remaining / links_per_task))
-        both_ways = links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    remaining, rounds = measured(links.select("a", "b").where("a <> b")), []
+    while remaining.n_rows > links_per_task:
+        tasks = math.ceil(2 * remaining.n_rows / links_per_task)
+        both_ways = remaining.rows.selectExpr("stack(2, a, b, b, a) AS (a, b)")
         roots = _union_find(both_ways.repartitionByRange(tasks, "a", "b"), len(rounds))
-        rounds.append(stage(roots.groupBy("node").agg(F.min("component").alias("component"))))
-        contracted = relabelled(relabelled(links, "a", rounds[-1]), "b", rounds[-1]).where("a <> b")
-        links = stage(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-        remaining = links.count()
+        rounds.append(measured(roots.groupBy("node").agg(F.min("component").alias("component"))))
+        ends = relabelled(relabelled(remaining.rows, "a", rounds[-1]), "b", rounds[-1])
+        contracted = ends.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        remaining = measured(contracted.distinct())
 
-    components = stage(_union_find(links.coalesce(1), len(rounds)))
+    components = measured(_union_find(remaining.rows.coalesce(1), len(rounds)))
     for parents in reversed(rounds):
-        components = stage(relabelled(parents, "component", components))
+        components = measured(relabelled(parents.rows, "component", components))
     return components
 
 
-def relabelled(df: DataFrame, name: str, components: DataFrame) -> DataFrame:
+def relabelled(df: DataFrame, name: str, *steps: Measured) -> DataFrame:
     """Replace the nodes in column ``name`` by their components; an unlinked node is its own."""
-    lookup = components.select(F.col("node").alias(name), F.col("component").alias("_component"))
-    joined = lookup_join(df, lookup, [name], "left")
-    return joined.withColumn(name, F.coalesce("_component", name)).select(*df.columns)
+    for components in steps:
+        lookup = components.select(f"node AS {name}", "component AS _found")
+        joined = lookup.onto(df, [name], "left")
+        df = joined.withColumn(name, F.coalesce("_found", name)).select(*df.columns)
+    return df
 
 
 def spanning_links(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rainlane.functions.names import column
 from rainlane.llm.arrays import code_points, offsets_of, unrolled, window_hashes
-from rainlane.llm.frames import spare_name, with_lookup
+from rainlane.llm.frames import measured, spare_name, with_lookup
 from rainlane.llm.workers import CHUNK_SIZE, chunked_udf, chunks
 from rainlane.sources.workspace import stage
 
@@ -99,7 +99,7 @@ def find_leaks(
         for block in range(n_blocks)
     )
     by_text = reduce(DataFrame.union, found).groupBy("key")
-    leaks = stage(by_text.agg(F.sort_array(F.collect_set("leak")).alias("value")))
+    leaks = measured(by_text.agg(F.sort_array(F.collect_set("leak")).alias("value")))
     return with_lookup(docs, key, leaks, lambda own: F.struct(F.nvl(own, F.array()).alias(name)))
 
 
@@ -108,7 +108,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing."""
     leaks = spare_name()
-    return find_leaks(docs, benchmark, rules, text, name=leaks).where(F.size(leaks) == 0).drop(leaks)
+    searched = find_leaks(docs, benchmark, rules, text, name=leaks)
+    return searched.where(F.size(leaks) == 0).drop(leaks)
 
 
 class Folded:
@@ -245,7 +246,9 @@ class PassageIndex:
         """
         lengths, columns = self.length[passage], np.arange(self.width, dtype=np.int32)
         left = self.start[passage] + diagonal - self.slack
-        patterns = self.chars.take(self.start[passage, None] + np.arange(lengths.max()), mode="clip")
+        patterns = self.chars.take(
+            self.start[passage, None] + np.arange(lengths.max()), mode="clip"
+        )
         windows = chars.take(left[:, None] + np.arange(lengths.max() + self.width), mode="clip")
         windows = sliding_window_view(windows, self.width, axis=1)
 

@@ -1,13 +1,39 @@
-"""Adding results to a caller's table without disturbing its other columns."""
+"""Measured scratch tables, and adding results to a table without disturbing its other columns."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from rainlane.functions.names import column
 from rainlane.operators.joins import lookup_join
+from rainlane.sources.workspace import stage
+
+
+class Measured(NamedTuple):
+    """A staged table with its size, which decides how it is joined without another job."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    def select(self, *columns: str) -> "Measured":
+        """Some of the columns, perhaps under other names."""
+        return self._replace(rows=self.rows.selectExpr(*columns))
+
+    def onto(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join this table onto ``facts``: broadcast if it is small, else with hot keys salted."""
+        return lookup_join(facts, self.rows, keys, how, self.n_bytes)
+
+
+def measured(df: DataFrame) -> Measured:
+    """Compute a table once into the shared folder, and count its rows and bytes on the way."""
+    size, row_bytes = Observation(), _bytes_of(F.struct("*"), df.schema)
+    rows = stage(df.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
+    return Measured(rows, size.get["rows"], size.get["bytes"] or 0)
 
 
 def spare_name() -> str:
@@ -24,16 +50,16 @@ def with_fields(df: DataFrame, fields: Column) -> DataFrame:
 
 
 def with_lookup(
-    df: DataFrame, key: Column, table: DataFrame, added: Callable[[Column], Column]
+    df: DataFrame, key: Column, table: Measured, added: Callable[[Column], Column]
 ) -> DataFrame:
     """Add the fields of ``added(value)``, given the value that ``table`` holds for a row's key.
 
-    ``table`` is cheap to read, and has a unique ``key`` and a ``value``. The value of an absent
-    key is null. Rows travel as one struct, so that the join sees none of their column names.
+    ``table`` has a unique ``key`` and a ``value``, which is null for an absent key. Rows travel as
+    one struct, so that the join sees none of their column names.
     """
     rows = df.select(F.struct(*map(column, df.columns)).alias("row"), key.alias("key"))
     value = spare_name()
-    joined = lookup_join(rows, table, ["key"], "left").select("row.*", F.col("value").alias(value))
+    joined = table.onto(rows, ["key"], "left").select("row.*", F.col("value").alias(value))
     return with_fields(joined, added(F.col(value))).drop(value)
 
 
@@ -50,3 +76,16 @@ def document_key(id_column: str, text: str) -> Column:
 def probability(log_odds: Column) -> Column:
     """The logistic function."""
     return 1 / (1 + F.exp(-log_odds))
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """The size of a value in memory. An array's elements must all have the same size."""
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(8))
+    if isinstance(kind, ArrayType):
+        return F.coalesce(
+            F.array_size(value) * _bytes_of(F.get(value, 0), kind.elementType), F.lit(8)
+        )
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(F.octet_length(value).cast("bigint"), F.lit(0)) + 8
+    return F.lit(8).cast("bigint")

@@ -4,28 +4,29 @@ MinHash banding puts alike lines into shared buckets, and every link is verified
 Jaccard index. A bucket may hold millions of near copies, so its pairs are never listed. Each member
 is first compared with one anchor of the bucket, which unites most. Only members that union-find
 still keeps apart are then compared with the rest, in tiles. The components equal those that all
-pairs of every bucket would give.
+pairs of every bucket would give. Lines and shingles are told apart by 64-bit hashes.
 """
 
-from collections import defaultdict
+import operator
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import product
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainlane.functions.names import column
-from rainlane.llm.components import LINKS, connected_components, relabelled
-from rainlane.llm.frames import document_key, with_lookup
-from rainlane.llm.minhash import MinHashRules, shared_buckets
-from rainlane.operators.joins import lookup_join
+from rainlane.llm.arrays import offsets_of
+from rainlane.llm.components import LINKS, connected_components, relabelled, spanning_links
+from rainlane.llm.frames import Measured, document_key, measured, with_lookup
+from rainlane.llm.minhash import MinHashRules, shared_buckets, shingle_sets
+from rainlane.llm.workers import CHUNK_SIZE, chunks
 from rainlane.runtime import shuffle_partitions
 from rainlane.sources.workspace import stage
 
-# The shingle sets of two tiles with this many characters take about 50 MB.
+# A task compares two tiles of about this many characters at a time.
 TILE_CHARS = 200_000
 
 _PADDING = " \t\r\f\v"
@@ -53,62 +54,64 @@ def dedupe_lines(
         .where("line <> ''")
         .withColumn("line_id", F.xxhash64("line"))
     )
-    places = stage(lines.selectExpr("struct(key, number) AS place", "line_id AS component"))
-    components = line_components(lines, places.count(), rules, tile_chars)
-
-    places = relabelled(places, "component", components)
-    firsts = (
-        places.groupBy("component")
-        .agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-        .where("copies > 1")
+    places = measured(lines.selectExpr("key.*", "number", "line_id AS component"))
+    components = line_components(lines, places.n_rows, rules, tile_chars)
+
+    places = relabelled(places.rows, "component", *components)
+    repeated = measured(places.groupBy("component").count().where("count > 1").drop("count"))
+    copies = repeated.onto(places, ["component"], "semi").selectExpr(
+        "component", "struct(struct(unnamed, id, digest) AS key, number) AS place"
     )
+    firsts = measured(copies.groupBy("component").agg(F.min("place").alias("first")))
     surplus = (
-        lookup_join(places, stage(firsts.drop("copies")), ["component"])
+        firsts.onto(copies, ["component"])
         .where("place <> first")
         .groupBy("place.key")
-        .agg(F.array_sort(F.collect_set("place.number")).alias("value"))
+        .agg(F.sort_array(F.collect_set("place.number")).alias("value"))
     )
-    return with_lookup(docs, key, stage(surplus), lambda numbers: _without(text, numbers))
+    return with_lookup(docs, key, measured(surplus), lambda numbers: _without(text, numbers))
 
 
 def line_components(
     lines: DataFrame, n_lines: int, rules: MinHashRules, tile_chars: int = TILE_CHARS
-) -> DataFrame:
-    """``(node, component)`` for the ``line_id`` of each ``line`` that is like a different one."""
+) -> list[Measured]:
+    """The steps by which ``relabelled`` turns a ``line_id`` into that of its line's component."""
     members = stage(shared_buckets(lines, n_lines, rules))
-    candidates = stage(members.select("line_id").distinct())
-    texts = lookup_join(lines.select("line_id", "line"), candidates, ["line_id"], "semi")
-    texts = stage(texts.distinct())
+    pairs = measured(members.selectExpr("line_id AS a", "anchor AS b").where("a <> b").distinct())
+    candidates = measured(pairs.rows.selectExpr("stack(2, a, b) AS line_id").distinct())
+    texts = measured(
+        candidates.onto(lines.select("line_id", "line"), ["line_id"], "semi").distinct()
+    )
+    united = connected_components(_links_to_anchors(pairs.rows, texts, rules))
 
-    summary = F.min("line_id").alias("anchor"), F.count("*").alias("size")
-    members = lookup_join(members, stage(members.groupBy("bucket").agg(*summary)), ["bucket"])
-    followers = members.where("line_id <> anchor")
-    united = connected_components(_links_to_anchors(followers, texts, rules))
+    known = texts.rows.selectExpr("line_id", "line_id AS component", "length(line) AS chars")
+    known = measured(relabelled(known, "component", united))
+    tiles = _tile_pairs(known.onto(members.drop("anchor"), ["line_id"]), texts.rows, tile_chars)
+    return [united, connected_components(_links_between_components(tiles, rules))]
 
-    rest = followers.where("size > 2").selectExpr("bucket", "line_id", "line_id AS component")
-    tiles = _tile_pairs(relabelled(rest, "component", united), texts, tile_chars)
-    merged = connected_components(_links_between_components(tiles, rules))
-    unlinked_before = merged.join(united, "node", "anti")
-    return stage(relabelled(united, "component", merged).unionByName(unlinked_before))
 
+def _links_to_anchors(pairs: DataFrame, texts: Measured, rules: MinHashRules) -> DataFrame:
+    """Links that connect what the alike ones among the ``pairs`` of line and anchor connect."""
 
-def _links_to_anchors(followers: DataFrame, texts: DataFrame, rules: MinHashRules) -> DataFrame:
-    """The verified links ``(a, b)`` from lines to the anchors of their buckets."""
+    def are_alike(batch: pa.RecordBatch) -> Iterator[bool]:
+        sizes = pc.add(pc.binary_length(batch["line"]), pc.binary_length(batch["anchor_line"]))
+        for part in chunks(sizes, CHUNK_SIZE):
+            sides = (batch[name][part].to_pylist() for name in ("line", "anchor_line"))
+            for two_sets in zip(*(shingle_sets(lines, rules) for lines in sides), strict=True):
+                both = np.sort(np.concatenate(two_sets))
+                yield rules.alike(np.count_nonzero(both[1:] == both[:-1]), len(both))
 
     def verify_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor_shingles = lru_cache(maxsize=1)(rules.shingles)
         for batch in batches:
-            batch = batch.sort_by("b")
-            pairs = zip(batch["line"].to_pylist(), batch["anchor_line"].to_pylist(), strict=True)
-            alike = [rules.alike(rules.shingles(line), anchor_shingles(to)) for line, to in pairs]
-            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+            alike = np.fromiter(are_alike(batch), bool)
+            yield spanning_links(batch["a"].to_numpy()[alike], batch["b"].to_numpy()[alike])
 
-    pairs = stage(followers.selectExpr("line_id AS a", "anchor AS b").distinct())
-    anchors = texts.selectExpr("line_id AS b", "line AS anchor_line")
+    # Many lines share an anchor, so that join is salted. A line has only a few anchors.
     return (
-        lookup_join(pairs, anchors, ["b"])
-        .repartition(shuffle_partitions(texts.sparkSession), "a")
-        .join(texts.selectExpr("line_id AS a", "line"), "a")
+        texts.select("line_id AS b", "line AS anchor_line")
+        .onto(pairs, ["b"])
+        .repartition(shuffle_partitions(pairs.sparkSession), "a")
+        .join(texts.rows.selectExpr("line_id AS a", "line"), "a")
         .mapInArrow(verify_pairs, LINKS)
     )
 
@@ -117,15 +120,14 @@ def _tile_pairs(members: DataFrame, texts: DataFrame, tile_chars: int) -> DataFr
     """The ``lines`` of each pair of tiles that may hold a link between different components.
 
     A bucket's largest component fills tiles 0 and up, which never meet each other. Its other
-    members fill negative tiles, which meet all. A bucket of one component is left out.
+    members fill negative tiles, which meet all. A bucket of one component or two lines is done.
     """
-    sized = members.join(texts.selectExpr("line_id", "length(line) AS chars"), "line_id")
     divided = (
-        sized.groupBy("bucket", "component")
-        .agg(F.sum("chars").alias("chars"))
+        members.groupBy("bucket", "component")
+        .agg(F.sum("chars").alias("chars"), F.count("*").alias("n"))
         .groupBy("bucket")
-        .agg(F.expr("max(struct(chars, component)) AS main"), F.expr("sum(chars) AS chars"))
-        .where("chars > main.chars")
+        .agg(*map(F.expr, ["max(struct(chars, component)) main", "sum(chars) chars", "sum(n) n"]))
+        .where("chars > main.chars AND n > 2")
         .selectExpr(
             "bucket",
             "main.component AS main",
@@ -135,14 +137,18 @@ def _tile_pairs(members: DataFrame, texts: DataFrame, tile_chars: int) -> DataFr
     )
     tile = "IF(component = main, pmod(line_id, main_tiles), -1 - pmod(line_id, other_tiles))"
     partners = "sequence(-other_tiles, IF(component = main, -1, main_tiles - 1))"
+    entry = "struct(int(sign(tile - partner)) AS side, component, line)"
     return (
-        lookup_join(members, stage(divided), ["bucket"])
+        measured(divided)
+        .onto(members, ["bucket"])
+        .repartition("line_id")
+        .distinct()
         .join(texts, "line_id")
         .selectExpr("*", f"{tile} AS tile", f"explode({partners}) AS partner")
         .selectExpr("*", "struct(bucket, least(tile, partner), greatest(tile, partner)) AS pair")
         .repartition(shuffle_partitions(texts.sparkSession), "pair")
         .groupBy("pair")
-        .agg(F.expr("collect_list(struct(sign(tile - partner) AS side, component, line)) AS lines"))
+        .agg(F.expr(f"collect_list({entry}) AS lines"))
         .select("lines")
     )
 
@@ -150,37 +156,40 @@ def _tile_pairs(members: DataFrame, texts: DataFrame, tile_chars: int) -> DataFr
 def _links_between_components(tile_pairs: DataFrame, rules: MinHashRules) -> DataFrame:
     def verify_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links = {link for lines in batch["lines"] for link in _bridges(lines.as_py(), rules)}
-            a, b = np.array(list(links), np.int64).reshape(-1, 2).T
-            yield pa.record_batch({"a": a, "b": b})
+            links = [link for lines in batch["lines"] for link in _bridges(lines.values, rules)]
+            yield spanning_links(*np.array(links, np.int64).reshape(-1, 2).T)
 
     return tile_pairs.mapInArrow(verify_tiles, LINKS)
 
 
-def _bridges(lines: list[dict], rules: MinHashRules) -> Iterator[tuple[int, int]]:
-    """Links that unite the components with alike lines on opposite sides; side 0 is on both."""
-    lower, upper = defaultdict(list), defaultdict(list)
-    for entry in lines:
-        shingles = rules.shingles(entry["line"])
-        if entry["side"] <= 0:
-            lower[entry["component"]].append(shingles)
-        if entry["side"] >= 0:
-            upper[entry["component"]].append(shingles)
+def _bridges(lines: pa.StructArray, rules: MinHashRules) -> Iterator[tuple[int, int]]:
+    """Links that unite the components with alike lines on sides -1 and 1, or both on side 0.
 
-    one_tile = lines[0]["side"] == 0
-    parent = {component: component for component in (*lower, *upper)}
-
-    def root(component: int) -> int:
-        while parent[component] != component:
-            parent[component] = parent[parent[component]]
-            component = parent[component]
-        return component
-
-    for a, b in product(lower, upper):
-        if (a < b or not one_tile) and root(a) != root(b):
-            if any(rules.alike(*pair) for pair in product(lower[a], upper[b])):
-                parent[root(a)] = root(b)
-                yield a, b
+    One line's shingles are marked at a time, and the marks are counted in all later lines at once.
+    """
+    sides = lines.field("side").to_numpy()
+    order, n_probes = np.argsort(sides), np.count_nonzero(sides <= 0)
+    components = lines.field("component").to_numpy()[order]
+    sets = shingle_sets(lines.field("line").to_numpy(zero_copy_only=False)[order].tolist(), rules)
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    numbered = pa.array(np.concatenate(sets)).dictionary_encode()
+    shingles, starts = numbered.indices.to_numpy().astype(np.intp), offsets_of(sizes)
+    marks = np.zeros(len(numbered.dictionary), np.int32)
+
+    for probe in range(n_probes):
+        first = n_probes if sides[0] else probe + 1
+        is_apart = components[first:] != components[probe]
+        if not is_apart.any():
+            continue
+        own = shingles[starts[probe] : starts[probe + 1]]
+        marks[own] = 1
+        found = marks.take(shingles[starts[first] :])
+        marks[own] = 0
+        shared = np.add.reduceat(found, starts[first:-1] - starts[first], dtype=np.int32)
+        alike = is_apart & rules.alike(shared, sizes[probe] + sizes[first:])
+        for other in set(components[first:][alike].tolist()):
+            yield components[probe], other
+            components[components == other] = components[probe]
 
 
 def _without(text: str, numbers: Column) -> Column:
@@ -209,4 +218,6 @@ def _lines(text: str) -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_PADDING))
+    """``btrim`` walks through the whole line, so it is only called where an end needs it."""
+    padded = (test(char) for char in _PADDING for test in (line.startswith, line.endswith))
+    return F.when(reduce(operator.or_, padded), F.btrim(line, F.lit(_PADDING))).otherwise(line)

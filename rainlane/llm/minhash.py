@@ -4,19 +4,30 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from rainlane.llm.arrays import GOLDEN, code_points, offsets_of, scrambled, window_hashes
-from rainlane.llm.workers import CHUNK_SIZE, chunks, prepare_workers
+from rainlane.llm.arrays import (
+    GOLDEN,
+    code_points,
+    flat_bytes,
+    offsets_of,
+    scrambled,
+    window_hashes,
+)
+from rainlane.llm.workers import chunks, prepare_workers
 from rainlane.runtime import shuffle_partitions
 
 # A task matches this many band keys at a time, at 16 bytes each.
 KEYS_PER_SHARD = 500_000
 
+# The hashes of this much text stay in a core's own cache.
+_CHUNK_BYTES = 1 << 16
+
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -37,15 +48,21 @@ class MinHashRules:
         if min(self.shingle_chars, self.bands, self.rows) < 1 or not 0 < self.threshold <= 1:
             raise ValueError("Sizes must be positive, and the threshold above 0 and at most 1")
 
-    def shingles(self, line: str) -> frozenset[str]:
-        """The shingles of a line; one that is too short is a single shingle."""
-        width = self.shingle_chars
-        return frozenset([line[at : at + width] for at in range(max(len(line) - width, 0) + 1)])
+    def alike(self, shared: np.ndarray | int, both_sizes: np.ndarray | int) -> np.ndarray | bool:
+        """The exact test, from the members that two sets share and the sum of their sizes."""
+        return shared / (both_sizes - shared) >= self.threshold
+
 
-    def alike(self, first: frozenset[str], second: frozenset[str]) -> bool:
-        """The exact test on two shingle sets."""
-        shared = len(first & second)
-        return shared / (len(first) + len(second) - shared) >= self.threshold
+def shingle_sets(lines: list[str], rules: MinHashRules) -> list[np.ndarray]:
+    """All distinct shingles of each line, as sorted 64-bit codes. A short line is one shingle."""
+    codes, lengths = _shingle_codes(lines, rules.shingle_chars)
+    sets = []
+    for start, stop in pairwise(offsets_of(lengths).tolist()):
+        own = np.sort(codes[start : stop - rules.shingle_chars + 1])
+        is_new = np.ones(len(own), bool)
+        np.not_equal(own[1:], own[:-1], out=is_new[1:])
+        sets.append(own[is_new])
+    return sets
 
 
 def signatures(lines: list[str], rules: MinHashRules) -> np.ndarray:
@@ -56,9 +73,7 @@ def signatures(lines: list[str], rules: MinHashRules) -> np.ndarray:
     minwise hashing", 2017), so any bin agrees with probability equal to the Jaccard index.
     """
     width, n_bins = rules.shingle_chars, rules.bands * rules.rows
-    padded = [line.ljust(width, "\n") for line in lines]
-    lengths = np.fromiter(map(len, padded), np.int64, len(padded))
-    hashes = window_hashes(code_points("".join(padded) + "\n" * (width - 1)), width)
+    hashes, lengths = _shingle_codes(lines, width)
     hashes ^= hashes >> 32
     hashes *= GOLDEN
     hashes[(np.cumsum(lengths)[:, None] - np.arange(1, width)).ravel()] = _EMPTY
@@ -87,12 +102,15 @@ def band_keys(lines: list[str], rules: MinHashRules) -> np.ndarray:
 
 
 def shared_buckets(lines: DataFrame, n_lines: int, rules: MinHashRules) -> DataFrame:
-    """Distinct ``(bucket, line_id)`` for every bucket that holds two or more different lines.
+    """``(bucket, line_id, anchor)`` for every bucket that holds two or more different lines.
+
+    Following the anchors leads from any member of a bucket to the same one, its own anchor. A
+    member may be listed more than once.
 
     ``lines`` has ``n_lines`` rows of ``(line_id, line)``. Nearly all buckets hold one line, so
     keys cross the shuffle packed into a few large values instead of one row each. A batch sends
-    one member of a bucket to that bucket's shard. If it holds more, they are already known to be
-    shared and are spread by line, so that no bucket is too large for any task.
+    one member of a bucket to that bucket's shard. Any others take that one as their anchor and
+    are spread by line, so that no bucket is too large for any task.
     """
     spark = lines.sparkSession
     prepare_workers(spark)
@@ -102,31 +120,38 @@ def shared_buckets(lines: DataFrame, n_lines: int, rules: MinHashRules) -> DataF
         for batch in batches:
             ids, first = np.unique(batch["line_id"].to_numpy(), return_index=True)
             texts = batch["line"].take(first)
-            parts = chunks(pc.binary_length(texts), CHUNK_SIZE)
+            parts = chunks(pc.binary_length(texts), _CHUNK_BYTES)
             keys = np.concatenate([band_keys(texts[part].to_pylist(), rules) for part in parts])
-            entries = np.column_stack([keys.ravel(), np.repeat(ids, rules.bands)])
-            entries, opens, shared = _by_bucket(entries)
-            yield _packed(entries[opens], entries[opens, 0] % shards, known=False)
-            yield _packed(entries[shared], entries[shared, 1] % shards, known=True)
+            members, _ = _with_anchors(keys.ravel(), np.repeat(ids, rules.bands))
+            is_anchor = members[:, 1] == members[:, 2]
+            anchors, others = members.compress(is_anchor, axis=0)[:, :2], members[~is_anchor]
+            yield _packed(anchors, anchors[:, 0] % shards)
+            yield _packed(others, others[:, 1] % shards)
 
     def match_band_keys(shard: pa.Table) -> pa.Table:
-        known, unknown = (
-            np.frombuffer(b"".join(shard["entries"].filter(rows).to_pylist()), "<i8").reshape(-1, 2)
-            for rows in (shard["known"], pc.invert(shard["known"]))
-        )
-        unknown, _, shared = _by_bucket(unknown)
-        buckets, line_ids = np.concatenate([known, unknown[shared]]).T
-        return pa.table({"bucket": buckets, "line_id": line_ids})
+        def unpacked(width: int) -> np.ndarray:
+            values = shard["entries"].filter(pc.equal(shard["width"], width)).combine_chunks()
+            return flat_bytes(values)[0].view("<i8").reshape(-1, width)
+
+        members, is_shared = _with_anchors(*unpacked(2).T)
+        members = np.concatenate([members[is_shared], unpacked(3)])
+        return pa.table(list(members.T), names=["bucket", "line_id", "anchor"])
 
     return (
         lines.select("line_id", "line")
-        .mapInArrow(pack_band_keys, "shard bigint, known boolean, entries binary")
+        .mapInArrow(pack_band_keys, "shard bigint, width bigint, entries binary")
         .groupBy("shard")
-        .applyInArrow(match_band_keys, "bucket bigint, line_id bigint")
-        .distinct()
+        .applyInArrow(match_band_keys, "bucket bigint, line_id bigint, anchor bigint")
     )
 
 
+def _shingle_codes(lines: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The code of the window at each position of the lines laid end to end, and their lengths."""
+    padded = [line.ljust(width, "\n") for line in lines]
+    codes = window_hashes(code_points("".join(padded) + "\n" * (width - 1)), width)
+    return codes, np.fromiter(map(len, padded), np.int64, len(padded))
+
+
 @cache
 def _probes(n_bins: int) -> np.ndarray:
     """Row ``t`` holds the distance from each bin to the ``t``-th bin that it tries."""
@@ -134,22 +159,27 @@ def _probes(n_bins: int) -> np.ndarray:
     return np.argsort(draws, axis=0) - np.arange(n_bins)
 
 
-def _by_bucket(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted ``(bucket, line)`` rows, those that open a bucket, and those in a shared one."""
-    entries = entries.take(np.argsort(entries[:, 0]), axis=0)
-    opens = np.ones(len(entries), bool)
-    opens[1:] = entries[1:, 0] != entries[:-1, 0]
-    bucket = np.cumsum(opens) - 1
-    shared = np.zeros(len(entries), bool)
-    shared[bucket[1:][~opens[1:] & (entries[1:, 1] != entries[:-1, 1])]] = True
-    return entries, opens, shared[bucket]
+def _with_anchors(buckets: np.ndarray, line_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``(bucket, line, least line of the bucket)``, and whether its lines differ."""
+    order = np.argsort(buckets)
+    buckets, line_ids = buckets[order], line_ids[order]
+    anchors, is_shared = line_ids.copy(), np.zeros(len(order), bool)
+    repeats = np.flatnonzero(buckets[1:] == buckets[:-1])
+    crowded = np.union1d(repeats, repeats + 1)
+    _, starts, sizes = np.unique(buckets[crowded], return_index=True, return_counts=True)
+    least, greatest = (end.reduceat(line_ids[crowded], starts) for end in (np.minimum, np.maximum))
+    anchors[crowded], is_shared[crowded] = np.repeat(least, sizes), np.repeat(
+        least < greatest, sizes
+    )
+    return np.column_stack([buckets, line_ids, anchors]), is_shared
 
 
-def _packed(entries: np.ndarray, shard: np.ndarray, known: bool) -> pa.RecordBatch:
+def _packed(entries: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
+    """One row per shard, with the bytes of its ``entries``."""
     shards, sizes = np.unique(shard, return_counts=True)
     data = entries.take(np.argsort(shard), axis=0).astype("<i8", copy=False)
-    offsets = (16 * offsets_of(sizes)).astype(np.int32)
+    offsets = (8 * entries.shape[1] * offsets_of(sizes)).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes())]
     values = pa.Array.from_buffers(pa.binary(), len(shards), buffers)
-    columns = [shards, np.full(len(shards), known), values]
-    return pa.record_batch(columns, names=["shard", "known", "entries"])
+    columns = [shards, np.full(len(shards), entries.shape[1]), values]
+    return pa.record_batch(columns, names=["shard", "width", "entries"])

@@ -22,9 +22,8 @@ from xxhash import xxh64_intdigest
 
 from rainlane.functions.names import column
 from rainlane.llm.components import LINKS, connected_components, relabelled, spanning_links
-from rainlane.llm.frames import document_key
+from rainlane.llm.frames import Measured, document_key, measured
 from rainlane.llm.workers import chunked_udf, prepare_workers
-from rainlane.operators.joins import lookup_join
 from rainlane.runtime import shuffle_partitions
 from rainlane.sources.workspace import stage
 
@@ -104,12 +103,12 @@ def drop_near_duplicates(
     return once.join(leaders, "key", "semi").select("row.*")
 
 
-def fingerprint_links(fingerprints: DataFrame, rules: SimHashRules = SimHashRules()) -> DataFrame:
+def fingerprint_links(fingerprints: Measured, rules: SimHashRules = SimHashRules()) -> DataFrame:
     """Links ``(a, b)`` that connect exactly what all pairs within the radius would connect.
 
-    ``fingerprints`` is cheap to read, and its ``fingerprint`` values are distinct and not null.
+    The ``fingerprint`` values must be distinct and not null.
     """
-    spark = fingerprints.sparkSession
+    spark = fingerprints.rows.sparkSession
     prepare_workers(spark)
     tiles = stage(_tiles(fingerprints, rules))
     reach = F.sequence("tile.ones", F.col("tile.ones") + rules.radius)
@@ -157,20 +156,20 @@ def _with_leaders(docs: DataFrame, rules: SimHashRules, id_column: str, text: st
     hashed = chunked_udf(docs.sparkSession, simhash, pa.int64())(column(text))
     key = document_key(id_column, text)
     rows = stage(docs.select(key.alias("key"), hashed.alias("fingerprint")))
-    distinct = stage(rows.groupBy("fingerprint").agg(F.min("key").alias("key")))
+    distinct = measured(rows.groupBy("fingerprint").agg(F.min("key").alias("key")))
     components = connected_components(fingerprint_links(distinct, rules))
 
     def grouped(df: DataFrame) -> DataFrame:
         return relabelled(df.withColumn("component", F.col("fingerprint")), "component", components)
 
-    leaders = stage(grouped(distinct).groupBy("component").agg(F.min("key").alias("leader")))
-    return lookup_join(grouped(rows), leaders, ["component"])
+    leaders = grouped(distinct.rows).groupBy("component").agg(F.min("key").alias("leader"))
+    return measured(leaders).onto(grouped(rows), ["component"])
 
 
-def _tiles(fingerprints: DataFrame, rules: SimHashRules) -> DataFrame:
+def _tiles(fingerprints: Measured, rules: SimHashRules) -> DataFrame:
     """About ``tile_size`` ``members`` or fewer per ``tile``, of one group and population count."""
-    masks = [F.lit(mask).cast("bigint") for mask in group_masks(fingerprints.count(), rules)]
-    cells = fingerprints.select("fingerprint", F.explode(F.array(*masks)).alias("mask")).selectExpr(
+    masks = [F.lit(mask).cast("bigint") for mask in group_masks(fingerprints.n_rows, rules)]
+    cells = fingerprints.rows.withColumn("mask", F.explode(F.array(*masks))).selectExpr(
         "fingerprint",
         "struct(mask, fingerprint & mask AS bits) AS group",
         "bit_count(fingerprint) AS ones",
@@ -182,7 +181,8 @@ def _tiles(fingerprints: DataFrame, rules: SimHashRules) -> DataFrame:
     )
     tile = "struct(group, ones, pmod(xxhash64(fingerprint), coalesce(slices, 1)) AS slice) AS tile"
     return (
-        lookup_join(cells, stage(crowded), ["group", "ones"], "left")
+        measured(crowded)
+        .onto(cells, ["group", "ones"], "left")
         .groupBy(F.expr(tile))
         .agg(F.collect_list("fingerprint").alias("members"))
     )

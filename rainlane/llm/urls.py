@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainlane.functions.names import column
-from rainlane.llm.frames import probability, with_fields, with_lookup
-from rainlane.operators.joins import lookup_join
+from rainlane.llm.frames import measured, probability, with_fields, with_lookup
 from rainlane.sources.workspace import stage
 
 ALLOW, BLOCK = "allow", "block"
@@ -71,14 +70,12 @@ def filter_urls(
     ruled = with_fields(ruled, _ruling(rules))
     address = F.concat("host", "path")
     kept_back = F.pmod(F.xxhash64(address), F.lit(model.calibration_share)) == 0
-    spellings = stage(
-        ruled.select(_spelling(address).alias("key"), "verdict", kept_back.alias("kept_back"))
-        .groupBy("key")
-        .agg(
-            *(F.expr(f"count_if(verdict = '{v}' AND NOT kept_back) AS {v}") for v in (ALLOW, BLOCK)),
-            *(F.expr(f"count_if(verdict = '{v}' AND kept_back) AS held_{v}") for v in (ALLOW, BLOCK)),
-        )
-    )
+    counts = [
+        F.count_if((F.col("verdict") == verdict) & part).alias(prefix + verdict)
+        for prefix, part in (("", ~kept_back), ("held_", kept_back))
+        for verdict in (ALLOW, BLOCK)
+    ]
+    spellings = stage(ruled.groupBy(_spelling(address).alias("key")).agg(*counts))
 
     padded = f"repeat('^', {model.order}) || key || '$' AS padded"
     grams = (
@@ -87,12 +84,13 @@ def filter_urls(
         .drop("padded", "at")
     )
     seen = stage(grams.groupBy("gram").agg(*_sums(ALLOW, BLOCK)))
-    scores = stage(
-        lookup_join(grams.drop(ALLOW, BLOCK), stage(_log_ratios(seen, model)), ["gram"])
+    scores = measured(
+        measured(_log_ratios(seen, model))
+        .onto(grams.drop(ALLOW, BLOCK), ["gram"])
         .groupBy("key", "held_allow", "held_block")
         .agg((F.sum("ticks") / F.count("*") * _RESOLUTION).alias("value"))
     )
-    slope, intercept = _calibration(scores, spellings)
+    slope, intercept = _calibration(scores.rows, spellings)
 
     def judged(log_ratio: Column) -> Column:
         chance = probability(slope * log_ratio + intercept)
@@ -158,9 +156,12 @@ def _log_ratios(grams: DataFrame, model: UrlModelRules) -> DataFrame:
 
     ticks = F.round(F.expr(f"ln({chance(BLOCK)} / {chance(ALLOW)})") / _RESOLUTION)
     return (
-        lookup_join(suffixes.select("gram", "suffix"), stage(counts), ["suffix"])
+        measured(counts)
+        .onto(suffixes.select("gram", "suffix"), ["suffix"])
         .groupBy("gram")
-        .agg(F.sort_array(F.collect_list(F.struct(F.length("suffix"), ALLOW, BLOCK))).alias("levels"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct(F.length("suffix"), ALLOW, BLOCK))).alias("levels")
+        )
         .select("gram", ticks.cast("bigint").alias("ticks"))
     )
 
