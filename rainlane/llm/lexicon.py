@@ -23,7 +23,7 @@ _WORDS_AT_ONCE = 2_048
 
 
 class Term(NamedTuple):
-    """A folded word that matches with up to ``edits``, or a stem that matches any word it begins."""
+    """A folded word that matches with up to ``edits``, or a stem for the words it begins."""
 
     text: str
     weight: float = 1.0
@@ -77,7 +77,7 @@ class Lexicon:
             self.allowance[above] = np.maximum(self.allowance[above], term.edits)
 
     def match(self, words: Sequence[str]) -> dict[str, Match]:
-        """The weightiest match of each folded word that has one; then the closest, then the first."""
+        """The weightiest match of each folded word that has one; ties go to fewer edits."""
         best = {}
         for top in range(0, len(words), _WORDS_AT_ONCE):
             some = words[top : top + _WORDS_AT_ONCE]
@@ -90,7 +90,7 @@ class Lexicon:
         return best
 
     def _symbols(self, text: str) -> np.ndarray:
-        """Each letter's place in the alphabet; letters outside it share the place after the last."""
+        """Each letter's place in the alphabet; all other letters share one after the last."""
         codes = code_points(text)
         places = np.searchsorted(self.alphabet, codes)
         return np.where(np.append(self.alphabet, 0)[places] == codes, places, len(self.alphabet))
@@ -125,7 +125,8 @@ class Lexicon:
             word, node, states = word[alive], node[alive], states.take(alive, axis=1)
             swaps = (before[:-1].take(alive, axis=1) << 2) & equal[alive]
 
-            for ends, accepting in ((self.word_at, states & whole[word]), (self.stem_at, states[:1])):
+            read_whole, read_start = states & whole[word], states[:1]
+            for ends, accepting in ((self.word_at, read_whole), (self.stem_at, read_start)):
                 terms = ends[node]
                 rows = np.flatnonzero((terms >= 0) & (accepting[-1] != 0))
                 edits = (accepting[:, rows] == 0).sum(axis=0)

@@ -91,7 +91,9 @@ class _CompiledTemplate:
     def __init__(self, template: Template, idf: Mapping[str, float], n_anchors: int):
         self.template, self.words = template, _words(template.text)
         self.weights = [idf[word] for word in self.words]
-        self.phrases = [self._placed(_words(key)) for key in template.key_phrases or [template.text]]
+        self.phrases = [
+            self._placed(_words(key)) for key in template.key_phrases or [template.text]
+        ]
 
         # Any match holds the first key phrase, so two anchors inside it are sure to agree.
         offset, phrase = self.phrases[0]
@@ -129,7 +131,9 @@ def _inverse_frequencies(index: DataFrame, vocabulary: Sequence[str]) -> dict[st
     return {word: 1 + math.log((1 + n_texts) / (1 + counts.get(word, 0))) for word in vocabulary}
 
 
-def _agreed_starts(index: DataFrame, compiled: Sequence[_CompiledTemplate], slack: int) -> DataFrame:
+def _agreed_starts(
+    index: DataFrame, compiled: Sequence[_CompiledTemplate], slack: int
+) -> DataFrame:
     """Per text, template and implied ``start``: the ``votes``, and the words from ``base`` on."""
     entries = [
         (template.words[offset], number, offset)
@@ -183,7 +187,9 @@ def _verified(candidates: DataFrame, rules: ScanRules) -> DataFrame:
         candidates.where("votes >= votes_needed")
         .withColumn("places", F.transform("phrases", place_of))
         .where("forall(places, place -> place IS NOT NULL)")
-        .selectExpr("*", "bigint(places[0]) AS word", f"{total(shown)} / {total('weights')} AS score")
+        .selectExpr(
+            "*", "bigint(places[0]) AS word", f"{total(shown)} / {total('weights')} AS score"
+        )
         .where(F.col("score") >= rules.min_score)
     )
 

@@ -100,7 +100,9 @@ def fit_discriminant(
 
     priors = (counts + 1) / (counts.sum() + 2)
     if not counts.all():
-        counts, sums, squares = (np.stack([both.sum(axis=0)] * 2) for both in (counts, sums, squares))
+        counts, sums, squares = (
+            np.stack([both.sum(axis=0)] * 2) for both in (counts, sums, squares)
+        )
     counts = np.maximum(counts, 1)
     means = sums / counts[:, None]
     covariances = squares / counts[:, None, None] - means[:, :, None] * means[:, None, :]

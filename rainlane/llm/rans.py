@@ -57,7 +57,9 @@ class FrequencyTable:
         return np.repeat(np.arange(len(self.slots), dtype=np.uint32), self.slots.astype(np.int64))
 
 
-def encode_block(ids: np.ndarray, table: FrequencyTable, segment_steps: int = SEGMENT_STEPS) -> bytes:
+def encode_block(
+    ids: np.ndarray, table: FrequencyTable, segment_steps: int = SEGMENT_STEPS
+) -> bytes:
     """The block for ``ids``. Coding runs backwards, so that decoding can run forwards."""
     if not table.slots.take(ids).all():
         raise ValueError("The frequency table lacks an id")

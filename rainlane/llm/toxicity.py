@@ -34,7 +34,8 @@ _ROUGH_FOLD = bytes(
 
 # A quotation within one line, or a line quoted in the style of e-mail.
 _QUOTATION = re.compile(
-    r'"[^"\n]{1,500}"|[“„][^“”„\n]{1,500}[”“]|«[^«»\n]{1,500}»|\B[\'‘]\b[^\'‘’\n]{1,200}[\'’]\B|^>.*',
+    r'"[^"\n]{1,500}"|[“„][^“”„\n]{1,500}[”“]|«[^«»\n]{1,500}»'
+    r'|\B[\'‘]\b[^\'‘’\n]{1,200}[\'’]\B|^>.*',
     re.MULTILINE,
 )
 
@@ -146,7 +147,8 @@ class ToxicityModel:
 
     def _verdict(self, hits: list[dict], n_words: int) -> dict:
         features = self._features(hits, n_words)
-        return {"hits": hits, "features": features, "score": float(sigmoid(self.weights @ features))}
+        score = float(sigmoid(self.weights @ features))
+        return {"hits": hits, "features": features, "score": score}
 
     def _hits(self, text: str, words: list[str], matches: dict[str, Match]) -> list[dict]:
         rules, hits = self.context, []

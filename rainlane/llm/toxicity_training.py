@@ -82,7 +82,9 @@ def fit_toxicity(
     usage = stage(_word_usage(sample))
 
     def weights() -> np.ndarray:
-        rest = usage.selectExpr("word", "toxic - kept_toxic AS toxic", "clean - kept_clean AS clean")
+        rest = usage.selectExpr(
+            "word", "toxic - kept_toxic AS toxic", "clean - kept_clean AS clean"
+        )
         trial = spark.sparkContext.broadcast(_fit_lexicon(rest.where("toxic + clean > 0"), rules))
 
         def toxicity_features(texts: pa.Array) -> list:
@@ -120,7 +122,9 @@ def _count_uses(rows: pa.RecordBatch) -> pa.RecordBatch:
     uses = uses[np.diff(uses, prepend=-1) > 0]
     owners, run_at = uses >> 32, uses & 0xFFFFFFFF
     toxic, kept = (np.asarray(rows[name]).astype(bool)[owners] for name in ("label", "kept_back"))
-    kinds = {"clean": ~toxic, "toxic": toxic, "kept_clean": kept & ~toxic, "kept_toxic": kept & toxic}
+    kinds = {
+        "clean": ~toxic, "toxic": toxic, "kept_clean": kept & ~toxic, "kept_toxic": kept & toxic
+    }
 
     numbered = list(folded_words(runs))
     numbers = np.array([number for number, _ in numbered], np.int64)
@@ -128,7 +132,9 @@ def _count_uses(rows: pa.RecordBatch) -> pa.RecordBatch:
         name: np.bincount(run_at[chosen], minlength=len(runs))[numbers]
         for name, chosen in kinds.items()
     }
-    return pa.record_batch({"word": pa.array([word for _, word in numbered], pa.string()), **counts})
+    return pa.record_batch(
+        {"word": pa.array([word for _, word in numbered], pa.string()), **counts}
+    )
 
 
 def _fit_lexicon(usage: DataFrame, rules: TrainingRules) -> ToxicityModel:

@@ -62,7 +62,9 @@ def fit_forest(
         chance = sigmoid(log_odds)
         roots.append(len(grower.nodes))
         log_odds += grower.grow_tree(chance - labels, chance * (1 - chance))
-    return Forest(bias, rules.depth, np.array(roots), *map(np.array, zip(*grower.nodes, strict=True)))
+    return Forest(
+        bias, rules.depth, np.array(roots), *map(np.array, zip(*grower.nodes, strict=True))
+    )
 
 
 class _Grower:
@@ -86,15 +88,15 @@ class _Grower:
             node, rows, depth, limits = waiting.pop()
             slope, curvature = slopes[rows], curvatures[rows]
             value, loss = self._best_value(slope.sum(), curvature.sum(), limits)
-            split = self._best_split(rows, slope, curvature, limits) if depth < rules.depth else None
-            if split is None or loss - split[0] < rules.min_gain:
+            split = depth < rules.depth and self._best_split(rows, slope, curvature, limits)
+            if not split or loss - split[0] < rules.min_gain:
                 changes[rows] = rules.learning_rate * value
                 self.nodes[node] = (0, np.inf, node, rules.learning_rate * value)
                 continue
 
             _, feature, cut, middle = split
-            halves = [(limits[0], middle), (middle, limits[1])]
-            sides = halves[:: self.directions[feature]] if self.directions[feature] else [limits] * 2
+            halves, direction = [(limits[0], middle), (middle, limits[1])], self.directions[feature]
+            sides = halves[::direction] if direction else [limits] * 2
             left, goes_left = len(self.nodes), self.bins[feature, rows] <= cut
             self.nodes[node] = (feature, self.cuts[feature][cut], left, 0.0)
             self.nodes += [None, None]
