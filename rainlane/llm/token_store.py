@@ -98,7 +98,9 @@ def write_tokens(
     publish_json(spark, f"{path}/manifest.json", manifest)
 
 
-def read_tokens(spark: SparkSession, path: str, id_range: tuple[int, int] | None = None) -> DataFrame:
+def read_tokens(
+    spark: SparkSession, path: str, id_range: tuple[int, int] | None = None
+) -> DataFrame:
     """``doc_id``, ``start``, ``n_tokens`` and ``ids`` of every document, or those in ``id_range``.
 
     ``start`` counts the tokens of all earlier documents. ``ids`` holds little-endian unsigned
@@ -112,7 +114,9 @@ def read_tokens(spark: SparkSession, path: str, id_range: tuple[int, int] | None
     )
     blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
     if id_range:
-        blocks = blocks.where((F.col("last_id") >= id_range[0]) & (F.col("first_id") <= id_range[1]))
+        blocks = blocks.where(
+            (F.col("last_id") >= id_range[0]) & (F.col("first_id") <= id_range[1])
+        )
 
     def decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, part_starts = shared.value
@@ -136,7 +140,9 @@ def read_tokens(spark: SparkSession, path: str, id_range: tuple[int, int] | None
             }
             yield pa.record_batch(columns)
 
-    return blocks.mapInArrow(decode_blocks, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return blocks.mapInArrow(
+        decode_blocks, "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+    )
 
 
 def _block_row(
@@ -150,7 +156,7 @@ def _block_row(
         "first_id": pa.repeat(bounds["min"], 1),
         "last_id": pa.repeat(bounds["max"], 1),
         "doc_ids": pa.ListArray.from_arrays(whole, doc_ids),
-        "lengths": pa.ListArray.from_arrays(whole, lengths),
+        "lengths": pa.ListArray.from_arrays(whole, lengths.astype(np.int64)),
         "block": [ids.tobytes()],
     }
     return pa.record_batch(columns)
