@@ -108,7 +108,8 @@ def test_ingest_quarantines_overlong_records_and_can_be_rerun(spark, tmp_path):
         raw = ingest.run_ingest(spark, source, str(tmp_path / "out"))
     expected = [("1", 'A, "B"'), (None, "short"), ("2", None)]
     assert_same_rows(raw.select("traffic_id", "city"), expected)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out/quarantine")), [(4, "x,3,extra")])
+    quarantine = spark.read.parquet(str(tmp_path / "out/records/table=quarantine"))
+    assert_same_rows(quarantine.select("upload_id", "line"), [(4, "x,3,extra")])
 
 
 def test_ingest_reads_a_folder_of_files_with_their_own_headers(spark, tmp_path):
