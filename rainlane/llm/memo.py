@@ -6,31 +6,33 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rainlane.llm.arrays import flat_bytes
-
 
 class Memo:
-    """Remembers values for the most recently used ``max_bytes`` of binary keys.
+    """Remembers values for ``max_bytes`` of binary keys; when full, for the most recent half.
 
-    Arrow arrays hold a word in a tenth of the memory that a dictionary would take.
+    Arrow arrays hold a word in a fraction of the memory that a dictionary would take.
     """
 
-    def __init__(self, value_type: pa.DataType, max_bytes: int = 6 << 20):
+    def __init__(self, value_type: pa.DataType, max_bytes: int = 10 << 20):
         self._max_bytes = max_bytes
         self._keys, self._values = pa.array([], pa.large_binary()), pa.array([], value_type)
+        self._ages = np.zeros(0, np.int32)
 
     def lookup(self, keys: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The values of distinct ``keys``; ``compute`` is given those that are not remembered."""
-        place = pc.index_in(self._keys, keys).fill_null(-1).to_numpy()
+        place = pc.index_in(self._keys, keys)
         source = np.full(len(keys), -1)
-        source[place[place >= 0]] = np.flatnonzero(place >= 0)
-        new = np.flatnonzero(source < 0)
-        source[new] = len(self._keys) + np.arange(len(new))
-        computed = [compute(keys.take(new))] if len(new) else []
-        values = pa.concat_arrays([self._values, *computed]).take(source)
-
-        known = pa.concat_arrays([keys, self._keys.filter(place < 0)])
-        room = np.searchsorted(flat_bytes(known)[1][1:], self._max_bytes)
-        self._keys = known[:room]
-        self._values = pa.concat_arrays([values, self._values.filter(place < 0)])[:room]
+        source[place.drop_null().to_numpy()] = pc.indices_nonzero(place.is_valid()).to_numpy()
+        if len(new := np.flatnonzero(source < 0)):
+            source[new] = len(self._keys) + np.arange(len(new))
+            self._values = pa.concat_arrays([self._values, compute(keys.take(new))])
+            self._keys = pa.concat_arrays([self._keys, keys.take(new)])
+        self._ages = np.append(self._ages + 1, np.zeros(len(new), np.int32))
+        self._ages[source] = 0
+        values = self._values.take(source)
+
+        if self._keys.total_values_length > self._max_bytes:
+            recent = np.sort(np.argsort(self._ages, kind="stable")[: len(self._ages) // 2])
+            self._keys, self._values = self._keys.take(recent), self._values.take(recent)
+            self._ages = self._ages[recent]
         return values

@@ -31,11 +31,15 @@ BLOCK_BYTES = 4 << 20
 _BLOCKS = """part int, offset bigint, n_tokens bigint, first_id bigint, last_id bigint,
     doc_ids array<bigint>, lengths array<bigint>, block binary"""
 
+# Before compression, a block comes with the count of each id in it, as 32-bit integers.
+_PLAIN_BLOCKS = f"{_BLOCKS}, counts binary"
+
 # Rows are megabytes wide, so row groups are closed after a few of them.
 _WIDE_ROWS = {
     "parquet.block.size": 8 << 20,
     "parquet.page.size.row.check.min": 1,
     "parquet.enable.dictionary": False,
+    "parquet.compression.codec.zstd.level": 1,
 }
 
 
@@ -78,10 +82,10 @@ def write_tokens(
     ordered = keyed.repartitionByRange(shuffle_partitions(spark), "key").sortWithinPartitions("key")
     scratch = OwnFolder(spark, shared_folder(spark), "rainlane-tokens")
     try:
-        tokens = ordered.select("key.id", "text").mapInArrow(tokenize, _BLOCKS)
+        tokens = ordered.select("key.id", "text").mapInArrow(tokenize, _PLAIN_BLOCKS)
         tokens.write.options(**_WIDE_ROWS).parquet(f"{scratch.path}/rows", compression="zstd")
-        tokens = spark.read.schema(_BLOCKS).parquet(f"{scratch.path}/rows")
-        table = FrequencyTable.from_counts(_count_ids(tokens, plain, n_ids))
+        tokens = spark.read.schema(_PLAIN_BLOCKS).parquet(f"{scratch.path}/rows")
+        table = FrequencyTable.from_counts(_count_ids(tokens, n_ids))
         _compressed(tokens, plain, table).write.options(**_WIDE_ROWS).parquet(
             f"{path}/blocks", compression="none"
         )
@@ -158,18 +162,20 @@ def _block_row(
         "doc_ids": pa.ListArray.from_arrays(whole, doc_ids),
         "lengths": pa.ListArray.from_arrays(whole, lengths.astype(np.int64)),
         "block": [ids.tobytes()],
+        "counts": [np.bincount(ids).astype("<u4").tobytes()],
     }
     return pa.record_batch(columns)
 
 
-def _count_ids(tokens: DataFrame, plain: np.dtype, n_ids: int) -> np.ndarray:
+def _count_ids(tokens: DataFrame, n_ids: int) -> np.ndarray:
     def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_ids, np.int64)
-        for block in (block for batch in batches for block in batch["block"]):
-            counts += np.bincount(np.frombuffer(block.as_buffer(), plain), minlength=n_ids)
+        for packed in (packed for batch in batches for packed in batch["counts"]):
+            own = np.frombuffer(packed.as_buffer(), "<u4")
+            counts[: len(own)] += own
         yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    partial = tokens.select("block").mapInArrow(count_ids, "id bigint, n bigint")
+    partial = tokens.select("counts").mapInArrow(count_ids, "id bigint, n bigint")
     totals = partial.groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(n_ids, np.int64)
     counts[totals["id"].to_numpy()] = totals["n"].to_numpy()
@@ -185,4 +191,5 @@ def _compressed(tokens: DataFrame, plain: np.dtype, table: FrequencyTable) -> Da
             blocks = pa.array([encode_block(ids, shared.value) for ids in plain_ids], pa.binary())
             yield batch.drop_columns("block").append_column("block", blocks)
 
-    return tokens.mapInArrow(encode_blocks, _BLOCKS).sortWithinPartitions("part", "offset")
+    blocks = tokens.drop("counts").mapInArrow(encode_blocks, _BLOCKS)
+    return blocks.sortWithinPartitions("part", "offset")

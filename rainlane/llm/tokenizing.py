@@ -8,6 +8,7 @@ import json
 import os
 import string
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -35,6 +36,13 @@ _BEFORE, _AFTER = (
     for side in (0, 1)
 )
 
+# Latin, Greek or Cyrillic letters after at most one space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+$"
+
+# The character that stands for each byte in a token: itself if visible, else the next from 256.
+_IS_HIDDEN = np.array([byte == ord(" ") or not chr(byte).isprintable() for byte in range(256)])
+_BYTE_LETTERS = np.where(_IS_HIDDEN, 255 + np.cumsum(_IS_HIDDEN), range(256)).astype("<u2")
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The file ``name`` in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -89,15 +97,25 @@ class TextEncoder:
         return sizes
 
     def _encode_runs(self, runs: pa.Array) -> pa.Array:
-        words, ids = runs.cast(pa.large_string()).to_numpy(zero_copy_only=False), []
-        for lot in chunks(pc.binary_length(runs), _BYTES_PER_CALL):
+        """Plain words need no splitting, and go straight to the model at a third of the cost."""
+        runs = runs.cast(pa.large_string())
+        is_plain = pc.match_substring_regex(runs, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        order, ids = np.argsort(~is_plain, kind="stable"), []
+        plain, others = runs.filter(is_plain), runs.filter(~is_plain)
+        for lot in chunks(pc.binary_length(plain), _BYTES_PER_CALL):
+            data, starts = flat_bytes(plain[lot])
+            spelled = _BYTE_LETTERS[data].tobytes().decode("utf-16-le")
+            words = [spelled[start:stop] for start, stop in pairwise(starts.tolist())]
+            tokenized = map(self._tokenizer.model.tokenize, words)
+            ids += [token.id for tokens in tokenized for token in tokens]
+        for lot in chunks(pc.binary_length(others), _BYTES_PER_CALL):
             (encoding,) = self._tokenizer.encode_batch_fast(
-                [words[lot].tolist()], is_pretokenized=True, add_special_tokens=False
+                [others[lot].to_pylist()], is_pretokenized=True, add_special_tokens=False
             )
-            ids.append(np.array(encoding.ids, np.uint32))
-        ids = np.concatenate(ids)
-        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(runs)[1])
-        return pa.ListArray.from_arrays(offsets, ids)
+            ids += encoding.ids
+        ids = np.array(ids, np.uint32)
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(runs.take(order))[1])
+        return pa.ListArray.from_arrays(ends, ids).take(np.argsort(order))
 
 
 def _cuts_between(data: bytes) -> np.ndarray:
@@ -112,7 +130,8 @@ def _is_plain_byte_level(definition: dict) -> bool:
     def is_inert(token: dict) -> bool:
         data = token["content"].encode()
         greedy = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return data.isascii() and not _cuts_between(data).any() and not greedy
+        in_words = data.strip().isalpha() or data.isspace()
+        return data.isascii() and not (_cuts_between(data).any() or greedy or in_words)
 
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (

@@ -65,7 +65,7 @@ def test_encoder_equals_the_library(model):
 
 
 def test_a_full_memo_forgets_the_least_recent_keys():
-    memo, asked = Memo(pa.large_binary(), max_bytes=4), []
+    memo, asked = Memo(pa.large_binary(), max_bytes=3), []
 
     def echo(keys):
         asked.extend(keys.to_pylist())
