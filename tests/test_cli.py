@@ -92,6 +92,6 @@ def test_dashboard_uses_a_tables_own_time_parts(spark, run, tmp_path):
 def test_a_query_feeds_a_stream_whose_table_feeds_a_batch_job(spark, tiny_dir, tmp_path):
     feed, output = str(tmp_path / "feed"), str(tmp_path / "out")
     assert main(["--show", "0", "query", "dedupe", tiny_dir, "--output", feed]) == 0
-    assert main(["stream-hourly", feed, output, "--files", "5"]) == 0
+    assert main(["stream-hourly", feed, output, "--files", "5", "--monthly"]) == 0
     assert main(["overview", f"{output}/hourly", str(tmp_path / "overview")]) == 0
     assert read_report(spark, str(tmp_path / "overview"))["n_rows"] > 500

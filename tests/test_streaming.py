@@ -157,8 +157,9 @@ def test_a_late_batch_costs_no_more_than_an_early_one(
         assert result.count() == 48 * (batches[-1][-1] + 1)
         return rows
 
-    early = cost_of([0])
-    cost_of(*batched(range(1, 21), days_per_batch))
+    cost_of([0])
+    early = cost_of([1])
+    cost_of(*batched(range(2, 21), days_per_batch))
     late = cost_of([21])
     assert 0 < late["read"] <= 1.5 * early["read"] and 0 < late["written"] <= early["written"]
 
@@ -180,7 +181,7 @@ def test_a_late_reading_joins_episodes_across_months(spark, tmp_path):
     def run(readings):
         rows = [{"city": "A", "date_time": at(t), "rain_mm": mm} for t, mm in readings.items()]
         feed = land(tmp_path / "feed", "weather_silver", rows)
-        target = Target(spark, str(tmp_path / "out"))
+        target = Target(spark, str(tmp_path / "out"), daily=False)
         thresholds_from = table_path(archive, "merged_readings")
         return summaries.stream_weather_episodes(target, feed, thresholds_from)
 
@@ -253,6 +254,6 @@ def test_a_backfill_runs_in_several_batches_and_copies_only_when_it_must(spark,
     schema = TABLES["traffic_silver"]
     feed = replay_table(spark, table_path(tiny_dir, "traffic_silver"), schema)
     assert replay_table(spark, feed.folder, schema) == feed
-    target = Target(spark, str(tmp_path))
+    target = Target(spark, str(tmp_path), daily=False)
     summaries.stream_hourly_traffic(target, feed)
     assert target.table("hourly", summaries.HOURLY_TRAFFIC).version == 3
