@@ -1,9 +1,9 @@
 """Connected components by distributed union-find.
 
-The tasks that find links already reduce them to spanning trees. Each further round deals the links
+The tasks that find links already reduce them to spanning trees. Each further pass deals the links
 out by node, runs union-find inside every task, and replaces each node by a root that it was given.
-Roots are chosen by a hash that changes with the round, so long chains shrink by a constant factor
-per round whatever their ids (Lacki, Mirrokni and Wlodarczyk, "Connected components at scale via
+Roots are chosen by a hash that changes with the pass, so long chains shrink by a constant factor
+per pass whatever their ids (Lacki, Mirrokni and Wlodarczyk, "Connected components at scale via
 local contractions", 2018).
 """
 
@@ -29,23 +29,23 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """``(node, component)`` for every node that a link ``(a, b)`` joins to another node.
 
     A component is named after one of its nodes. Links may repeat and point either way; those
-    with a null end are ignored. A round has as many tasks as its links need, down to one in the
+    with a null end are ignored. A pass has as many tasks as its links need, down to one in the
     last. No task holds much more than ``links_per_task``: ranges of ``(a, b)`` split even a node
     that has most of the links.
     """
     prepare_workers(links.sparkSession)
-    remaining, rounds = measured(links.select("a", "b").where("a <> b")), []
+    remaining, passes = measured(links.select("a", "b").where("a <> b")), []
     while remaining.n_rows > links_per_task:
         tasks = math.ceil(2 * remaining.n_rows / links_per_task)
         both_ways = remaining.rows.selectExpr("stack(2, a, b, b, a) AS (a, b)")
-        roots = _union_find(both_ways.repartitionByRange(tasks, "a", "b"), len(rounds))
-        rounds.append(measured(roots.groupBy("node").agg(F.min("component").alias("component"))))
-        ends = relabelled(relabelled(remaining.rows, "a", rounds[-1]), "b", rounds[-1])
+        roots = _union_find(both_ways.repartitionByRange(tasks, "a", "b"), len(passes))
+        passes.append(measured(roots.groupBy("node").agg(F.min("component").alias("component"))))
+        ends = relabelled(relabelled(remaining.rows, "a", passes[-1]), "b", passes[-1])
         contracted = ends.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         remaining = measured(contracted.distinct())
 
-    components = measured(_union_find(remaining.rows.coalesce(1), len(rounds)))
-    for parents in reversed(rounds):
+    components = measured(_union_find(remaining.rows.coalesce(1), len(passes)))
+    for parents in reversed(passes):
         components = measured(relabelled(parents.rows, "component", components))
     return components
 

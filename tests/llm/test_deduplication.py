@@ -27,7 +27,7 @@ from tests.llm.support import (
 from tests.support import assert_same_rows, rows_of
 
 
-def test_long_chains_and_large_stars_contract_over_several_rounds(frame):
+def test_long_chains_and_large_stars_contract_over_several_passes(frame):
     rng = random.Random(1)
     links = [*pairwise(range(400)), *((-1, n) for n in range(1_000, 1_300)), (2**63 - 1, -(2**63))]
     links += [tuple(rng.sample(range(2_000, 2_400), 2)) for _ in range(200)]
