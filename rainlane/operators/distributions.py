@@ -204,7 +204,8 @@ def _bin_sql(bins: int) -> str:
 
 
 def _edge_sql(index: str, bins: int) -> str:
-    return f"(lo + ({index}) * (hi - lo) / {bins})"
+    """The last edge is the maximum itself, which the formula can miss by a bit."""
+    return f"IF({index} = {bins}, hi, lo + ({index}) * (hi - lo) / {bins})"
 
 
 def _count_bins(values: DataFrame, by: Sequence[str], bins: int, index: str) -> DataFrame:
