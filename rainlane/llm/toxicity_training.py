@@ -65,7 +65,9 @@ def fit_toxicity(
     id_column: str = "doc_id",
     text: str = "text",
 ) -> ToxicityModel:
-    """Learn from the distinct texts of at most ``max_rows`` of the ``(doc_id, label)`` rows.
+    """Learn from the texts of at most ``max_rows`` of the ``(doc_id, label)`` rows.
+
+    Copies of a toxic text count once, or its ordinary words would look like terms.
 
     A lexicon fits the texts that it came from too well. The score's weights are therefore fitted
     on a third of the sample, with a lexicon from the rest, before the final lexicon is learned
@@ -75,8 +77,9 @@ def fit_toxicity(
     texts = docs.select(column(id_column).alias("doc_id"), column(text).alias("text")).dropna()
     sample = stage(
         labelled_sample(texts, labels, rules.max_rows)
-        .groupBy("text")
-        .agg(F.max("label").alias("label"))
+        .groupBy(_copy_key(F.col("text")), "label")
+        .agg(F.min("text").alias("text"))
+        .select("text", "label")
         .withColumn("kept_back", F.pmod(F.xxhash64("text"), F.lit(3)) == 0)
     )
     usage = stage(_word_usage(sample))
@@ -99,6 +102,13 @@ def fit_toxicity(
     return ToxicityModel(model.lexicon, model.innocent, fitted, rules.context)
 
 
+def _copy_key(text: Column) -> Column:
+    """Shared by equal texts and most near copies: the two least hashes of a text's long words."""
+    long_words = F.filter(F.split(text, " "), lambda word: F.octet_length(word) >= 10)
+    hashes = F.sort_array(F.array_distinct(F.transform(long_words, lambda word: F.xxhash64(word))))
+    return F.xxhash64(F.slice(F.array_append(hashes, F.xxhash64(text)), 1, 2))
+
+
 def _word_usage(sample: DataFrame) -> DataFrame:
     """Per folded ``word``, the clean and toxic texts that use it: all, and the kept-back ones."""
     prepare_workers(sample.sparkSession)

@@ -82,8 +82,10 @@ def test_terms_stems_and_look_alikes_are_learned_from_labels(frame):
     insults = ["quoxwych", *(f"jyxh{ending}" for ending in ("ow", "aq", "uc", "ej", "iw"))]
     clean = [f"{prose(rng, 30)} {'quoxwyck' * (n % 9 == 0)}" for n in range(300)]
     toxic = [f"{prose(rng, 30)} {' '.join(rng.sample(insults, 2))}" for _ in range(60)]
-    labels = frame("doc_id bigint, label int", [(n, int(n >= 300)) for n in range(360)])
+    toxic += [f"{n} quoxwych whippoorwill wheelbarrow" for n in range(20)]
+    labels = frame("doc_id bigint, label int", [(n, int(n >= 300)) for n in range(380)])
     model = fit_toxicity(frame(DOCS, list(enumerate(clean + toxic))), labels)
+    assert model.lexicon.match(["whippoorwill", "wheelbarrow"]) == {}
 
     endings = {"quoxwich qoxwych quoxwychs": 1, "jyxhes jyxhyy jyxhq": 1, "quoxwyck " * 3: 0, "": 0}
     texts = pa.array([f"{prose(rng, 30)} {ending}" for ending in endings])
