@@ -18,16 +18,27 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from rainlane.llm.arrays import GOLDEN, code_points, distinct_runs, flat_bytes, offsets_of, scrambled
+from rainlane.llm.arrays import (
+    GOLDEN,
+    code_points,
+    distinct_runs,
+    flat_bytes,
+    offsets_of,
+    scrambled,
+    unrolled,
+)
 
 _SPACE, _SPACE_MARK = ord(" "), "\N{LOWER ONE EIGHTH BLOCK}"
 
+# The bit above a byte that marks it as part of a character without a piece.
+_FALLBACK = 1 << 8
+
 
 class _Edges(NamedTuple):
     """Pieces grouped by the lattice node that they end at, longest first.
 
     An edge is chosen by the first ``bound`` above a uniform draw. ``previous`` is the first edge
-    of the node that it starts at, or -1 at the start of a word. ``last`` is that of each word's end.
+    of the node that it starts at, or -1 at a word's start. ``last`` is that of each word's end.
     """
 
     piece: np.ndarray
@@ -116,50 +127,56 @@ class PieceModel:
     def _filter(self, words: pa.Array, alpha: float) -> _Edges:
         """Forward filtering of all words together, one byte position at a time.
 
-        Words are sorted longest first, so that those which reach a position are a prefix of them.
+        The sum over paths to a position depends only on the bytes before it, so a node is a
+        distinct prefix. Each carries its open matches: the trie states of its suffixes, longest
+        first, with the nodes they began at. Words are sorted longest first, so that those which
+        reach a position come first.
         """
         data, starts = flat_bytes(words)
-        order = np.argsort(-np.diff(starts), kind="stable")
+        order = np.argsort(-np.diff(starts))
         lengths, starts = np.diff(starts)[order], starts[order]
         reaching = np.searchsorted(-lengths, -np.arange(lengths[0] + 2), side="right")
-        level_start = offsets_of(reaching)
-        weight, is_fallback = alpha * self.log_probability, self._fallback_bytes(data)
-
-        # Both are indexed by node: a position's level_start plus the word's place in the order.
-        forward, first_edge = np.zeros(level_start[-1]), np.full(level_start[-1], -1)
-        word = depth = state = np.empty(0, np.int64)
-        found, n_edges = [], 0
+        symbols = self._fallback_bytes(data) * np.uint16(_FALLBACK) | data
+        weight = alpha * self.log_probability
+
+        # Node 0 is the empty prefix. Those of the previous position are numbered from ``base``.
+        forward, level = np.zeros(len(data) + 1), np.zeros(len(data) + 1, np.int32)
+        first_edge = np.full(len(data) + 1, -1, np.int32)
+        last, prefix = np.empty(len(order), np.int64), np.zeros(len(order), np.int64)
+        state, began, match_starts = np.array([0]), np.array([0]), np.array([0, 1])
+        found, base, n_nodes, n_edges = [], 0, 1, 0
         for position in range(1, lengths[0] + 1):
-            here = np.arange(reaching[position])
-            at = starts[: len(here)] + position - 1
-            going, fresh = word < len(here), np.zeros_like(here)
-            word = np.concatenate([word[going], here])
-            depth = np.concatenate([depth[going], fresh]) + 1
-            state = np.concatenate([state[going], fresh])
-            state = self.steps.get_indexer(state << 8 | data[at][word])
+            n_words, n_longer = reaching[position : position + 2]
+            steps = prefix[:n_words] << 9 | symbols[starts[:n_words] + position - 1]
+            prefix, steps = pd.factorize(steps)
+            parent, nodes = steps >> 9, n_nodes + np.arange(len(steps))
+            owner, match = unrolled(match_starts[parent], np.diff(match_starts)[parent])
+            state = self.steps.get_indexer(state[match] << 8 | (steps & 0xFF)[owner])
             alive = np.flatnonzero(state >= 0)
-            alive = alive[np.argsort(word[alive], kind="stable")]
-            word, depth, state = word[alive], depth[alive], state[alive]
-
-            whole = np.flatnonzero(self.piece_at[state] >= 0)
-            owner, length, piece = word[whole], depth[whole], self.piece_at[state[whole]]
-            if len(odd := np.flatnonzero(is_fallback[at])):
-                after = np.searchsorted(owner, odd, side="right")
-                owner, length = np.insert(owner, after, odd), np.insert(length, after, 1)
-                piece = np.insert(piece, after, self.byte_piece[data[at[odd]]])
-            if not len(owner):
-                continue
-
-            source = level_start[position - length] + owner
-            firsts = np.flatnonzero(np.diff(owner, prepend=-1))
-            nodes = level_start[position] + owner[firsts]
-            forward[nodes], bound = _normalise(forward[source] + weight[piece], firsts)
-            first_edge[nodes] = n_edges + firsts
-            found.append((piece, length.astype(np.int16), bound, first_edge[source]))
-            n_edges += len(owner)
-
-        last = np.empty(len(order), np.int64)
-        last[order] = first_edge[level_start[lengths] + np.arange(len(order))]
+            owner, state, began = owner[alive], state[alive], began[match[alive]]
+
+            piece = self.piece_at[state]
+            whole = np.flatnonzero(piece >= 0)
+            target, source, piece = owner[whole], began[whole], piece[whole]
+            if len(odd := np.flatnonzero(steps & _FALLBACK)):
+                after = np.searchsorted(target, odd, side="right")
+                target = np.insert(target, after, odd)
+                source = np.insert(source, after, base + parent[odd])
+                piece = np.insert(piece, after, self.byte_piece[steps[odd] & 0xFF])
+            if len(target):
+                firsts = np.flatnonzero(np.diff(target, prepend=-1))
+                reached = n_nodes + target[firsts]
+                forward[reached], bound = _normalise(forward[source] + weight[piece], firsts)
+                first_edge[reached], level[reached] = n_edges + firsts, position
+                found.append((piece, position - level[source], bound, first_edge[source]))
+            last[order[n_longer:n_words]] = first_edge[n_nodes + prefix[n_longer:]]
+
+            n_open = np.bincount(owner, minlength=len(nodes))
+            places, match_starts = np.arange(len(owner)) + owner, offsets_of(n_open + 1)
+            going_on = state, began
+            state, began = np.zeros(match_starts[-1], np.int64), np.repeat(nodes, n_open + 1)
+            state[places], began[places] = going_on
+            base, n_nodes, n_edges = n_nodes, n_nodes + len(nodes), n_edges + len(target)
         return _Edges(*map(np.concatenate, zip(*found, strict=True)), last)
 
     def _fallback_bytes(self, data: np.ndarray) -> np.ndarray:
@@ -184,7 +201,7 @@ def _normalise(log_weights: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray,
 
 
 def _log_probabilities(scores: np.ndarray, spelled: dict[int, str]) -> np.ndarray:
-    """Of every id. Those that spell no piece, such as bytes, are as unlikely as the rarest piece."""
+    """One for every id. Bytes and control ids are as unlikely as the rarest piece."""
     numbers = np.array(list(spelled))
     own = scores[numbers]
     if np.array_equal(own, np.round(own)):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainlane.functions.names import column
+from rainlane.llm.frames import with_fields
 from rainlane.llm.lattice import PieceModel
 from rainlane.llm.workers import chunks, prepare_workers
 
@@ -21,29 +22,36 @@ def encode_pieces(
     seed: int = 42,
     key: str = "doc_id",
     text: str = "text",
-    name: str = "piece_ids",
+    verify: bool = False,
 ) -> DataFrame:
-    """Add the column ``name``: the ids of one sampled segmentation of each text.
+    """Add ``piece_ids``: one sampled segmentation of each text.
 
     The sample depends only on ``seed`` and the row's ``key`` and text, not on partitions or
     retries; a null key is a key like any other. With ``alpha`` 0 all segmentations are equally
     likely, and a larger one favours the likeliest. A null or empty text has no pieces. Characters
-    outside the vocabulary are encoded as bytes. Nothing is shuffled.
+    outside the vocabulary are encoded as bytes. With ``verify`` the same task decodes the ids
+    again, and adds ``round_trip``: whether that gave the text. Nothing is shuffled.
     """
     if alpha < 0:
         raise ValueError("alpha must not be negative")
     model = _shared_model(docs.sparkSession, model_path)
 
-    @F.arrow_udf("array<int>")
+    def sample_lot(texts: pa.Array, seeds: pa.Array) -> pa.Array:
+        fields = {"piece_ids": model.value.sample(texts, seeds.to_numpy(), alpha)}
+        if verify:
+            fields["round_trip"] = pc.equal(
+                texts, pa.array(model.value.decode(fields["piece_ids"]))
+            )
+        return pa.record_batch(fields).to_struct_array()
+
+    @F.arrow_udf("piece_ids array<int>" + ", round_trip boolean" * verify)
     def sample_pieces(texts: pa.Array, seeds: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
         lots = chunks(pc.binary_length(texts), _LOT_BYTES)
-        return pa.concat_arrays(
-            [model.value.sample(texts[lot], seeds[lot].to_numpy(), alpha) for lot in lots]
-        )
+        return pa.concat_arrays([sample_lot(texts[lot], seeds[lot]) for lot in lots])
 
     row_seed = F.xxhash64(F.lit(seed).cast("bigint"), column(key).cast("string"))
-    return docs.withColumn(name, sample_pieces(column(text), row_seed))
+    return with_fields(docs, sample_pieces(column(text), row_seed))
 
 
 def decode_pieces(
@@ -59,7 +67,9 @@ def decode_pieces(
     @F.arrow_udf("string")
     def join_pieces(lists: pa.Array) -> pa.Array:
         lots = chunks(lists.value_lengths().fill_null(0), _LOT_BYTES)
-        return pa.array([text for lot in lots for text in model.value.decode(lists[lot])], pa.string())
+        return pa.array(
+            [text for lot in lots for text in model.value.decode(lists[lot])], pa.string()
+        )
 
     return df.withColumn(name, join_pieces(column(ids)))
 

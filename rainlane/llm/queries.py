@@ -12,7 +12,7 @@ from rainlane.llm.labels import is_held_out, training_labels
 from rainlane.llm.licence_templates import BASE_PHRASES
 from rainlane.llm.licences import scan_licences
 from rainlane.llm.line_dedup import dedupe_lines
-from rainlane.llm.pieces import decode_pieces, encode_pieces
+from rainlane.llm.pieces import encode_pieces
 from rainlane.llm.quality_classifier import fit_discriminant, score_quality
 from rainlane.llm.quality_rules import apply_quality_rules, fit_quality_trees
 from rainlane.llm.simhash import simhash_groups
@@ -45,7 +45,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: where the base phrases stand, all licences found, and the best match's score."""
+    """Per document: where the base phrases stand, all licences found, and the best score."""
     names = [template.name for template in BASE_PHRASES]
 
     def labels(matches: str) -> Column:
@@ -127,12 +127,8 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``piece_ids``, ``n_pieces``, and ``round_trip``: the ids decode to the text."""
-    model = tokenizer_path(PIECE_MODEL)
-    return decode_pieces(encode_pieces(docs, model), model).selectExpr(
-        "doc_id",
-        "piece_ids",
-        "bigint(size(piece_ids)) AS n_pieces",
-        "decoded = coalesce(text, '') AS round_trip",
+    return encode_pieces(docs, tokenizer_path(PIECE_MODEL), verify=True).selectExpr(
+        "doc_id", "piece_ids", "bigint(size(piece_ids)) AS n_pieces", "round_trip"
     )
 
 
