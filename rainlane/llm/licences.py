@@ -29,7 +29,7 @@ _LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 class ScanRules:
     """How closely a text must follow a template.
 
-    ``anchors`` is the number of a template's rarest words that are indexed. Key phrases may stand
+    Up to ``anchors`` of a template's rarest words are indexed. Key phrases may stand
     up to ``slack`` words from their place. A match must show ``min_score`` of the template's words,
     weighted by IDF.
     """
@@ -95,11 +95,13 @@ class _CompiledTemplate:
             self._placed(_words(key)) for key in template.key_phrases or [template.text]
         ]
 
-        # Any match holds the first key phrase, so two anchors inside it are sure to agree.
+        # Any match holds the first key phrase, so two anchors inside it are sure to agree. A word
+        # commoner than those two would only add candidates.
         offset, phrase = self.phrases[0]
         certain = self._rarest(range(offset, offset + len(phrase)), 2)
         self.votes_needed = len(certain)
-        self.anchors = sorted({*certain, *self._rarest(range(len(self.words)), n_anchors)})
+        rare = [at for at, idf in enumerate(self.weights) if idf >= self.weights[certain[-1]]]
+        self.anchors = sorted({*certain, *self._rarest(rare, n_anchors)})
 
     def as_sql(self, number: int) -> str:
         """The fields of the template's row in a literal table."""
