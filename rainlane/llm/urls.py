@@ -64,7 +64,8 @@ def filter_urls(
     The longest fitting rule decides, and of two equal rules the blocking one. Elsewhere ``rule``
     is null and the models decide. A null URL, or one without ``://``, has an empty host and path.
     If the ruled URLs do not show both verdicts, or the models cannot tell them apart, every
-    probability is the smoothed share of blocked URLs among them: 0.5 if there are none.
+    probability is the smoothed share of blocked URLs among them: 0.5 if there are none. A URL of
+    any length is scored whole.
     """
     ruled = with_fields(pages, _parts(column(url)))
     ruled = with_fields(ruled, _ruling(rules))
@@ -75,13 +76,12 @@ def filter_urls(
         for prefix, part in (("", ~kept_back), ("held_", kept_back))
         for verdict in (ALLOW, BLOCK)
     ]
-    spellings = stage(ruled.groupBy(_spelling(address).alias("key")).agg(*counts))
+    spellings = stage(ruled.groupBy(_spelling(address).alias("spelling")).agg(*counts))
 
-    padded = f"repeat('^', {model.order}) || key || '$' AS padded"
     grams = (
-        spellings.selectExpr("*", padded, "explode(sequence(1, length(key) + 1)) AS at")
-        .withColumn("gram", F.substring("padded", F.col("at"), model.order + 1))
-        .drop("padded", "at")
+        spellings.withColumn("key", _digest(F.col("spelling")))
+        .withColumn("gram", F.explode(_grams(F.col("spelling"), model.order)))
+        .drop("spelling")
     )
     seen = stage(grams.groupBy("gram").agg(*_sums(ALLOW, BLOCK)))
     scores = measured(
@@ -101,7 +101,7 @@ def filter_urls(
             chance.alias("block_probability"),
         )
 
-    return with_lookup(ruled, _spelling(address), scores.select("key", "value"), judged)
+    return with_lookup(ruled, _digest(_spelling(address)), scores.select("key", "value"), judged)
 
 
 def _parts(url: Column) -> Column:
@@ -132,6 +132,17 @@ def _spelling(address: Column) -> Column:
     return F.regexp_replace(plain, f"[^a-z0{_PUNCTUATION}]", "~")
 
 
+def _digest(spelling: Column) -> Column:
+    """Stands for a spelling beside each of its n-grams, so that a long URL costs linear work."""
+    return F.unhex(F.md5(spelling))
+
+
+def _grams(spelling: Column, order: int) -> Column:
+    """Every character of a spelling, and its end, each after the ``order`` characters before it."""
+    padded = F.concat(F.lit("^" * order), spelling, F.lit("$"))
+    return F.regexp_extract_all(padded, F.lit(f"(?=(.{{{order + 1}}}))"), 1)
+
+
 def _log_ratios(grams: DataFrame, model: UrlModelRules) -> DataFrame:
     """For each ``gram``, in ``ticks``, how much likelier rejected URLs make its last character."""
     suffixes = grams.selectExpr(

@@ -90,3 +90,12 @@ def test_models_match_brute_force_and_judge_unruled_urls(frame):
 def test_without_rules_everything_is_allowed(frame):
     judged = filter_urls(frame("url string", ["http://a.com/" + "x" * 20_000]), [])
     assert_same_rows(judged.select("rule", "verdict", "block_probability"), [(None, "allow", 0.5)])
+
+
+def test_a_very_long_url_is_scored_to_its_end(frame):
+    ruled = [f"http://{host}/{word * n}" for host, word in ("ax", "bz") for n in range(1, 30)]
+    long_urls = ["http://c/" + "q" * 100_000 + ending * 200_000 for ending in "xz"]
+    rules = [UrlRule("allow", "a"), UrlRule("block", "b")]
+    judged = filter_urls(frame("url string", ruled + long_urls), rules).where("rule IS NULL")
+    endings = judged.selectExpr("right(url, 1)", "verdict")
+    assert_same_rows(endings, [("x", "allow"), ("z", "block")])
