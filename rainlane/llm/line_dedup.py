@@ -48,8 +48,10 @@ def dedupe_lines(
     the numbers from 0 of those that were cut.
     """
     key = document_key(id_column, text)
+    # Selected beside the explode, the key would hash the whole text again for each of its lines.
     lines = (
-        docs.select(key.alias("key"), F.posexplode(_lines(text)).alias("number", "line"))
+        docs.select(key.alias("key"), _lines(text).alias("lines"))
+        .select("key", F.posexplode_outer("lines").alias("number", "line"))
         .withColumn("line", _trimmed(F.col("line")))
         .where("line <> ''")
         .withColumn("line_id", F.xxhash64("line"))

@@ -159,3 +159,10 @@ def test_no_pair_of_a_bucket_is_lost_to_anchors_tiles_or_salts(frame, monkeypatc
 
     found = dedupe_lines(frame(DOCS, docs), rules, tile_chars=700).drop("n_lines")
     assert_same_rows(found, plain_line_removal(docs, rules, share_bucket))
+
+
+def test_a_text_of_very_many_lines_keeps_the_first_of_each(frame):
+    rng = random.Random(5)
+    lines, last = [prose(rng, 8) for _ in range(100)], prose(rng, 8)
+    result = dedupe_lines(frame(DOCS, [(1, "\n".join([*lines * 2_000, last]))])).first()
+    assert (result.text, result.n_lines) == ("\n".join([*lines, last]), 200_001)
