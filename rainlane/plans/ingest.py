@@ -14,9 +14,9 @@ from rainlane.schemas import CSV_UPLOADS, NAMED_ROLES, TRAFFIC_RAW, WEATHER_DELI
 from rainlane.sources.deliveries import (
     file_lines,
     file_records,
-    record_cells,
-    upload_headers,
+    row_cells,
     upload_records,
+    upload_rows,
 )
 from rainlane.sources.files import is_parquet, read_parquet, write_parquet
 
@@ -56,16 +56,14 @@ def run_ingest(spark: SparkSession, source: str, output: str, kind: str = "traff
 
 def check_uploads(uploads: DataFrame) -> DataFrame:
     """One row per file: whether it has the join columns, and how many records are unusable."""
-    headers = upload_headers(uploads).selectExpr(
+    rows = parse_time_column(upload_rows(uploads, ["date_time"]), "date_time").selectExpr(
         "upload_id",
         "array_contains(header, 'date_time') AS has_date_time",
         "array_contains(header, 'city') AS has_city",
+        "overlong",
+        "NOT overlong AND date_time IS NULL AS invalid",
     )
-    records = parse_time_column(upload_records(uploads, ["date_time"]), "date_time").selectExpr(
-        "upload_id", "overlong", "NOT overlong AND date_time IS NULL AS invalid"
-    )
-    both = headers.unionByName(records, allowMissingColumns=True)
-    counts = both.groupBy("upload_id").agg(
+    counts = rows.groupBy("upload_id").agg(
         F.expr("bool_or(has_date_time) AS has_date_time"),
         F.expr("bool_or(has_city) AS has_city"),
         F.expr("count_if(NOT overlong) AS n_rows"),
@@ -99,21 +97,16 @@ def run_upload_check(
 def infer_upload_types(uploads: DataFrame) -> DataFrame:
     """For each file and column, the narrowest type that fits all its cells, and its role.
 
-    The join is kept from broadcasting, as Spark would guess its size from the compressed files.
+    Cells are counted before they meet their column's name, as ``max`` of a text needs a sort.
     """
-    keys = ["upload_id", "position"]
-    judged = (
-        record_cells(upload_records(uploads).where("NOT overlong"))
+    keys, common_types = ["upload_id", "position"], F.bit_and("types").alias("types")
+    return (
+        row_cells(upload_rows(uploads).where("overlong IS NOT TRUE"))
         .withColumn("types", fitting_types("cell"))
+        .groupBy(*keys, "column_name")
+        .agg(F.count("cell").alias("n"), common_types)
         .groupBy(*keys)
-        .agg(F.count("cell").alias("non_null"), F.bit_and("types").alias("types"))
-    )
-    return (
-        upload_headers(uploads)
-        .selectExpr("upload_id", "posexplode(header) AS (place, column_name)")
-        .selectExpr("upload_id", "place + 1 AS position", "column_name")
-        .join(judged.hint("merge"), keys, "left")
-        .fillna({"non_null": 0})
+        .agg(F.max("column_name").alias("column_name"), F.sum("n").alias("non_null"), common_types)
         .withColumn("data_type", narrowest_type("types"))
         .withColumn("role", column_role(F.col("column_name"), F.col("data_type"), NAMED_ROLES))
         .drop("types")

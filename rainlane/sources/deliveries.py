@@ -31,13 +31,6 @@ _HAS_CONTENT = r"[^ \t\r]"
 _FILE_COLUMNS = ("upload_id", "file", "positions")
 
 
-def upload_headers(uploads: DataFrame) -> DataFrame:
-    """Add ``header`` to a table that holds each file as ``content``; it is empty without one."""
-    first_line = F.regexp_extract("content", _PREAMBLE + r"([^\n]*+)", 1)
-    names = F.when(F.col("header") != "", _header_names("header")).otherwise(F.array())
-    return with_costly_column(uploads.withColumn("header", first_line), "header", names)
-
-
 def upload_records(
     uploads: DataFrame, columns: Sequence[str] = (), large_file_bytes: int = LARGE_FILE_BYTES
 ) -> DataFrame:
@@ -45,19 +38,18 @@ def upload_records(
 
     Small files are parsed where they are read. Only the lines of large ones are shuffled.
     """
-    body = F.split(F.regexp_replace("content", _PREAMBLE, ""), "\n")
-    name = F.col("file_name") if "file_name" in uploads.columns else F.lit(None).cast("string")
-    files = _with_layout(upload_headers(uploads), columns).withColumn("file", name)
-    is_large = F.octet_length("content") > large_file_bytes
-    small, large = (
-        files.where(size)
-        .select(*_FILE_COLUMNS, "width", F.posexplode(body).alias("number", "line"))
-        .where("number > 0")
-        for size in (~is_large, is_large)
-    )
-    portion = F.expr(f"number DIV {_LINES_PER_PORTION}")
-    dealt = large.repartition(shuffle_partitions(uploads.sparkSession), "upload_id", portion)
-    return _records(small.union(dealt), columns)
+    lines = _upload_lines(uploads, columns, large_file_bytes)
+    return _records(lines.where("number > 0"), columns)
+
+
+def upload_rows(uploads: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The ``upload_records`` and, from the same scan, one row with each file's ``header``.
+
+    The header of an empty file is an empty list, and that of a record is null. In a header's row
+    ``overlong`` is null.
+    """
+    rows = _records(_upload_lines(uploads, columns, LARGE_FILE_BYTES), columns, keep=["header"])
+    return rows.withColumn("overlong", F.expr("IF(header IS NULL, overlong, NULL)"))
 
 
 def file_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -90,7 +82,7 @@ def file_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.col("first.place").alias("header_place"),
         _header_names("first.line").alias("header"),
     )
-    return _with_layout(headers, columns)
+    return _with_layout(headers, columns).drop("header")
 
 
 def file_records(
@@ -100,14 +92,50 @@ def file_records(
     if headers is None:
         headers = checkpointed(file_headers(lines, columns))
     joined = lookup_join(_placed(lines), headers, ["file"])
-    return _records(joined.where("place != header_place"), columns)
+    filled = joined.where(F.col("line").rlike(_HAS_CONTENT))
+    return _records(filled.where("place != header_place"), columns)
+
 
+def row_cells(rows: DataFrame) -> DataFrame:
+    """Per field of ``upload_rows``: ``upload_id`` and its ``position`` from 1, with its content.
 
-def record_cells(records: DataFrame) -> DataFrame:
-    """One row per cell: ``upload_id``, its ``position`` from 1, and the ``cell`` or null."""
-    fields = records.selectExpr("upload_id", "posexplode_outer(fields) AS (place, field)")
-    cells = fields.selectExpr("upload_id", "place + 1 AS position", f"{_unquoted('field')} AS cell")
-    return null_missing_tokens(cells)
+    That is the ``column_name`` in a header, and in a record the ``cell``, or null if it is missing.
+    """
+    fields = rows.selectExpr(
+        "upload_id", "header IS NOT NULL AS is_name", "posexplode(nvl(header, fields))"
+    )
+    cells = fields.selectExpr(
+        "upload_id",
+        "pos + 1 AS position",
+        "IF(is_name, col, NULL) AS column_name",
+        f"IF(is_name, NULL, {_unquoted('col')}) AS cell",
+    )
+    return null_missing_tokens(cells, ["cell"])
+
+
+def _upload_lines(uploads: DataFrame, columns: Sequence[str], large_file_bytes: int) -> DataFrame:
+    """Each stored file's line ``number`` 0 with the ``header``, and its lines that hold content."""
+    body = F.split(F.regexp_replace("content", _PREAMBLE, ""), "\n")
+    name = F.col("file_name") if "file_name" in uploads.columns else F.lit(None).cast("string")
+    files = _with_header(uploads.fillna({"content": ""}).withColumn("file", name))
+    is_large, is_first = F.octet_length("content") > large_file_bytes, F.col("number") == 0
+    small, large = (
+        _with_layout(files, columns)
+        .where(size)
+        .select(*_FILE_COLUMNS, "width", "header", F.posexplode(body).alias("number", "line"))
+        .withColumn("header", F.when(is_first, F.col("header")))
+        .where(is_first | F.col("line").rlike(_HAS_CONTENT))
+        for size in (~is_large, is_large)
+    )
+    portion = F.expr(f"number DIV {_LINES_PER_PORTION}")
+    dealt = large.repartition(shuffle_partitions(uploads.sparkSession), "upload_id", portion)
+    return small.union(dealt)
+
+
+def _with_header(uploads: DataFrame) -> DataFrame:
+    first_line = F.regexp_extract("content", _PREAMBLE + r"([^\n]*+)", 1)
+    names = F.when(F.col("header") != "", _header_names("header")).otherwise(F.array())
+    return with_costly_column(uploads.withColumn("header", first_line), "header", names)
 
 
 def _placed(lines: DataFrame) -> DataFrame:
@@ -135,17 +163,16 @@ def _header_names(line: str) -> Column:
 
 
 def _with_layout(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace ``header`` by its ``width`` and the wanted columns' ``positions``, -1 if absent."""
+    """Add the ``width`` of ``header`` and the wanted columns' ``positions``, -1 if absent."""
     indexes = (f"int(array_position(header, {sql_text(name)})) - 1" for name in columns)
     positions = f"array({', '.join(indexes)}) AS positions"
-    return files.selectExpr("*", "size(header) AS width", positions).drop("header")
+    return files.selectExpr("*", "size(header) AS width", positions)
 
 
-def _records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _records(lines: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     names = [quoted(name) for name in columns]
-    kept = [*_FILE_COLUMNS, "line", "fields", "overlong"]
-    filled = lines.where(F.col("line").rlike(_HAS_CONTENT))
-    ended = filled.withColumn("line", F.expr(_without_return("line")))
+    kept = [*_FILE_COLUMNS, *keep, "line", "fields", "overlong"]
+    ended = lines.withColumn("line", F.expr(_without_return("line")))
     cells = (
         with_costly_column(ended, "fields", F.expr(_fields("line")))
         .withColumn("overlong", F.expr("size(fields) > width"))

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rainlane.operators.validation import InvalidInput
+from rainlane.plans import ingest
 from rainlane.runtime import session_settings, small_frame
 from rainlane.sources import csv_tables, deliveries, files, snapshots, workspace
 from rainlane.sources.filesystem import read_report
 from rainlane.sources.snapshots import SnapshotTable
-from tests.support import assert_same_rows, at, few_large_examples, rows_of
+from tests.support import assert_same_rows, at, counted_rows, few_large_examples, rows_of
 
 ODD_TEXT = [
     "N/A", " a ", "\t", '"', '""', "\\", '\\"', "a,b", "a\nb", "a\r\nb", "\r", "#x", "霧", None,
@@ -118,6 +119,26 @@ def test_a_large_stored_file_is_parsed_by_several_tasks(frame):
     assert_same_rows(records.select("upload_id", "a", "b"), LARGE_ROWS)
 
 
+def test_upload_checks_read_headers_in_the_scan_of_the_records(spark, frame, tmp_path):
+    contents = [None, "", " \r\n", "city", "date_time,city\n2024-01-01 10:00,7\nx,8\n1,2,3"]
+    uploads = frame("upload_id bigint, content string", enumerate(contents))
+    uploads = files.write_parquet(uploads, str(tmp_path / "uploads"))
+    checked = [
+        *[(number, False, False, 0, 0, None, False) for number in range(3)],
+        (3, False, True, 0, 0, None, False),
+        (4, True, True, 2, 1, 1, False),
+    ]
+    typed = [
+        (3, 1, "city", 0, "string", "categorical"),
+        (4, 1, "date_time", 2, "string", "time"),
+        (4, 2, "city", 2, "bigint", "numeric"),
+    ]
+    for job, expected in ((ingest.check_uploads, checked), (ingest.infer_upload_types, typed)):
+        with counted_rows(spark) as rows:
+            assert_same_rows(job(uploads), expected)
+        assert rows["read"] <= 2 * len(contents)
+
+
 def test_a_landed_file_keeps_its_header_across_splits(spark, tmp_path):
     (tmp_path / "7.csv").write_bytes(LARGE_FILE.encode("utf-8-sig"))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
