@@ -129,17 +129,12 @@ class GoldStore:
         history = ids.found_in(self.versions.read(self.versions.partitions_of(updates)))
         applied = history.groupBy("traffic_id").agg(F.expr(f"max({VERSION}) AS applied"))
         winners = stage(_newer(newest_versions(updates), applied))
-        hour = round_to_hour("date_time")
-        first, last = winners.select(F.min(hour).cast("string"), F.max(hour).cast("string")).first()
-        if first is None:
+        if winners.isEmpty():
             return
-        nearby = weather.where(
-            f"date_time BETWEEN TIMESTAMP_NTZ '{first}' - INTERVAL 30 MINUTES"
-            f" AND TIMESTAMP_NTZ '{last}' + INTERVAL 30 MINUTES"
-        )
+        corrected = winners.select(TRAFFIC_SILVER.names)
         gained, losing = run_together(
             self.gold.spark,
-            lambda: merge_readings(winners.select(TRAFFIC_SILVER.names), nearby),
+            lambda: merge_readings(corrected, _in_city_hours_of(corrected, weather)),
             lambda: self.gold.partitions_of(ids.found_in(self.gold.read(), winners)),
         )
         others = ids.removed_from(self.gold.read(losing), winners)
@@ -173,6 +168,14 @@ def _newer(newest: DataFrame, applied: DataFrame) -> DataFrame:
     return compared.where(f"applied IS NULL OR {VERSION} > applied")
 
 
+def _in_city_hours_of(batch: DataFrame, weather: DataFrame) -> DataFrame:
+    """The weather that a batch can pair with, found in one scan so that no other is shuffled."""
+    hour = round_to_hour("date_time").alias("_hour")
+    wanted = batch.select("city", hour).distinct()
+    found = lookup_join(weather.select("*", hour), wanted, wanted.columns, "semi")
+    return stage(found.drop("_hour"))
+
+
 class _Ids:
     """The ids of a batch, measured once for all the lookups of them or of ``some`` of them."""
 

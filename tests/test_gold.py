@@ -219,6 +219,24 @@ def test_a_few_corrections_read_and_rewrite_a_small_part_of_a_large_store(spark,
     assert merged.gold.read().count() == n_rows
 
 
+def test_corrections_far_apart_in_time_read_the_weather_once(spark, tmp_path):
+    n_rows, time = 5_000, "TIMESTAMP_NTZ '2000-01-01 00:40:00' + id * INTERVAL 1 HOUR AS date_time"
+    hours = spark.range(n_rows).selectExpr(
+        "id AS traffic_id", "id AS weather_id", "IF(id = 0, NULL, 'A') AS city", time
+    )
+    ends = hours.where(F.col("traffic_id").isin(0, n_rows - 1)).selectExpr(
+        "*", "traffic_id AS delivery_id", "date_time AS received_at"
+    )
+    weather = write_parquet(hours.to(WEATHER_SILVER), f"{tmp_path}/w")
+    updates = write_parquet(ends.to(TRAFFIC_UPDATES), f"{tmp_path}/u")
+    store = GoldStore(spark, str(tmp_path))
+    with counted_rows(spark) as rows:
+        store.refresh(updates, weather)
+    pairs = store.gold.read().select("traffic_id", "weather_id")
+    assert_same_rows(pairs, [(0, 0), (n_rows - 1, n_rows - 1)])
+    assert rows["read"] < 1.1 * n_rows
+
+
 def test_a_rerun_notices_a_new_file_and_keeps_the_other_feed(spark, tiny_dir, tmp_path):
     raw, feed = pq.read_table(table_path(tiny_dir, "traffic_raw")), tmp_path / "feed"
     paths = [str(feed), table_path(tiny_dir, "weather_raw"), str(tmp_path)]
