@@ -88,6 +88,9 @@ def counted_rows(spark: SparkSession) -> Iterator[dict[str, int]]:
     context.listenerBus().waitUntilEmpty()
     tracker, jobs = spark.sparkContext.statusTracker(), context.dagScheduler().numTotalJobs()
     for number in {n for job in range(first_job, jobs) for n in tracker.getJobInfo(job).stageIds}:
+        # A long session first forgets its skipped stages, which have moved no rows.
+        if tracker.getStageInfo(number) is None:
+            continue
         stage = context.statusStore().lastStageAttempt(number)
         rows["read"] += stage.inputRecords()
         rows["written"] += stage.outputRecords()

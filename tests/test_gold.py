@@ -234,7 +234,7 @@ def test_corrections_far_apart_in_time_read_the_weather_once(spark, tmp_path):
         store.refresh(updates, weather)
     pairs = store.gold.read().select("traffic_id", "weather_id")
     assert_same_rows(pairs, [(0, 0), (n_rows - 1, n_rows - 1)])
-    assert rows["read"] < 1.1 * n_rows
+    assert n_rows <= rows["read"] < 1.1 * n_rows
 
 
 def test_a_rerun_notices_a_new_file_and_keeps_the_other_feed(spark, tiny_dir, tmp_path):

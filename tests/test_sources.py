@@ -136,7 +136,7 @@ def test_upload_checks_read_headers_in_the_scan_of_the_records(spark, frame, tmp
     for job, expected in ((ingest.check_uploads, checked), (ingest.infer_upload_types, typed)):
         with counted_rows(spark) as rows:
             assert_same_rows(job(uploads), expected)
-        assert rows["read"] <= 2 * len(contents)
+        assert 0 < rows["read"] <= 2 * len(contents)
 
 
 def test_a_landed_file_keeps_its_header_across_splits(spark, tmp_path):
