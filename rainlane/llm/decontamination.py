@@ -94,10 +94,10 @@ def find_leaks(
         return docs.withColumn(name, F.sort_array(leaks_from(0)))
 
     key = F.unhex(F.md5(column(text)))
-    found = (
-        stage(docs.select(key.alias("key"), F.explode(leaks_from(block)).alias("leak")))
-        for block in range(n_blocks)
+    searched = (
+        docs.select(key.alias("key"), leaks_from(block).alias("leaks")) for block in range(n_blocks)
     )
+    found = (stage(rows.select("key", F.explode("leaks").alias("leak"))) for rows in searched)
     by_text = reduce(DataFrame.union, found).groupBy("key")
     leaks = measured(by_text.agg(F.sort_array(F.collect_set("leak")).alias("value")))
     return with_lookup(docs, key, leaks, lambda own: F.struct(F.nvl(own, F.array()).alias(name)))
