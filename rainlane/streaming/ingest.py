@@ -8,7 +8,7 @@ from rainlane.operators.pruning import covering_ranges
 from rainlane.operators.statistics import Statistics
 from rainlane.plans.ingest import DELIVERED_COLUMNS, split_records
 from rainlane.plans.traffic import FENCE_MULTIPLE, measure_repairs, parse_traffic
-from rainlane.runtime import cached, run_together, spread
+from rainlane.runtime import cached, run_together, session_settings, spread
 from rainlane.schemas import LONG, TEXT, TRAFFIC_MEASURES, TRAFFIC_RAW, TRAFFIC_SILVER, table_schema
 from rainlane.sources.deliveries import file_headers, file_lines, file_records
 from rainlane.sources.files import read_table
@@ -20,6 +20,9 @@ OVERLONG_LINES = table_schema(upload_id=LONG, line=TEXT)
 # The most rows in a batch whose 8-byte hashes are sent to every executor.
 BROADCAST_HASHES = 2_000_000
 
+# By default Spark counts 4 MB for opening a file, and so starts a task for every few deliveries.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
+
 
 def stream_csv_ingest(target: Target, source: Feed, kind: str = "weather") -> DataFrame:
     """Append each landing CSV file to ``raw`` exactly once; overlong lines go to ``quarantine``."""
@@ -36,7 +39,8 @@ def stream_csv_ingest(target: Target, source: Feed, kind: str = "weather") -> Da
                 lambda: quarantine.commit(overlong, batch=batch),
             )
 
-    target.follow(file_lines(source.reader(spark), source.folder), load)
+    with session_settings(spark, _SMALL_FILES):
+        target.follow(file_lines(source.reader(spark), source.folder), load)
     return raw.read()
 
 

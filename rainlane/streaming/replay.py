@@ -1,17 +1,26 @@
 """Backfills: sending stored history through a streaming job as if it had just arrived."""
 
 import math
+import uuid
+from collections.abc import Iterable
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from rainlane.runtime import spread
 from rainlane.sources.files import file_summary, read_parquet
+from rainlane.sources.filesystem import qualified
 from rainlane.sources.workspace import scratch_folder
 from rainlane.streaming.feeds import Feed
 
 BATCHES = 3
 
+_FILES_PER_TASK = 2_000
+
+# Spark lists up to this many folders directly. For more, tasks would send it every listing.
+_FOLDERS = 32
+
 
 def replay_table(
     spark: SparkSession, path: str, schema: StructType, batches: int = BATCHES
@@ -29,8 +38,44 @@ def replay_table(
 
 
 def replay_uploads(uploads: DataFrame, batches: int = BATCHES) -> Feed:
-    """A feed that delivers each stored upload as the one file of a folder ``upload_id=<id>``."""
-    folder = f"{scratch_folder(uploads.sparkSession, 'replay')}/feed"
-    contents = spread(uploads.selectExpr("upload_id", "coalesce(content, '') AS content"))
-    contents.write.partitionBy("upload_id").option("maxRecordsPerFile", 1).text(folder)
-    return Feed(folder, math.ceil(max(uploads.count(), 1) / batches))
+    """A feed that delivers each stored upload, unchanged, as a file of its own.
+
+    On a mounted file system that is ``<id>.csv``. On any other it is the one file of a folder
+    ``upload_id=<id>``, as Spark's writer lets its caller name only folders.
+    """
+    spark, n_files = uploads.sparkSession, uploads.count()
+    folder = qualified(spark, scratch_folder(spark, "replay"))
+    contents = uploads.selectExpr("upload_id", "coalesce(content, '') AS content")
+    if folder.startswith("file:"):
+        _land_on_mount(contents, folder.removeprefix("file:"), n_files)
+    else:
+        writer = spread(contents).write.mode("append").partitionBy("upload_id")
+        writer.option("maxRecordsPerFile", 1).text(folder)
+    return Feed(folder, math.ceil(max(n_files, 1) / batches))
+
+
+def _land_on_mount(contents: DataFrame, folder: str, n_files: int) -> None:
+    """Have each task write its share of the uploads into a ``folder`` that all executors mount.
+
+    Spark's writer would add a folder and a checksum file per upload and, without Hadoop's native
+    library, start a ``chmod`` process for each of the three. Paths follow from the rows alone, so
+    a repeated task writes the same files again. Uploads that share an id get different folders.
+    """
+
+    def land(files: Iterable[Row]) -> None:
+        draft_name = f"_draft-{uuid.uuid4().hex}"
+        for share, copy, upload_id, content in files:
+            parent = Path(f"{folder}/{share}/{copy}")
+            parent.mkdir(parents=True, exist_ok=True)
+            draft = parent / draft_name
+            draft.write_bytes(content)
+            draft.replace(parent / f"{upload_id}.csv")
+
+    cores = contents.sparkSession.sparkContext.defaultParallelism
+    shares = contents.repartition(max(cores, math.ceil(n_files / _FILES_PER_TASK)), "upload_id")
+    shares.selectExpr(
+        f"spark_partition_id() % {_FOLDERS} AS share",
+        "row_number() OVER (PARTITION BY upload_id ORDER BY content) AS copy",
+        "upload_id",
+        "binary(content) AS content",
+    ).foreachPartition(land)

@@ -18,9 +18,9 @@ from rainlane.queries import streams_sql
 from rainlane.sources import snapshots
 from rainlane.sources.catalog import TABLES, table_path
 from rainlane.sources.workspace import shared_folder
-from rainlane.streaming import ingest, pairing, summaries
+from rainlane.streaming import ingest, pairing, replay, summaries
 from rainlane.streaming.feeds import Feed, Target
-from rainlane.streaming.replay import replay_table
+from rainlane.streaming.replay import replay_table, replay_uploads
 from tests.awkward import awkward_tables
 from tests.support import (
     arrow_table,
@@ -175,6 +175,49 @@ def test_ingestion_leaves_no_checkpoint_behind(spark, tmp_path):
     assert checkpoints() <= before
 
 
+def test_small_deliveries_share_their_tasks(spark, tmp_path, monkeypatch):
+    cores, find_headers, tasks = spark.sparkContext.defaultParallelism, ingest.file_headers, []
+
+    def watched(lines, columns):
+        tasks.append(lines.rdd.getNumPartitions())
+        return find_headers(lines, columns)
+
+    monkeypatch.setattr(ingest, "file_headers", watched)
+    numbers = range(100 * cores)
+    uploads = [{"kind": "weather", "upload_id": n, "content": "city\nA"} for n in numbers]
+    feed = Feed(land(tmp_path / "feed", "csv_uploads", uploads).folder, len(uploads))
+    raw = ingest.stream_csv_ingest(Target(spark, str(tmp_path / "out")), feed)
+    assert_same_rows(raw.select("upload_id", "city"), [(n, "A") for n in numbers])
+    assert max(tasks) <= cores + 1
+
+
+def test_a_replayed_upload_costs_one_file_and_no_folder(frame):
+    contents = {number: f"\ufeffcity\r\nŠ{number}" for number in range(300)}
+    feed = replay_uploads(frame("upload_id bigint, content string", contents.items()))
+    entries = list(Path(feed.folder.removeprefix("file:")).rglob("*"))
+    assert len(entries) < 1.5 * len(contents) and feed.files_per_batch == 100
+    landed = {path.name: path.read_bytes() for path in entries if path.is_file()}
+    assert landed == {f"{number}.csv": text.encode() for number, text in contents.items()}
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_uploads_are_replayed_whole_on_any_file_system(
+    spark, frame, tmp_path, monkeypatch, mounted
+):
+    folder = tmp_path / "the feed"
+    folder.mkdir()
+    if not mounted:
+        link = "fs.viewfs.mounttable.uploads.link./shared"
+        spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+        folder = "viewfs://uploads/shared/feed"
+        (tmp_path / "feed").mkdir()
+    monkeypatch.setattr(replay, "scratch_folder", lambda *_: str(folder))
+    uploads = [(-1, "city\nA"), (-1, "city\nA"), (-1, "x,city\n,B"), (2, None), (3, "city\nC")]
+    feed = replay_uploads(frame("upload_id bigint, content string", uploads), batches=1)
+    raw = ingest.stream_csv_ingest(Target(spark, str(tmp_path / "out")), feed)
+    assert_same_rows(raw.select("upload_id", "city"), [(-1, "A"), (-1, "A"), (-1, "B"), (3, "C")])
+
+
 def test_a_late_reading_joins_episodes_across_months(spark, tmp_path):
     archive = write_tables(tmp_path / "archive", merged_readings=[{"rain_mm": 1.0}])
 
