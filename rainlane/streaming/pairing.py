@@ -6,7 +6,7 @@ weather. Every pair is thus formed exactly once, in the batch that brings its la
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from rainlane.operators.scenarios import Percentiles, Study, rate_columns, scena
 from rainlane.operators.temporal import MERGE_KEY
 from rainlane.plans import risk
 from rainlane.plans.gold import merge_readings
-from rainlane.runtime import cached, run_together
+from rainlane.runtime import cached, run_together, session_settings
 from rainlane.schemas import GOLD, LONG, NUMBER, TEXT, TRAFFIC_SILVER, WEATHER_SILVER, table_schema
 from rainlane.sources.files import read_table
 from rainlane.sources.snapshots import SnapshotTable
@@ -38,11 +38,18 @@ DAILY_RISK = table_schema(
     congestion_rows=LONG,
 )
 
+# The most arrivals in a batch whose keys are used to filter the earlier arrivals.
+SMALL_BATCH_ROWS = 500_000
+
 _KEYS = ["city", MERGE_KEY]
 
 # The join hour in epoch seconds. Unlike a zone-free timestamp, Parquet can skip pages by it.
 _SECOND = "merge_second"
 
+# Spark judges a table by its files. Sorted arrivals compress so well that it would take millions
+# of them for a small table, and collect them for a broadcast in every batch.
+_MEASURED_BROADCASTS_ONLY = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def stream_merge(target: Target, traffic: Feed, weather: Feed) -> DataFrame:
     """Append to ``gold`` every pair of arriving readings with the same city and nearest hour."""
@@ -113,15 +120,20 @@ def live_weather(spark: SparkSession, weather: Feed) -> DataFrame:
 def _unpaired_sides(arrivals: SnapshotTable) -> Iterator[list[tuple[DataFrame, DataFrame]]]:
     """The two sets of traffic and weather whose pairs are new with the latest batch.
 
-    Earlier arrivals are read once, and only those of the batch's own cities and hours are kept.
+    Within the block the two sides meet in a shuffle. For a small batch, earlier arrivals are first
+    cut down to its own cities and hours. For a large one that would take a shuffle of its own, so
+    those without a partner are left for the join to drop.
     """
     new, stored = arrivals.read_latest()
-    near = stored.where(covering_ranges(new, _SECOND))
+    old = stored.where(covering_ranges(new, _SECOND))
 
     def side(readings: DataFrame, name: str) -> DataFrame:
         return readings.where(f"side = '{name}'").select(f"{name}.*")
 
-    with cached(lookup_join(near, new.select(_KEYS).distinct(), _KEYS, "semi")) as old:
+    with session_settings(arrivals.spark, _MEASURED_BROADCASTS_ONLY), ExitStack() as caches:
+        if new.count() <= SMALL_BATCH_ROWS:
+            matching = lookup_join(old, new.select(_KEYS).distinct(), _KEYS, "semi")
+            old = caches.enter_context(cached(matching))
         yield [
             (side(new, "traffic"), side(new.union(old), "weather")),
             (side(old, "traffic"), side(new, "weather")),

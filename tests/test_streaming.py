@@ -27,6 +27,7 @@ from tests.support import (
     assert_same_rows,
     at,
     counted_rows,
+    plan_of,
     run_sql,
     stop,
     write_tables,
@@ -164,6 +165,30 @@ def test_a_late_batch_costs_no_more_than_an_early_one(
     assert 0 < late["read"] <= 1.5 * early["read"] and 0 < late["written"] <= early["written"]
 
 
+@pytest.mark.parametrize("name", ["risk", "merge"])
+def test_a_large_batch_is_paired_without_a_broadcast(spark, tmp_path, monkeypatch, name):
+    job, followed, frozen, statement = JOBS[name]
+    commit, plans = snapshots.SnapshotTable.commit, []
+
+    def watched(table, rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        commit(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(snapshots.SnapshotTable, "commit", watched)
+    monkeypatch.setattr(pairing, "SMALL_BATCH_ROWS", 0)
+    tables = {t: [{**row, "rain_mm": 9.0} for row in day_of_rows(t, 0)] for t in followed}
+    data_dir = write_tables(tmp_path / "data", merged_readings=[{"rain_mm": 1.0}], **tables)
+    for table, cut in zip(followed, (30, 20), strict=True):
+        for rows in (tables[table][:cut], tables[table][cut:]):
+            land(tmp_path / table, table, rows)
+    feeds = [Feed(str(tmp_path / table), files_per_batch=1) for table in followed]
+    paths = [table_path(data_dir, table) for table in frozen]
+    result = job(Target(spark, str(tmp_path / "out")), *feeds, *paths)
+    assert_same_rows(result, expected := run_sql(statement, data_dir)[1])
+    assert expected and any("Join" in plan for plan in plans)
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_ingestion_leaves_no_checkpoint_behind(spark, tmp_path):
     def checkpoints():
         return set(Path(shared_folder(spark).removeprefix("file:")).glob("**/rdd-*"))
