stream_clean_traffic: stop re-reading each batch and the stored table

Symptom: Every micro-batch was partly parsed twice, scanned four more times to plan the search for copies, and compared with all stored rows of its months.
Evidence: On 2.1 million raw rows the job read 7,133,173 rows in 51 stages, 22 of them scans; the two concurrent writes each ran the parsing stage, and the time filter skipped no Parquet pages.
Fix: One summary of times and ids per day fills the cache and gives the partitions, ranges and row count; silver files are sorted by id in smaller pages, so the search skips other ids.
Effect: at 1 GB of input CPU 1136 -> 1005 s, shuffle 3.25 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 9.92 -> 4.35 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 5478 -> 3660 s, shuffle 19.02 -> 13.29 GB, spill 7.58 -> 3.44 GB, read 40.33 -> 25.31 GB, longest task 62 -> 60 s, peak JVM execution memory of a task 1208 -> 736 MB; with hot keys, at 1 GB of input CPU 1083 -> 1000 s, shuffle 3.23 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 10.00 -> 4.19 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 302 -> 151 MB.

@@ -10,21 +10,26 @@ from rainlane.functions.names import column
 from rainlane.functions.timestamps import epoch_seconds
 
 
-def covering_ranges(batch: DataFrame, name: str, most: int = 32) -> Column:
+def covering_ranges(
+    batch: DataFrame, name: str, most: int = 32, until: str | None = None
+) -> Column:
     """A test that holds for every non-null value that ``batch`` has in an integer or time column.
 
     It is made of at ``most`` so many literal ranges. A Parquet scan skips pages by ranges of
     integers, and drops rows by ranges of times as it reads them. A few stray values get narrow
     ranges of their own instead of widening that of the others.
+
+    With ``until``, each row stands for all values from its ``name`` to its value in that column.
     """
     kind, value = dict(batch.dtypes)[name], column(name)
     number = epoch_seconds(name) if kind == "timestamp_ntz" else value.cast("double")
-    values = batch.select(value, number.alias("_number")).dropna()
+    end = column(until or name).alias("_end")
+    values = batch.select(value, end, number.alias("_number")).dropna()
     low, high = values.selectExpr("min(_number)", "max(_number)").first()
     if low is None:
         return F.lit(False)
     stretch = F.least(F.width_bucket("_number", F.lit(low), F.lit(high), F.lit(most)), F.lit(most))
-    ends = values.groupBy(stretch).agg(F.min(value).cast("string"), F.max(value).cast("string"))
+    ends = values.groupBy(stretch).agg(F.min(value).cast("string"), F.max("_end").cast("string"))
     ranges = (
         (value >= F.lit(first).cast(kind)) & (value <= F.lit(last).cast(kind))
         for _, first, last in sorted(ends.collect())

@@ -8,7 +8,7 @@ from rainlane.operators.pruning import covering_ranges
 from rainlane.operators.statistics import Statistics
 from rainlane.plans.ingest import DELIVERED_COLUMNS, split_records
 from rainlane.plans.traffic import FENCE_MULTIPLE, measure_repairs, parse_traffic
-from rainlane.runtime import cached, run_together, session_settings, spread
+from rainlane.runtime import cached, run_together, session_settings, small_frame, spread
 from rainlane.schemas import LONG, TEXT, TRAFFIC_MEASURES, TRAFFIC_RAW, TRAFFIC_SILVER, table_schema
 from rainlane.sources.deliveries import file_headers, file_lines, file_records
 from rainlane.sources.files import read_table
@@ -23,6 +23,9 @@ BROADCAST_HASHES = 2_000_000
 # By default Spark counts 4 MB for opening a file, and so starts a task for every few deliveries.
 _SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
 
+# A search reads whole pages, by default of 20,000 rows, and in every file the one with null ids.
+_PAGE_ROWS = 2_000
+
 
 def stream_csv_ingest(target: Target, source: Feed, kind: str = "weather") -> DataFrame:
     """Append each landing CSV file to ``raw`` exactly once; overlong lines go to ``quarantine``."""
@@ -56,19 +59,23 @@ def stream_traffic_cleaning(target: Target, source: Feed, history: str) -> DataF
         return fit_fences(past, TRAFFIC_MEASURES, FENCE_MULTIPLE)
 
     fitted = target.frozen("statistics", Statistics, fit)
-    silver = target.table("silver", TRAFFIC_SILVER, target.period("date_time"), "date_time")
+    silver = target.table("silver", TRAFFIC_SILVER, target.period("date_time"), "traffic_id")
     quarantine = target.table("quarantine", TRAFFIC_RAW)
     rejected = F.when(F.isnull("date_time"), F.col("rejected"))
     repairs = measure_repairs(fitted)
 
     def append(raw: DataFrame, batch: int) -> None:
+        # A batch comes in the stream's own session, so the caller's settings stay as they are.
+        raw.sparkSession.conf.set("parquet.page.row.count.limit", _PAGE_ROWS)
         parsed = parse_traffic(spread(raw).withColumn("rejected", F.struct("*")))
         with cached(parsed.withColumn("rejected", rejected)) as rows:
             timed = fitted.apply(rows.where("date_time IS NOT NULL").drop("rejected"), *repairs)
             untimed = rows.where("date_time IS NULL").select("rejected.*")
+            # This fills the cache. Two writes that find it empty would each parse the batch.
+            spans, n_rows = _daily_spans(timed)
             run_together(
                 spark,
-                lambda: silver.commit(_unseen(timed, silver), batch=batch),
+                lambda: silver.commit(_unseen(timed, spans, n_rows, silver), batch=batch),
                 lambda: quarantine.commit(untimed, batch=batch),
             )
 
@@ -76,18 +83,39 @@ def stream_traffic_cleaning(target: Target, source: Feed, history: str) -> DataF
     return silver.read()
 
 
-def _unseen(rows: DataFrame, table: SnapshotTable) -> DataFrame:
-    """The distinct ``rows`` that the table lacks.
+def _daily_spans(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A local table of each day's first and last time and id, and the number of all ``rows``.
 
-    A copy has the time of its original, so only the batch's partitions and times are searched. For
-    a small batch they are cut down to its hashes as they are read, which spares shuffling them.
+    Ids of different lengths get different spans, so that a placeholder such as 0 widens none.
+    """
+    spans = rows.groupBy(F.to_date("date_time"), F.floor(F.log10("traffic_id"))).agg(
+        F.expr("min(date_time) AS date_time"),
+        F.expr("max(date_time) AS last_time"),
+        F.expr("min(traffic_id) AS traffic_id"),
+        F.expr("max(traffic_id) AS last_id"),
+        F.expr("count(1) AS n_rows"),
+    )
+    found = spans.collect()
+    local = small_frame(rows.sparkSession, found, spans.schema).coalesce(1)
+    return local, sum(span.n_rows for span in found)
+
+
+def _unseen(rows: DataFrame, spans: DataFrame, n_rows: int, table: SnapshotTable) -> DataFrame:
+    """The distinct ``rows`` that the table lacks, given their ``_daily_spans``.
+
+    A copy has the time and the id of its original, so only the batch's partitions, times and ids
+    are searched. Spark skips Parquet pages by ids but not by zone-free times, which is why the
+    table's files are sorted by id. For a small batch the stored rows are cut down to its hashes as
+    they are read, which spares shuffling them.
     """
-    partitions = table.partitions_of(rows)
+    partitions = table.partitions_of(spans)
     if not partitions:
         return rows.distinct()
+    times = covering_ranges(spans, "date_time", until="last_time")
+    ids = covering_ranges(spans, "traffic_id", until="last_id") | F.isnull("traffic_id")
     code = F.xxhash64(*rows.columns).alias("code")
-    stored = table.read(partitions).where(covering_ranges(rows, "date_time")).select("*", code)
-    if rows.count() <= BROADCAST_HASHES:
+    stored = table.read(partitions).where(ids & times).select("*", code)
+    if n_rows <= BROADCAST_HASHES:
         stored = stored.join(F.broadcast(rows.select(code)), "code", "semi")
     both = rows.unionByName(stored, allowMissingColumns=True)
     matches = both.groupBy(rows.columns).agg(F.count("code").alias("stored"))

@@ -165,6 +165,57 @@ def test_a_late_batch_costs_no_more_than_an_early_one(
     assert 0 < late["read"] <= 1.5 * early["read"] and 0 < late["written"] <= early["written"]
 
 
+def clean_batch(spark, tmp_path, history_dir, rows):
+    feed = land(tmp_path / "feed", "traffic_raw", rows)
+    history = table_path(history_dir, "traffic_silver")
+    return ingest.stream_traffic_cleaning(Target(spark, str(tmp_path / "out")), feed, history)
+
+
+def test_cleaning_skips_the_stored_rows_of_other_ids(spark, empty_dir, tmp_path):
+    def readings(ids):
+        return [{"traffic_id": str(n), "date_time": f"2024-03-10 {n % 24}:30"} for n in ids]
+
+    n_stored, nameless = 20_000, [{"date_time": "2024-03-10 02:30"}]
+    clean_batch(spark, tmp_path, empty_dir, readings(range(n_stored)) + nameless)
+    late = readings([0, *range(n_stored, n_stored + 24)]) + nameless
+    with counted_rows(spark) as rows:
+        silver = clean_batch(spark, tmp_path, empty_dir, late)
+    assert silver.count() == n_stored + 25
+    assert rows["read"] < n_stored / 4
+    assert spark.conf.get("parquet.page.row.count.limit", None) is None
+
+
+def test_a_batch_is_parsed_before_its_two_writes_begin(spark, empty_dir, tmp_path, monkeypatch):
+    def filled_caches():
+        caches = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        return {rdd.id() for rdd in caches if rdd.numCachedPartitions() == rdd.numPartitions()}
+
+    def watched(*arguments):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        filled.append(len(filled_caches() - earlier))
+        return together(*arguments)
+
+    together, earlier, filled = ingest.run_together, filled_caches(), []
+    monkeypatch.setattr(ingest, "run_together", watched)
+    clean_batch(spark, tmp_path, empty_dir, day_of_rows("traffic_raw", 0))
+    assert filled == [1]
+
+
+@pytest.mark.parametrize("most_hashes", [0, ingest.BROADCAST_HASHES])
+def test_late_copies_are_found_whatever_their_ids(spark, tmp_path, monkeypatch, most_hashes):
+    monkeypatch.setattr(ingest, "BROADCAST_HASHES", most_hashes)
+    ids = [None, "junk", "-7", "0", "11", "55", "99", "9007199254740991"]
+    times = ["1678-01-01 00:00", "2024-03-10 00:00", "2024-03-10 02:30", "2024-03-10 23:59:59"]
+    first = [{"traffic_id": n, "date_time": when} for n in ids for when in times]
+    nameless = [row for row in first if row["traffic_id"] is None]
+    reused = [{**row, "area": "other"} for row in first]
+    batches = [first, [], [{"traffic_id": "55", "date_time": "soon"}], nameless, 2 * first + reused]
+    data_dir = write_tables(tmp_path / "data", traffic_raw=[row for b in batches for row in b])
+    for rows in batches:
+        silver = clean_batch(spark, tmp_path, data_dir, rows)
+    assert_same_rows(silver, run_sql(streams_sql.STREAM_CLEAN_TRAFFIC, data_dir)[1])
+
+
 @pytest.mark.parametrize("name", ["risk", "merge"])
 def test_a_large_batch_is_paired_without_a_broadcast(spark, tmp_path, monkeypatch, name):
     job, followed, frozen, statement = JOBS[name]
