@@ -5,6 +5,7 @@ What is broadcast here has one row per column.
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,35 +23,85 @@ from rainlane.operators.columns import (
 )
 from rainlane.operators.joins import lookup_join
 from rainlane.operators.quantiles import exact_quantiles
-from rainlane.sources.workspace import checkpointed
+from rainlane.runtime import COMPILABLE_METHODS, run_together, session_settings, small_frame
+from rainlane.sources.workspace import checkpointed, stage
 
 # Beyond this many bandwidths the Gaussian kernel is exactly zero in double precision.
 _KERNEL_REACH = 39
 _SMALLEST_DENSITY = 1e-30
 
+_MOMENTS = {
+    "n": "count({c})",
+    "mean": "avg(double({c}))",
+    "std": "stddev_samp({c})",
+    "lo": "double(min({c}))",
+    "hi": "double(max({c}))",
+    "variety": "approx_count_distinct({c}, 0.2)",
+}
 
-def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+
+class Measured(NamedTuple):
+    """What several charts of the same columns need, so that they do not each compute it.
+
+    Attributes:
+        moments: Each column's count, mean, deviation and extremes.
+        fences: Each column's quartiles, and the fences of its box plot.
+        counts: How often each column has each of its values, unless they seldom repeat.
+    """
+
+    moments: DataFrame
+    fences: DataFrame
+    counts: DataFrame | None
+
+
+def measure_columns(df: DataFrame, columns: Sequence[str], multiple: float = 1.5) -> Measured:
+    """Run once the passes that the summary, histograms, curves and box plots have in common.
+
+    The counts of values stand in for the table only if an estimate says that they have far fewer
+    rows. The charts are exact either way.
+    """
+    spark = df.sparkSession
+
+    def moments_and_counts() -> tuple[DataFrame, DataFrame | None]:
+        moments = _moments(df, columns, list(_MOMENTS))
+        found = moments.collect()
+        repeating = 2 * sum(row.variety for row in found) < max(row.n for row in found)
+        counts = stage(_number_counts(df, columns)) if repeating else None
+        return small_frame(spark, found, moments.schema), counts
+
+    with session_settings(spark, COMPILABLE_METHODS):
+        (moments, counts), fitted = run_together(
+            spark, moments_and_counts, lambda: fit_fences(df, columns, multiple)
+        )
+    return Measured(moments, fitted.table, counts)
+
+
+def describe_numeric(
+    df: DataFrame, columns: Sequence[str], measured: Measured | None = None
+) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column."""
     points = {"min_value": 0, "p25": 0.25, "median": 0.5, "p75": 0.75, "max_value": 1}
-    moments = summarise_columns(
-        null_non_finite(df), columns, mean="avg(double({c}))", std="stddev_samp({c})"
-    )
-    described = moments.join(exact_quantiles(df, columns, points), "column_name")
+    if measured:
+        names = {"lo": "min_value", "q1": "p25", "q3": "p75", "hi": "max_value"}
+        described = measured.moments.join(measured.fences, "column_name").withColumnsRenamed(names)
+    else:
+        moments = _moments(df, columns, ["mean", "std"])
+        described = moments.join(exact_quantiles(df, columns, points), "column_name")
     std = "IF(min_value = max_value, 0 * std, std) AS std"
     return described.selectExpr("column_name", "n_values", "mean", std, *points)
 
 
-def histograms(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
+def histograms(
+    df: DataFrame, columns: Sequence[str], bins: int = 20, measured: Measured | None = None
+) -> DataFrame:
     """Per column, ``bins`` equal bins from its least to its greatest value, empty ones included.
 
     A value's bin is its share of the range times ``bins``, cut to a whole number. The last bin
     includes its end, and the range of a constant is widened by 0.5 each way.
     """
-    ranges = summarise_columns(
-        null_non_finite(df), columns, lo="double(min({c}))", hi="double(max({c}))"
-    )
-    values = stack_with_figures(df, columns, _widened(ranges))
-    return _count_bins(values, ["column_name"], bins, _bin_sql(bins))
+    ranges = _moments(df, columns, ["lo", "hi"], measured)
+    values, count = _values_with_figures(df, columns, _widened(ranges), measured)
+    return _count_bins(values, ["column_name"], bins, _bin_sql(bins), count)
 
 
 def grouped_histograms(df: DataFrame, value: str, by: Sequence[str], bins: int = 20) -> DataFrame:
@@ -67,7 +118,11 @@ def grouped_histograms(df: DataFrame, value: str, by: Sequence[str], bins: int =
 
 
 def density_curves(
-    df: DataFrame, columns: Sequence[str], points: int = 200, bins: int = 20
+    df: DataFrame,
+    columns: Sequence[str],
+    points: int = 200,
+    bins: int = 20,
+    measured: Measured | None = None,
 ) -> DataFrame:
     """Exact Gaussian kernel densities with Scott's bandwidth, over each column's range.
 
@@ -75,18 +130,14 @@ def density_curves(
     and a value visits only the points where its kernel is not zero, which are fewer the more
     rows there are.
     """
-    grids = summarise_columns(
-        null_non_finite(df),
-        columns,
-        n="count({c})",
-        lo="double(min({c}))",
-        hi="double(max({c}))",
-        bandwidth="stddev_samp({c}) * power(count({c}), -0.2D)",
+    varying = _moments(df, columns, ["n", "std", "lo", "hi"], measured).where("lo < hi")
+    grids = varying.selectExpr(
+        "*", "std * power(n, -0.2D) AS bandwidth", f"(hi - lo) / {points - 1} AS step"
     )
-    step = F.expr(f"(hi - lo) / {points - 1}")
-    grids = checkpointed(grids.where("lo < hi").withColumn("step", step))
-    counts = stack_numbers(df, columns).dropna().groupBy("slot", "value").count()
-    weights = counts.select(slot_name(columns), "value", "count")
+    if measured and measured.counts is not None:
+        weights = measured.counts
+    else:
+        grids, weights = checkpointed(grids), _number_counts(df, columns)
 
     x = f"IF(point = {points - 1}, hi, lo + point * step)"
     first = f"int(greatest(ceil((value - {_KERNEL_REACH} * bandwidth - lo) / step) - 1, 0))"
@@ -114,19 +165,20 @@ def density_curves(
 
 
 def box_plots(
-    df: DataFrame, columns: Sequence[str], multiple: float = 1.5
+    df: DataFrame, columns: Sequence[str], multiple: float = 1.5, measured: Measured | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Quartiles, whiskers and outlier counts per column, and the outlying values with counts.
 
     After the quartiles, one pass serves both: values within the fences collapse into one row.
+    Columns that are ``measured`` keep the ``multiple`` that they were measured with.
     """
-    fences = fit_fences(df, columns, multiple).table
+    fences = measured.fences if measured else fit_fences(df, columns, multiple).table
+    values, count = _values_with_figures(df, columns, fences, measured)
     outlier = "IF(value < lower_fence OR value > upper_fence, value, NULL) AS outlier"
     groups = checkpointed(
-        stack_with_figures(df, columns, fences)
-        .where("value IS NOT NULL")
+        values.where("value IS NOT NULL")
         .groupBy("column_name", F.expr(outlier))
-        .agg(*map(F.expr, ["count(1) AS n_rows", "min(value) AS lo", "max(value) AS hi"]))
+        .agg(*map(F.expr, [f"{count} AS n_rows", "min(value) AS lo", "max(value) AS hi"]))
     )
     boxes = (
         groups.join(F.broadcast(fences), "column_name")
@@ -192,6 +244,29 @@ def pivot_mean(
     return wide.toDF(label, *headings.values())
 
 
+def _moments(
+    df: DataFrame, columns: Sequence[str], names: Sequence[str], measured: Measured | None = None
+) -> DataFrame:
+    if measured:
+        return measured.moments.select("column_name", *names)
+    figures = {name: _MOMENTS[name] for name in names}
+    return summarise_columns(null_non_finite(df), columns, **figures)
+
+
+def _number_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    counts = stack_numbers(df, columns).dropna().groupBy("slot", "value").count()
+    return counts.select(slot_name(columns), "value", "count")
+
+
+def _values_with_figures(
+    df: DataFrame, columns: Sequence[str], figures: DataFrame, measured: Measured | None
+) -> tuple[DataFrame, str]:
+    """Each ``value`` beside its column's ``figures``, and the aggregate that counts such values."""
+    if measured and measured.counts is not None:
+        return measured.counts.join(F.broadcast(figures), "column_name"), "sum(count)"
+    return stack_with_figures(df, columns, figures), "count(1)"
+
+
 def _widened(ranges: DataFrame) -> DataFrame:
     margin = F.expr("IF(lo = hi, 0.5D, 0D)")
     return ranges.withColumns({"lo": F.col("lo") - margin, "hi": F.col("hi") + margin})
@@ -208,11 +283,13 @@ def _edge_sql(index: str, bins: int) -> str:
     return f"IF({index} = {bins}, hi, lo + ({index}) * (hi - lo) / {bins})"
 
 
-def _count_bins(values: DataFrame, by: Sequence[str], bins: int, index: str) -> DataFrame:
+def _count_bins(
+    values: DataFrame, by: Sequence[str], bins: int, index: str, count: str = "count(1)"
+) -> DataFrame:
     counted = (
         values.where("value IS NOT NULL")
         .groupBy(*by, "lo", "hi", F.expr(f"int(least({index}, {bins - 1})) AS bin"))
-        .count()
+        .agg(F.expr(f"{count} AS count"))
         .groupBy(*by, "lo", "hi")
         .agg(F.expr("map_from_entries(collect_list(struct(bin, count))) AS counts"))
     )

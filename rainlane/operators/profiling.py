@@ -140,9 +140,13 @@ def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each value's ``n_rows`` and its ``share`` of the table, null included."""
-    total = df.selectExpr("count(1)").scalar()
-    return value_frequencies(df, columns).withColumn("share", F.col("n_rows") / total)
+    """Each value's ``n_rows`` and its ``share`` of the table, null included.
+
+    Every row is counted once per column, so the counts also give the size of the table.
+    """
+    counts = value_frequencies(df, columns)
+    total = counts.selectExpr(f"sum(n_rows) DIV {len(columns)}").scalar()
+    return counts.withColumn("share", F.col("n_rows") / total)
 
 
 def top_values(df: DataFrame, columns: Sequence[str], k: int = 10) -> DataFrame:

@@ -92,18 +92,21 @@ def run_dashboard(spark: SparkSession, source: str, output: str, bins: int = 20)
 
 
 def _plan_charts(table: DataFrame, bins: int) -> tuple[dict[str, Callable], dict[str, str]]:
-    """How to build each chart that the table's columns allow, and what each other one lacks."""
+    """How to build each chart that the table's columns allow, and what each other one lacks.
+
+    What the charts of single measures have in common is computed here, once.
+    """
     roles = profiling.column_roles(table, NAMED_ROLES)
     numbers, categories, parts = (roles.get(r, []) for r in ("numeric", "categorical", "time_part"))
     numbers = numbers + [p for p in parts if isinstance(table.schema[p].dataType, NumericType)]
     is_timed = "date_time" in table.columns
     has_week = is_timed or {"day_of_week", "hour"} <= set(table.columns)
     order = ["date_time", *table.columns] if is_timed else table.columns
+    measured = distributions.measure_columns(table, numbers) if numbers else None
 
     def boxes() -> dict[str, DataFrame]:
-        return dict(
-            zip(("boxes", "outliers"), distributions.box_plots(table, numbers), strict=True)
-        )
+        tables = distributions.box_plots(table, numbers, measured=measured)
+        return dict(zip(("boxes", "outliers"), tables, strict=True))
 
     by_need = {
         ("a column", True): {
@@ -118,9 +121,11 @@ def _plan_charts(table: DataFrame, bins: int) -> tuple[dict[str, Callable], dict
             "nested": lambda: _as_grouped_chart(profiling.pair_counts(table, categories)),
         },
         ("a measure", bool(numbers)): {
-            "numeric_summary": partial(distributions.describe_numeric, table, numbers),
-            "histograms": partial(distributions.histograms, table, numbers, bins),
-            "density_curves": partial(distributions.density_curves, table, numbers, bins=bins),
+            "numeric_summary": partial(distributions.describe_numeric, table, numbers, measured),
+            "histograms": partial(distributions.histograms, table, numbers, bins, measured),
+            "density_curves": partial(
+                distributions.density_curves, table, numbers, bins=bins, measured=measured
+            ),
             "boxes": boxes,
         },
         ("a measure and date_time", bool(numbers and is_timed)): {

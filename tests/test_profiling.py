@@ -1,12 +1,15 @@
 """Profiles of small made-up tables other than the standard ones."""
 
+from decimal import Decimal
+from math import inf, nan
+
 import pytest
 
 from rainlane.operators import distributions, profiling
 from rainlane.plans import profiles
-from rainlane.plans.dashboard import run_dashboard
+from rainlane.plans.dashboard import run_dashboard, write_charts
 from rainlane.sources.filesystem import read_report
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, counted_rows, rows_of
 
 
 def test_overview_of_any_csv_infers_types_and_roles(spark, tmp_path):
@@ -49,6 +52,44 @@ def test_dashboard_reads_mixed_times_and_reports_the_rest(spark, tmp_path):
     assert read_report(spark, str(tmp_path / "out"))["rows_without_time"] == 1
 
 
+@pytest.mark.parametrize(("x", "scans_of_values"), [("id % 50", 1), ("id", 3)])
+def test_dashboard_charts_share_their_scans(spark, tmp_path, x, scans_of_values):
+    n_rows = 5_000
+    table = spark.range(n_rows).selectExpr(f"{x} AS x", "id % 7 / 2 AS y", "id % 3 = 0 AS flag")
+    table.write.parquet(str(tmp_path / "table"))
+    with counted_rows(spark) as rows:
+        write_charts(spark.read.parquet(str(tmp_path / "table")), str(tmp_path / "out"))
+    # Three previews, the category's counts, the moments and the quartiles take a scan each.
+    assert rows["read"] // n_rows == 6 + scans_of_values
+
+
+ODD_MEASURES = [
+    *[(x, 3, None, None, "a") for x in (nan, inf, -inf, None, -0.0, 0.0, 1 / 3, 1 / 3, 90.0, 90.0)],
+    *[(1 + n * 1e-9, None, nan, Decimal(n) / 4, None) for n in range(9)],
+    (-50.0, 3, inf, Decimal(999), ""),
+]
+
+
+@pytest.mark.parametrize("rows", [10 * ODD_MEASURES, ODD_MEASURES, []], ids=len)
+def test_dashboard_charts_equal_those_made_singly(frame, tmp_path, rows):
+    table = frame("`x.y` double, count int, value float, price decimal(6,2), kind string", rows)
+    numbers, charts = table.columns[:-1], write_charts(table, str(tmp_path))
+    boxes, outliers = distributions.box_plots(table, numbers)
+    singly = {
+        "numeric_summary": distributions.describe_numeric(table, numbers),
+        "histograms": distributions.histograms(table, numbers),
+        "density_curves": distributions.density_curves(table, numbers),
+        "boxes": boxes,
+        "outliers": outliers,
+    }
+    for name, chart in singly.items():
+        assert charts[name].dtypes == chart.dtypes
+        assert_same_rows(charts[name], rows_of(chart))
+    kinds = [row[-1] for row in rows]
+    shares = [("kind", k, kinds.count(k), kinds.count(k) / len(kinds)) for k in set(kinds)]
+    assert_same_rows(charts["value_counts"], shares)
+
+
 def test_raw_profile_accepts_csv_and_counts_tokens_as_gaps(spark, tmp_path):
     (tmp_path / "raw.csv").write_text("id,area\n1,N/A\n1,\n2,b\n3,a\n")
     output = str(tmp_path / "out")
