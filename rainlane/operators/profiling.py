table_audit: shuffle whole rows only where they may be copies

Symptom: Counting duplicates sent every distinct row of every table through a shuffle with all its columns, although few rows have a copy.
Evidence: On 0.09 GB of input the audit wrote and read 388 MB of shuffle, 351 MB of it in the five aggregations by all columns.
Fix: A narrow pass by id gives the totals and finds the ids that may hold copies; a filter of fixed maximum size then picks the rows that are compared in full, so the counts stay exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 642 -> 455 s, shuffle 4.14 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.57 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 2607 -> 1418 s, shuffle 24.87 -> 4.74 GB, spill 9.11 -> 0.00 GB, read 5.20 -> 9.44 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 588 -> 443 s, shuffle 4.13 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.57 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -23,25 +23,48 @@ _NUMERIC_TYPE = r"\A(tinyint|smallint|int|bigint|float|double|decimal.*)\z"
 # Copies of one row that one task writes out; a more frequent row is shared among tasks.
 COPIES_PER_TASK = 100_000
 
+# An audit broadcasts two numbers per bucket of keys: at most 32 MiB, however large the table is.
+AUDIT_BUCKETS = 1 << 19
+
 
 def table_audit(df: DataFrame, key: str | None = None) -> DataFrame:
     """One row: the table's shape, null cells, surplus rows and surplus values of ``key``.
 
     ``key`` defaults to the first column. NaN counts as null, and nulls compare equal.
+
+    Whole rows are shuffled only if they may be copies. A row's hash gives it one of 64 marks, so a
+    key with as many marks as rows has no copies. The other keys fall into a fixed number of
+    buckets, and the rows that bear a mark of their bucket are compared in full. Hashes that
+    collide only add rows to that comparison, so all counts are exact.
     """
-    names = [quoted(name) for name in df.columns]
-    nulls = " + ".join(f"int({name} IS NULL)" for name in names)
-    per_key = _row_copies(null_nans(df)).groupBy(column(key or df.columns[0]).alias("_key")).agg(
-        F.expr("sum(_copies) AS n_rows"),
-        F.expr("count(1) AS versions"),
-        F.expr(f"sum(_copies * ({nulls})) AS null_cells"),
+    rows, key = null_nans(df), key or df.columns[0]
+    nulls = " + ".join(f"int({quoted(name)} IS NULL)" for name in df.columns)
+    mark = F.expr(f"shiftleft(1L, {_hash_sql(df, df.columns, 64)})")
+    bucket = F.expr(_hash_sql(df, [key], AUDIT_BUCKETS))
+
+    per_key = rows.groupBy(column(key)).agg(
+        F.expr("count(1) AS _rows"),
+        F.expr(f"sum({nulls}) AS _nulls"),
+        F.bit_or(mark).alias("_marks"),
+    )
+    may_have_copies = F.bit_count("_marks") < F.col("_rows")
+    buckets = checkpointed(
+        per_key.groupBy(F.when(may_have_copies, bucket).alias("_bucket")).agg(
+            F.expr("count(1) AS _keys"),
+            F.expr("sum(_rows) AS _rows"),
+            F.expr("sum(_nulls) AS _nulls"),
+            F.expr("bit_or(_marks) AS _marks"),
+        )
     )
-    return per_key.selectExpr(
-        "coalesce(sum(n_rows), 0) AS n_rows",
-        f"{len(names)} AS n_columns",
-        "coalesce(sum(null_cells), 0) AS null_cells",
-        "coalesce(sum(n_rows - versions), 0) AS duplicate_rows",
-        "coalesce(sum(n_rows - 1), 0) AS duplicate_ids",
+    is_suspect = (bucket == F.col("_bucket")) & (mark.bitwiseAND(F.col("_marks")) != 0)
+    suspects = rows.join(F.broadcast(buckets.select("_bucket", "_marks")), is_suspect, "semi")
+    surplus = _row_copies(suspects).selectExpr("coalesce(sum(_copies - 1), 0)").scalar()
+    return buckets.select(
+        F.expr("coalesce(sum(_rows), 0) AS n_rows"),
+        F.lit(len(df.columns)).alias("n_columns"),
+        F.expr("coalesce(sum(_nulls), 0) AS null_cells"),
+        surplus.alias("duplicate_rows"),
+        F.expr("coalesce(sum(_rows - _keys), 0) AS duplicate_ids"),
     )
 
 
@@ -301,6 +324,16 @@ def _row_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*map(quoted, df.columns)).agg(F.expr("count(1) AS _copies"))
 
 
+def _hash_sql(df: DataFrame, columns: Sequence[str], n_values: int) -> str:
+    """SQL for a number below ``n_values`` that is the same wherever ``columns`` are equal.
+
+    Maps and collated text are left out, as their equal values need not hash alike.
+    """
+    plain = [name for name, kind in df.dtypes if "map<" not in kind and "collate" not in kind]
+    hashed = ", ".join(quoted(name) for name in plain if name in columns)
+    return f"int(pmod(xxhash64({hashed or 0}), {n_values}))"
+
+
 def _rank_columns_by(figure: str) -> Column:
     return F.expr(f"row_number() OVER (ORDER BY {figure} DESC, column_name)")
 

@@ -43,8 +43,8 @@ def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, null cells, duplicate rows and repeated ids of every layer."""
-    audits = {name: profiling.table_audit(load_table(spark, data_dir, name)) for name in LAYERS}
-    return profiles.labelled_union(audits)
+    audits = [partial(profiling.table_audit, load_table(spark, data_dir, name)) for name in LAYERS]
+    return profiles.labelled_union(dict(zip(LAYERS, run_together(spark, *audits), strict=True)))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,8 +81,8 @@ def plan_of(df: DataFrame, mode: str = "formatted") -> str:
 
 @contextmanager
 def counted_rows(spark: SparkSession) -> Iterator[dict[str, int]]:
-    """Gives, once the block ends, the rows that its stages ``read`` from and have ``written``."""
-    context, rows = spark.sparkContext._jsc.sc(), {"read": 0, "written": 0}
+    """Gives, once the block ends, the rows that were ``read``, ``shuffled`` and ``written``."""
+    context, rows = spark.sparkContext._jsc.sc(), {"read": 0, "shuffled": 0, "written": 0}
     first_job = context.dagScheduler().numTotalJobs()
     yield rows
     context.listenerBus().waitUntilEmpty()
@@ -93,6 +93,7 @@ def counted_rows(spark: SparkSession) -> Iterator[dict[str, int]]:
             continue
         stage = context.statusStore().lastStageAttempt(number)
         rows["read"] += stage.inputRecords()
+        rows["shuffled"] += stage.shuffleWriteRecords()
         rows["written"] += stage.outputRecords()
 
 

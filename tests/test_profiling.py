@@ -99,6 +99,40 @@ def test_raw_profile_accepts_csv_and_counts_tokens_as_gaps(spark, tmp_path):
     assert read_report(spark, output)["duplicate_rows"] == 1
 
 
+def test_an_audit_shuffles_every_key_but_few_whole_rows(spark):
+    table = spark.range(20_000).selectExpr("id DIV 2 AS key", "string(id) AS text")
+    with counted_rows(spark) as rows:
+        audit = rows_of(profiling.table_audit(table.union(table.where("key < 50"))))
+    assert audit == [(20_100, 2, 0, 100, 10_100)]
+    assert rows["shuffled"] < 12_000
+
+
+@pytest.mark.parametrize("n_buckets", [1, profiling.AUDIT_BUCKETS])
+@pytest.mark.parametrize("key", [0, 1])
+def test_an_audit_is_exact_on_odd_rows_and_when_hashes_collide(frame, monkeypatch, key, n_buckets):
+    monkeypatch.setattr(profiling, "AUDIT_BUCKETS", n_buckets)
+    rows = [
+        *[("zero", 0.0, "a", "b"), ("zero", -0.0, "a", "b")],
+        *[("gap", nan, "", "N/A"), ("gap", None, "", "N/A")],
+        *[("moved", inf, None, "a"), ("moved", inf, "a", None)],
+        *[(None, None, None, None)] * 3,
+        *[(name, float(n % 150), "a", "A") for n in range(200) for name in (None, "hot", str(n))],
+    ]
+    table = frame("`the.id` string, x double, a string, b string", rows).repartition(5)
+    stored = [tuple(None if cell is nan else cell for cell in row) for row in rows]
+    n_rows, n_keys = len(stored), len({row[key] for row in stored})
+    nulls = sum(row.count(None) for row in stored)
+    expected = (n_rows, 4, nulls, n_rows - len(set(stored)), n_rows - n_keys)
+    assert rows_of(profiling.table_audit(table, table.columns[key])) == [expected]
+
+
+@pytest.mark.parametrize("cell", ["map(1, 2)", "collate(IF(id = 0, 'a', 'A'), 'UTF8_LCASE')"])
+def test_an_audit_takes_empty_tables_and_columns_without_a_plain_hash(spark, cell):
+    table = spark.range(2).selectExpr(f"{cell} AS x")
+    assert rows_of(profiling.table_audit(table)) == [(2, 1, 0, 1, 1)]
+    assert rows_of(profiling.table_audit(table.limit(0))) == [(0, 1, 0, 0, 0)]
+
+
 @pytest.mark.parametrize("copies", [2, 4, 5, 11])
 def test_many_copies_are_listed_in_portions(frame, copies):
     table = frame("x string", [None] * copies + ["once"])
